@@ -1,0 +1,109 @@
+"""Hand a stream to a job in whole batches, wherever Spark's micro-batches happen to cut it."""
+
+from abc import abstractmethod
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import timedelta
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tracesift.functions.times import window_no
+from tracesift.session import cached
+from tracesift.sources.tables import Commit, Table
+from tracesift.streaming.job import Output, StreamJob, epoch_name
+
+CLOCK_TICK = timedelta(milliseconds=1)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """One or more whole batches, never none. `memory` is what the job returned for the delivery before."""
+
+    name: str
+    rows: DataFrame
+    last_batch: int
+    memory: Mapping[str, Any]
+
+
+class BatchedJob(StreamJob):
+    """A job that needs all rows of a batch together, which a streaming aggregate can't give it.
+
+    A batch is an epoch-aligned window of the rows' own time. The newest one may be incomplete, so its rows wait in
+    a table until a later batch begins. A row that comes after its batch was delivered joins the next one: every
+    batch is delivered once, and no row is dropped.
+
+    With `by_clock`, each trigger is one batch instead, which ends at the trigger's time and waits for nothing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, batch: timedelta, *, by_clock: bool = False):
+        super().__init__(spark, folder)
+        self.trigger = batch
+        self.batch = CLOCK_TICK if by_clock else batch
+        self._by_clock = by_clock
+        self._hold_newest = not by_clock
+        self._held = Table(spark, f"{folder}/held", f"{self.row_schema}, batch_id bigint")
+
+    @property
+    def row_schema(self) -> str:
+        """The columns that `prepare` gives."""
+        return self.input_schema
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Filter and narrow the stream row by row, before it is cut into batches."""
+        return stream
+
+    def row_time(self) -> Column:
+        return F.col("arrived_at")
+
+    @abstractmethod
+    def deliver(self, delivery: Delivery) -> Mapping[str, Any] | None:
+        """Write the results for `delivery` under its name, and return what the next delivery has to know."""
+
+    def outputs(self, stream: DataFrame) -> list[Output]:
+        # In a stream, current_timestamp is the trigger's time as logged in the checkpoint, so a retry repeats it.
+        clock_batch = window_no(F.current_timestamp(), self.batch) - 1
+        batch_id = clock_batch if self._by_clock else window_no(self.row_time(), self.batch)
+        return [Output("batches", self.prepare(stream).withColumn("batch_id", batch_id), self._process)]
+
+    def process_whole(self, stream: DataFrame) -> None:
+        self._hold_newest = False
+        try:
+            super().process_whole(stream)
+        finally:
+            self._hold_newest = not self._by_clock
+
+    def finish(self) -> None:
+        epochs = [name for name in self._held.names() if name[-1].isdigit()]
+        if epochs and self._held.commit(epochs[-1]).folder:
+            self._held.write(f"{epochs[-1]}-ending", None)
+            self._step_after(epochs[-1])
+
+    def _process(self, arrived: DataFrame, epoch: int) -> None:
+        previous = self._step_after(epoch_name(epoch - 1)) if epoch else None
+        self._advance(epoch_name(epoch), previous, arrived, self._hold_newest)
+
+    def _step_after(self, epoch: str) -> Commit:
+        """Where the job stands after a micro-batch, first completing a `finish` that was begun there."""
+        if not self._held.has(f"{epoch}-ending"):
+            return self._held.commit(epoch)
+        self._advance(f"{epoch}-end", self._held.commit(epoch), self._held.empty(), hold_newest=False)
+        return self._held.commit(f"{epoch}-end")
+
+    def _advance(self, name: str, previous: Commit | None, rows: DataFrame, hold_newest: bool) -> None:
+        if self._held.has(name):
+            return
+        notes = dict(previous.notes) if previous else {"last_batch": None, "memory": {}}
+        if notes["last_batch"] is not None:
+            rows = rows.withColumn("batch_id", F.greatest("batch_id", F.lit(notes["last_batch"] + 1)))
+        if previous and previous.folder:
+            rows = rows.unionByName(self._held.read(previous.name))
+        with cached(rows):
+            oldest, newest = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
+            if newest is not None and (oldest < newest or not hold_newest):
+                last = newest - 1 if hold_newest else newest
+                memory = self.deliver(Delivery(name, rows.where(F.col("batch_id") <= last), last, notes["memory"]))
+                notes = {"last_batch": last, "memory": memory or {}}
+            waiting = rows.where(F.col("batch_id") == newest) if hold_newest and newest is not None else None
+            self._held.write(name, waiting, notes=notes)
