@@ -235,6 +235,7 @@ class BroadcastCentres(Centres):
     def measure(self, points: DataFrame, skipped: Column) -> DataFrame:
         shared = self._shared
 
+        @F.arrow_udf(MATCH)
         def match(models: pa.Array, buckets: pa.Array, weights: pa.Array, skipped_ids: pa.Array) -> pa.Array:
             vectors = Vectors.from_arrow(buckets, weights)
             results = np.zeros(len(vectors), np.int64), np.zeros(len(vectors)), np.zeros(len(vectors))
@@ -247,8 +248,7 @@ class BroadcastCentres(Centres):
             names = ["cluster_id", "distance", "skipped_distance"]
             return pa.StructArray.from_arrays([pa.array(result, mask=unmatched) for result in results], names)
 
-        matcher = F.arrow_udf(match, MATCH, F.ArrowUDFType.SCALAR)
-        matched = matcher(model_of(points), "buckets", "weights", skipped.cast("bigint"))
+        matched = match(model_of(points), "buckets", "weights", skipped.cast("bigint"))
         # Catalyst pushes no filter through a generator, so filters on the result don't run the search again.
         return points.select("*", F.inline(F.array(matched))).where("cluster_id IS NOT NULL")
 
