@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.made_up import write_awkward_tables
 from tracesift.session import CENTRE_WEIGHTS, LOOKUP_BYTES, TASK_ROWS, build_session, overridden
 
 
@@ -39,3 +40,8 @@ def large_data_plans(spark):
 def both_plans(request):
     if request.param == "large data":
         request.getfixturevalue("large_data_plans")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
