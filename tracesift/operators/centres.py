@@ -229,8 +229,8 @@ class BroadcastCentres(Centres):
             pa.record_batch([[name] * len(model.ids), model.ids, model.members, *model.vectors.to_arrow()], schema)
             for name, model in self._models.items()
         ]
-        vectors = self._spark.createDataFrame(pa.Table.from_batches(batches, schema).combine_chunks())
-        return centre_entries(vectors, list(columns))
+        vectors = pa.Table.from_batches(batches).combine_chunks() if batches else schema.empty_table()
+        return centre_entries(self._spark.createDataFrame(vectors), list(columns))
 
     def measure(self, points: DataFrame, skipped: Column) -> DataFrame:
         shared = self._shared
@@ -306,11 +306,17 @@ class ShuffledCentres(Centres):
             model_of(points), "point_no", "buckets", "weights", skipped.cast("bigint").alias("skipped")
         )
         grid = self._grid(vectors)
-        tiles = grid.join(vectors).select(
-            "*", hash_slot(F.col("tiles"), "point_no").alias("tile"), F.expr("explode(sequence(0, blocks - 1)) AS block")
+        tiles = (
+            grid.join(vectors)
+            .withColumn("tile", hash_slot(F.col("tiles"), "point_no"))
+            .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+            .drop("tiles", "blocks")
         )
-        blocks = grid.join(self._entries).select(
-            "*", hash_slot(F.col("blocks"), "cluster_id").alias("block"), F.expr("explode(sequence(0, tiles - 1)) AS tile")
+        blocks = (
+            grid.join(self._entries)
+            .withColumn("block", hash_slot(F.col("blocks"), "cluster_id"))
+            .withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+            .drop("tiles", "blocks")
         )
 
         def match(tile: pa.Table, block: pa.Table) -> pa.Table:
@@ -340,15 +346,16 @@ class ShuffledCentres(Centres):
         return Lookup(tiles.join(blocks, MODEL), [MODEL])
 
     def sum_nearest(self, points: DataFrame) -> DataFrame:
-        points = points.withColumn(MODEL, model_of(points))
-        if self._moving is not None:
-            points = self._moving.join(points, "left_semi")
+        points = self._of_moving_models(points.withColumn(MODEL, model_of(points)))
         return sum_clusters(self.measure(points, F.lit(None)), F.col("distance"))
 
+    def _of_moving_models(self, rows: DataFrame) -> DataFrame:
+        return rows if self._moving is None else self._moving.join(rows, "left_semi")
+
     def move(self, totals: DataFrame, stop: StopRule | None = None, *, keep_members: bool = False) -> Centres:
         earlier = F.max("members").over(Window.partitionBy(*CLUSTER))
         moved = materialize(
-            totals.join(self._entries, [*CLUSTER, "bucket_no"], "full")
+            totals.join(self._of_moving_models(self._entries), [*CLUSTER, "bucket_no"], "full")
             .fillna(0, ["total", "weight"])
             .withColumn("joined", tally(JOINED))
             .withColumn("members", (F.col("joined") + earlier * int(keep_members)).cast("bigint"))
@@ -357,6 +364,8 @@ class ShuffledCentres(Centres):
         # Bucket 0 stays even when its weight is 0, so that a centre at the origin keeps a row.
         entries = moved.where("bucket_no = 0 OR (bucket_no > 0 AND moved != 0)")
         entries = entries.selectExpr(*CLUSTER, "members", "bucket_no", "moved AS weight")
+        if self._moving is not None:
+            entries = materialize(entries.unionByName(self._moving.join(self._entries, "left_anti")))
         return ShuffledCentres(entries, self._moving if stop is None else _still_moving(moved, stop))
 
 

@@ -18,6 +18,7 @@ TEXT = FileFormat("text", read_options={"lineSep": "\n"})
 _CSV_DIALECT = {
     "header": "false",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
