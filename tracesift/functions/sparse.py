@@ -10,12 +10,12 @@ import pyarrow as pa
 
 from tracesift.defaults import DECIMALS
 
-# Distances are worked out in blocks of about this many numbers, which fit a processor's cache.
-BLOCK_CELLS = 1 << 18
+# Distances are worked out in blocks of about this many numbers.
+BLOCK_CELLS = 1 << 20
 # The dense copy of the centres' common buckets holds at most this many numbers.
 DENSE_CELLS = 1 << 23
 # One product found through an index costs about as much as this many inside a matrix multiplication.
-INDEX_COST = 200
+INDEX_COST = 400
 
 
 def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -87,6 +87,20 @@ class Vectors:
         owners = self.owners()
         return Vectors.from_entries(count, labels[owners], self.buckets, self.weights * factors[owners])
 
+    def min_hashes(self, seed: int, count: int) -> np.ndarray:
+        """Each vector's first `count` buckets in a random order that favours large squared weights; -1 past its end.
+
+        The more weight two vectors share, the longer the start that their rows here tend to share.
+        """
+        draws = np.random.default_rng(seed).exponential(size=self.buckets.max(initial=0) + 1)
+        owners = self.owners()
+        order = np.lexsort((-(self.weights**2) / draws[self.buckets], owners))
+        places = np.arange(len(order)) - self.offsets[owners]
+        first = places < count
+        hashes = np.full((len(self), count), -1, np.int32)
+        hashes[owners[first], places[first]] = self.buckets[order[first]]
+        return hashes
+
     def dense(self, column_of: np.ndarray, columns: int) -> np.ndarray:
         """A matrix of the buckets that `column_of` maps to a column; those it maps to -1 are left out."""
         targets = column_of[self.buckets]

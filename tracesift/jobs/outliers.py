@@ -13,6 +13,7 @@ from tracesift.operators.kmeans import fit_centres
 from tracesift.operators.scores import describe_outliers, flag_outliers, outlier_threshold
 from tracesift.schema import ROW_KEY
 from tracesift.session import concurrently
+from tracesift.sources.inputs import spread_if_small
 from tracesift.sources.models import OutlierModel
 from tracesift.sources.tables import Table
 
@@ -47,7 +48,7 @@ class OutlierJob(Detector):
         self._text = analysis_text(skip_nulls)
 
     def detect(self, run_id: str, signatures: DataFrame) -> DataFrame:
-        vectors, weights = fit_tfidf(signatures, [*ROW_KEY, "number"], self._text)
+        vectors, weights = fit_tfidf(spread_if_small(signatures, "row_id"), [*ROW_KEY, "number"], self._text)
         centres, *_ = concurrently(
             self.spark,
             lambda: self.models.fit_once(run_id, lambda: fit_centres(vectors, self._clusters, self._seed)),

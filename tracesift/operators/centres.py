@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracesift.defaults import DECIMALS, TOLERANCE
+from tracesift.functions.evaluation import once
 from tracesift.functions.keys import hash_slot
 from tracesift.functions.sparse import Vectors, nearest, positions_by_key
 from tracesift.operators.features import explode_entries
@@ -230,7 +231,7 @@ class BroadcastCentres(Centres):
             for name, model in self._models.items()
         ]
         vectors = pa.Table.from_batches(batches).combine_chunks() if batches else schema.empty_table()
-        return centre_entries(self._spark.createDataFrame(vectors), list(columns))
+        return centre_entries(self._spark.createDataFrame(vectors).coalesce(1), list(columns))
 
     def measure(self, points: DataFrame, skipped: Column) -> DataFrame:
         shared = self._shared
@@ -248,9 +249,8 @@ class BroadcastCentres(Centres):
             names = ["cluster_id", "distance", "skipped_distance"]
             return pa.StructArray.from_arrays([pa.array(result, mask=unmatched) for result in results], names)
 
-        matched = match(model_of(points), "buckets", "weights", skipped.cast("bigint"))
-        # Catalyst pushes no filter through a generator, so filters on the result don't run the search again.
-        return points.select("*", F.inline(F.array(matched))).where("cluster_id IS NOT NULL")
+        matched = points.withColumn("match", once(match(model_of(points), "buckets", "weights", skipped.cast("bigint"))))
+        return matched.select(*points.columns, "match.*").where("cluster_id IS NOT NULL")
 
     def sum_nearest(self, points: DataFrame) -> DataFrame:
         shared, moving = self._shared, self._moving

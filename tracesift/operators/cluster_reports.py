@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracesift.defaults import DECIMALS
 from tracesift.functions.keys import fingerprint
 from tracesift.operators.centres import CLUSTER, JOINED, MODEL, SQUARED_ERROR, Centres, model_of, sum_clusters, tally
-from tracesift.operators.features import TermWeights, count_terms, count_tokens, explode_entries
+from tracesift.operators.features import TermWeights, count_terms, count_tokens, explode_entries, square_norm
 from tracesift.operators.lookups import Lookup
 from tracesift.operators.ranking import top_rows
 from tracesift.session import materialize
@@ -91,8 +91,7 @@ def silhouettes(assigned: DataFrame) -> DataFrame:
 
 
 def _means_with_spread(assigned: DataFrame) -> DataFrame:
-    square_norm = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
-    means = materialize(sum_clusters(assigned, square_norm).withColumn("weight", F.col("total") / tally(JOINED)))
+    means = materialize(sum_clusters(assigned, square_norm()).withColumn("weight", F.col("total") / tally(JOINED)))
     variance = F.expr(
         f"sum(CASE WHEN bucket_no = {SQUARED_ERROR} THEN weight WHEN bucket_no >= 0 THEN -weight * weight END)"
     )

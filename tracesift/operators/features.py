@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracesift.defaults import BUCKETS
+from tracesift.functions.evaluation import once
 from tracesift.functions.text import analysis_text, tokens
 from tracesift.operators.lookups import Lookup
 from tracesift.session import materialize
@@ -27,7 +28,8 @@ EVERY_ROW = -1
 def tokenize(rows: DataFrame, keep: Sequence[Column | str], text: Column | None = None) -> DataFrame:
     """The `keep` columns and the `tokens` of each row that has a text: by default, a signature's analysis text."""
     texts = rows.select(*keep, (analysis_text() if text is None else text).alias("source_text"))
-    return texts.where("source_text IS NOT NULL").withColumn("tokens", tokens(F.col("source_text"))).drop("source_text")
+    texts = texts.where("source_text IS NOT NULL")
+    return texts.withColumn("tokens", once(tokens(F.col("source_text")))).drop("source_text")
 
 
 def count_terms(tokenized: DataFrame, buckets: int = BUCKETS) -> DataFrame:
@@ -84,9 +86,9 @@ class TermWeights:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per bucket, unused ones included: `bucket_no`, `bucket_rows`, `total_rows` and `idf`."""
-        table = pa.table({"bucket_no": np.arange(self.buckets, dtype=np.int32), "bucket_rows": self.bucket_rows})
-        frame = spark.createDataFrame(table).withColumn("total_rows", F.lit(self.total_rows).cast("bigint"))
-        return frame.withColumn("idf", idf())
+        tallies = spark.createDataFrame(pa.table({"tallies": [self.bucket_rows], "total_rows": [self.total_rows]}))
+        rows = tallies.select(F.posexplode("tallies").alias("bucket_no", "bucket_rows"), "total_rows")
+        return rows.withColumn("idf", idf())
 
     @property
     def buckets(self) -> int:
@@ -138,15 +140,16 @@ def fit_tfidf_per_group(
     )
 
 
+def square_norm() -> Column:
+    return F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
+
+
 def scale_to_unit_length(vectors: DataFrame) -> DataFrame:
     """Scale each vector to Euclidean length 1. Zero vectors have no direction and are left out."""
-    length = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight))
-    return (
-        vectors.withColumn("length", length)
-        .where(F.col("length") > 0)
-        .withColumn("weights", F.transform("weights", lambda weight: weight / F.col("length")))
-        .drop("length")
-    )
+    # Inside a lambda, the length would be worked out again for every weight.
+    lengths = F.array_repeat(F.sqrt(square_norm()), F.size("weights"))
+    directed = vectors.where(F.exists("weights", lambda weight: weight != 0))
+    return directed.withColumn("weights", F.zip_with("weights", lengths, lambda weight, length: weight / length))
 
 
 def count_tokens(tokenized: DataFrame, by: Sequence[str] = (), buckets: int = BUCKETS) -> DataFrame:

@@ -26,8 +26,8 @@ CANDIDATES_PER_CENTRE = 16
 # One task picks at most this many centres. A model that needs more is hashed into cells that each pick their share.
 CENTRES_PER_CELL = 512
 
-# A fresh fit also ends once an iteration gains under a ten-thousandth: another pass over the data wouldn't pay.
-FIT_STOP = StopRule(min_gain=1e-4)
+# A fresh fit also ends once an iteration lowers the error by under 0.1%: another pass over the data wouldn't pay.
+FIT_STOP = StopRule(min_gain=1e-3)
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,7 @@ from tracesift.defaults import DECIMALS
 from tracesift.functions.keys import fingerprint, hash_fraction
 from tracesift.functions.sparse import Vectors, nearest
 from tracesift.operators.centres import Centres, centre_entries
+from tracesift.operators.features import square_norm
 from tracesift.operators.lookups import Lookup
 from tracesift.session import concurrently, materialize, materialize_measured
 
@@ -106,20 +107,22 @@ def _probe(vectors: DataFrame, count: int) -> DataFrame:
     return vectors.where("known").select(*columns).mapInArrow(compare, FOUND)
 
 
-def _sort_key(ordering: Column) -> Column:
-    """A vector's first buckets in a random order in which a bucket comes the earlier, the larger its squared weight."""
+def _sort_keys(orderings: range) -> Column:
+    """A vector's sort key in each of `orderings`: its min-hashes as bytes."""
 
-    def ranked(bucket: Column, weight: Column) -> Column:
-        return F.struct(weight * weight / F.log(hash_fraction(ordering, bucket)), bucket.alias("bucket"))
+    @F.arrow_udf("array<binary>")
+    def sort_keys(buckets: pa.Array, weights: pa.Array) -> pa.Array:
+        vectors = Vectors.from_arrow(buckets, weights)
+        hashes = np.stack([vectors.min_hashes(ordering, KEY_LENGTH) for ordering in orderings], axis=1)
+        return pa.array(hashes.view(f"V{hashes.itemsize * KEY_LENGTH}")[..., 0].tolist(), pa.list_(pa.binary()))
 
-    return F.slice(F.sort_array(F.zip_with("buckets", "weights", ranked)), 1, KEY_LENGTH)["bucket"]
+    return sort_keys("buckets", "weights")
 
 
 def _scan_orderings(vectors: DataFrame, attempt: int, search: Search) -> DataFrame:
     columns, reach = ["vector_id", "known", "buckets", "weights"], search.reach
     # A vector like no other is nearest to the shortest known one, so that is a candidate everywhere.
-    square_norm = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
-    shortest = vectors.where("known").orderBy(square_norm, "vector_id").limit(1).select(*columns).toArrow()
+    shortest = vectors.where("known").orderBy(square_norm(), "vector_id").limit(1).select(*columns).toArrow()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,11 +134,10 @@ def _scan_orderings(vectors: DataFrame, attempt: int, search: Search) -> DataFra
                 around = pa.table(batch.take(known[max(first - reach, 0) : last + reach]))
                 yield _compare(batch.take(chunk), pa.concat_tables([around, shortest.cast(around.schema)]))
 
-    orderings = F.sequence(F.lit(attempt * search.orderings), F.lit((attempt + 1) * search.orderings - 1))
+    keys = _sort_keys(range(attempt * search.orderings, (attempt + 1) * search.orderings))
     order = ["ordering", "sort_key", "draw"]
     return (
-        vectors.withColumn("ordering", F.explode(orderings))
-        .withColumn("sort_key", _sort_key(F.col("ordering")))
+        vectors.select("*", F.posexplode(keys).alias("ordering", "sort_key"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select(*columns)

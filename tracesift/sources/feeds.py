@@ -84,7 +84,8 @@ class Feed:
         """
         folder = new_folder(spark, "replay")
         files = Files(spark, folder)
-        slice_files = max(1, math.ceil(Files(spark, self.source).size(self.source) / slices / SLICE_FILE_BYTES))
+        slice_bytes = Files(spark, self.source).size(self.source) // slices
+        slice_files = max(spark.sparkContext.defaultParallelism, slice_bytes // SLICE_FILE_BYTES)
         (
             spark.read.schema(schema)
             .parquet(self.source)

@@ -1,28 +1,33 @@
 """The input tables: one Parquet file or folder each, named `<table>.parquet` inside a data folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tracesift.schema import INPUT_TABLES
 from tracesift.sources.files import Files
 
-# Below this many bytes per core, a Parquet table has too few row groups to keep every core busy.
-SMALL_BYTES_PER_CORE = 16 << 20
+# Spark makes no input split smaller than this, so a table with less per core leaves cores idle.
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Deal the rows of a small table out to all cores, ahead of costly work per row. Large tables are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if Files(rows.sparkSession, path).size(path) > cores * SMALL_BYTES_PER_CORE:
+def spread_if_small(rows: DataFrame, key: str, source: str | None = None) -> DataFrame:
+    """Deal rows from a few small files out to all cores, ahead of costly work per row. Large inputs are left alone.
+
+    A stream can't list its files, so it has to name its `source`.
+    """
+    spark = rows.sparkSession
+    cores, paths = spark.sparkContext.defaultParallelism, [source] if source else list(map(unquote, rows.inputFiles()))
+    if len(paths) >= cores or sum(Files(spark, path).size(path) for path in paths) > cores * SMALLEST_SPLIT_BYTES:
         return rows
     return rows.repartition(cores, key)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema. Ask for `spread` where parsing or tokenising follows."""
-    path = input_path(data_dir, name)
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(path)
-    return spread_if_small(rows, path, rows.columns[0]) if spread else rows
+    rows = spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
+    return spread_if_small(rows, rows.columns[0]) if spread else rows

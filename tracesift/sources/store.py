@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tracesift.schema import SIGNATURE_ROWS, STORED_SIGNATURES
 from tracesift.sources.files import Files
 from tracesift.sources.formats import PARQUET, FileFormat
-from tracesift.sources.inputs import spread_if_small
 from tracesift.sources.tables import Commit, Table
 
 
@@ -60,5 +59,4 @@ def snapshot(spark: SparkSession, path: str) -> DataFrame:
     store = SignatureStore(spark, path)
     if not Files(spark, path).exists(path):
         return store.empty()
-    rows = store.read() if store.exists() else as_stored(spark.read.schema(SIGNATURE_ROWS).parquet(path))
-    return spread_if_small(rows, path, "row_id")
+    return store.read() if store.exists() else as_stored(spark.read.schema(SIGNATURE_ROWS).parquet(path))

@@ -79,7 +79,7 @@ class StreamJob(ABC):
                 self.catch_up(delivered)
         else:
             stream = feed.open(self.spark, self.input_schema)
-            self.process_whole(spread_if_small(stream, feed.source, stream.columns[0]) if self.costly_rows else stream)
+            self.process_whole(spread_if_small(stream, stream.columns[0], feed.source) if self.costly_rows else stream)
         self.finish()
 
     def process_whole(self, stream: DataFrame) -> None:

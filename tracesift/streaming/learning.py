@@ -10,7 +10,7 @@ from tracesift.functions.times import hour_text
 from tracesift.operators.centres import MODEL, Centres
 from tracesift.operators.features import EVERY_ROW, TermWeights, count_bucket_rows, count_terms, idf, tokenize
 from tracesift.schema import CENTRE_ENTRIES
-from tracesift.session import cached, concurrently, materialize_measured
+from tracesift.session import cached, materialize_measured
 from tracesift.sources.tables import Table
 from tracesift.streaming.job import Output, SignatureStreamJob, UpsertTable, epoch_name
 
@@ -88,35 +88,28 @@ class RunningCentres(SignatureStreamJob):
         return [Output("centres", self._weights.vectorize(stream, ["row_id", hour_text().alias("hour_text")]), self._follow)]
 
     def _follow(self, vectors: DataFrame, epoch: int) -> None:
-        """`latest` and `previous` name the commit and hour of the newest snapshot and of the one an hour before."""
         name = epoch_name(epoch)
-        notes = self.snapshots.commit(epoch_name(epoch - 1)).notes if epoch else {"latest": None, "previous": None}
-        latest, previous = notes["latest"], notes["previous"]
-        if latest:
-            vectors = vectors.withColumn("hour_text", F.greatest("hour_text", F.lit(latest["hour"])))
+        # The last two snapshots, as commit and hour: where the centres stood at the start of the hour, and now.
+        trail = self.snapshots.commit(epoch_name(epoch - 1)).notes["trail"] if epoch else [None, None]
+        if trail[-1]:
+            vectors = vectors.withColumn("hour_text", F.greatest("hour_text", F.lit(trail[-1]["hour"])))
         # Sorting lets each hour's pass skip the cached blocks of the other hours.
-        with cached(vectors.sortWithinPartitions("hour_text")) as vectors:
-            hours = sorted(vectors.select("hour_text").distinct().toArrow()["hour_text"].to_pylist())
-            centres, at_start, at_end = self._load(latest), {}, {}
-            for hour in hours:
-                if latest and latest["hour"] == hour:
-                    at_start[hour] = self._load(previous)
-                else:
-                    at_start[hour], previous = centres, latest
-                joined = at_start[hour].sum_nearest(vectors.where(F.col("hour_text") == hour))
-                centres = centres.move(joined, keep_members=True)
-                at_end[hour], latest = centres, {"commit": name, "hour": hour}
-            notes = {"latest": latest, "previous": previous}
+        with cached(vectors.sortWithinPartitions("hour_text")) as rows:
+            hours = sorted(rows.select("hour_text").distinct().toArrow()["hour_text"].to_pylist())
             if not hours:
-                self.snapshots.write(name, None, notes=notes)
+                self.snapshots.write(name, None, notes={"trail": trail})
                 return
-            concurrently(
-                self.spark,
-                lambda: self.scores.write(
-                    name, Centres.of(_by_hour(at_start, MODEL)).assign(vectors.withColumnRenamed("hour_text", MODEL))
-                ),
-                lambda: self.snapshots.write(name, _by_hour(at_end, "hour_text"), notes=notes),
-            )
+            current = self._load(trail[-1])
+            if trail[-1] and trail[-1]["hour"] == hours[0]:
+                trail = trail[:-1]
+            opening = self._load(trail[-1])
+            trail = [*trail, *({"commit": name, "hour": hour} for hour in hours)][-2:]
+            self.snapshots.write(name, _centres_by_hour(rows, hours, opening, current), notes={"trail": trail})
+
+            next_hour = F.map_from_arrays(F.lit(hours), F.lit([*hours[1:], None]))[F.col("hour_text")]
+            later = self.snapshots.read(name).withColumn(MODEL, next_hour).where(F.col(MODEL).isNotNull())
+            at_start = Centres.of(opening.entries().withColumn(MODEL, F.lit(hours[0])).unionByName(later.drop("hour_text")))
+            self.scores.write(name, at_start.assign(rows.withColumnRenamed("hour_text", MODEL)))
 
     def _load(self, snapshot: dict[str, str] | None) -> Centres:
         if snapshot is None:
@@ -124,6 +117,11 @@ class RunningCentres(SignatureStreamJob):
         return Centres.of(self.snapshots.read(snapshot["commit"]).where(F.col("hour_text") == snapshot["hour"]))
 
 
-def _by_hour(centres: dict[str, Centres], column: str) -> DataFrame:
-    labelled = (each.entries().withColumn(column, F.lit(hour)) for hour, each in centres.items())
-    return reduce(DataFrame.unionByName, labelled)
+def _centres_by_hour(vectors: DataFrame, hours: list[str], opening: Centres, current: Centres) -> DataFrame:
+    """The centres after each of `hours`. The first hour began at `opening`, and has since reached `current`."""
+    snapshots = []
+    for hour in hours:
+        joined = opening.sum_nearest(vectors.where(F.col("hour_text") == hour))
+        opening = current = current.move(joined, keep_members=True)
+        snapshots.append(current.entries().withColumn("hour_text", F.lit(hour)))
+    return reduce(DataFrame.unionByName, snapshots)

@@ -10,7 +10,7 @@ from tracesift.functions.keys import FINGERPRINT, fingerprint
 from tracesift.functions.times import HOUR, micros
 from tracesift.operators.resends import judge_sends
 from tracesift.operators.signatures import batch_end, has_trace
-from tracesift.schema import LOG_FIELDS, SIGNATURE
+from tracesift.schema import SIGNATURE
 from tracesift.session import concurrently, materialize
 from tracesift.sources.tables import Table
 from tracesift.streaming.batching import BatchedJob, Delivery
@@ -36,11 +36,11 @@ class ResendFilter(BatchedJob, RecordStreamJob):
         self._within = within
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(
+        return stream.withColumn("signature", fingerprint(SIGNATURE)).select(
             "record_id",
             "arrived_at",
-            fingerprint(["logged_at", "host", *LOG_FIELDS]).alias("twin"),
-            fingerprint(SIGNATURE).alias("signature"),
+            fingerprint(["signature", "logged_at", "host", "message"]).alias("twin"),
+            "signature",
             has_trace().alias("traced"),
         )
 
