@@ -120,6 +120,18 @@ def test_from_messages_to_digest(spark, data_dir):
     assert {item["alert_text"] for item in chosen} <= set(map(brute.alert_text, rare))
 
 
+def test_both_detectors_queue_their_alerts(spark, data_dir):
+    rows = brute.split_by_ledger(data_dir, "digest")[1]
+    lines = {row["row_id"]: f"\r\r[{brute.alert_text(row) or 'null'}]" for row in rows if row["number"] > 2}
+    alerts = grouped(dicts(digests.queued_alerts(spark, data_dir)), "protocol")
+    assert sorted(alert["endpoint"] for alert in alerts["email"]) == ["a@alerts.test", "b@alerts.test"]
+    for email in alerts["email"]:
+        assert "".join(lines[row_id] for row_id in sorted(lines)) in email["body"]
+        assert len(lines) < email["item_count"] <= len(lines) + len(lines) // 2
+    [sms] = alerts["sms"]
+    assert sms["item_count"] >= 5 and sms["body"].startswith(f"{sms['item_count']} unusual")
+
+
 def test_outliers_among_pending_signatures(spark, data_dir):
     scored = dicts(fitting.detect_outliers(spark, data_dir))
     check_clusters(scored, brute.vectors(brute.split_by_ledger(data_dir, "outliers")[1]), 3)

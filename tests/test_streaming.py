@@ -11,12 +11,13 @@ from tests.compare import assert_matches_sql, assert_rows, assert_same, dicts
 from tests.made_up import at, deliver, line, message, record, signature
 from tests.stops import files_in, stop_before_commit
 from tracesift.jobs.outliers import train_outlier_model
-from tracesift.operators.backlog import consumed
+from tracesift.operators.backlog import mark_history
 from tracesift.operators.capture import CaptureRule
 from tracesift.operators.centres import Centres
 from tracesift.operators.features import fit_tfidf
 from tracesift.plans import ingest_sql, streams, streams_sql
 from tracesift.schema import SIGNATURE, SIGNATURE_HEAD
+from tracesift.sources import tables
 from tracesift.sources.feeds import Feed
 from tracesift.sources.inputs import input_path, read_input
 from tracesift.streaming.aggregator import Aggregator, run_aggregator
@@ -128,7 +129,7 @@ def test_monitor_remembers_a_marker_over_a_restart_and_keeps_earlier_files(spark
 
 def test_trace_assembler(spark, folder, awkward_dir, rough_replay):
     job = rough_replay(lambda: TraceAssembler(spark, folder), "console_lines", stop_at="open")
-    assert_matches_sql(job.records(), streams_sql.ASSEMBLED_RECORDS, awkward_dir)
+    assert_matches_sql(job.records().drop("arrived_at"), streams_sql.ASSEMBLED_RECORDS, awkward_dir)
 
 
 def test_event_time_signatures(spark, folder, awkward_dir, rough_replay):
@@ -177,7 +178,8 @@ def test_alert_cooldown(spark, folder, awkward_dir, rough_replay):
     assert_same(job.outbox.read().select("row_id"), job.alerts())
 
 
-def test_new_traces(spark, folder, awkward_dir, rough_replay):
+def test_new_traces(spark, folder, awkward_dir, rough_replay, monkeypatch):
+    monkeypatch.setattr(tables, "CROWDED_COMMITS", 2)
     history = read_input(spark, awkward_dir, "signature_rows")
     job = rough_replay(lambda: NewTraces(spark, folder, history), "log_records", stop_at="reported")
     assert_matches_sql(job.reported.read().drop("trace"), streams_sql.FIRST_OF_NEW_TRACES, awkward_dir)
@@ -185,7 +187,7 @@ def test_new_traces(spark, folder, awkward_dir, rough_replay):
 
 def test_outliers_against_a_frozen_model(spark, folder, awkward_dir, rough_replay):
     ledger = read_input(spark, awkward_dir, "detector_ledger")
-    history = consumed(read_input(spark, awkward_dir, "signature_rows"), ledger, "outliers")
+    history = mark_history(read_input(spark, awkward_dir, "signature_rows"), ledger, "outliers").where("is_history")
     model = train_outlier_model(history, Centres.of(read_input(spark, awkward_dir, "preset_centres")))
     job = rough_replay(lambda: FrozenModelOutliers(spark, folder, model, ledger), "signature_rows", stop_at="scores")
     assert_matches_sql(job.scores.read(), streams_sql.SCORES_AGAINST_HISTORY, awkward_dir)
@@ -210,7 +212,8 @@ def test_running_centres(spark, folder, awkward_dir, rough_replay):
     assert Counter(members) == Counter(cluster for _, cluster, _ in expected)
 
 
-def test_running_term_weights_take_rows_in_any_order(spark, folder, inbox, awkward_dir):
+def test_running_term_weights_take_rows_in_any_order(spark, folder, inbox, awkward_dir, monkeypatch):
+    monkeypatch.setattr(tables, "CROWDED_COMMITS", 2)
     rows = brute.read_rows(awkward_dir, "signature_rows")
     job = RunningTermWeights(spark, folder)
     late = [row for row in rows if row["batch_id"] > 40 and row["row_id"] % 2]

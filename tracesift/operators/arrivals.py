@@ -6,13 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracesift.defaults import AGGREGATE_BATCH, PREVIEW_ROWS
+from tracesift.functions.keys import hash_slot
 from tracesift.functions.times import window_no
 from tracesift.operators.lookups import join_nulls_equal
 from tracesift.operators.ranking import order_statistic
 
 
 def newest(records: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The `count` newest records, with their `place` from 1. Each task keeps only its own newest; nothing else is sorted."""
+    """The `count` newest records, with their `place` from 1.
+
+    A plain sort and limit would send `count` whole records from every task to a single one. So a first pass over time
+    and id alone finds a cutoff: the `count`-th newest among the newest records of many random groups.
+    """
+    key = F.struct("arrived_at", "record_id")
+    leaders = records.groupBy(hash_slot(2 * count, "record_id")).agg(F.max(key).alias("key"))
+    found, cutoff_micros, cutoff_id = (
+        leaders.orderBy(F.desc("key"))
+        .limit(count)
+        .selectExpr("count(*)", "unix_micros(min(key).arrived_at)", "min(key).record_id")
+        .first()
+    )
+    if found == count:
+        arrived, cutoff = F.col("arrived_at"), F.timestamp_micros(F.lit(cutoff_micros))
+        records = records.where((arrived > cutoff) | ((arrived == cutoff) & (F.col("record_id") >= cutoff_id)))
     order = [F.desc("arrived_at"), F.desc("record_id")]
     place = F.row_number().over(Window.orderBy(*order))
     return records.orderBy(*order).limit(count).select(place.alias("place"), "*")

@@ -5,30 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracesift.operators.lookups import Lookup
 from tracesift.operators.signatures import count_by_frequency
 
 DIGEST, OUTLIERS = "digest", "outliers"
 DETECTORS = (DIGEST, OUTLIERS)
 
 
-def _batches_of(entries: DataFrame, detector: str) -> DataFrame:
+def _entries_of(entries: DataFrame, detector: str) -> DataFrame:
     return entries.where(F.col("detector") == detector).select("batch_id")
 
 
-def pending(rows: DataFrame, entries: DataFrame, detector: str) -> DataFrame:
-    """The rows whose batch `detector` hasn't finished. A gap stays pending even if later batches are done."""
-    return rows.join(_batches_of(entries, detector), "batch_id", "left_anti")
-
-
-def consumed(rows: DataFrame, entries: DataFrame, detector: str) -> DataFrame:
-    """The rows whose batch `detector` has finished."""
-    return rows.join(_batches_of(entries, detector), "batch_id", "left_semi")
+def unfinished_batches(signatures: DataFrame, entries: DataFrame, detector: str) -> DataFrame:
+    """The `batch_id`s of `signatures` that `detector` hasn't finished. A gap counts even if later batches are done."""
+    return signatures.select("batch_id").distinct().join(_entries_of(entries, detector), "batch_id", "left_anti")
 
 
 def mark_history(rows: DataFrame, entries: DataFrame, detector: str) -> DataFrame:
     """Add `is_history`: whether `detector` has finished the row's batch."""
-    finished = _batches_of(entries, detector).distinct().withColumn("is_history", F.lit(True))
-    return rows.join(finished, "batch_id", "left").fillna(False, ["is_history"])
+    finished = Lookup(_entries_of(entries, detector).distinct().withColumn("is_history", F.lit(True)), ["batch_id"])
+    return finished.join(rows, "left").fillna(False, ["is_history"])
 
 
 def consumed_by_all(entries: DataFrame, detectors: Sequence[str] = DETECTORS) -> DataFrame:

@@ -14,7 +14,7 @@ from tracesift.operators.ranking import top_rows
 from tracesift.session import materialize
 
 # The approximate quantiles are off by at most one part in this many of a cluster's rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4_000
 
 
 def cluster_costs(scored: DataFrame, centres: Centres) -> DataFrame:

@@ -82,4 +82,4 @@ def _headers_around_slices(sliced: DataFrame) -> Lookup:
 def as_log_records(assembled: DataFrame) -> DataFrame:
     """Assembled pieces with the fields that the aggregator works on."""
     frames = [f"get(frames, {position}) AS {name}" for position, name in enumerate(TRACE)]
-    return assembled.selectExpr("line_id", "host", "header.*", *frames, "trace_lines")
+    return assembled.selectExpr("line_id", "host", "arrived_at", "header.*", *frames, "trace_lines")

@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracesift.functions.keys import hash_slot
-from tracesift.session import LOOKUP_BYTES, materialize_measured
-
-SALTS = 4096
+from tracesift.session import LOOKUP_BYTES, materialize, materialize_measured
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,12 +32,12 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to the facts, with nulls equal. No task gets all the rows of one key.
 
-        Small facts are broadcast. Otherwise the rows are salted, and each fact is copied only to the salts at which
-        its key really occurs: a hot key is split thousands of ways, while a key with one row costs one copy.
+        Small facts are broadcast. Otherwise each row is salted with its partition, and a fact is copied only to the
+        salts at which its key occurs: a hot key stays as spread out as it came, and a key with one row costs one copy.
         """
         if self.size_bytes <= LOOKUP_BYTES.of(rows.sparkSession):
             return join_nulls_equal(rows, F.broadcast(self.facts), self.keys, how)
-        salted = rows.withColumn("salt", hash_slot(SALTS, *rows.columns))
+        salted = materialize(rows.withColumn("salt", F.spark_partition_id()))
         occupied = salted.select(*self.keys, "salt").distinct()
         copies = join_nulls_equal(occupied, self.facts.hint("merge"), self.keys)
         return join_nulls_equal(salted, copies.hint("merge"), [*self.keys, "salt"], how).drop("salt")

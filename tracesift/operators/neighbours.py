@@ -38,9 +38,9 @@ class Search:
 
     slack: float = 1.2
     recall: float = 0.96
-    orderings: int = 6
+    orderings: int = 4
     reach: int = 256
-    attempts: int = 4
+    attempts: int = 6
     probes: int = 500
 
 

@@ -1,15 +1,19 @@
-"""Statistics over the whole archive from small summaries, so that no signature is shuffled."""
+"""Statistics over the whole archive from small summaries, so that hardly any signature is shuffled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracesift.functions.keys import fingerprint
+from tracesift.functions.keys import fingerprint, hash_slot
 from tracesift.functions.times import DAY, HOUR, window_no, window_start
 from tracesift.schema import SIGNATURE
+from tracesift.session import materialize_measured
 
 # A HyperLogLog sketch with 2^14 registers takes 16 KB and has a standard error under 1%.
 SKETCH_BITS = 14
 
+# With this many counters per possible heavy signature, at most 2% of the others share a counter with one.
+COUNTERS_PER_HEAVY = 50
+
 
 def distinct_signatures_by_period(records: DataFrame) -> DataFrame:
     """The records and estimated different signatures of each hour, each day and all time. Hours' sketches are merged."""
@@ -32,17 +36,20 @@ def distinct_signatures_by_period(records: DataFrame) -> DataFrame:
 def heavy_signatures(records: DataFrame, one_in: int = 500) -> DataFrame:
     """The signatures of at least one in `one_in` records, with their counts and the total.
 
-    A first pass keeps a summary of twice that many counters, which misses no heavy signature in any row order. The
-    second counts those candidates alone.
+    A first pass hashes the signatures onto a fixed number of counters. A heavy signature makes its counter heavy, in
+    any row order, so the second pass has to count only the signatures on those (Fang et al., "Computing Iceberg
+    Queries Efficiently", 1998).
     """
-    key = fingerprint(SIGNATURE)["high"].alias("key")
-    summary = records.select(key).stat.freqItems(["key"], 1 / (2 * one_in))
-    candidates = F.broadcast(summary.select(F.explode(summary.columns[0]).alias("key")))
+    hashed = records.select(hash_slot(COUNTERS_PER_HEAVY * one_in, *SIGNATURE).alias("counter"), *SIGNATURE)
+    counters, total = materialize_measured(hashed.groupBy("counter").count(), F.sum("count"))
+    total_records = F.lit(total).cast("bigint")
+    is_heavy = F.col("count") * one_in >= total_records
+    # At most `one_in` counters can each hold that share of the records.
+    heavy_counters = F.broadcast(counters.where(is_heavy).select("counter"))
     return (
-        records.select(key, *SIGNATURE)
-        .join(candidates, "key", "left_semi")
+        hashed.join(heavy_counters, "counter", "left_semi")
         .groupBy(*SIGNATURE)
-        .agg(F.count("*").alias("estimated_records"))
-        .withColumn("total_records", records.agg(F.count("*")).scalar())
-        .where(f"estimated_records * {one_in} >= total_records")
+        .count()
+        .where(is_heavy)
+        .select(*SIGNATURE, F.col("count").alias("estimated_records"), total_records.alias("total_records"))
     )

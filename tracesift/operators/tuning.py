@@ -37,12 +37,14 @@ def _listing_all(report: DataFrame, column: str, values: Sequence[int]) -> DataF
 def reduction_by_hour(records: DataFrame) -> DataFrame:
     """Per hour, and overall under a null `hour_start`: how far collapsing into signatures shrinks the log."""
     hour = window_start(window_no("arrived_at", HOUR), HOUR).alias("hour_start")
-    return (
+    hours = (
         _count_records(with_batch(records), hour, "batch_id", fingerprint(SIGNATURE))
-        .rollup("hour_start")
+        .groupBy("hour_start")
         .agg(F.sum("records").alias("records"), *_group_summary())
-        .withColumn("reduction", F.expr("records / signatures"))
     )
+    overall = hours.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in hours.columns[1:]))
+    report = hours.unionByName(overall, allowMissingColumns=True)
+    return report.withColumn("reduction", F.try_divide("records", "signatures"))
 
 
 def sweep_batch_lengths(records: DataFrame, seconds: Sequence[int]) -> DataFrame:

@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of the queries in `ingest`."""
 
 from tracesift.plans.shared_sql import BATCH_END, LOG_COLUMNS, SIGNATURE_COLUMNS, stamp, utc, window_end
+from tracesift.plans.streams_sql import ASSEMBLED_RECORDS
 from tracesift.schema import LOG_FIELDS
 
 _FIELDS = ", ".join(f"object ->> '{name}' AS {name}" for name in LOG_FIELDS)
@@ -84,6 +85,15 @@ SELECT record_id, {utc("arrived_at")} AS arrived_at, {utc("logged_at")} AS logge
 FROM log_records
 """
 
+ARCHIVED_SIGNATURES = f"SELECT row_id, batch_id, date_time, message, {SIGNATURE_COLUMNS}, number FROM signature_rows"
+
+CONSOLE_SIGNATURES = f"""
+SELECT min(line_id) AS row_id, {stamp(BATCH_END)} AS date_time, first(message ORDER BY line_id) AS message,
+       {SIGNATURE_COLUMNS}, count(stack_trace_01) AS number
+FROM ({ASSEMBLED_RECORDS}) JOIN (SELECT line_id, arrived_at FROM console_lines) USING (line_id)
+GROUP BY ALL
+"""
+
 NEWEST_RECORDS = f"""
 SELECT (row_number() OVER (ORDER BY r.arrived_at DESC, record_id DESC))::INTEGER AS place, record_id,
        {utc("r.arrived_at")} AS arrived_at, log_level, multi_thread_id, message, stack_trace_01, stack_trace_02

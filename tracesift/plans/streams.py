@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tracesift.jobs.outliers import train_outlier_model
-from tracesift.operators.backlog import OUTLIERS, consumed
+from tracesift.operators.backlog import OUTLIERS, mark_history
 from tracesift.operators.capture import CaptureRule
 from tracesift.operators.centres import Centres
 from tracesift.operators.features import TermWeights, count_terms, tokenize
@@ -42,7 +42,7 @@ def assemble_stack_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The console lines, put together into log records with 13 stack fields."""
     job = TraceAssembler(spark, new_folder(spark, "traces"))
     job.replay(_feed(data_dir, "console_lines"))
-    return job.records()
+    return job.records().drop("arrived_at")
 
 
 def stream_event_time_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def stream_new_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving signatures scored against the saved centres, with term weights and a threshold frozen from history."""
     ledger = read_input(spark, data_dir, "detector_ledger")
-    history = consumed(read_input(spark, data_dir, "signature_rows", spread=True), ledger, OUTLIERS)
+    history = mark_history(_signatures(spark, data_dir), ledger, OUTLIERS).where("is_history")
     model = train_outlier_model(history, Centres.of(read_input(spark, data_dir, "preset_centres")))
     job = FrozenModelOutliers(spark, new_folder(spark, "scores"), model, ledger)
     job.replay(_feed(data_dir, "signature_rows"))
@@ -106,7 +106,7 @@ def stream_window_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_update_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster that each signature joins while the saved centres follow the stream hour by hour."""
-    weights = TermWeights.fit(count_terms(tokenize(read_input(spark, data_dir, "signature_rows", spread=True), [])))
+    weights = TermWeights.fit(count_terms(tokenize(_signatures(spark, data_dir), [])))
     job = RunningCentres(spark, new_folder(spark, "centres"), weights, read_input(spark, data_dir, "preset_centres"))
     job.replay(_feed(data_dir, "signature_rows"))
     return job.scores.read()
@@ -119,6 +119,10 @@ def stream_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.snapshots.current()
 
 
+def _signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "signature_rows", spread=True)
+
+
 def _feed(data_dir: str, table: str) -> Feed:
     return Feed(input_path(data_dir, table))
 

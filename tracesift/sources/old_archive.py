@@ -71,7 +71,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
         .withColumn("log_level_at", F.expr("IF(level_at > message_at, NULL, level_at)"))
         .withColumn(
             "multi_thread_id_at",
-            first(f"word AND NOT level AND position > coalesce(message_at, log_level_at) AND {before_trace}"),
+            first(f"NOT level AND position > coalesce(message_at, log_level_at) AND {before_trace}"),
         )
         .select("file", "date_time_at", "log_level_at", "multi_thread_id_at", "message_at", "trace_at", "trace_end")
         .distinct()

@@ -1,14 +1,13 @@
 """The signature store: the queue that the aggregator fills and both detectors read."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracesift.operators.lookups import Lookup
 from tracesift.schema import SIGNATURE_ROWS, STORED_SIGNATURES
 from tracesift.sources.files import Files
 from tracesift.sources.formats import PARQUET, FileFormat
-from tracesift.sources.tables import Commit, Table
+from tracesift.sources.tables import Commit, Table, commit_folder
 
 
 class SignatureStore(Table):
@@ -17,33 +16,27 @@ class SignatureStore(Table):
     def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET):
         super().__init__(spark, path, STORED_SIGNATURES, file_format)
 
-    def rewrite(self, commits: list[Commit], rows: DataFrame) -> None:
-        """Swap `commits` for `rows` in one step. Batches that were appended meanwhile aren't touched."""
-        self.write(f"rewrite-{uuid.uuid4().hex}", rows, replaces=commits)
-
     def replace_batches(self, rows: DataFrame) -> None:
         """Store `rows` in place of whatever their batches held before."""
-        batches = rows.select("batch_id").distinct()
-        touched = self._commits_holding(batches)
-        self.rewrite(touched, rows.unionByName(self._without(touched, batches)) if touched else rows)
+        touched, others = self._take_out(rows.select("batch_id").distinct())
+        self.rewrite(touched, rows.unionByName(others))
 
-    def remove_batches(self, batches: DataFrame) -> None:
+    def remove_batches(self, batch_ids: DataFrame) -> None:
         """Take the listed `batch_id`s out of the store. Only commits that hold one of them are rewritten."""
-        touched = self._commits_holding(batches)
+        touched, others = self._take_out(batch_ids)
         if touched:
-            self.rewrite(touched, self._without(touched, batches))
-
-    def _without(self, commits: list[Commit], batches: DataFrame) -> DataFrame:
-        return self.read_commits(commits).join(batches, "batch_id", "left_anti")
+            self.rewrite(touched, others)
 
-    def _commits_holding(self, batches: DataFrame) -> list[Commit]:
+    def _take_out(self, batch_ids: DataFrame) -> tuple[list[Commit], DataFrame]:
+        """The commits that hold any of these batches, and the rows of other batches in those commits."""
         commits = self.commits()
         if not commits:
-            return []
-        folder = F.regexp_extract("_metadata.file_path", r"/([^/]+)/(?:key=[^/]*/)?[^/]+$", 1).alias("folder")
-        located = self.read_commits(commits).select("batch_id", folder).join(batches, "batch_id", "left_semi")
+            return [], self.empty()
+        batches = Lookup(batch_ids, ["batch_id"])
+        located = batches.join(self.read_commits(commits).select("batch_id", commit_folder()), "left_semi")
         folders = {row.folder for row in located.select("folder").distinct().take(len(commits))}
-        return [commit for commit in commits if commit.folder in folders]
+        touched = [commit for commit in commits if commit.folder in folders]
+        return touched, batches.join(self.read_commits(touched), "left_anti")
 
 
 def as_stored(signature_rows: DataFrame) -> DataFrame:

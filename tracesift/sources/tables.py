@@ -17,7 +17,8 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracesift.sources.files import Files
@@ -25,10 +26,13 @@ from tracesift.sources.formats import PARQUET, FileFormat
 
 MARKER_SUFFIX = ".json"
 
+# A job that reads its own table at every trigger merges the commits once they are this many.
+CROWDED_COMMITS = 200
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write: its subfolder (none if it had no rows), the commits it supersedes, and the writer's notes."""
+    """One finished write: its subfolder if it had rows, every commit it stands in for, and the writer's notes."""
 
     name: str
     folder: str | None
@@ -36,6 +40,11 @@ class Commit:
     notes: Mapping[str, Any]
 
 
+def commit_folder() -> Column:
+    """On rows just read from a table: the `folder` of the commit that each comes from."""
+    return F.regexp_extract("_metadata.file_path", r"/([^/]+)/(?:key=[^/]*/)?[^/]+$", 1).alias("folder")
+
+
 class Table:
     """A folder of commits with one declared schema."""
 
@@ -59,7 +68,7 @@ class Table:
         return self._files.exists(self._marker(name))
 
     def names(self) -> list[str]:
-        """The sorted names of all finished writes, superseded ones included."""
+        """The sorted names of all finished writes, replaced ones included."""
         markers = self._files.names(self._markers)
         return sorted(marker.removesuffix(MARKER_SUFFIX) for marker in markers if marker.endswith(MARKER_SUFFIX))
 
@@ -68,15 +77,17 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """The commits that make up the table now, in the order of their names."""
-        history = self._history()
-        replaced = {name for commit in history for name in commit.replaces}
-        return [commit for commit in history if commit.name not in replaced]
+        loaded, replaced = [], set()
+        # Rewrites sort last, so going backwards spares reading the markers of all that they replaced.
+        for name in reversed(self.names()):
+            if name not in replaced:
+                loaded.append(self._load(name))
+                replaced.update(loaded[-1].replaces)
+        return [commit for commit in reversed(loaded) if commit.name not in replaced]
 
     def retired_folders(self) -> list[str]:
-        """The subfolders of superseded commits, which a retention policy may clear once their readers have ended."""
-        history = self._history()
-        replaced = {name for commit in history for name in commit.replaces}
-        return self._folders(commit for commit in history if commit.name in replaced)
+        """The subfolders of replaced commits, which a retention policy may clear once their readers have ended."""
+        return self._folders(self._load(name) for commit in self.commits() for name in commit.replaces)
 
     def write(
         self,
@@ -98,7 +109,7 @@ class Table:
         folder = None if rows is None else f"{name}.{uuid.uuid4().hex[:8]}"
         if folder:
             self._save(rows.selectExpr(*self.schema.names), f"{self.path}/{folder}", files_by)
-        commit = Commit(name, folder, [old.name for old in replaces], notes or {})
+        commit = Commit(name, folder, [each for old in replaces for each in (old.name, *old.replaces)], notes or {})
         self._files.publish_text(self._marker(name), json.dumps(asdict(commit)))
 
     def write_if_any(self, name: str, rows: DataFrame) -> None:
@@ -106,6 +117,15 @@ class Table:
         if not self.has(name) and not rows.isEmpty():
             self.write(name, rows)
 
+    def rewrite(self, commits: Iterable[Commit], rows: DataFrame) -> None:
+        """Swap `commits` for `rows` in one step. What was appended meanwhile stays. Run one rewrite at a time."""
+        self.write(f"rewrite-{uuid.uuid4().hex}", rows, replaces=commits)
+
+    def merge_if_crowded(self) -> None:
+        commits = self.commits()
+        if len(commits) >= CROWDED_COMMITS:
+            self.rewrite(commits, self.read_commits(commits).hint("rebalance"))
+
     def read(self, name: str | None = None) -> DataFrame:
         """The rows of one commit, or of the whole table. Later writes don't change the result."""
         return self.read_commits(self.commits() if name is None else filter(None, [self.commit(name)]))
@@ -129,8 +149,5 @@ class Table:
     def _load(self, name: str) -> Commit:
         return Commit(**json.loads(self._files.read_text(self._marker(name))))
 
-    def _history(self) -> list[Commit]:
-        return [self._load(name) for name in self.names()]
-
     def _folders(self, commits: Iterable[Commit]) -> list[str]:
         return [f"{self.path}/{commit.folder}" for commit in commits if commit.folder]

@@ -137,9 +137,8 @@ class UpsertTable(Table):
         self.write(epoch_name(epoch), rows.withColumn("epoch", F.lit(epoch).cast("bigint")))
 
     def current(self) -> DataFrame:
-        commits = self.commits()
-        rows = self.read_commits(commits)
-        if len(commits) > 1:
+        rows = self.read()
+        if len(self.names()) > 1:
             values = [name for name in self.schema.names if name not in self._key]
             newest = rows.groupBy(*self._key).agg(F.max_by(F.struct(*values), "epoch").alias("newest"))
             rows = newest.select(*self._key, "newest.*").select(*self.schema.names)

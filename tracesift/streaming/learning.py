@@ -38,6 +38,7 @@ class RunningTermWeights(SignatureStreamJob):
         if first_hour is None:
             return
         if self.snapshots.names():
+            self.snapshots.merge_if_crowded()
             added = added.unionByName(self._stored_increments(first_hour))
         self.snapshots.upsert(self._accumulate(added).where(F.col("hour_text") >= first_hour), epoch)
 

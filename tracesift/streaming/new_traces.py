@@ -30,6 +30,7 @@ class NewTraces(RecordStreamJob):
 
     def _report(self, records: DataFrame, epoch: int) -> None:
         self._known.write("history", self._history.select(fingerprint(TRACE).alias("trace")).distinct())
+        self.reported.merge_if_crowded()
         seen = self._known.read().unionByName(self.reported.read().select("trace"))
         # Reducing to one record per trace comes first, so that a flood of one trace doesn't skew the join.
         firsts = records.groupBy("trace").agg(F.min("record").alias("record"))

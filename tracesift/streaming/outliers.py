@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracesift.defaults import OUTLIER_CLUSTERS, OUTLIER_COUNT, OUTLIER_WINDOW, SEED
 from tracesift.functions.text import analysis_text
 from tracesift.functions.times import parse_stamp
-from tracesift.operators.backlog import OUTLIERS, pending
+from tracesift.operators.backlog import OUTLIERS, mark_history
 from tracesift.operators.centres import MODEL
 from tracesift.operators.features import fit_tfidf_per_group
 from tracesift.operators.kmeans import fit_centres
@@ -48,7 +48,7 @@ class FrozenModelOutliers(SignatureStreamJob):
         return [Output("scores", stream.select("row_id", "batch_id", analysis_text().alias("analysis_text")), self._score)]
 
     def _score(self, rows: DataFrame, epoch: int) -> None:
-        name, fresh = epoch_name(epoch), pending(rows, self._ledger_entries, OUTLIERS)
+        name, fresh = epoch_name(epoch), mark_history(rows, self._ledger_entries, OUTLIERS).where("NOT is_history")
         self.scores.write(name, self._model.score(fresh, ["row_id"], F.col("analysis_text")))
         _post_outliers(self.outbox, name, self.scores.read(name), rows)
 

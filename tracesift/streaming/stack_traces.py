@@ -23,7 +23,7 @@ class TraceAssembler(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"line_id bigint, host string, {strings(LOG_FIELDS)}, trace_lines bigint"
+        schema = f"line_id bigint, host string, arrived_at timestamp, {strings(LOG_FIELDS)}, trace_lines bigint"
         self.finished = Table(spark, f"{folder}/records", schema)
         self._open = Table(spark, f"{folder}/open", PIECES)
 
