@@ -53,7 +53,8 @@ def tokens(row: Mapping) -> list[str] | None:
 
 
 def alert_text(row: Mapping) -> str | None:
-    parts = [row[name] for name in ("date_time", "log_level", "multi_thread_id", "message", "stack_trace_01", "stack_trace_02")]
+    names = ("date_time", "log_level", "multi_thread_id", "message", "stack_trace_01", "stack_trace_02")
+    parts = [row[name] for name in names]
     return None if None in parts else " ".join(parts)
 
 

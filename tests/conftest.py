@@ -11,8 +11,7 @@ from tracesift.session import CENTRE_WEIGHTS, LOOKUP_BYTES, TASK_ROWS, build_ses
 def spark():
     # A zone with an odd offset and daylight saving, to show that no result depends on the session's.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/St_Johns"}
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.driver.memory=4g pyspark-shell")
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", {**settings, "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

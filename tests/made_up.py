@@ -25,15 +25,18 @@ _TYPES = {
     "array<float>": pa.list_(pa.float32()),
 }
 
-ODD_TEXTS = [None, "", " ", "null", " padded\t", 'a "quoted", line\\', "two\r\nlines\n", "cr\ralone", "ÄÖ É 😀", "A..b."]
+ODD_TEXTS = [
+    *(None, "", " ", "null", " padded\t", "A..b."),
+    *('a "quoted", line\\', "two\r\nlines\n", "cr\ralone", "ÄÖ\xa0É 😀"),
+]
 WORDS = "pool link cache disk queue ticket lock index shard token frame batch".split()
 HEADERS = [
     "2025-03-09 01:00:00.000 ERROR [main] EXP-007 failed",
     "2025-03-09 01:00:00.000 WARN [] ",
     "2025-03-09 01:00:00.000 INFO [a [b] c] with\nbreak ",
 ]
-STRAY_LINES = [None, "", "EXP- ", "exp-", "REGEXP-cache EXP-x EXP-12a", "ＥＸＰ-1", "2025-03-09 01:00:00.000 WARN [t]"]
-BAD_PAYLOADS = [None, "", " \n", "{}", "[]", "[1, 2]", "42", '"text"', "null", "plain", '{"message": "cu', '{"beat": true}']
+STRAY_LINES = [None, "", "EXP- ", "exp-", "REGEXP-x EXP-12a", "ＥＸＰ-1", "2025-03-09 01:00:00.000 WARN [t]"]
+BAD_PAYLOADS = [None, "", " \n", "{}", "[]", "[1, 2]", "42", '"text"', "null", "plain", '{"message": "c', '{"x": true}']
 
 
 def at(seconds: float) -> datetime:
@@ -119,7 +122,8 @@ def _fields(draw: random.Random) -> dict:
 def _records(draw: random.Random) -> list[dict]:
     rows = []
     for record_id in draw.sample(range(-500, 10**6), 500):
-        seconds = draw.choice([0, 120, 240, 3600, 3720, 7200, 86400]) + draw.choice([0, 0, 30, 119.999999, draw.random() * 120])
+        seconds = draw.choice([0, 120, 240, 3600, 3720, 7200, 86400])
+        seconds += draw.choice([0, 0, 30, 119.999999, draw.random() * 120])
         lag = draw.choice([0, 0, 1.5, 600, 600.000001, -600, -601, 20000, -3.2e7, 1.8e9])
         logged_at = draw.choice([at(seconds - lag)] * 9 + [None])
         host = draw.choice(["a.test"] * 3 + ["b.test", "", None])
@@ -127,19 +131,21 @@ def _records(draw: random.Random) -> list[dict]:
     for number, original in enumerate(draw.choices(rows[:25], k=60)):
         delay = timedelta(seconds=draw.choice([0, 5, 3000, 3600, 3600.000001, 6000, 9000]))
         rows.append({**original, "record_id": 2 * 10**6 + number, "arrived_at": original["arrived_at"] + delay})
-    rows += [record(3 * 10**6 + n, 7200 + n, stack_trace_01=None, message=f"user {n} left", host=None) for n in range(4)]
+    rows += [record(3 * 10**6 + n, 7200 + n, stack_trace_01=None, message=f"user {n} left") for n in range(4)]
     rows.append(record(4 * 10**6, 10, host="no-clock.test", logged_at=None))
     return rows + draw.choices(rows, k=30)
 
 
 def _messages(draw: random.Random) -> list[dict]:
     def payload():
-        extra = draw.choice([{}, {}, {"multi_thread_id": 7}, {"context": {"message": "inner"}, "tags": [], "Message": 1.5}])
+        unknown = {"context": {"message": "inner"}, "tags": [], "Message": 1.5}
+        extra = draw.choice([{}, {}, {"multi_thread_id": 7}, unknown])
         one = {name: value for name, value in _fields(draw).items() if value is not None or draw.random() < 0.5} | extra
         return draw.choice([one] * 6 + [json.dumps(one, indent=1), [_fields(draw), {}, one], draw.choice(BAD_PAYLOADS)])
 
     times = [0, 30, 119.999999, 120, 200, 480, 500, 3600, 3700]
-    rows = [message(number, draw.choice(times), payload(), draw.choice(["web", "job"])) for number in draw.sample(range(9999), 300)]
+    ids = draw.sample(range(9999), 300)
+    rows = [message(number, draw.choice(times), payload(), draw.choice(["web", "job"])) for number in ids]
     rows += [message(2**62 + number, 1000, text) for number, text in enumerate(BAD_PAYLOADS)]
     return [*rows, message(-1, 2000, "only damage in this batch"), *draw.choices(rows, k=20)]
 
@@ -149,7 +155,8 @@ def _lines(draw: random.Random) -> list[dict]:
         return draw.choice([draw.choice(HEADERS), draw.choice(STRAY_LINES), *[f"\tat x.F.f{draw.randrange(9)}"] * 8])
 
     hosts = ["a.test"] * 4 + ["b.test", "", None]
-    rows = [line(number, draw.randrange(200) / 2, text(), draw.choice(hosts)) for number in draw.sample(range(9999), 400)]
+    ids = draw.sample(range(9999), 400)
+    rows = [line(number, draw.randrange(200) / 2, text(), draw.choice(hosts)) for number in ids]
     marks = [line(10**5 + n, seconds, "EXP-") for n, seconds in enumerate([0, 1.999999, 10, 12, 40, 66, 99.5, 200])]
     return [*rows, *marks, line(10**6, 204, "after an empty batch")]
 
@@ -168,7 +175,7 @@ def _signatures(draw: random.Random) -> list[dict]:
 
 def _ledger() -> list[dict]:
     done = {"digest": [0, 0, 1, 15, 45, 999], "outliers": [0, 2, 2, 15, 60], "Digest": [14], "trial": [1, 30]}
-    return [{"batch_id": batch, "detector": name, "consumed_at": START} for name, batches in done.items() for batch in batches]
+    return [{"batch_id": batch, "detector": name, "consumed_at": START} for name in done for batch in done[name]]
 
 
 def _centres(draw: random.Random) -> list[dict]:
@@ -185,7 +192,8 @@ def _embeddings(draw: random.Random) -> list[dict]:
     good = [[draw.gauss(0, 1) for _ in range(64)] for _ in range(30)]
     bad = [None, [], good[0][:63], *([*good[0][:63], value] for value in (None, float("nan"), float("-inf")))]
     vectors = [*good, *good[:20], *bad]
-    return [{"vec_id": n, "embedding": vector, "label": draw.choice([-1, 0, 4, None])} for n, vector in enumerate(vectors)]
+    labels = [-1, 0, 4, None]
+    return [{"vec_id": n, "embedding": vector, "label": draw.choice(labels)} for n, vector in enumerate(vectors)]
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:

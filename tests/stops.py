@@ -17,10 +17,10 @@ def stop_before_commit(marker: str) -> Iterator[None]:
 
     def publish_or_die(files: Files, path: str, text: str) -> None:
         if marker in path:
-            raise RuntimeError("stopped by the test")
+            raise RuntimeError("planned stop")
         publish(files, path, text)
 
-    with mock.patch.object(Files, "publish_text", publish_or_die), pytest.raises(Exception, match="stopped by the test"):
+    with mock.patch.object(Files, "publish_text", publish_or_die), pytest.raises(Exception, match="planned stop"):
         yield
 
 

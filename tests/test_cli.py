@@ -21,7 +21,8 @@ def test_from_messages_to_alerts_and_an_empty_queue(spark, tmp_path, capsys):
     main(["outliers", folder, *endpoints])
     main(["outliers", folder, *endpoints])
     assert "Nothing is pending" in capsys.readouterr().out
-    assert_rows(Outbox(spark, f"{folder}/outbox").read().select("protocol", "item_count"), [("email", 1), ("email", 1), ("sms", 1)])
+    alerts = Outbox(spark, f"{folder}/outbox").read()
+    assert_rows(alerts.select("protocol", "item_count"), [("email", 1), ("email", 1), ("sms", 1)])
 
     main(["backfill", folder, "--records", f"{data}/log_records.parquet"])
     for command in ("compact", "purge", "retired"):

@@ -32,9 +32,11 @@ def blobs(count: int, centres: int, seed: int = 0) -> np.ndarray:
 def test_ties_in_assignment_representatives_and_outliers(spark):
     points = points_of(spark, [(1, 0), (-1, 0), (0, 2), (0, 3), (10, 0), (10, 2), (10, 4), (10, 5), (5, 0)])
     scored = Centres.of(spark.createDataFrame([(0, 0, 0.0), (1, 0, 10.0)], CENTRE_ENTRIES)).score(points)
-    assert_rows(scored, zip(range(1, 10), [0, 0, 0, 0, 1, 1, 1, 1, 0], [1.0, 1.0, 4.0, 9.0, 0.0, 4.0, 16.0, 25.0, 25.0]))
+    distances = [1.0, 1.0, 4.0, 9.0, 0.0, 4.0, 16.0, 25.0, 25.0]
+    assert_rows(scored, zip(range(1, 10), [0, 0, 0, 0, 1, 1, 1, 1, 0], distances))
     assert_rows(model_errors(scored), [("all", 9, 85.0)])
-    assert_rows(flag_representatives(scored, ["id"]).where("is_representative").select("id", "cluster_rows"), [(1, 5), (5, 4)])
+    representatives = flag_representatives(scored, ["id"]).where("is_representative")
+    assert_rows(representatives.select("id", "cluster_rows"), [(1, 5), (5, 4)])
     outliers = describe_outliers(flag_outliers(scored), points.select("id"), ["id"])
     assert_rows(outliers.select("id", "threshold", "is_headline"), [(n, 4.0, n == 8) for n in (3, 4, 6, 7, 8, 9)])
     assert flag_outliers(scored.where("id < 5")).where("NOT is_outlier").isEmpty()
@@ -66,7 +68,7 @@ def test_a_large_k_fills_nearly_all_its_clusters(spark, count):
 
 @pytest.mark.parametrize("limit, starts_as", [(4, ShuffledCentres), (20, BroadcastCentres)])
 def test_centres_too_large_to_broadcast_give_the_same_fit(spark, limit, starts_as):
-    points = points_of(spark, blobs(40, 2)).withColumn("model", F.expr("element_at(array('a', 'b', 'none'), int(id % 3) + 1)"))
+    points = points_of(spark, blobs(40, 2)).withColumn("model", F.expr("array('a', 'b', 'none')[id % 3]"))
     start = [("a", 4, 0, 1.0), ("a", 2, 1, 1.0), ("a", 3, 1, 1.0), ("a", 9, 7, 99.0), ("b", 0, 0, 0.0)]
     start = spark.createDataFrame(start, f"model string, {CENTRE_ENTRIES}")
     expected = refine(points, Centres.of(start))

@@ -53,7 +53,8 @@ def test_families_follow_chains_of_any_length(spark, both_plans):
 
 def test_components_of_a_hub_and_random_links(spark, large_data_plans):
     draw = random.Random(6)
-    links = [(1000, node) for node in range(900, 1000)] + [sorted(draw.sample(range(905), 2), reverse=True) for _ in range(450)]
+    links = [(1000, node) for node in range(900, 1000)]
+    links += [sorted(draw.sample(range(905), 2), reverse=True) for _ in range(450)]
     roots = lowest_connected(range(1001), links)
     found = component_roots(spark.createDataFrame(links, "high bigint, low bigint"))
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])

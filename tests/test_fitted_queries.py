@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -12,6 +13,8 @@ from tests.compare import assert_rows, dicts, run_sql
 from tracesift.plans import digests, fitting, ingest_sql, reports, scoring, streams
 from tracesift.schema import SIGNATURE
 
+first_record_key = itemgetter("message_id", "item_no")
+
 
 @pytest.fixture
 def data_dir(awkward_dir) -> str:
@@ -56,12 +59,13 @@ def check_digest(decided: list[dict], rows: list[dict], chosen: str, max_cluster
     clustered = [row for row in decided if row["cluster_id"] is not None]
     check_clusters(clustered, brute.vectors(rare) if k > 1 else {}, k)
     for members in grouped(clustered, "cluster_id").values():
-        assert [row["square_distance"] for row in members if row[chosen]] == [min(row["square_distance"] for row in members)]
+        least = min(row["square_distance"] for row in members)
+        assert [row["square_distance"] for row in members if row[chosen]] == [least]
 
 
 def aggregated(data_dir: str) -> list[dict]:
     """The signature rows of the messages, each under the id and position of its first record."""
-    records = sorted(run_sql(ingest_sql.PARSED_RECORDS, data_dir).to_pylist(), key=lambda r: (r["message_id"], r["item_no"]))
+    records = sorted(run_sql(ingest_sql.PARSED_RECORDS, data_dir).to_pylist(), key=first_record_key)
     groups = defaultdict(list)
     for record in records:
         batch = np.datetime64(record["arrived_at"], "120s") + 1
@@ -69,7 +73,7 @@ def aggregated(data_dir: str) -> list[dict]:
     return [
         {
             **group[0],
-            "row_id": (group[0]["message_id"], group[0]["item_no"]),
+            "row_id": first_record_key(group[0]),
             "date_time": key[0].item().isoformat(" ", "milliseconds"),
             "number": sum(record["stack_trace_01"] is not None for record in group),
         }
@@ -98,7 +102,8 @@ def test_budgeted_digest(spark, data_root):
 
 
 def test_each_hour_is_a_digest_of_its_own(spark, data_dir):
-    hours = grouped(({**row, "hour": row["date_time"][:13]} for row in brute.read_rows(data_dir, "signature_rows")), "hour")
+    signatures = brute.read_rows(data_dir, "signature_rows")
+    hours = grouped(({**row, "hour": row["date_time"][:13]} for row in signatures), "hour")
     decided = grouped(dicts(digests.hourly_digest_runs(spark, data_dir)), "hour_text")
     assert decided.keys() == hours.keys()
     for hour, rows in hours.items():
@@ -140,7 +145,7 @@ def test_outliers_among_pending_signatures(spark, data_dir):
 
 def test_from_messages_to_outliers(spark, data_dir):
     rows = aggregated(data_dir)
-    scored = [{**row, "row_id": (row["message_id"], row["item_no"])} for row in dicts(fitting.logs_to_outliers(spark, data_dir))]
+    scored = [{**row, "row_id": first_record_key(row)} for row in dicts(fitting.logs_to_outliers(spark, data_dir))]
     check_clusters(scored, brute.vectors(rows), 3)
     check_outlier_flags(scored)
     assert {(row["row_id"], row["number"]) for row in scored} <= {(row["row_id"], row["number"]) for row in rows}
@@ -150,7 +155,8 @@ def test_fitted_centres_account_for_their_members(spark, data_dir):
     entries = dicts(fitting.fit_cluster_centres(spark, data_dir))
     centres, vectors = brute.dense_centres(entries), brute.vectors(brute.read_rows(data_dir, "signature_rows"))
     assert sorted(centres) == [0, 1, 2] and len(entries) == 30_000
-    scored = [dict(zip(("row_id", "cluster_id", "square_distance"), (row_id, *brute.nearest(vector, centres)))) for row_id, vector in vectors.items()]
+    columns = ("row_id", "cluster_id", "square_distance")
+    scored = [dict(zip(columns, (row_id, *brute.nearest(vector, centres)))) for row_id, vector in vectors.items()]
     check_clusters(scored, vectors, 3)
     for cluster, members in grouped(scored, "cluster_id").items():
         [stated] = {(entry["members"], entry["squared_error"]) for entry in entries if entry["cluster_id"] == cluster}
@@ -187,7 +193,7 @@ def test_a_model_from_history_scores_pending_rows(spark, data_dir):
 
     known, new = brute.vectors(history), brute.vectors(pending, fitted_to=history)
     clusters = grouped(scored[True], "cluster_id")
-    means = {cluster: np.mean([known[row["row_id"]] for row in members], axis=0) for cluster, members in clusters.items()}
+    means = {cluster: np.mean([known[row["row_id"]] for row in rows], axis=0) for cluster, rows in clusters.items()}
     distances = {row["row_id"]: row["square_distance"] for row in scored[False]}
     assert distances == approx({row_id: brute.nearest(vector, means)[1] for row_id, vector in new.items()}, rel=0.02)
 
@@ -207,7 +213,8 @@ def test_each_window_has_a_model_of_its_own(spark, data_dir):
         data_dir,
     )
     rows = {row["row_id"]: row for row in brute.read_rows(data_dir, "signature_rows")}
-    windows = {end: brute.vectors([rows[row["row_id"]] for row in group]) for end, group in grouped(ends.to_pylist(), "e").items()}
+    by_end = grouped(ends.to_pylist(), "e")
+    windows = {end: brute.vectors([rows[row["row_id"]] for row in group]) for end, group in by_end.items()}
     scored = grouped(dicts(streams.stream_window_outliers(spark, data_dir)), "window_end")
     assert scored.keys() == {end for end, vectors in windows.items() if vectors}
     for end, members in scored.items():
@@ -217,7 +224,8 @@ def test_each_window_has_a_model_of_its_own(spark, data_dir):
 
 def test_refined_centres(spark, data_dir):
     centres = brute.dense_centres(brute.read_rows(data_dir, "preset_centres"))
-    members, iterations = brute.lloyd(list(brute.vectors(brute.read_rows(data_dir, "signature_rows")).values()), centres)
+    points = list(brute.vectors(brute.read_rows(data_dir, "signature_rows")).values())
+    members, iterations = brute.lloyd(points, centres)
     expected = [
         (cluster, int(bucket), float(centre[bucket]), members[cluster], iterations)
         for cluster, centre in centres.items()

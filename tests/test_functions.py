@@ -17,12 +17,13 @@ from tracesift.functions.keys import fingerprint
 from tracesift.functions.text import tokens
 from tracesift.operators.features import explode_entries, fit_tfidf, fit_tfidf_per_group, unpack, with_token_bucket
 
-TEXTS = ["A  b", "\tat X ", "a\nb\x0bc\fd\re", "", "  ", "É x　y", "ΟΔΟΣ İ", "a b b", "😀 a"]
+TEXTS = ["A  b", "\tat X ", "a\nb\x0bc\fd\re", "", "  ", "É\xa0x\u3000y", "ΟΔΟΣ İ", "a b b", "😀 a"]
 
 
 def test_tokens_equal_those_of_mllib(spark):
     texts = spark.createDataFrame([(text,) for text in TEXTS], "text string")
-    assert_same(texts.withColumn("words", tokens(F.col("text"))), Tokenizer(inputCol="text", outputCol="words").transform(texts))
+    expected = Tokenizer(inputCol="text", outputCol="words").transform(texts)
+    assert_same(texts.withColumn("words", tokens(F.col("text"))), expected)
 
 
 def test_tokens_ignore_the_locale(spark):
@@ -56,7 +57,8 @@ def test_vectors_equal_those_of_mllib(spark, both_plans):
 
 
 def test_windows_and_stamps_are_in_utc(spark):
-    instants = [datetime(2025, 3, 9, 2, 30, 0, 999_999), datetime(2025, 11, 2, 4, 0), datetime(1969, 12, 31, 23, 59, 59, 5)]
+    at_clock_changes = [datetime(2025, 3, 9, 2, 30, 0, 999_999), datetime(2025, 11, 2, 4, 0)]
+    instants = [*at_clock_changes, datetime(1969, 12, 31, 23, 59, 59, 5)]
     rows = spark.createDataFrame(pa.table({"time": pa.array(instants, pa.timestamp("us", "UTC"))}))
     length = timedelta(seconds=120)
     stamped = rows.select(times.stamp("time").alias("stamp"), times.window_end(times.window_no("time", length), length))
@@ -71,7 +73,8 @@ def test_windows_and_stamps_are_in_utc(spark):
 
 
 def test_invalid_stamps_are_null(spark):
-    texts = ["2025-02-30 01:00:00.000", "2025-01-01 24:00:00.000", "2025-01-01 01:00:60.000", " 2025-01-01 01:00:00.000", ""]
+    texts = ["2025-02-30 01:00:00.000", "2025-01-01 24:00:00.000", "2025-01-01 01:00:60.000"]
+    texts += [" 2025-01-01 01:00:00.000", ""]
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     assert rows.where(times.parse_stamp(F.col("text")).isNotNull()).isEmpty()
 
@@ -93,7 +96,7 @@ def test_nearest_centre_equals_dense_arithmetic(rows, centres, density, seed):
     draw = np.random.default_rng(seed)
     # Small whole numbers give many exact ties, and a few buckets are far more common than the rest.
     chance = density ** np.linspace(0.1, 2, 60)
-    left, right = (draw.integers(-2, 3, (count, 60)) * (draw.random((count, 60)) < chance) * 1.0 for count in (rows, centres))
+    left, right = (draw.integers(-2, 3, (n, 60)) * (draw.random((n, 60)) < chance) * 1.0 for n in (rows, centres))
     distances = brute.all_distances(left, right)
     winners, least, _ = sparse.nearest(as_vectors(left), as_vectors(right))
     assert winners.tolist() == distances.argmin(axis=1).tolist()

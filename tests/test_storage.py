@@ -13,7 +13,7 @@ from tests.stops import files_in, stop_before_commit
 from tracesift.jobs.catalog import Catalog
 from tracesift.jobs.maintenance import backfill, compact, purge
 from tracesift.plans import store_sql
-from tracesift.schema import LOG_MESSAGES, LOG_RECORDS
+from tracesift.schema import LOG_FIELDS, LOG_MESSAGES, LOG_RECORDS
 from tracesift.sources.feeds import Feed, from_kafka
 from tracesift.sources.formats import CSV
 from tracesift.sources.inputs import read_input
@@ -50,10 +50,12 @@ def test_a_write_is_invisible_until_committed_and_happens_once(spark, store):
 
 def test_csv_loses_nothing_and_an_append_keeps_earlier_files(spark, tmp_path):
     draw = random.Random(2)
-    alphabet = ['"', '""', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "\x00", "﻿", " ", "é", "😀", "null", "\\N"]
+    alphabet = [*'"\\,\n\r \t#\x00\ufeff\u2028é😀', '""', "\r\n", "null", "\\N"]
     texts = [*ODD_TEXTS, "x" * 100_000, *("".join(draw.choices(alphabet, k=draw.randrange(1, 6))) for _ in range(3000))]
     clocks = [None, datetime(1970, 1, 1), datetime(1, 1, 2), datetime(9999, 12, 30), at(5400.000001)]
-    rows = [record(n, n, logged_at=draw.choice(clocks), message=text, stack_trace_13=text) for n, text in enumerate(texts)]
+    rows = [
+        record(n, n, logged_at=draw.choice(clocks), message=text, stack_trace_13=text) for n, text in enumerate(texts)
+    ]
     archive = Table(spark, str(tmp_path), LOG_RECORDS, CSV)
     archive.write("first", frame(spark, "log_records", rows))
     earlier = files_in(tmp_path)
@@ -142,11 +144,13 @@ def test_each_old_archive_file_has_a_layout_of_its_own(spark, tmp_path):
     # The files, with their one corrupt line, are made up for the test.
     time = "2025-03-09 01:00:00.000"
     (tmp_path / "plain.csv").write_text(f'{time},ERROR,"disk full,\nagain",main,x.Io,at a.B.c\n')
-    (tmp_path / "extra.csv").write_text(f",{time},WARN,slow call,7,r-1,x.Slow: 5s,at a.B.c,at d.E.f,tag\noops,,,,,,,,,\n")
+    (tmp_path / "extra.csv").write_text(
+        f",{time},WARN,slow call,7,r-1,x.Slow: 5s,at a.B.c,at d.E.f,tag\noops,,,,,,,,,\n"
+    )
     (tmp_path / "short.csv").write_text(f"{time},user left,t-1\n")
     records = recover_records(read_old_archive(spark, str(tmp_path)))
     assert_rows(
-        records.select("recovered", "log_level", "multi_thread_id", "message", "stack_trace_01", "stack_trace_03", "stack_trace_04"),
+        records.select("recovered", *LOG_FIELDS[:4], "stack_trace_03", "stack_trace_04"),
         [
             (True, "ERROR", "main", "disk full,\nagain", "x.Io", None, None),
             (True, "WARN", "7", "slow call", "x.Slow: 5s", "at d.E.f", None),

@@ -99,9 +99,9 @@ def test_live_batches_are_cut_and_stamped_by_the_clock(spark, folder, inbox):
     query.processAllAvailable()
     assert query.isActive
     query.stop()
-    rows = dicts(job.store.read())
+    rows, stopped = dicts(job.store.read()), datetime.now(UTC).replace(tzinfo=None)
     assert sorted(row["number"] for row in rows) == [1, 2]
-    assert all(started <= datetime.fromisoformat(row["date_time"]) <= datetime.now(UTC).replace(tzinfo=None) for row in rows)
+    assert all(started <= datetime.fromisoformat(row["date_time"]) <= stopped for row in rows)
 
 
 def test_monitor(spark, folder, awkward_dir, rough_replay):

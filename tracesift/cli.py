@@ -15,9 +15,8 @@ from tracesift.operators.capture import CaptureRule
 from tracesift.plans import digests, features, fitting, ingest, reports, scoring, store, streams
 from tracesift.schema import ALERT_ENDPOINTS, LOG_RECORDS
 from tracesift.session import build_session
-from tracesift.sources.formats import CSV
 from tracesift.sources.ledger import Ledger
-from tracesift.sources.store import SignatureStore
+from tracesift.sources.store import csv_copy_in, store_in
 from tracesift.streaming.aggregator import run_aggregator
 from tracesift.streaming.monitor import run_monitor
 
@@ -56,29 +55,29 @@ def _outliers(spark: SparkSession, args: Arguments) -> None:
 
 def _detect(job: Detector, args: Arguments) -> None:
     endpoints = job.spark.read.schema(ALERT_ENDPOINTS).parquet(args.endpoints)
-    run_id = job.run(args.store or f"{args.folder}/signatures", endpoints)
+    run_id = job.run(args.store or store_in(job.spark, args.folder).path, endpoints)
     print(f"Queued {run_id} in {job.outbox.path}" if run_id else "Nothing is pending.")
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild batches of the signature store and its CSV copy from archived records."""
-    stores = [_store(spark, args), SignatureStore(spark, f"{args.folder}/signatures_csv", CSV)]
+    stores = [store_in(spark, args.folder), csv_copy_in(spark, args.folder)]
     backfill(spark.read.schema(LOG_RECORDS).parquet(args.records), stores)
 
 
 def _purge(spark: SparkSession, args: Arguments) -> None:
     """Take the batches that both detectors have finished out of the signature store."""
-    purge(_store(spark, args), Ledger(spark, f"{args.folder}/ledger").entries.read())
+    purge(store_in(spark, args.folder), Ledger(spark, f"{args.folder}/ledger").entries.read())
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the signature store as a few large files, without repeated rows."""
-    compact(_store(spark, args))
+    compact(store_in(spark, args.folder))
 
 
 def _retired(spark: SparkSession, args: Arguments) -> None:
     """List the folders that the signature store no longer uses, for a retention policy to clear."""
-    for folder in _store(spark, args).retired_folders():
+    for folder in store_in(spark, args.folder).retired_folders():
         print(folder)
 
 
@@ -91,10 +90,6 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show(args.rows, truncate=80)
 
 
-def _store(spark: SparkSession, args: Arguments) -> SignatureStore:
-    return SignatureStore(spark, f"{args.folder}/signatures")
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tracesift", description="Reduce error logs to a short list worth reading.")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -11,20 +11,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracesift.defaults import DECIMALS, TOLERANCE
+from tracesift.defaults import DECIMALS
+from tracesift.functions.centre_set import JOINED, SQUARED_ERROR, CentreSet, StopRule
 from tracesift.functions.evaluation import once
 from tracesift.functions.keys import hash_slot
-from tracesift.functions.sparse import Vectors, nearest, positions_by_key
+from tracesift.functions.sparse import Vectors, positions_by_key
 from tracesift.operators.features import explode_entries
 from tracesift.operators.lookups import Lookup
 from tracesift.session import CENTRE_WEIGHTS, materialize
@@ -35,9 +34,6 @@ CLUSTER = (MODEL, "cluster_id")
 MATCH = "cluster_id bigint, distance double, skipped_distance double"
 TOTALS = "model string, cluster_id bigint, bucket_no int, total double"
 
-# Made-up buckets under which a cluster's rows and their squared distances are summed along with its vectors.
-JOINED, SQUARED_ERROR = -1, -2
-
 
 def model_of(rows: DataFrame) -> Column:
     return (F.col(MODEL) if MODEL in rows.columns else F.lit(ONLY_MODEL)).alias(MODEL)
@@ -47,21 +43,6 @@ def _copies_of(points: DataFrame) -> Column:
     return (F.col("copies") if "copies" in points.columns else F.lit(1)).cast("double").alias("copies")
 
 
-@dataclass(frozen=True)
-class StopRule:
-    """When a model has settled.
-
-    That is after a move that takes no centre farther than `tolerance`, or that lowers the model's squared error by
-    less than the share `min_gain`. The test works on numbers and on columns alike.
-    """
-
-    tolerance: float = TOLERANCE
-    min_gain: float = 0.0
-
-    def is_met(self, largest_square_shift, gain, squared_error):
-        return (largest_square_shift <= self.tolerance**2) | (gain < self.min_gain * squared_error)
-
-
 class Centres(ABC):
     """The centres of one or more models."""
 
@@ -75,7 +56,7 @@ class Centres(ABC):
         small = _fetch_if_small(entries)
         if small is None:
             return ShuffledCentres(materialize(entries))
-        models = {model: _Model.from_table(small.take(rows)) for model, rows in positions_by_key(small[MODEL])}
+        models = {model: CentreSet.from_entries(small.take(rows)) for model, rows in positions_by_key(small[MODEL])}
         return BroadcastCentres(entries.sparkSession, models)
 
     @abstractmethod
@@ -108,8 +89,8 @@ class Centres(ABC):
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's nearest `cluster_id` and its rounded `square_distance`. Ties take the lowest id."""
-        measured = self.measure(points, F.lit(None))
-        return measured.withColumn("square_distance", F.round("distance", DECIMALS)).drop("distance", "skipped_distance")
+        measured = self.measure(points, F.lit(None)).withColumn("square_distance", F.round("distance", DECIMALS))
+        return measured.drop("distance", "skipped_distance")
 
     def score(self, points: DataFrame) -> DataFrame:
         """The result of `assign` without the vectors, stored so that it can be read several times."""
@@ -153,64 +134,10 @@ def _fetch_if_small(entries: DataFrame) -> pa.Table | None:
     return fetched if fetched.num_rows <= limit else None
 
 
-@dataclass(frozen=True)
-class _Model:
-    """Centres of one model as arrays, in ascending order of their ids."""
-
-    ids: np.ndarray
-    members: np.ndarray
-    vectors: Vectors
-
-    @classmethod
-    def from_table(cls, entries: pa.Table) -> _Model:
-        ids, first, owners = np.unique(entries["cluster_id"].to_numpy(), return_index=True, return_inverse=True)
-        vectors = Vectors.from_entries(len(ids), owners, entries["bucket_no"].to_numpy(), entries["weight"].to_numpy())
-        return cls(ids, entries["members"].to_numpy()[first], vectors)
-
-    @classmethod
-    def from_arrays(cls, ids: np.ndarray, members: np.ndarray, *vectors: np.ndarray) -> _Model:
-        return cls(ids, members, Vectors(*vectors))
-
-    def to_arrays(self) -> tuple[np.ndarray, ...]:
-        return self.ids, self.members, self.vectors.offsets, self.vectors.buckets, self.vectors.weights
-
-    def match(self, points: Vectors, skipped_ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        skipped = None
-        if skipped_ids.null_count < len(skipped_ids):
-            skipped = pc.index_in(skipped_ids, pa.array(self.ids)).fill_null(-1).to_numpy()
-        winners, distances, skipped_distances = nearest(points, self.vectors, skipped)
-        return self.ids[winners], distances, skipped_distances
-
-    def sum_nearest(self, points: Vectors, copies: np.ndarray) -> dict[str, np.ndarray]:
-        """What `sum_clusters` gives, for one batch of points."""
-        winners, distances, _ = nearest(points, self.vectors)
-        used, labels = np.unique(winners, return_inverse=True)
-        sums = points.sum_by(labels, len(used), copies)
-        return {
-            "cluster_id": self.ids[np.concatenate((used[sums.owners()], used, used))],
-            "bucket_no": np.concatenate((sums.buckets, np.repeat(np.int32([JOINED, SQUARED_ERROR]), len(used)))),
-            "total": np.concatenate((sums.weights, np.bincount(labels, copies), np.bincount(labels, copies * distances))),
-        }
-
-    def moved(self, totals: pa.Table, stop: StopRule | None, keep_members: bool) -> tuple[_Model, bool]:
-        """The centres after a move, given its summed `totals`, and whether the model has now settled."""
-        owners = np.searchsorted(self.ids, totals["cluster_id"].to_numpy())
-        buckets, sums, count = totals["bucket_no"].to_numpy(), totals["total"].to_numpy(), len(self.ids)
-        joined = np.bincount(owners, sums * (buckets == JOINED), count)
-        members = joined + self.members * keep_members
-        old_share = 1 - joined / np.maximum(members, 1)
-        real = buckets >= 0
-        added = Vectors.from_entries(count, owners[real], buckets[real], sums[real] / members[owners[real]])
-        vectors = added.plus(self.vectors, old_share)
-        shifts = vectors.plus(self.vectors, np.full(count, -1.0)).square_norms()
-        settled = stop is not None and stop.is_met(shifts.max(), joined @ shifts, sums[buckets == SQUARED_ERROR].sum())
-        return _Model(self.ids, members.astype(np.int64), vectors), settled
-
-
 class BroadcastCentres(Centres):
     """Centres that are known to be small. Scoring needs no shuffle, and a move shuffles only per-task sums."""
 
-    def __init__(self, spark: SparkSession, models: dict[str, _Model], moving: frozenset[str] | None = None):
+    def __init__(self, spark: SparkSession, models: dict[str, CentreSet], moving: frozenset[str] | None = None):
         self._spark = spark
         self._models = models
         self._moving = frozenset(models) if moving is None else moving
@@ -243,14 +170,14 @@ class BroadcastCentres(Centres):
             unmatched = np.ones(len(vectors), bool)
             for name, rows in positions_by_key(models):
                 if name in shared.value:
-                    found = _Model.from_arrays(*shared.value[name]).match(vectors.take(rows), skipped_ids.take(rows))
+                    found = CentreSet.from_arrays(shared.value[name]).match(vectors.take(rows), skipped_ids.take(rows))
                     results[0][rows], results[1][rows], results[2][rows] = found
                     unmatched[rows] = False
             names = ["cluster_id", "distance", "skipped_distance"]
             return pa.StructArray.from_arrays([pa.array(result, mask=unmatched) for result in results], names)
 
-        matched = points.withColumn("match", once(match(model_of(points), "buckets", "weights", skipped.cast("bigint"))))
-        return matched.select(*points.columns, "match.*").where("cluster_id IS NOT NULL")
+        matched = once(match(model_of(points), "buckets", "weights", skipped.cast("bigint")))
+        return points.withColumn("match", matched).select(*points.columns, "match.*").where("cluster_id IS NOT NULL")
 
     def sum_nearest(self, points: DataFrame) -> DataFrame:
         shared, moving = self._shared, self._moving
@@ -260,7 +187,7 @@ class BroadcastCentres(Centres):
                 vectors, copies = Vectors.from_arrow(batch["buckets"], batch["weights"]), batch["copies"].to_numpy()
                 for name, rows in positions_by_key(batch[MODEL]):
                     if name in moving:
-                        sums = _Model.from_arrays(*shared.value[name]).sum_nearest(vectors.take(rows), copies[rows])
+                        sums = CentreSet.from_arrays(shared.value[name]).sum_nearest(vectors.take(rows), copies[rows])
                         yield pa.record_batch({MODEL: pa.repeat(name, len(sums["total"])), **sums})
 
         vectors = points.select(model_of(points), _copies_of(points), "buckets", "weights")
@@ -323,8 +250,8 @@ class ShuffledCentres(Centres):
             names = ["point_no", "cluster_id", "distance", "skipped_distance"]
             if not tile.num_rows or not block.num_rows:
                 return pa.table([np.int64([]), np.int64([]), np.float64([]), np.float64([])], names)
-            found = _Model.from_table(block).match(Vectors.from_arrow(tile["buckets"], tile["weights"]), tile["skipped"])
-            return pa.table([tile["point_no"], *found], names)
+            in_tile = Vectors.from_arrow(tile["buckets"], tile["weights"])
+            return pa.table([tile["point_no"], *CentreSet.from_entries(block).match(in_tile, tile["skipped"])], names)
 
         task = (MODEL, "tile", "block")
         best = F.min(F.struct(F.round("distance", DECIMALS), "cluster_id", "distance"))

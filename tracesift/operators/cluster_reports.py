@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracesift.defaults import DECIMALS
+from tracesift.functions.centre_set import JOINED, SQUARED_ERROR
 from tracesift.functions.keys import fingerprint
-from tracesift.operators.centres import CLUSTER, JOINED, MODEL, SQUARED_ERROR, Centres, model_of, sum_clusters, tally
+from tracesift.operators.centres import CLUSTER, MODEL, Centres, model_of, sum_clusters, tally
 from tracesift.operators.features import TermWeights, count_terms, count_tokens, explode_entries, square_norm
 from tracesift.operators.lookups import Lookup
 from tracesift.operators.ranking import top_rows

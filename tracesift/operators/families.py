@@ -22,9 +22,11 @@ def group_into_families(records: DataFrame) -> DataFrame:
         .agg(F.min("record_id").alias("trace_id"), F.count("*").alias("records"))
     )
     roots = component_roots(_links(traces)).withColumnRenamed("node", "trace_id")
-    members = traces.join(roots, "trace_id", "left").selectExpr("trace_id", "records", "coalesce(root, trace_id) AS family_id")
-    members = materialize(members)
-    sizes = members.groupBy("family_id").agg(F.count("*").alias("family_traces"), F.sum("records").alias("family_records"))
+    family_id = F.coalesce("root", "trace_id").alias("family_id")
+    members = materialize(traces.join(roots, "trace_id", "left").select("trace_id", "records", family_id))
+    sizes = members.groupBy("family_id").agg(
+        F.count("*").alias("family_traces"), F.sum("records").alias("family_records")
+    )
     return Lookup(sizes, ["family_id"]).join(members)
 
 

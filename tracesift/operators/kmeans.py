@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracesift.defaults import DECIMALS, MAX_ITERATIONS, SEED
+from tracesift.functions.centre_set import StopRule
 from tracesift.functions.keys import hash_fraction, hash_slot
 from tracesift.functions.sparse import Vectors, nearest
-from tracesift.operators.centres import CLUSTER, MODEL, Centres, StopRule, centre_entries, model_of
+from tracesift.operators.centres import CLUSTER, MODEL, Centres, centre_entries, model_of
 from tracesift.operators.lookups import Lookup
 from tracesift.session import materialize
 

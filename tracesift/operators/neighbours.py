@@ -49,7 +49,7 @@ def nearest_known(rows: DataFrame, row_id: str, is_known: Column, search: Search
 
     A row with the same vector as a known one always gets distance 0. Without known rows the result is empty.
     """
-    rows = rows.select(row_id, "buckets", "weights", is_known.alias("known"), fingerprint(["buckets", "weights"]).alias("key"))
+    rows = rows.withColumns({"known": is_known, "key": fingerprint(["buckets", "weights"])})
     # A vector goes by the id of a known row if it has one, so copies are searched once and exact matches not at all.
     named = rows.groupBy("key", "buckets", "weights").agg(
         F.coalesce(F.min(F.when(F.col("known"), F.col(row_id))), F.min(row_id)).alias("vector_id"),
@@ -60,7 +60,8 @@ def nearest_known(rows: DataFrame, row_id: str, is_known: Column, search: Search
     found = vectors.where("known").selectExpr("vector_id", "vector_id AS known_id", "0D AS distance")
     if known_count:
         found = found.unionByName(_search(vectors, search))
-    answers = vectors.join(found, "vector_id").select("key", "known_id", F.round("distance", DECIMALS).alias("square_distance"))
+    square_distance = F.round("distance", DECIMALS).alias("square_distance")
+    answers = vectors.join(found, "vector_id").select("key", "known_id", square_distance)
     return Lookup(answers, ["key"]).join(rows.where("NOT known").select(row_id, "key")).drop("key")
 
 
@@ -96,7 +97,7 @@ def _compare(new: pa.RecordBatch | pa.Table, known: pa.RecordBatch | pa.Table) -
 
 
 def _probe(vectors: DataFrame, count: int) -> DataFrame:
-    """Compare the vectors of `count` random new rows with every known vector. A much copied one is surely among them."""
+    """Compare `count` new vectors with every known one. They are drawn by row, which favours much copied ones."""
     columns = ["vector_id", "buckets", "weights"]
     probes = vectors.where("NOT known").orderBy("draw").limit(count).select(*columns).toArrow()
     shared = vectors.sparkSession.sparkContext.broadcast(probes)
@@ -146,5 +147,6 @@ def _scan_orderings(vectors: DataFrame, attempt: int, search: Search) -> DataFra
 
 
 def _search_exactly(vectors: DataFrame) -> DataFrame:
-    known = Centres.of(centre_entries(vectors.where("known").withColumnRenamed("vector_id", "cluster_id"), ["cluster_id"]))
-    return known.assign(vectors.where("NOT known")).selectExpr("vector_id", "cluster_id AS known_id", "square_distance AS distance")
+    known = vectors.where("known").withColumnRenamed("vector_id", "cluster_id")
+    matched = Centres.of(centre_entries(known, ["cluster_id"])).assign(vectors.where("NOT known"))
+    return matched.selectExpr("vector_id", "cluster_id AS known_id", "square_distance AS distance")

@@ -23,7 +23,9 @@ def judge_sends(records: DataFrame, remembered: DataFrame, within: timedelta) ->
         remembered.selectExpr("twin", "arrived_at", "arrived_at AS remembered"), allowMissingColumns=True
     )
     periods = arrivals.groupBy("twin", window_no("arrived_at", within).alias("period")).agg(
-        F.min("record").alias("first"), F.max("arrived_at").alias("last_arrival"), F.max("remembered").alias("remembered")
+        F.min("record").alias("first"),
+        F.max("arrived_at").alias("last_arrival"),
+        F.max("remembered").alias("remembered"),
     )
     twins = Window.partitionBy("twin").orderBy("period")
     whole = twins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -16,7 +16,7 @@ COUNTERS_PER_HEAVY = 50
 
 
 def distinct_signatures_by_period(records: DataFrame) -> DataFrame:
-    """The records and estimated different signatures of each hour, each day and all time. Hours' sketches are merged."""
+    """The records and estimated different signatures of each hour, each day and all time, from hourly sketches."""
     hour = F.col("hour_start")
     hours = records.groupBy(window_start(window_no("arrived_at", HOUR), HOUR).alias("hour_start")).agg(
         F.count("*").alias("records"), F.hll_sketch_agg(fingerprint(SIGNATURE)["high"], SKETCH_BITS).alias("sketch")

@@ -50,7 +50,8 @@ def reduction_by_hour(records: DataFrame) -> DataFrame:
 def sweep_batch_lengths(records: DataFrame, seconds: Sequence[int]) -> DataFrame:
     """The signature rows and alerts that each batch length would give, from one scan of `records`."""
     finest = gcd(*seconds)
-    counts = _count_records(with_batch(records, timedelta(seconds=finest)), "batch_id", fingerprint(SIGNATURE).alias("key"))
+    batched = with_batch(records, timedelta(seconds=finest))
+    counts = _count_records(batched, "batch_id", fingerprint(SIGNATURE).alias("key"))
     lengths = [
         F.struct(F.lit(length).alias("batch_seconds"), floor_div(F.col("batch_id"), length // finest).alias("batch_no"))
         for length in seconds
@@ -101,7 +102,7 @@ def sweep_thresholds(signatures: DataFrame, thresholds: Sequence[int]) -> DataFr
             F.count_distinct("key").alias("distinct_signatures"),
         )
     )
-    rare_rows = signatures.agg(F.count("*")).scalar() - F.col("frequent_rows")
+    rare_rows = (signatures.agg(F.count("*")).scalar() - F.col("frequent_rows")).alias("rare_rows")
     return with_alert_budget(_listing_all(report, "min_repeats", thresholds)).select(
-        "min_repeats", "frequent_rows", rare_rows.alias("rare_rows"), "covered_number", "distinct_signatures", "k", "announced"
+        "min_repeats", "frequent_rows", rare_rows, "covered_number", "distinct_signatures", "k", "announced"
     )

@@ -8,9 +8,8 @@ from tracesift.jobs.maintenance import backfill, compact, purge
 from tracesift.operators.backlog import backlog
 from tracesift.schema import SIGNATURE
 from tracesift.session import new_folder
-from tracesift.sources.formats import CSV
 from tracesift.sources.inputs import read_input
-from tracesift.sources.store import SignatureStore, as_stored
+from tracesift.sources.store import SignatureStore, as_stored, csv_copy_in, store_in
 
 
 def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +21,7 @@ def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def signature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the signature store and its CSV copy from the archived records, and return what the store holds."""
     folder = new_folder(spark, "backfill")
-    store, csv_copy = SignatureStore(spark, f"{folder}/signatures"), SignatureStore(spark, f"{folder}/signatures_csv", CSV)
+    store, csv_copy = store_in(spark, folder), csv_copy_in(spark, folder)
     backfill(read_input(spark, data_dir, "log_records", spread=True), [store, csv_copy])
     return store.read().select("row_id", "date_time", "message", *SIGNATURE, "number")
 
@@ -34,7 +33,9 @@ def purge_consumed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write("loaded", as_stored(signatures))
     purge(store, read_input(spark, data_dir, "detector_ledger"))
     before = signatures.groupBy("batch_id").agg(F.count("*").alias("rows_before"))
-    after = store.read().groupBy("batch_id").agg(F.count("*").alias("rows_after"), F.sum("number").alias("number_after"))
+    after = store.read().groupBy("batch_id").agg(
+        F.count("*").alias("rows_after"), F.sum("number").alias("number_after")
+    )
     return before.join(after, "batch_id", "left").fillna(0)
 
 

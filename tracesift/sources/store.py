@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tracesift.operators.lookups import Lookup
 from tracesift.schema import SIGNATURE_ROWS, STORED_SIGNATURES
 from tracesift.sources.files import Files
-from tracesift.sources.formats import PARQUET, FileFormat
+from tracesift.sources.formats import CSV, PARQUET, FileFormat
 from tracesift.sources.tables import Commit, Table, commit_folder
 
 
@@ -39,6 +39,16 @@ class SignatureStore(Table):
         return touched, batches.join(self.read_commits(touched), "left_anti")
 
 
+def store_in(spark: SparkSession, folder: str) -> SignatureStore:
+    """The store inside a folder that the jobs share."""
+    return SignatureStore(spark, f"{folder}/signatures")
+
+
+def csv_copy_in(spark: SparkSession, folder: str) -> SignatureStore:
+    """The headerless CSV archive of the same rows. Unlike the store, it is never purged."""
+    return SignatureStore(spark, f"{folder}/signatures_csv", CSV)
+
+
 def as_stored(signature_rows: DataFrame) -> DataFrame:
     """Rows whose `row_id` alone is unique, with the rest of the store's key."""
     return signature_rows.withColumn("item_no", F.lit(0))

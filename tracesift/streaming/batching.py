@@ -4,6 +4,7 @@ from abc import abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,9 @@ from tracesift.streaming.job import Output, StreamJob, epoch_name
 
 CLOCK_TICK = timedelta(milliseconds=1)
 
+# Added to the name of the last micro-batch: the input was declared ended there, and its held rows were delivered.
+ENDING, ENDED = "-ending", "-ended"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -30,8 +34,8 @@ class Delivery:
 class BatchedJob(StreamJob):
     """A job that needs all rows of a batch together, which a streaming aggregate can't give it.
 
-    A batch is an epoch-aligned window of the rows' own time. The newest one may be incomplete, so its rows wait in
-    a table until a later batch begins. A row that comes after its batch was delivered joins the next one: every
+    A batch is an epoch-aligned window of the rows' own time. The newest one may be incomplete, so its rows are held
+    in a table until a later batch begins. A row that comes after its batch was delivered joins the next one: every
     batch is delivered once, and no row is dropped.
 
     With `by_clock`, each trigger is one batch instead, which ends at the trigger's time and waits for nothing.
@@ -42,7 +46,6 @@ class BatchedJob(StreamJob):
         self.trigger = batch
         self.batch = CLOCK_TICK if by_clock else batch
         self._by_clock = by_clock
-        self._hold_newest = not by_clock
         self._held = Table(spark, f"{folder}/held", f"{self.row_schema}, batch_id bigint")
 
     @property
@@ -51,7 +54,7 @@ class BatchedJob(StreamJob):
         return self.input_schema
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Filter and narrow the stream row by row, before it is cut into batches."""
+        """Work on the stream row by row, before it is cut into batches."""
         return stream
 
     def row_time(self) -> Column:
@@ -62,48 +65,51 @@ class BatchedJob(StreamJob):
         """Write the results for `delivery` under its name, and return what the next delivery has to know."""
 
     def outputs(self, stream: DataFrame) -> list[Output]:
-        # In a stream, current_timestamp is the trigger's time as logged in the checkpoint, so a retry repeats it.
-        clock_batch = window_no(F.current_timestamp(), self.batch) - 1
-        batch_id = clock_batch if self._by_clock else window_no(self.row_time(), self.batch)
-        return [Output("batches", self.prepare(stream).withColumn("batch_id", batch_id), self._process)]
+        return [Output("batches", self._with_batch(stream), partial(self._process, hold_newest=not self._by_clock))]
 
-    def process_whole(self, stream: DataFrame) -> None:
-        self._hold_newest = False
-        try:
-            super().process_whole(stream)
-        finally:
-            self._hold_newest = not self._by_clock
+    def outputs_at_once(self, stream: DataFrame) -> list[Output]:
+        return [Output("batches", self._with_batch(stream), partial(self._process, hold_newest=False))]
 
     def finish(self) -> None:
-        epochs = [name for name in self._held.names() if name[-1].isdigit()]
+        epochs = [name for name in self._held.names() if not name.endswith((ENDING, ENDED))]
         if epochs and self._held.commit(epochs[-1]).folder:
-            self._held.write(f"{epochs[-1]}-ending", None)
-            self._step_after(epochs[-1])
+            self._held.write(epochs[-1] + ENDING, None)
+            self._state_after(epochs[-1])
+
+    def _with_batch(self, stream: DataFrame) -> DataFrame:
+        # In a stream, current_timestamp is the trigger's time as logged in the checkpoint, so a retry repeats it.
+        just_ended = window_no(F.current_timestamp(), self.batch) - 1
+        batch_id = just_ended if self._by_clock else window_no(self.row_time(), self.batch)
+        return self.prepare(stream).withColumn("batch_id", batch_id)
 
-    def _process(self, arrived: DataFrame, epoch: int) -> None:
-        previous = self._step_after(epoch_name(epoch - 1)) if epoch else None
-        self._advance(epoch_name(epoch), previous, arrived, self._hold_newest)
+    def _process(self, arrived: DataFrame, epoch: int, *, hold_newest: bool) -> None:
+        state = self._state_after(epoch_name(epoch - 1)) if epoch else None
+        self._advance(epoch_name(epoch), state, arrived, hold_newest)
 
-    def _step_after(self, epoch: str) -> Commit:
-        """Where the job stands after a micro-batch, first completing a `finish` that was begun there."""
-        if not self._held.has(f"{epoch}-ending"):
+    def _state_after(self, epoch: str) -> Commit:
+        """What is held after a micro-batch. A `finish` that was begun there is completed first."""
+        if not self._held.has(epoch + ENDING):
             return self._held.commit(epoch)
-        self._advance(f"{epoch}-end", self._held.commit(epoch), self._held.empty(), hold_newest=False)
-        return self._held.commit(f"{epoch}-end")
+        self._advance(epoch + ENDED, self._held.commit(epoch), self._held.empty(), hold_newest=False)
+        return self._held.commit(epoch + ENDED)
 
-    def _advance(self, name: str, previous: Commit | None, rows: DataFrame, hold_newest: bool) -> None:
+    def _advance(self, name: str, state: Commit | None, rows: DataFrame, hold_newest: bool) -> None:
+        """Deliver the whole batches among the held and the new `rows`, then commit the rest under `name`."""
         if self._held.has(name):
             return
-        notes = dict(previous.notes) if previous else {"last_batch": None, "memory": {}}
+        notes = state.notes if state else {"last_batch": None, "memory": {}}
         if notes["last_batch"] is not None:
             rows = rows.withColumn("batch_id", F.greatest("batch_id", F.lit(notes["last_batch"] + 1)))
-        if previous and previous.folder:
-            rows = rows.unionByName(self._held.read(previous.name))
+        if state and state.folder:
+            rows = rows.unionByName(self._held.read(state.name))
         with cached(rows):
             oldest, newest = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
-            if newest is not None and (oldest < newest or not hold_newest):
-                last = newest - 1 if hold_newest else newest
-                memory = self.deliver(Delivery(name, rows.where(F.col("batch_id") <= last), last, notes["memory"]))
+            if newest is None:
+                self._held.write(name, None, notes=notes)
+                return
+            last = newest - 1 if hold_newest else newest
+            is_whole = F.col("batch_id") <= last
+            if oldest <= last:
+                memory = self.deliver(Delivery(name, rows.where(is_whole), last, notes["memory"]))
                 notes = {"last_batch": last, "memory": memory or {}}
-            waiting = rows.where(F.col("batch_id") == newest) if hold_newest and newest is not None else None
-            self._held.write(name, waiting, notes=notes)
+            self._held.write(name, rows.where(~is_whole) if hold_newest else None, notes=notes)

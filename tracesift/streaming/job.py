@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Literal
 
@@ -54,6 +54,10 @@ class StreamJob(ABC):
     def outputs(self, stream: DataFrame) -> list[Output]:
         """The queries to run over `stream`."""
 
+    def outputs_at_once(self, stream: DataFrame) -> list[Output]:
+        """The queries for a stream that brings all its rows in one micro-batch, so that nothing has to wait."""
+        return self.outputs(stream)
+
     def finish(self) -> None:
         """Declare the input ended, and write whatever was waiting for later rows."""
 
@@ -74,20 +78,21 @@ class StreamJob(ABC):
         A large table comes in `slices` in arrival order, with a restart after each. A small one comes all at once.
         """
         slices = slices or feed.slices_needed(self.spark)
-        if slices > 1 or feed.per_trigger:
-            for delivered in feed.in_slices(self.spark, self.input_schema, self.arrival_order, max(slices, 1)):
+        if slices > 1:
+            for delivered in feed.in_slices(self.spark, self.input_schema, self.arrival_order, slices):
                 self.catch_up(delivered)
         else:
-            stream = feed.open(self.spark, self.input_schema)
-            self.process_whole(spread_if_small(stream, stream.columns[0], feed.source) if self.costly_rows else stream)
+            stream = replace(feed, per_trigger=None).open(self.spark, self.input_schema)
+            if self.costly_rows:
+                stream = spread_if_small(stream, stream.columns[0], feed.source)
+            wait_for(self._start(self.outputs_at_once(stream), endless=False))
         self.finish()
 
-    def process_whole(self, stream: DataFrame) -> None:
-        """Process a stream that brings all of its rows in a single micro-batch."""
-        wait_for(self.start(stream))
-
     def start(self, stream: DataFrame, *, endless: bool = False) -> list[StreamingQuery]:
         """Start the job from its saved progress. Unless `endless`, it stops after the rows that are there now."""
+        return self._start(self.outputs(stream), endless=endless)
+
+    def _start(self, outputs: list[Output], *, endless: bool) -> list[StreamingQuery]:
         trigger = {"processingTime": interval(self.trigger)} if endless else {"availableNow": True}
         unset = {name: value for name, value in self.settings.items() if self.spark.conf.get(name, None) is None}
         with overridden(self.spark, unset):
@@ -97,7 +102,7 @@ class StreamJob(ABC):
                 .option("checkpointLocation", f"{self.folder}/progress/{output.name}")
                 .trigger(**trigger)
                 .start()
-                for output in self.outputs(stream)
+                for output in outputs
             ]
 
 

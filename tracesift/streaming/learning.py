@@ -86,31 +86,28 @@ class RunningCentres(SignatureStreamJob):
         self._starting_entries = starting_entries.withColumn("members", F.lit(1))
 
     def outputs(self, stream: DataFrame) -> list[Output]:
-        return [Output("centres", self._weights.vectorize(stream, ["row_id", hour_text().alias("hour_text")]), self._follow)]
+        vectors = self._weights.vectorize(stream, ["row_id", hour_text().alias("hour_text")])
+        return [Output("centres", vectors, self._follow)]
 
     def _follow(self, vectors: DataFrame, epoch: int) -> None:
+        """Each commit notes the snapshots from the start of the current hour (`before`) and from now (`latest`)."""
         name = epoch_name(epoch)
-        # The last two snapshots, as commit and hour: where the centres stood at the start of the hour, and now.
-        trail = self.snapshots.commit(epoch_name(epoch - 1)).notes["trail"] if epoch else [None, None]
-        if trail[-1]:
-            vectors = vectors.withColumn("hour_text", F.greatest("hour_text", F.lit(trail[-1]["hour"])))
+        notes = self.snapshots.commit(epoch_name(epoch - 1)).notes if epoch else {}
+        before, latest = notes.get("before"), notes.get("latest")
+        if latest:
+            vectors = vectors.withColumn("hour_text", F.greatest("hour_text", F.lit(latest["hour"])))
         # Sorting lets each hour's pass skip the cached blocks of the other hours.
         with cached(vectors.sortWithinPartitions("hour_text")) as rows:
             hours = sorted(rows.select("hour_text").distinct().toArrow()["hour_text"].to_pylist())
             if not hours:
-                self.snapshots.write(name, None, notes={"trail": trail})
+                self.snapshots.write(name, None, notes=notes)
                 return
-            current = self._load(trail[-1])
-            if trail[-1] and trail[-1]["hour"] == hours[0]:
-                trail = trail[:-1]
-            opening = self._load(trail[-1])
-            trail = [*trail, *({"commit": name, "hour": hour} for hour in hours)][-2:]
-            self.snapshots.write(name, _centres_by_hour(rows, hours, opening, current), notes={"trail": trail})
-
-            next_hour = F.map_from_arrays(F.lit(hours), F.lit([*hours[1:], None]))[F.col("hour_text")]
-            later = self.snapshots.read(name).withColumn(MODEL, next_hour).where(F.col(MODEL).isNotNull())
-            at_start = Centres.of(opening.entries().withColumn(MODEL, F.lit(hours[0])).unionByName(later.drop("hour_text")))
-            self.scores.write(name, at_start.assign(rows.withColumnRenamed("hour_text", MODEL)))
+            opened_at = before if latest and latest["hour"] == hours[0] else latest
+            opening, current = self._load(opened_at), self._load(latest)
+            *_, before, latest = opened_at, *({"commit": name, "hour": hour} for hour in hours)
+            by_hour = _centres_by_hour(rows, hours, opening, current)
+            self.snapshots.write(name, by_hour, notes={"before": before, "latest": latest})
+            self.scores.write(name, _score_by_hour(rows, hours, opening, self.snapshots.read(name)))
 
     def _load(self, snapshot: dict[str, str] | None) -> Centres:
         if snapshot is None:
@@ -126,3 +123,11 @@ def _centres_by_hour(vectors: DataFrame, hours: list[str], opening: Centres, cur
         opening = current = current.move(joined, keep_members=True)
         snapshots.append(current.entries().withColumn("hour_text", F.lit(hour)))
     return reduce(DataFrame.unionByName, snapshots)
+
+
+def _score_by_hour(vectors: DataFrame, hours: list[str], opening: Centres, snapshots: DataFrame) -> DataFrame:
+    """Score all hours in one pass: the first against `opening`, each other against the snapshot of the hour before."""
+    next_hour = F.map_from_arrays(F.lit(hours), F.lit([*hours[1:], None]))[F.col("hour_text")]
+    later = snapshots.withColumn(MODEL, next_hour).where(F.col(MODEL).isNotNull()).drop("hour_text")
+    at_start = Centres.of(opening.entries().withColumn(MODEL, F.lit(hours[0])).unionByName(later))
+    return at_start.assign(vectors.withColumnRenamed("hour_text", MODEL))

@@ -26,7 +26,8 @@ class NewTraces(RecordStreamJob):
 
     def outputs(self, stream: DataFrame) -> list[Output]:
         record = F.struct(*self.arrival_order, "host", "message", *TRACE).alias("record")
-        return [Output("traces", stream.where(has_trace()).select(fingerprint(TRACE).alias("trace"), record), self._report)]
+        records = stream.where(has_trace()).select(fingerprint(TRACE).alias("trace"), record)
+        return [Output("traces", records, self._report)]
 
     def _report(self, records: DataFrame, epoch: int) -> None:
         self._known.write("history", self._history.select(fingerprint(TRACE).alias("trace")).distinct())

@@ -45,7 +45,8 @@ class FrozenModelOutliers(SignatureStreamJob):
         self._model, self._ledger_entries = model, ledger_entries
 
     def outputs(self, stream: DataFrame) -> list[Output]:
-        return [Output("scores", stream.select("row_id", "batch_id", analysis_text().alias("analysis_text")), self._score)]
+        texts = stream.select("row_id", "batch_id", analysis_text().alias("analysis_text"))
+        return [Output("scores", texts, self._score)]
 
     def _score(self, rows: DataFrame, epoch: int) -> None:
         name, fresh = epoch_name(epoch), mark_history(rows, self._ledger_entries, OUTLIERS).where("NOT is_history")

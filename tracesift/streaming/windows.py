@@ -103,11 +103,12 @@ class SlidingFrequent(RecordStreamJob):
         self._window, self._min_repeats, self._disorder = window, min_repeats, disorder
 
     def outputs(self, stream: DataFrame) -> list[Output]:
+        windows = F.window("arrived_at", interval(self._window), interval(self.trigger))
         frequent = (
             stream.where(has_trace())
             .select("record_id", "arrived_at", _signature(), *SIGNATURE_HEAD)
             .withWatermark("arrived_at", interval(self._disorder))
-            .groupBy(F.window("arrived_at", interval(self._window), interval(self.trigger)), "signature", *SIGNATURE_HEAD)
+            .groupBy(windows, "signature", *SIGNATURE_HEAD)
             .agg(F.min("record_id").alias("first_record_id"), F.count("*").alias("number"))
             .where(is_frequent(self._min_repeats))
             .withColumn("window_end", F.col("window.end"))
