@@ -50,6 +50,13 @@ def test_there_are_no_more_centres_than_different_vectors(spark, coordinates, cl
     assert_rows(centres.assign(points).select("square_distance"), [(0.0,)] * len(coordinates))
 
 
+def test_centres_without_points_stay_and_settle_at_once(spark):
+    start = spark.createDataFrame([(4, 0, 1.5)], CENTRE_ENTRIES)
+    fit = refine(points_of(spark, []), Centres.of(start))
+    assert fit.iterations == 1
+    assert_same(start, fit.centres.entries())
+
+
 def test_a_fit_is_as_good_as_that_of_mllib_and_ignores_partitioning(spark):
     points = points_of(spark, blobs(CANDIDATES + 2000, 4))
     fits = [fit_centres(points.repartition(count), 4) for count in (1, 7)]

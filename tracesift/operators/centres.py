@@ -201,12 +201,12 @@ class BroadcastCentres(Centres):
             outgrown = ShuffledCentres(materialize(self.entries()), Lookup(moving, [MODEL]))
             return outgrown.move(totals, stop, keep_members=keep_members)
 
-        models, settled = dict(self._models), set()
+        models, unsettled = dict(self._models), set()
         for name, rows in positions_by_key(small[MODEL]):
-            models[name], is_settled = models[name].moved(small.take(rows), stop, keep_members)
-            if is_settled:
-                settled.add(name)
-        return BroadcastCentres(self._spark, models, self._moving - settled)
+            models[name], settled = models[name].moved(small.take(rows), stop, keep_members)
+            if not settled:
+                unsettled.add(name)
+        return BroadcastCentres(self._spark, models, self._moving if stop is None else frozenset(unsettled))
 
 
 class ShuffledCentres(Centres):

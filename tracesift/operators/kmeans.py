@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tracesift.defaults import DECIMALS, MAX_ITERATIONS, SEED
 from tracesift.functions.centre_set import StopRule
 from tracesift.functions.keys import hash_fraction, hash_slot
-from tracesift.functions.sparse import Vectors, nearest
+from tracesift.functions.sparse import Vectors, distance_blocks, nearest
 from tracesift.operators.centres import CLUSTER, MODEL, Centres, centre_entries, model_of
+from tracesift.operators.features import square_norm
 from tracesift.operators.lookups import Lookup
 from tracesift.session import materialize
 
@@ -26,6 +27,8 @@ CANDIDATES = 4096
 CANDIDATES_PER_CENTRE = 16
 # One task picks at most this many centres. A model that needs more is hashed into cells that each pick their share.
 CENTRES_PER_CELL = 512
+# Each starting centre is the best of this many draws.
+TRIALS = 6
 
 # A fresh fit also ends once an iteration lowers the error by under 0.1%: another pass over the data wouldn't pay.
 FIT_STOP = StopRule(min_gain=1e-3)
@@ -66,15 +69,21 @@ def fit_centres(
 
 
 def _starting_centres(distinct: DataFrame) -> Centres:
-    """Pick starting centres by k-means++ among a weighted draw of candidates. Only the start rests on the draw."""
-    sizes = distinct.groupBy(MODEL).agg(F.count("*").alias("vectors"), F.sum("copies").alias("points"))
+    """Pick starting centres by k-means++ among a weighted draw of candidates. Only the start rests on the draw.
+
+    Much copied vectors and long ones weigh most on the error, so they are the likeliest to be drawn.
+    """
+    distinct = distinct.withColumn("error", F.col("copies") * square_norm())
+    sizes = distinct.groupBy(MODEL).agg(
+        F.count("*").alias("vectors"), F.sum("copies").alias("points"), F.sum("error").alias("errors")
+    )
     wanted = f"greatest({CANDIDATES}, {CANDIDATES_PER_CENTRE} * k)"
     candidates = (
         Lookup(sizes, [MODEL])
         .join(distinct)
         .selectExpr(
             "*",
-            f"least(1D, {wanted} * greatest(copies / points, 1 / vectors)) AS chance",
+            f"least(1D, {wanted} * greatest(1 / vectors, copies / points, try_divide(error, errors))) AS chance",
             f"ceil(least(k, vectors) / {CENTRES_PER_CELL}) AS cells",
         )
         .withColumn("draw", hash_fraction("seed", "buckets", "weights"))
@@ -104,15 +113,23 @@ def _pick_in_cell(candidates: pa.Table) -> pa.Table:
 
 
 def _spread_out(vectors: Vectors, masses: np.ndarray, count: int, random: np.random.Generator) -> Vectors:
-    """k-means++ (Arthur and Vassilvitskii, 2007): draw each next centre by its squared distance to those so far."""
-    owners, norms = vectors.owners(), vectors.square_norms()
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007).
+
+    Vectors are drawn by their squared distance to the centres so far, and of every few the one that lowers the error
+    most becomes a centre. The draws for several centres are made together, the more the later.
+    """
     picks, odds, gaps = [], masses, np.full(len(vectors), np.inf)
     while len(picks) < count and odds.any():
-        picks.append(random.choice(len(vectors), p=odds / odds.sum()))
-        centre = vectors.take(np.array(picks[-1:]))
-        coordinates = np.bincount(centre.buckets, centre.weights, vectors.buckets.max(initial=0) + 1)
-        products = np.bincount(owners, vectors.weights * coordinates[vectors.buckets], len(vectors))
-        gaps = np.minimum(gaps, np.round(norms - 2 * products + norms[picks[-1]], DECIMALS).clip(min=0))
+        together = min(1 + len(picks) // 4, count - len(picks))
+        drawn = random.choice(len(vectors), (together, TRIALS), p=odds / odds.sum())
+        distances = np.vstack([block for _, block in distance_blocks(vectors, vectors.take(drawn.ravel()))])
+        for trials, to_trials in zip(drawn, distances.round(DECIMALS).clip(min=0).T.reshape(together, TRIALS, -1)):
+            narrowed = np.minimum(gaps, to_trials)
+            best = np.argmin(narrowed @ masses)
+            if gaps[trials[best]] > 0:
+                picks.append(trials[best])
+                gaps = narrowed[best]
+                gaps[picks[-1]] = 0
         odds = masses * gaps
     return vectors.take(np.array(picks))
 
