@@ -60,8 +60,8 @@ def test_windows_and_stamps_are_in_utc(spark):
     at_clock_changes = [datetime(2025, 3, 9, 2, 30, 0, 999_999), datetime(2025, 11, 2, 4, 0)]
     instants = [*at_clock_changes, datetime(1969, 12, 31, 23, 59, 59, 5)]
     rows = spark.createDataFrame(pa.table({"time": pa.array(instants, pa.timestamp("us", "UTC"))}))
-    length = timedelta(seconds=120)
-    stamped = rows.select(times.stamp("time").alias("stamp"), times.window_end(times.window_no("time", length), length))
+    window_end = F.timestamp_millis(times.window_end_millis("time", timedelta(seconds=120)))
+    stamped = rows.select(times.stamp("time").alias("stamp"), window_end)
     assert_rows(
         stamped.withColumn("parsed", times.parse_stamp(F.col("stamp"))),
         [

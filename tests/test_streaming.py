@@ -10,6 +10,7 @@ from tests import brute_force as brute
 from tests.compare import assert_matches_sql, assert_rows, assert_same, dicts
 from tests.made_up import at, deliver, line, message, record, signature
 from tests.stops import files_in, stop_before_commit
+from tracesift.jobs.maintenance import backfill
 from tracesift.jobs.outliers import train_outlier_model
 from tracesift.operators.backlog import mark_history
 from tracesift.operators.capture import CaptureRule
@@ -48,7 +49,7 @@ def rough_replay(spark, awkward_dir):
 
     def replay(new_job, table: str, stop_at: str):
         job = new_job()
-        slices = Feed(input_path(awkward_dir, table)).in_slices(spark, job.input_schema, job.arrival_order, 3)
+        slices = job.deliveries(Feed(input_path(awkward_dir, table)), 3)
         new_job().catch_up(next(slices))
         with stop_before_commit(f"/{stop_at}/_commits/"):
             new_job().catch_up(next(slices))
@@ -75,6 +76,21 @@ def test_aggregator_reads_only_its_topics_and_writes_nothing_for_an_empty_batch(
     assert not any(Path(table.path).exists() for table in (job.archive, job.signature_csv, job.store))
 
 
+def test_a_stopped_replay_goes_on_and_the_archive_can_rebuild_the_store(spark, folder, inbox):
+    full = {"date_time": "now", "stack_trace_01": "x.Boom", "user": {"id": 7}}
+    deliver(inbox, "log_messages", [message(number, 60 * number, [{}, full]) for number in range(16)])
+    job = Aggregator(spark, folder, other_fields=True)
+    with stop_before_commit("/signatures/_commits/"):
+        job.replay(Feed(str(inbox)), slices=2)
+    job.replay(Feed(str(inbox)), slices=2)
+    archived = job.archive.read().select("item_no", "date_time", "other_fields")
+    assert_rows(archived, [(0, None, "{}"), (1, "now", r'{"user":"{\"id\":7}"}')] * 16)
+
+    streamed = job.store.read()
+    backfill(job.archive.read(), [job.store], "message_id")
+    assert_same(job.store.read(), streamed)
+
+
 def test_a_message_for_a_delivered_batch_joins_the_next_one(spark, folder, inbox):
     job, feed, crash = Aggregator(spark, folder), Feed(str(inbox)), {"stack_trace_01": "x.Boom"}
     deliver(inbox, "log_messages", [message(1, 0, crash), message(2, 120, crash)])

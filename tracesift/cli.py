@@ -3,10 +3,11 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracesift.defaults import MARKER, MIN_REPEATS, OUTLIER_CLUSTERS, OUTLIER_COUNT, SEED
+from tracesift import defaults
 from tracesift.jobs.detector import Detector
 from tracesift.jobs.digest import DigestJob, DigestPolicy
 from tracesift.jobs.maintenance import backfill, compact, purge
@@ -17,7 +18,7 @@ from tracesift.schema import ALERT_ENDPOINTS, LOG_RECORDS
 from tracesift.session import build_session
 from tracesift.sources.ledger import Ledger
 from tracesift.sources.store import csv_copy_in, store_in
-from tracesift.streaming.aggregator import run_aggregator
+from tracesift.streaming.aggregator import Aggregator, run_aggregator
 from tracesift.streaming.monitor import run_monitor
 
 Arguments = argparse.Namespace
@@ -32,13 +33,13 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def _aggregate(spark: SparkSession, args: Arguments) -> None:
     """Collapse a stream of JSON logs into signatures, and archive both."""
-    run_aggregator(spark, args.source, args.topics, args.folder, args.mode)
+    run_aggregator(spark, args.source, args.topics, args.folder, args.mode, args.batch, args.other_fields)
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Save the batches of a console stream that hold the error marker."""
     rule = CaptureRule(args.marker, args.match, args.carry_over)
-    run_monitor(spark, args.source, args.group, args.topics, args.readers, args.folder, args.mode, rule)
+    run_monitor(spark, args.source, args.group, args.topics, args.readers, args.folder, args.mode, rule, args.batch)
 
 
 def _digest(spark: SparkSession, args: Arguments) -> None:
@@ -62,7 +63,10 @@ def _detect(job: Detector, args: Arguments) -> None:
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild batches of the signature store and its CSV copy from archived records."""
     stores = [store_in(spark, args.folder), csv_copy_in(spark, args.folder)]
-    backfill(spark.read.schema(LOG_RECORDS).parquet(args.records), stores)
+    if args.records:
+        backfill(spark.read.schema(LOG_RECORDS).parquet(args.records), stores)
+    else:
+        backfill(Aggregator(spark, args.folder).archive.read(), stores, "message_id")
 
 
 def _purge(spark: SparkSession, args: Arguments) -> None:
@@ -90,6 +94,10 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show(args.rows, truncate=80)
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tracesift", description="Reduce error logs to a short list worth reading.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -101,13 +109,15 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     aggregate, monitor = command(_aggregate), command(_monitor)
-    for stream in (aggregate, monitor):
+    for stream, batch in ((aggregate, defaults.AGGREGATE_BATCH), (monitor, defaults.MONITOR_BATCH)):
         stream.add_argument("--source", required=True, help="kafka://host:port[,host:port...], or a Parquet path")
         stream.add_argument("--topics", help="comma-separated topics")
         stream.add_argument("--mode", choices=["live", "catch-up", "replay"], default="live")
+        stream.add_argument("--batch", type=_seconds, default=batch, metavar="SECONDS", help="the length of a batch")
+    aggregate.add_argument("--other-fields", action="store_true", help="also archive fields outside the log schema")
     monitor.add_argument("--group", default="monitor", help="the consumer group")
     monitor.add_argument("--readers", type=int, help="the least number of tasks that read a batch")
-    monitor.add_argument("--marker", default=MARKER)
+    monitor.add_argument("--marker", default=defaults.MARKER)
     monitor.add_argument("--match", choices=["line", "substring"], default="line")
     monitor.add_argument("--carry-over", action="store_true", help="also save the batch after a marked one")
 
@@ -115,16 +125,16 @@ def build_parser() -> argparse.ArgumentParser:
     for detector in (digest, outliers):
         detector.add_argument("--endpoints", required=True, help="a Parquet table of protocols and endpoints")
         detector.add_argument("--store", help="where the signatures are, if not in the shared folder")
-        detector.add_argument("--seed", type=int, default=SEED)
+        detector.add_argument("--seed", type=int, default=defaults.SEED)
         detector.add_argument("--skip-nulls", action="store_true", help="leave null fields out of a row's text")
     digest.add_argument("--per", choices=["run", "hour", "batch"], default="run", help="what one digest covers")
-    digest.add_argument("--min-repeats", type=int, default=MIN_REPEATS)
+    digest.add_argument("--min-repeats", type=int, default=defaults.MIN_REPEATS)
     digest.add_argument("--max-listed", type=int, help="list only this many frequent signatures")
     digest.add_argument("--max-clusters", type=int, help="report at most this many representatives")
-    outliers.add_argument("--clusters", type=int, default=OUTLIER_CLUSTERS)
-    outliers.add_argument("--count", type=int, default=OUTLIER_COUNT, help="how many rows to flag, before ties")
+    outliers.add_argument("--clusters", type=int, default=defaults.OUTLIER_CLUSTERS)
+    outliers.add_argument("--count", type=int, default=defaults.OUTLIER_COUNT, help="rows to flag, before ties")
 
-    command(_backfill).add_argument("--records", required=True, help="a Parquet table of log records")
+    command(_backfill).add_argument("--records", help="a Parquet table to use instead of the CSV archive")
     for upkeep in (_purge, _compact, _retired):
         command(upkeep)
 

@@ -16,27 +16,27 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def millis(length: timedelta) -> int:
+    return length // timedelta(milliseconds=1)
+
+
 def interval(length: timedelta) -> str:
     """`length` as Spark's windows, watermarks and triggers take it."""
     return f"{micros(length)} microseconds"
 
 
-def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division towards minus infinity, exact for every bigint."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
-
-
-def window_no(time: Column | str, length: timedelta) -> Column:
-    """The number of the window that holds `time`, counted from the epoch. A window excludes its end."""
-    return floor_div(F.unix_micros(time), micros(length))
+def _round_down(value: Column, step: int) -> Column:
+    return value - F.pmod(value, F.lit(step))
 
 
-def window_start(number: Column, length: timedelta) -> Column:
-    return F.timestamp_micros(number * micros(length))
+def window_start(time: Column | str, length: timedelta) -> Column:
+    """The start of the epoch-aligned window that holds `time`. A window excludes its end."""
+    return F.timestamp_micros(_round_down(F.unix_micros(time), micros(length)))
 
 
-def window_end(number: Column, length: timedelta) -> Column:
-    return window_start(number + 1, length)
+def window_end_millis(time: Column | str, length: timedelta) -> Column:
+    """The end of that window, in milliseconds since the epoch."""
+    return _round_down(F.unix_millis(time), millis(length)) + millis(length)
 
 
 def stamp(time: Column | str) -> Column:
@@ -44,9 +44,9 @@ def stamp(time: Column | str) -> Column:
 
     `date_format` would pass through the session's zone, and move times that fall into a daylight-saving gap.
     """
-    millis = F.unix_millis(time)
-    second = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL '1' SECOND") * floor_div(millis, 1000)
-    return F.concat(second.cast("string"), F.lit("."), F.lpad(F.pmod(millis, F.lit(1000)).cast("string"), 3, "0"))
+    second = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL '1' SECOND") * F.unix_seconds(time)
+    fraction = F.pmod(F.unix_millis(time), F.lit(1000))
+    return F.concat(second.cast("string"), F.lit("."), F.lpad(fraction.cast("string"), 3, "0"))
 
 
 def parse_stamp(text: Column) -> Column:

@@ -1,16 +1,15 @@
 """The catalogue of every signature ever seen, kept up to date one day of records at a time."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracesift.functions.times import DAY, stamp, window_no, window_start
+from tracesift.functions.times import DAY, stamp, window_start
 from tracesift.schema import SIGNATURE, strings
 from tracesift.sources.tables import Table
 
 CATALOG = f"{strings(SIGNATURE)}, total_number bigint, first_seen string, last_seen string, status string"
-EPOCH = date(1970, 1, 1)
 
 
 class Catalog(Table):
@@ -35,10 +34,9 @@ class Catalog(Table):
 
     def merge_day(self, records: DataFrame, day: date) -> None:
         """Merge the records that arrived on one UTC day, which must be complete."""
-        day_no = F.lit((day - EPOCH).days).cast("bigint")
-        arrived = F.col("arrived_at")
+        arrived, start = F.col("arrived_at"), datetime.combine(day, time.min, UTC)
         seen = (
-            records.where((arrived >= window_start(day_no, DAY)) & (arrived < window_start(day_no + 1, DAY)))
+            records.where((arrived >= start) & (arrived < start + DAY))
             .groupBy(*SIGNATURE)
             .agg(
                 F.count("stack_trace_01").alias("total_number"),
@@ -51,9 +49,9 @@ class Catalog(Table):
 
     def merge_days(self, records: DataFrame) -> None:
         """Merge each day that `records` cover."""
-        days = records.select(window_no("arrived_at", DAY).alias("day_no")).distinct()
-        for day_no in sorted(days.toArrow()["day_no"].to_pylist()):
-            self.merge_day(records, EPOCH + timedelta(days=day_no))
+        days = records.select(window_start("arrived_at", DAY).alias("start")).distinct()
+        for start in sorted(days.toArrow()["start"].to_pylist()):
+            self.merge_day(records, start.astimezone(UTC).date())
 
     def _merge(self, name: str, changes: DataFrame) -> None:
         current = self.commits()

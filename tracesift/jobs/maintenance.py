@@ -1,13 +1,11 @@
 """Upkeep of the signature store: rebuild batches from the archive, drop finished ones, and merge small files."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracesift.defaults import AGGREGATE_BATCH
 from tracesift.operators.backlog import DETECTORS, consumed_by_all
 from tracesift.operators.signatures import collapse, drop_copies, with_batch
 from tracesift.schema import ROW_KEY
@@ -17,14 +15,12 @@ from tracesift.sources.store import SignatureStore
 COMPACTED_FILE_ROWS = 2_000_000
 
 
-def backfill(
-    records: DataFrame,
-    stores: Sequence[SignatureStore],
-    record_id: str = "record_id",
-    batch: timedelta = AGGREGATE_BATCH,
-) -> None:
-    """Rebuild the batches that `records` cover in each store. Other batches stay, and a rerun changes nothing."""
-    signatures = materialize(collapse(with_batch(records, batch), record_id, batch))
+def backfill(records: DataFrame, stores: Sequence[SignatureStore], record_id: str = "record_id") -> None:
+    """Rebuild the batches that `records` cover in each store. Other batches stay, and a rerun changes nothing.
+
+    Records that have a `batch_id` keep it, as those from the aggregator's archive do.
+    """
+    signatures = materialize(collapse(records if "batch_id" in records.columns else with_batch(records), record_id))
     concurrently(records.sparkSession, *(partial(store.replace_batches, signatures) for store in stores))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracesift.defaults import AGGREGATE_BATCH, PREVIEW_ROWS
 from tracesift.functions.keys import hash_slot
-from tracesift.functions.times import window_no
+from tracesift.functions.times import window_end_millis
 from tracesift.operators.lookups import join_nulls_equal
 from tracesift.operators.ranking import order_statistic
 
@@ -39,13 +39,13 @@ def lag_by_host(records: DataFrame, batch: timedelta = AGGREGATE_BATCH) -> DataF
     lags = records.select(
         "host",
         (F.unix_micros("arrived_at") - F.unix_micros("logged_at")).alias("lag_us"),
-        (window_no("arrived_at", batch) - window_no("logged_at", batch)).alias("lag_batches"),
+        (window_end_millis("arrived_at", batch) - window_end_millis("logged_at", batch)).alias("batch_lag"),
     )
     counts = lags.groupBy("host").agg(
         F.count("*").alias("records"),
         F.expr("count_if(lag_us IS NULL) AS no_clock"),
-        F.expr("count_if(lag_batches > 0) AS late_records"),
-        F.expr("count_if(lag_batches < 0) AS early_records"),
+        F.expr("count_if(batch_lag > 0) AS late_records"),
+        F.expr("count_if(batch_lag < 0) AS early_records"),
         F.max("lag_us").alias("max_lag_us"),
     )
     medians = order_statistic(lags, ["host"], "lag_us", lambda lag_count: F.ceil(lag_count / 2))

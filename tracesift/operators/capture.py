@@ -1,6 +1,7 @@
 """Keep the console lines around an error marker."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tracesift.defaults import MARKER
 from tracesift.functions.text import error_code
+from tracesift.functions.times import millis
 from tracesift.operators.lookups import Lookup
 
 
@@ -28,17 +30,18 @@ class CaptureRule:
         return {"line": line == self.marker, "substring": line.contains(self.marker)}[self.match].eqNullSafe(True)
 
 
-def captured_batches(lines: DataFrame, rule: CaptureRule, carried_in: int | None = None) -> Lookup:
+def captured_batches(lines: DataFrame, rule: CaptureRule, batch: timedelta, last_marked: int | None = None) -> Lookup:
     """The `batch_id`s of `lines` that `rule` keeps, each with `carried_over` if it isn't marked itself.
 
-    `carried_in` names a batch that is kept because of a marker among earlier lines.
+    `last_marked` is the last marked batch among earlier lines.
     """
     batches = lines.groupBy("batch_id").agg(F.bool_or(rule.is_match()).alias("marked"))
     kept = F.col("marked")
     if rule.carry_over:
-        following = batches.where(kept).selectExpr("batch_id + 1 AS batch_id", "true AS follows")
-        batches = batches.join(following, "batch_id", "left")
-        kept |= F.col("follows") | (F.col("batch_id") == carried_in)
+        before = F.col("batch_id") - millis(batch)
+        marked = batches.where(kept).select(F.col("batch_id").alias("marked_before"))
+        batches = batches.join(marked, before == F.col("marked_before"), "left")
+        kept |= F.col("marked_before").isNotNull() | (before == last_marked)
     return Lookup(batches.where(kept).selectExpr("batch_id", "NOT marked AS carried_over"), ["batch_id"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracesift.defaults import AGGREGATE_BATCH, MIN_REPEATS
 from tracesift.functions.keys import fingerprint
 from tracesift.functions.text import message_pattern
-from tracesift.functions.times import HOUR, window_no, window_start
+from tracesift.functions.times import HOUR, millis, window_start
 from tracesift.operators.ranking import top_rows
 from tracesift.operators.signatures import batch_end, has_trace, is_frequent, with_batch
 from tracesift.schema import SIGNATURE, SIGNATURE_HEAD, TRACE
@@ -108,7 +108,7 @@ def drill_down(records: DataFrame, min_repeats: int = MIN_REPEATS) -> DataFrame:
 
 def most_repeated_by_hour(records: DataFrame, count: int = 10) -> DataFrame:
     """Each hour's `count` most repeated signatures that have a trace, with their share of the hour's such records."""
-    traced = records.where(has_trace()).withColumn("hour_start", window_start(window_no("arrived_at", HOUR), HOUR))
+    traced = records.where(has_trace()).withColumn("hour_start", window_start("arrived_at", HOUR))
     counts = traced.groupBy(fingerprint(SIGNATURE), "hour_start").agg(
         _sample("record_id", "first_record_id"), F.count("*").alias("records")
     )
@@ -129,12 +129,12 @@ def spikes(
     earlier = baseline // AGGREGATE_BATCH
     traced = with_batch(records.where(has_trace()))
     # After counting, an exception has one row per batch however often it occurs, so the window stays small.
-    before = Window.partitionBy("stack_trace_01").orderBy("batch_id").rangeBetween(-earlier, -1)
+    before = Window.partitionBy("stack_trace_01").orderBy("batch_id").rangeBetween(-millis(baseline), -1)
     return (
         traced.groupBy("batch_id", "stack_trace_01")
         .agg(F.count("*").alias("records"), F.count_distinct("host").alias("hosts"))
         .withColumn("prior_records", F.coalesce(F.sum("records").over(before), F.lit(0)))
         .where(f"records >= {min_repeats} AND {earlier} * records >= {factor} * prior_records")
-        .where(F.col("batch_id") >= traced.agg(F.min("batch_id")).scalar() + earlier)
+        .where(F.col("batch_id") >= traced.agg(F.min("batch_id")).scalar() + millis(baseline))
         .select(batch_end(), "stack_trace_01", "records", "prior_records", "hosts")
     )

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracesift.functions.times import micros, window_no
+from tracesift.functions.times import micros, window_start
 
 
 def judge_sends(records: DataFrame, remembered: DataFrame, within: timedelta) -> DataFrame:
@@ -22,7 +22,7 @@ def judge_sends(records: DataFrame, remembered: DataFrame, within: timedelta) ->
     arrivals = records.select("twin", "arrived_at", record.alias("record")).unionByName(
         remembered.selectExpr("twin", "arrived_at", "arrived_at AS remembered"), allowMissingColumns=True
     )
-    periods = arrivals.groupBy("twin", window_no("arrived_at", within).alias("period")).agg(
+    periods = arrivals.groupBy("twin", window_start("arrived_at", within).alias("period")).agg(
         F.min("record").alias("first"),
         F.max("arrived_at").alias("last_arrival"),
         F.max("remembered").alias("remembered"),

@@ -6,26 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracesift.defaults import AGGREGATE_BATCH, MIN_REPEATS
-from tracesift.functions.times import hour_text, stamp, window_end, window_no
+from tracesift.functions.times import hour_text, stamp, window_end_millis
 from tracesift.schema import ROW_KEY, SIGNATURE
 
 
 def with_batch(records: DataFrame, batch: timedelta = AGGREGATE_BATCH) -> DataFrame:
-    """Add `batch_id`. A record belongs to the batch it arrived in, whenever it was logged."""
-    return records.withColumn("batch_id", window_no("arrived_at", batch))
+    """Add `batch_id`: the end, in milliseconds since the epoch, of the batch in which the record arrived."""
+    return records.withColumn("batch_id", window_end_millis("arrived_at", batch))
 
 
-def batch_end(batch: timedelta = AGGREGATE_BATCH) -> Column:
-    return window_end(F.col("batch_id"), batch).alias("batch_end")
+def batch_end() -> Column:
+    return F.timestamp_millis("batch_id").alias("batch_end")
 
 
 def has_trace() -> Column:
     return F.col("stack_trace_01").isNotNull()
 
 
-def collapse(
-    records: DataFrame, record_id: str, batch: timedelta = AGGREGATE_BATCH, counted: str = "stack_trace_01"
-) -> DataFrame:
+def collapse(records: DataFrame, record_id: str, counted: str = "stack_trace_01") -> DataFrame:
     """One row per `batch_id` and signature, stamped with the batch's end.
 
     `number` counts the records in which `counted` isn't null, so a signature without a trace gets 0 however often it
@@ -37,7 +35,7 @@ def collapse(
     return (
         records.groupBy("batch_id", *SIGNATURE)
         .agg(first.alias("first"), F.count(counted).alias("number"))
-        .select("first.*", "batch_id", stamp(batch_end(batch)).alias("date_time"), *SIGNATURE, "number")
+        .select("first.*", "batch_id", stamp(batch_end()).alias("date_time"), *SIGNATURE, "number")
     )
 
 

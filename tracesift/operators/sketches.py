@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracesift.functions.keys import fingerprint, hash_slot
-from tracesift.functions.times import DAY, HOUR, window_no, window_start
+from tracesift.functions.times import DAY, HOUR, window_start
 from tracesift.schema import SIGNATURE
 from tracesift.session import materialize_measured
 
@@ -18,10 +18,10 @@ COUNTERS_PER_HEAVY = 50
 def distinct_signatures_by_period(records: DataFrame) -> DataFrame:
     """The records and estimated different signatures of each hour, each day and all time, from hourly sketches."""
     hour = F.col("hour_start")
-    hours = records.groupBy(window_start(window_no("arrived_at", HOUR), HOUR).alias("hour_start")).agg(
+    hours = records.groupBy(window_start("arrived_at", HOUR).alias("hour_start")).agg(
         F.count("*").alias("records"), F.hll_sketch_agg(fingerprint(SIGNATURE)["high"], SKETCH_BITS).alias("sketch")
     )
-    starts = {"hour": hour, "day": window_start(window_no(hour, DAY), DAY), "all": F.lit(None).cast("timestamp")}
+    starts = {"hour": hour, "day": window_start(hour, DAY), "all": F.lit(None).cast("timestamp")}
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
     return (
         hours.select("records", "sketch", F.inline(F.array(*periods)))

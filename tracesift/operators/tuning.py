@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tracesift.defaults import MIN_REPEATS
 from tracesift.functions.keys import fingerprint
-from tracesift.functions.times import HOUR, floor_div, window_no, window_start
+from tracesift.functions.times import HOUR, window_end_millis, window_start
 from tracesift.operators.signatures import has_trace, is_frequent, with_alert_budget, with_batch
 from tracesift.schema import SIGNATURE, TRACE
 
@@ -36,7 +36,7 @@ def _listing_all(report: DataFrame, column: str, values: Sequence[int]) -> DataF
 
 def reduction_by_hour(records: DataFrame) -> DataFrame:
     """Per hour, and overall under a null `hour_start`: how far collapsing into signatures shrinks the log."""
-    hour = window_start(window_no("arrived_at", HOUR), HOUR).alias("hour_start")
+    hour = window_start("arrived_at", HOUR).alias("hour_start")
     hours = (
         _count_records(with_batch(records), hour, "batch_id", fingerprint(SIGNATURE))
         .groupBy("hour_start")
@@ -49,19 +49,15 @@ def reduction_by_hour(records: DataFrame) -> DataFrame:
 
 def sweep_batch_lengths(records: DataFrame, seconds: Sequence[int]) -> DataFrame:
     """The signature rows and alerts that each batch length would give, from one scan of `records`."""
-    finest = gcd(*seconds)
-    batched = with_batch(records, timedelta(seconds=finest))
-    counts = _count_records(batched, "batch_id", fingerprint(SIGNATURE).alias("key"))
-    lengths = [
-        F.struct(F.lit(length).alias("batch_seconds"), floor_div(F.col("batch_id"), length // finest).alias("batch_no"))
-        for length in seconds
-    ]
+    start = window_start("arrived_at", timedelta(seconds=gcd(*seconds))).alias("start")
+    counts = _count_records(records, start, fingerprint(SIGNATURE).alias("key"))
+    batches = [F.struct(F.lit(length), window_end_millis("start", timedelta(seconds=length))) for length in seconds]
     totals = [F.sum(name).alias(name) for name in ("signatures", "frequent_signatures", "covered_records")]
     report = (
-        counts.select("key", "traced", "records", F.inline(F.array(*lengths)))
-        .groupBy("batch_seconds", "batch_no", "key", "traced")
+        counts.select("key", "traced", "records", F.inline(F.array(*batches)).alias("batch_seconds", "batch_id"))
+        .groupBy("batch_seconds", "batch_id", "key", "traced")
         .agg(F.sum("records").alias("records"))
-        .groupBy("batch_seconds", "batch_no")
+        .groupBy("batch_seconds", "batch_id")
         .agg(F.sum("records").alias("batch_records"), *_group_summary())
         .groupBy("batch_seconds")
         .agg(F.count("*").alias("batches"), *totals, F.max("batch_records").alias("largest_batch"))

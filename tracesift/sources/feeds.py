@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracesift.session import new_folder
 from tracesift.sources.files import Files
+from tracesift.sources.tables import Table
 
 KAFKA_SCHEME = "kafka://"
 MAX_TOPIC_PARTITIONS = 10_000
@@ -76,28 +76,25 @@ class Feed:
     def slices_needed(self, spark: SparkSession) -> int:
         return math.ceil(Files(spark, self.source).size(self.source) / SLICE_BYTES)
 
-    def in_slices(self, spark: SparkSession, schema: str, order: Sequence[str], slices: int) -> Iterator["Feed"]:
+    def in_slices(
+        self, spark: SparkSession, schema: str, order: Sequence[str], slices: int, folder: str
+    ) -> Iterator["Feed"]:
         """Deliver a finished table, whose files are in no order, as a stream in `order`.
 
-        The rows are sorted once into the shared folder. Each step of the iterator then moves one more slice into the
-        folder that the yielded feed watches.
+        The rows are sorted once into `folder`. Each step of the iterator then moves one more slice to where the
+        yielded feed watches. After a stop, the same call takes up the slices that are left.
         """
-        folder = new_folder(spark, "replay")
-        files = Files(spark, folder)
         slice_bytes = Files(spark, self.source).size(self.source) // slices
         slice_files = max(spark.sparkContext.defaultParallelism, slice_bytes // SLICE_FILE_BYTES)
-        (
-            spark.read.schema(schema)
-            .parquet(self.source)
-            .repartitionByRange(slices * slice_files, *order)
-            .withColumn("slice", F.expr(f"spark_partition_id() div {slice_files}"))
-            .write.partitionBy("slice")
-            .parquet(f"{folder}/waiting")
-        )
+        rows = spark.read.schema(schema).parquet(self.source).repartitionByRange(slices * slice_files, *order)
+        sliced = rows.withColumn("slice", F.expr(f"spark_partition_id() div {slice_files}"))
+        waiting, files = Table(spark, f"{folder}/waiting", f"{schema}, slice bigint"), Files(spark, folder)
+        waiting.write("sorted", sliced, files_by="slice", notes={"slices": slices})
+        commit = waiting.commit("sorted")
         files.make_folder(f"{folder}/delivered")
-        for number in range(slices):
-            if files.exists(f"{folder}/waiting/slice={number}"):
-                files.rename(f"{folder}/waiting/slice={number}", f"{folder}/delivered/{number}")
+        for number in range(commit.notes["slices"]):
+            if files.exists(waiting.key_folder(commit, number)):
+                files.rename(waiting.key_folder(commit, number), f"{folder}/delivered/{number}")
             yield replace(self, source=f"{folder}/delivered", per_trigger=None)
 
 

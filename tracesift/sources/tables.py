@@ -138,6 +138,10 @@ class Table:
         """No rows, in a form that lets Catalyst prune whatever is built on them."""
         return self.read_commits([]).limit(0)
 
+    def key_folder(self, commit: Commit, value: int) -> str:
+        """Where a commit that was written with `files_by` has the rows of one value."""
+        return f"{self.path}/{commit.folder}/key={value}"
+
     def _save(self, rows: DataFrame, folder: str, files_by: str | None) -> None:
         # Partitioning by a copy keeps the column in the files, so that commits of both layouts read alike.
         writer = rows.withColumn("key", rows[files_by]).write.partitionBy("key") if files_by else rows.write

@@ -10,20 +10,21 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracesift.functions.times import window_no
+from tracesift.functions.times import millis, window_end_millis
 from tracesift.session import cached
 from tracesift.sources.tables import Commit, Table
 from tracesift.streaming.job import Output, StreamJob, epoch_name
 
-CLOCK_TICK = timedelta(milliseconds=1)
-
 # Added to the name of the last micro-batch: the input was declared ended there, and its held rows were delivered.
 ENDING, ENDED = "-ending", "-ended"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """One or more whole batches, never none. `memory` is what the job returned for the delivery before."""
+    """One or more whole batches, each with its end in milliseconds since the epoch as `batch_id`.
+
+    No later delivery has a batch up to `last_batch`. `memory` is what the job returned for the delivery before.
+    """
 
     name: str
     rows: DataFrame
@@ -43,8 +44,7 @@ class BatchedJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, batch: timedelta, *, by_clock: bool = False):
         super().__init__(spark, folder)
-        self.trigger = batch
-        self.batch = CLOCK_TICK if by_clock else batch
+        self.batch = self.trigger = batch
         self._by_clock = by_clock
         self._held = Table(spark, f"{folder}/held", f"{self.row_schema}, batch_id bigint")
 
@@ -78,10 +78,14 @@ class BatchedJob(StreamJob):
 
     def _with_batch(self, stream: DataFrame) -> DataFrame:
         # In a stream, current_timestamp is the trigger's time as logged in the checkpoint, so a retry repeats it.
-        just_ended = window_no(F.current_timestamp(), self.batch) - 1
-        batch_id = just_ended if self._by_clock else window_no(self.row_time(), self.batch)
+        now = F.unix_millis(F.current_timestamp())
+        batch_id = now if self._by_clock else window_end_millis(self.row_time(), self.batch)
         return self.prepare(stream).withColumn("batch_id", batch_id)
 
+    def _batch_after(self, batch_id: int) -> int:
+        step = 1 if self._by_clock else millis(self.batch)
+        return (batch_id // step + 1) * step
+
     def _process(self, arrived: DataFrame, epoch: int, *, hold_newest: bool) -> None:
         state = self._state_after(epoch_name(epoch - 1)) if epoch else None
         self._advance(epoch_name(epoch), state, arrived, hold_newest)
@@ -99,7 +103,7 @@ class BatchedJob(StreamJob):
             return
         notes = state.notes if state else {"last_batch": None, "memory": {}}
         if notes["last_batch"] is not None:
-            rows = rows.withColumn("batch_id", F.greatest("batch_id", F.lit(notes["last_batch"] + 1)))
+            rows = rows.withColumn("batch_id", F.greatest("batch_id", F.lit(self._batch_after(notes["last_batch"]))))
         if state and state.folder:
             rows = rows.unionByName(self._held.read(state.name))
         with cached(rows):
@@ -107,7 +111,7 @@ class BatchedJob(StreamJob):
             if newest is None:
                 self._held.write(name, None, notes=notes)
                 return
-            last = newest - 1 if hold_newest else newest
+            last = newest - millis(self.batch) if hold_newest else newest
             is_whole = F.col("batch_id") <= last
             if oldest <= last:
                 memory = self.deliver(Delivery(name, rows.where(is_whole), last, notes["memory"]))

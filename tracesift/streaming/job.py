@@ -1,7 +1,7 @@
 """How streaming jobs are started, and how they write each micro-batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Literal
@@ -73,13 +73,13 @@ class StreamJob(ABC):
         wait_for(self.start(feed.open(self.spark, self.input_schema)))
 
     def replay(self, feed: Feed, slices: int | None = None) -> None:
-        """Process a finished table to its end, into a folder not used before.
+        """Process a finished table to its end. Calling this again after a stop goes on from there.
 
         A large table comes in `slices` in arrival order, with a restart after each. A small one comes all at once.
         """
         slices = slices or feed.slices_needed(self.spark)
         if slices > 1:
-            for delivered in feed.in_slices(self.spark, self.input_schema, self.arrival_order, slices):
+            for delivered in self.deliveries(feed, slices):
                 self.catch_up(delivered)
         else:
             stream = replace(feed, per_trigger=None).open(self.spark, self.input_schema)
@@ -88,6 +88,10 @@ class StreamJob(ABC):
             wait_for(self._start(self.outputs_at_once(stream), endless=False))
         self.finish()
 
+    def deliveries(self, table: Feed, slices: int) -> Iterator[Feed]:
+        """A feed that brings one more slice of `table` at each step."""
+        return table.in_slices(self.spark, self.input_schema, self.arrival_order, slices, f"{self.folder}/replay")
+
     def start(self, stream: DataFrame, *, endless: bool = False) -> list[StreamingQuery]:
         """Start the job from its saved progress. Unless `endless`, it stops after the rows that are there now."""
         return self._start(self.outputs(stream), endless=endless)

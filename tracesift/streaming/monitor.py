@@ -46,18 +46,18 @@ class Monitor(BatchedJob):
         self._rule = rule
 
     def deliver(self, delivery: Delivery) -> dict[str, int | None] | None:
-        batches = captured_batches(delivery.rows, self._rule, delivery.memory.get("carry_into"))
+        batches = captured_batches(delivery.rows, self._rule, self.batch, delivery.memory.get("last_marked"))
         if batches.is_empty:
             return None
-        lines = capture(delivery.rows, batches, self._rule).select("*", batch_end(self.batch))
-        *_, carry_into = concurrently(
+        lines = capture(delivery.rows, batches, self._rule).select("*", batch_end())
+        *_, last_marked = concurrently(
             self.spark,
             lambda: self.text.write(delivery.name, self._in_order(lines)),
             lambda: self.matches.write(delivery.name, self._in_order(lines.where("is_match"))),
             lambda: self.captured.write(delivery.name, lines),
-            lambda: batches.facts.where("NOT carried_over").agg(F.max("batch_id") + 1).first()[0],
+            lambda: batches.facts.where("NOT carried_over").agg(F.max("batch_id")).first()[0],
         )
-        return {"carry_into": carry_into}
+        return {"last_marked": last_marked}
 
     def _in_order(self, lines: DataFrame) -> DataFrame:
         return lines.repartitionByRange(*self.arrival_order).sortWithinPartitions(*self.arrival_order)

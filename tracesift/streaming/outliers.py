@@ -92,8 +92,7 @@ class WindowOutliers(BatchedJob, SignatureStreamJob):
         rows = delivery.rows.withColumn(MODEL, F.col("batch_id").cast("string"))
         vectors = fit_tfidf_per_group(rows, MODEL, ["batch_id", "row_id"], F.col("analysis_text"))
         centres = self.models.fit_once(delivery.name, lambda: fit_centres(vectors, self._clusters, self._seed))
-        flagged = flag_outliers_per_model(centres.score(vectors), self._count).select("*", batch_end(self.batch))
-        flagged = flagged.withColumnRenamed("batch_end", "window_end")
+        flagged = flag_outliers_per_model(centres.score(vectors), self._count).withColumn("window_end", batch_end())
         concurrently(
             self.spark,
             lambda: self.scores.write(delivery.name, flagged),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracesift.defaults import AGGREGATE_BATCH
 from tracesift.functions.keys import FINGERPRINT, fingerprint
-from tracesift.functions.times import HOUR, micros
+from tracesift.functions.times import HOUR, millis
 from tracesift.operators.resends import judge_sends
 from tracesift.operators.signatures import batch_end, has_trace
 from tracesift.schema import SIGNATURE
@@ -47,22 +47,22 @@ class ResendFilter(BatchedJob, RecordStreamJob):
     def deliver(self, delivery: Delivery) -> dict[str, str | int]:
         records, remembered = delivery.rows, self._twins.empty()
         if delivery.memory:
-            is_stale = F.unix_micros("arrived_at") < delivery.memory["since"]
+            is_stale = F.unix_millis("arrived_at") < delivery.memory["since"]
             self.stale.write_if_any(delivery.name, records.where(is_stale))
             records, remembered = records.where(~is_stale), self._twins.read(delivery.memory["twins"])
         judged = materialize(judge_sends(records, remembered, self._within))
         counts = (
             judged.where("kept IS NOT NULL")
             .select("kept.*")
-            .groupBy(batch_end(self.batch), "signature")
+            .groupBy(batch_end(), "signature")
             .agg(
                 F.min("record_id").alias("first_record_id"),
                 F.count("*").alias("kept_records"),
                 F.count_if("traced").alias("number"),
             )
         )
-        since = (delivery.last_batch + 1) * micros(self.batch) - micros(self._within)
-        recent = judged.where(F.unix_micros("last_arrival") >= since).withColumnRenamed("last_arrival", "arrived_at")
+        since = delivery.last_batch - millis(self._within)
+        recent = judged.where(F.unix_millis("last_arrival") >= since).withColumnRenamed("last_arrival", "arrived_at")
         concurrently(
             self.spark,
             lambda: self.signatures.write(delivery.name, counts),

@@ -29,7 +29,7 @@ def run_drill(spark: SparkSession, table: Feed, folder: str) -> Aggregator:
     """Replay a table of messages with one stop between the writes, and a restart from the saved progress."""
     doomed, job = StoppingAggregator(spark, folder), Aggregator(spark, folder)
     slices = max(2, table.slices_needed(spark))
-    deliveries = table.in_slices(spark, job.input_schema, job.arrival_order, slices)
+    deliveries = job.deliveries(table, slices)
     for delivered in deliveries:
         try:
             doomed.catch_up(delivered)
@@ -54,4 +54,4 @@ def audit(job: Aggregator) -> DataFrame:
     ]
     counts = ("archived_records", "csv_signatures", "parquet_signatures", "csv_number", "parquet_number")
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), folders)
-    return rows.groupBy(batch_end(job.batch)).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+    return rows.groupBy(batch_end()).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
