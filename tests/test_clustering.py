@@ -57,6 +57,12 @@ def test_centres_without_points_stay_and_settle_at_once(spark):
     assert_same(start, fit.centres.entries())
 
 
+def test_a_centre_that_moves_to_the_origin_is_kept(spark):
+    with overridden(spark, {CENTRE_WEIGHTS.setting: "1"}):
+        points, centres = points_of(spark, [()]), spark.createDataFrame([(4, 7, 1.0), (5, 7, 9.0)], CENTRE_ENTRIES)
+        assert_rows(refine(points, Centres.of(centres), max_iterations=1).centres.score(points), [(1, 4, 0.0)])
+
+
 def test_a_fit_is_as_good_as_that_of_mllib_and_ignores_partitioning(spark):
     points = points_of(spark, blobs(CANDIDATES + 2000, 4))
     fits = [fit_centres(points.repartition(count), 4) for count in (1, 7)]

@@ -118,7 +118,7 @@ def test_catalog_merges_count_once_in_any_order(spark, awkward_dir, tmp_path):
 
 
 def test_kafka_options():
-    feed = Feed("kafka://one.test:9092,two.test:9092", "web, job,", group="ops", readers=4)
+    feed = Feed("kafka://one.test:9092,two.test:9092?startingOffsets=earliest", "web, job,", group="ops", readers=4)
     assert feed.kafka_options() == {
         "kafka.bootstrap.servers": "one.test:9092,two.test:9092",
         "subscribe": "job,web",

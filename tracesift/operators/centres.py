@@ -166,15 +166,15 @@ class BroadcastCentres(Centres):
         @F.arrow_udf(MATCH)
         def match(models: pa.Array, buckets: pa.Array, weights: pa.Array, skipped_ids: pa.Array) -> pa.Array:
             vectors = Vectors.from_arrow(buckets, weights)
-            results = np.zeros(len(vectors), np.int64), np.zeros(len(vectors)), np.zeros(len(vectors))
+            ids, distances, skipped_distances = (np.zeros(len(vectors), kind) for kind in (np.int64, float, float))
             unmatched = np.ones(len(vectors), bool)
             for name, rows in positions_by_key(models):
                 if name in shared.value:
                     found = CentreSet.from_arrays(shared.value[name]).match(vectors.take(rows), skipped_ids.take(rows))
-                    results[0][rows], results[1][rows], results[2][rows] = found
+                    ids[rows], distances[rows], skipped_distances[rows] = found
                     unmatched[rows] = False
-            names = ["cluster_id", "distance", "skipped_distance"]
-            return pa.StructArray.from_arrays([pa.array(result, mask=unmatched) for result in results], names)
+            columns = [pa.array(ids, mask=unmatched), distances, skipped_distances]
+            return pa.StructArray.from_arrays(columns, ["cluster_id", "distance", "skipped_distance"])
 
         matched = once(match(model_of(points), "buckets", "weights", skipped.cast("bigint")))
         return points.withColumn("match", matched).select(*points.columns, "match.*").where("cluster_id IS NOT NULL")
@@ -280,16 +280,18 @@ class ShuffledCentres(Centres):
         return rows if self._moving is None else self._moving.join(rows, "left_semi")
 
     def move(self, totals: DataFrame, stop: StopRule | None = None, *, keep_members: bool = False) -> Centres:
-        earlier = F.max("members").over(Window.partitionBy(*CLUSTER))
+        cluster = Window.partitionBy(*CLUSTER)
+        earlier = F.max("members").over(cluster) if keep_members else F.lit(0)
         moved = materialize(
             totals.join(self._of_moving_models(self._entries), [*CLUSTER, "bucket_no"], "full")
             .fillna(0, ["total", "weight"])
             .withColumn("joined", tally(JOINED))
-            .withColumn("members", (F.col("joined") + earlier * int(keep_members)).cast("bigint"))
+            .withColumn("members", (F.col("joined") + earlier).cast("bigint"))
             .withColumn("moved", F.expr("IF(joined = 0, weight, weight * (1 - joined / members) + total / members)"))
+            .withColumn("last_bucket", F.max("bucket_no").over(cluster))
         )
-        # Bucket 0 stays even when its weight is 0, so that a centre at the origin keeps a row.
-        entries = moved.where("bucket_no = 0 OR (bucket_no > 0 AND moved != 0)")
+        # One bucket stays even if its weight is 0, so that a centre at the origin keeps a row.
+        entries = moved.where("bucket_no = last_bucket OR (bucket_no >= 0 AND moved != 0)")
         entries = entries.selectExpr(*CLUSTER, "members", "bucket_no", "moved AS weight")
         if self._moving is not None:
             entries = materialize(entries.unionByName(self._moving.join(self._entries, "left_anti")))

@@ -3,7 +3,7 @@
 MLlib's `KMeans` fits one model per call, holds dense centres, takes no starting centres, and gives results that
 change with the partitioning. The jobs here need a model per hour or window, a k that grows with the data, and warm
 starts. So Lloyd's iterations run as DataFrame jobs over all models together, and every random draw is a hash of the
-data: the same rows and seed give the same centres on any cluster.
+data: the same rows and seed give the same centres, up to floating-point rounding, on any cluster.
 """
 
 from dataclasses import dataclass
@@ -27,8 +27,9 @@ CANDIDATES = 4096
 CANDIDATES_PER_CENTRE = 16
 # One task picks at most this many centres. A model that needs more is hashed into cells that each pick their share.
 CENTRES_PER_CELL = 512
-# Each starting centre is the best of this many draws.
+# Each starting centre is the best of this many draws, which are made for at most this many centres at a time.
 TRIALS = 6
+PICKED_TOGETHER = 48
 
 # A fresh fit also ends once an iteration lowers the error by under 0.1%: another pass over the data wouldn't pay.
 FIT_STOP = StopRule(min_gain=1e-3)
@@ -120,7 +121,7 @@ def _spread_out(vectors: Vectors, masses: np.ndarray, count: int, random: np.ran
     """
     picks, odds, gaps = [], masses, np.full(len(vectors), np.inf)
     while len(picks) < count and odds.any():
-        together = min(1 + len(picks) // 4, count - len(picks))
+        together = min(1 + len(picks) // 4, count - len(picks), PICKED_TOGETHER)
         drawn = random.choice(len(vectors), (together, TRIALS), p=odds / odds.sum())
         distances = np.vstack([block for _, block in distance_blocks(vectors, vectors.take(drawn.ravel()))])
         for trials, to_trials in zip(drawn, distances.round(DECIMALS).clip(min=0).T.reshape(together, TRIALS, -1)):

@@ -32,8 +32,9 @@ def collapse(records: DataFrame, record_id: str, counted: str = "stack_trace_01"
     """
     item_no = F.col("item_no") if "item_no" in records.columns else F.lit(0)
     first = F.min(F.struct(F.col(record_id).alias("row_id"), item_no.alias("item_no"), "message"))
+    # Spark sorts for this aggregate, and a hash in front spares it most comparisons of the long texts.
     return (
-        records.groupBy("batch_id", *SIGNATURE)
+        records.groupBy(F.xxhash64("batch_id", *SIGNATURE), "batch_id", *SIGNATURE)
         .agg(first.alias("first"), F.count(counted).alias("number"))
         .select("first.*", "batch_id", stamp(batch_end()).alias("date_time"), *SIGNATURE, "number")
     )

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ SLICE_FILE_BYTES = 128 << 20
 class Feed:
     """Where a streaming job reads.
 
-    source: `kafka://host:port[,host:port...]`, or the path of a Parquet file or folder.
+    source: `kafka://host:port[,host:port...][?option=value&...]`, or the path of a Parquet file or folder.
     topics: comma-separated names. Kafka needs them; on files they filter the `topic` column.
     group: the prefix of the Kafka consumer group.
     readers: the least number of tasks that share each micro-batch.
@@ -47,13 +48,14 @@ class Feed:
     def kafka_options(self) -> dict[str, str]:
         if not self.topic_names:
             raise ValueError("A Kafka feed needs at least one topic.")
+        brokers, _, further_options = self.source.removeprefix(KAFKA_SCHEME).partition("?")
         options = {
-            "kafka.bootstrap.servers": self.source.removeprefix(KAFKA_SCHEME),
+            "kafka.bootstrap.servers": brokers,
             "subscribe": ",".join(self.topic_names),
-            "startingOffsets": "earliest",
             "groupIdPrefix": self.group,
             "minPartitions": self.readers,
             "maxOffsetsPerTrigger": self.per_trigger,
+            **dict(parse_qsl(further_options)),
         }
         return {name: str(value) for name, value in options.items() if value is not None}
 
@@ -74,6 +76,8 @@ class Feed:
         return rows.repartition(self.readers, rows.columns[0]) if self.readers else rows
 
     def slices_needed(self, spark: SparkSession) -> int:
+        if self.is_kafka:
+            raise ValueError("Only a finished table can be replayed. Use catch-up for what a topic holds now.")
         return math.ceil(Files(spark, self.source).size(self.source) / SLICE_BYTES)
 
     def in_slices(

@@ -1,5 +1,6 @@
 """The input tables: one Parquet file or folder each, named `<table>.parquet` inside a data folder."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracesift.schema import INPUT_TABLES
 from tracesift.sources.files import Files
 
-# Spark makes no input split smaller than this, so a table with less per core leaves cores idle.
+# Spark makes no input split smaller than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
 
@@ -15,16 +16,18 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_if_small(rows: DataFrame, key: str, source: str | None = None) -> DataFrame:
-    """Deal rows from a few small files out to all cores, ahead of costly work per row. Large inputs are left alone.
+def is_small(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """Whether `paths` are too few and too small to give every core a split."""
+    cores = spark.sparkContext.defaultParallelism
+    return len(paths) < cores and sum(Files(spark, path).size(path) for path in paths) <= cores * SMALLEST_SPLIT_BYTES
 
-    A stream can't list its files, so it has to name its `source`.
-    """
+
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows from small files out to all cores, ahead of costly work per row. Large inputs are left alone."""
     spark = rows.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, [source] if source else list(map(unquote, rows.inputFiles()))
-    if len(paths) >= cores or sum(Files(spark, path).size(path) for path in paths) > cores * SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, key)
+    if is_small(spark, [unquote(uri) for uri in rows.inputFiles()]):
+        return rows.repartition(spark.sparkContext.defaultParallelism, key)
+    return rows
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:

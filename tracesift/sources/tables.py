@@ -26,7 +26,7 @@ from tracesift.sources.formats import PARQUET, FileFormat
 
 MARKER_SUFFIX = ".json"
 
-# A job that reads its own table at every trigger merges the commits once they are this many.
+# A job that reads its whole table in every run merges the commits once they are this many.
 CROWDED_COMMITS = 200
 
 

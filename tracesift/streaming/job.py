@@ -15,7 +15,7 @@ from tracesift.functions.times import interval
 from tracesift.schema import LOG_RECORDS, SIGNATURE_ROWS
 from tracesift.session import overridden
 from tracesift.sources.feeds import Feed
-from tracesift.sources.inputs import spread_if_small
+from tracesift.sources.inputs import is_small
 from tracesift.sources.tables import Table
 
 Mode = Literal["live", "catch-up", "replay"]
@@ -82,12 +82,21 @@ class StreamJob(ABC):
             for delivered in self.deliveries(feed, slices):
                 self.catch_up(delivered)
         else:
-            stream = replace(feed, per_trigger=None).open(self.spark, self.input_schema)
-            if self.costly_rows:
-                stream = spread_if_small(stream, stream.columns[0], feed.source)
-            wait_for(self._start(self.outputs_at_once(stream), endless=False))
+            self._replay_at_once(feed)
         self.finish()
 
+    def _replay_at_once(self, table: Feed) -> None:
+        stream = replace(table, per_trigger=None).open(self.spark, self.input_schema)
+        settings = {}
+        if is_small(self.spark, [table.source]):
+            cores = self.spark.sparkContext.defaultParallelism
+            stream = stream.repartition(cores, stream.columns[0]) if self.costly_rows else stream
+            # Spark opens one state store per shuffle partition, however few rows there are.
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with overridden(self.spark, settings):
+            queries = self._start(self.outputs_at_once(stream), endless=False)
+        wait_for(queries)
+
     def deliveries(self, table: Feed, slices: int) -> Iterator[Feed]:
         """A feed that brings one more slice of `table` at each step."""
         return table.in_slices(self.spark, self.input_schema, self.arrival_order, slices, f"{self.folder}/replay")
