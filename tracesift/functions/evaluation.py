@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 
 def once(value: Column) -> Column:
-    """`value`, for use in a `select`, worked out once per row however often later steps test it.
+    """`value` as a new column whose expression Catalyst won't copy into later filters and joins.
 
-    Catalyst pushes a filter down by copying the expression behind each column that it names, but it pushes none
-    through a generator.
+    A costly expression is then worked out once per row, however often it is tested, and a constant stays a key that
+    a hash join can use. The column comes out of a generator, and the optimizer doesn't look inside those.
     """
     return F.explode_outer(F.array(value))

@@ -1,4 +1,4 @@
-"""When records arrive: the newest ones, and how far arrival lags behind the senders' clocks."""
+"""When records arrive: the newest ones, the gaps, and how far arrival lags behind the senders' clocks."""
 
 from datetime import timedelta
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tracesift.defaults import AGGREGATE_BATCH, PREVIEW_ROWS
 from tracesift.functions.keys import hash_slot
-from tracesift.functions.times import window_end_millis
+from tracesift.functions.times import millis, window_end_millis
 from tracesift.operators.lookups import join_nulls_equal
-from tracesift.operators.ranking import order_statistic
+from tracesift.operators.ranking import order_statistic, running_totals
+from tracesift.session import materialize
 
 
 def newest(records: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
@@ -52,3 +53,31 @@ def lag_by_host(records: DataFrame, batch: timedelta = AGGREGATE_BATCH) -> DataF
     return join_nulls_equal(counts, medians, ["host"], "left").selectExpr(
         "host", "records", "no_clock", "late_records", "early_records", "lag_us AS median_lag_us", "max_lag_us"
     )
+
+
+def silences(records: DataFrame, batch: timedelta = AGGREGATE_BATCH) -> DataFrame:
+    """Each run of empty batches, with the batch before it and the one after, into which any backlog falls.
+
+    `backlog_records` are those of the batch after that were logged during the silence.
+    """
+    arrived_in, logged_in = (window_end_millis(time, batch) for time in ("arrived_at", "logged_at"))
+    counts = materialize(records.groupBy(arrived_in.alias("batch_id"), logged_in.alias("logged_in")).count())
+    batches = counts.groupBy("batch_id").agg(F.sum("count").alias("records"), F.lit(1).alias("batches"))
+    numbered = running_totals(batches, [], ["batch_id"], ["batches"])
+    before = numbered.selectExpr(
+        "batches_so_far + 1 AS batches_so_far", "batch_id AS since", "records AS records_before"
+    )
+    until = F.col("batch_id") - millis(batch)
+    in_silence = (F.col("logged_in") > F.col("since")) & (F.col("logged_in") <= until)
+    return (
+        numbered.join(before, "batches_so_far")
+        .where(F.col("since") < until)
+        .join(counts, "batch_id")
+        .groupBy(
+            F.timestamp_millis("since").alias("silent_from"),
+            F.timestamp_millis(until).alias("silent_until"),
+            "records_before",
+            F.col("records").alias("records_after"),
+        )
+        .agg(F.sum(F.when(in_silence, F.col("count")).otherwise(0)).alias("backlog_records"))
+    )

@@ -83,3 +83,8 @@ def as_log_records(assembled: DataFrame) -> DataFrame:
     """Assembled pieces with the fields that the aggregator works on."""
     frames = [f"get(frames, {position}) AS {name}" for position, name in enumerate(TRACE)]
     return assembled.selectExpr("line_id", "host", "arrived_at", "header.*", *frames, "trace_lines")
+
+
+def console_records(lines: DataFrame) -> DataFrame:
+    """All log records in a finished table of console lines."""
+    return as_log_records(assemble(line_pieces(lines)))

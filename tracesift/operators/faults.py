@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracesift.defaults import AGGREGATE_BATCH, MIN_REPEATS
 from tracesift.functions.keys import fingerprint
-from tracesift.functions.text import message_pattern
+from tracesift.functions.text import error_code, message_pattern
 from tracesift.functions.times import HOUR, millis, window_start
 from tracesift.operators.ranking import top_rows
 from tracesift.operators.signatures import batch_end, has_trace, is_frequent, with_batch
@@ -19,6 +19,11 @@ def _sample(row_id: str, alias: str) -> Column:
     return F.min(F.struct(F.col(row_id).alias(alias), *SIGNATURE_HEAD, "message")).alias("sample")
 
 
+def _most_common(among: str) -> Column:
+    """An aggregate: the non-null `value` with the most `records`, and of those the least."""
+    return F.expr(f"min_by(value, struct(-records, value)) FILTER (WHERE {among} AND value IS NOT NULL)")
+
+
 def slow_burners(signatures: DataFrame, min_repeats: int = MIN_REPEATS) -> DataFrame:
     """Signatures that reach the frequent threshold over several batches together, but in no single row."""
     return (
@@ -96,7 +101,7 @@ def drill_down(records: DataFrame, min_repeats: int = MIN_REPEATS) -> DataFrame:
             F.expr("sum(records) FILTER (WHERE is_message) AS number"),
             F.expr("count(value) FILTER (WHERE NOT is_message) AS hosts"),
             F.expr(f"count(*) {messages} AS message_variants"),
-            F.expr(f"min_by(value, struct(-records, value)) {messages} AS top_message"),
+            _most_common("is_message").alias("top_message"),
             F.expr(f"coalesce(max(records) {messages}, 0) AS top_message_records"),
             F.min("first_logged_at").alias("first_logged_at"),
             F.max("last_logged_at").alias("last_logged_at"),
@@ -119,6 +124,25 @@ def most_repeated_by_hour(records: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def by_error_code(records: DataFrame) -> DataFrame:
+    """For each error code in the messages: its records and hosts, its time span, and its most common exception line."""
+    return (
+        records.withColumn("error_code", error_code("message"))
+        .where("error_code IS NOT NULL")
+        .select("error_code", "arrived_at", F.expr("stack(2, true, host, false, stack_trace_01) AS (is_host, value)"))
+        .groupBy("error_code", "is_host", "value")
+        .agg(F.count("*").alias("records"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+        .groupBy("error_code")
+        .agg(
+            F.expr("sum(records) FILTER (WHERE is_host) AS records"),
+            F.expr("count(value) FILTER (WHERE is_host) AS hosts"),
+            F.min("first").alias("first_arrived_at"),
+            F.max("last").alias("last_arrived_at"),
+            _most_common("NOT is_host").alias("top_exception"),
+        )
+    )
+
+
 def spikes(
     records: DataFrame, baseline: timedelta = HOUR, factor: int = 5, min_repeats: int = MIN_REPEATS
 ) -> DataFrame:

@@ -114,3 +114,17 @@ SELECT host, count(*) AS records, count(*) - count(lag_us) AS no_clock,
 FROM lags
 GROUP BY host
 """
+
+SILENCES = f"""
+WITH gaps AS (
+    SELECT lag(batch_end) OVER batches AS silent_from, batch_end - INTERVAL 120 SECONDS AS silent_until,
+           lag(records) OVER batches AS records_before, records AS records_after, batch_end
+    FROM (SELECT {BATCH_END} AS batch_end, count(*) AS records FROM log_records GROUP BY ALL)
+    WINDOW batches AS (ORDER BY batch_end)
+    QUALIFY silent_from < silent_until
+)
+SELECT silent_from, silent_until, records_before, records_after,
+       count(*) FILTER ({utc("logged_at")} >= silent_from AND {utc("logged_at")} < silent_until) AS backlog_records
+FROM gaps JOIN log_records ON {BATCH_END} = batch_end
+GROUP BY ALL
+"""

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tracesift.operators import faults, sketches, tuning
 from tracesift.operators.backlog import DIGEST, mark_history
+from tracesift.operators.console import console_records
 from tracesift.operators.families import group_into_families
 from tracesift.operators.features import fit_tfidf
 from tracesift.operators.neighbours import nearest_known
 from tracesift.operators.signatures import has_trace, is_frequent
+from tracesift.operators.templates import templates_by_origin
 from tracesift.sources.inputs import read_input
 
 THRESHOLDS = (2, 3, 5, 10, 20, 50, 100)
@@ -65,6 +67,16 @@ def exception_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.spikes(read_input(spark, data_dir, "log_records"))
 
 
+def error_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each error code on the consoles: how often, where and when it was raised, and with which exception."""
+    return faults.by_error_code(console_records(read_input(spark, data_dir, "console_lines")))
+
+
+def message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wording that a fault's messages share, with wildcards for the ids and names that a single sample shows."""
+    return templates_by_origin(read_input(spark, data_dir, "log_records"))
+
+
 def trace_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of traces that differ in single frames, since exact signatures split one fault into many rare ones."""
     return group_into_families(read_input(spark, data_dir, "log_records"))

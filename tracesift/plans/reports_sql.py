@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of the exact queries in `reports`."""
 
 from tracesift.plans.shared_sql import BATCH_END, SIGNATURE_COLUMNS, TRACE_COLUMNS, utc, window_end, window_start
+from tracesift.plans.streams_sql import ASSEMBLED_RECORDS
 
 _HOUR_START = window_start("arrived_at", 3600)
 _GROUP_SUMMARY = """count(*) AS signatures,
@@ -123,3 +124,33 @@ WINDOW hour_before AS (
 )
 QUALIFY records > 2 AND 6 * records >= prior_records AND batch_end >= min(batch_end) OVER () + INTERVAL 1 HOUR
 """
+
+ERROR_CODES = f"""
+SELECT error_code, count(*) AS records, count(DISTINCT host) AS hosts, {utc("min(arrived_at)")} AS first_arrived_at,
+       {utc("max(arrived_at)")} AS last_arrived_at,
+       first(stack_trace_01 ORDER BY alike DESC, stack_trace_01) AS top_exception
+FROM (
+    SELECT *, regexp_extract(message, 'EXP-[0-9]+') AS error_code,
+           count(stack_trace_01) OVER (PARTITION BY error_code, stack_trace_01) AS alike
+    FROM ({ASSEMBLED_RECORDS}) JOIN (SELECT line_id, arrived_at FROM console_lines) USING (line_id)
+)
+WHERE error_code <> ''
+GROUP BY error_code
+"""
+
+MESSAGE_TEMPLATES = """
+SELECT first_record_id, exception, first_frame, records, len(texts) AS variants,
+       array_to_string(list_transform(
+           list_transform(texts[1], lambda word, i: list_transform(texts, lambda words: words[i])),
+           lambda words: IF(2 * list_max(map_values(list_histogram(words))) > len(words), list_mode(words), '<*>')
+       ), ' ') AS template
+FROM (
+    SELECT split_part(stack_trace_01, ':', 1) AS exception, stack_trace_02 AS first_frame,
+           len(string_split(message, ' ')), min(record_id) AS first_record_id, count(*) AS records,
+           list(DISTINCT string_split(message, ' ')) AS texts
+    FROM log_records
+    WHERE stack_trace_01 IS NOT NULL AND message IS NOT NULL
+    GROUP BY ALL
+)
+WHERE records > 2
+"""
