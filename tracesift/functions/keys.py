@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 FINGERPRINT = "struct<high: bigint, low: bigint>"
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
+def fingerprint(columns: Sequence[str], salt: int = 0) -> Column:
     """128 bits that stand for the exact values of `columns`, with null distinct from every other value.
 
     A signature is some 700 bytes of text. Jobs that only count signatures shuffle these 16 bytes instead; among a
-    trillion different keys, the chance that any two share a fingerprint is about one in 10^15.
+    trillion different keys, the chance that any two share a fingerprint is about one in 10^15. Each `salt` gives
+    an unrelated set of fingerprints.
     """
     # Spark's hashes pass over nulls, so each value goes in with a flag that fixes its position.
     fields = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
-    return F.expr(f"named_struct('high', xxhash64(1, {fields}), 'low', xxhash64(2, {fields}))")
+    return F.expr(f"named_struct('high', xxhash64({2 * salt}, {fields}), 'low', xxhash64({2 * salt + 1}, {fields}))")
 
 
 def hash_slot(slots: Column | int, *columns: Column | str) -> Column:

@@ -12,7 +12,7 @@ from tracesift.operators.features import fit_tfidf
 from tracesift.operators.kmeans import fit_centres
 from tracesift.operators.scores import describe_outliers, flag_outliers, outlier_threshold
 from tracesift.schema import ROW_KEY
-from tracesift.session import concurrently
+from tracesift.session import alongside
 from tracesift.sources.inputs import spread_if_small
 from tracesift.sources.models import OutlierModel
 from tracesift.sources.tables import Table
@@ -49,20 +49,18 @@ class OutlierJob(Detector):
 
     def detect(self, run_id: str, signatures: DataFrame) -> DataFrame:
         vectors, weights = fit_tfidf(spread_if_small(signatures, "row_id"), [*ROW_KEY, "number"], self._text)
-        centres, *_ = concurrently(
+        with alongside(
             self.spark,
-            lambda: self.models.fit_once(run_id, lambda: fit_centres(vectors, self._clusters, self._seed)),
             lambda: self.models.save_weights(run_id, weights),
             lambda: self.set_aside.write(run_id, signatures.where(self._text.isNull())),
-        )
+        ):
+            centres = self.models.fit_once(run_id, lambda: fit_centres(vectors, self._clusters, self._seed))
         scored = flag_outliers(centres.score(vectors), self._count)
-        texts = signatures.select(*ROW_KEY, self._text.alias("analysis_text"))
-        concurrently(
-            self.spark,
-            lambda: self.outliers.write(run_id, describe_outliers(scored, texts, ROW_KEY)),
-            lambda: self.scores.write(run_id, scored),
-            lambda: self.models.save_errors(run_id, scored),
-        )
+        with alongside(
+            self.spark, lambda: self.scores.write(run_id, scored), lambda: self.models.save_errors(run_id, scored)
+        ):
+            texts = signatures.select(*ROW_KEY, self._text.alias("analysis_text"))
+            self.outliers.write(run_id, describe_outliers(scored, texts, ROW_KEY))
         return outlier_alert(self.outliers.read(run_id), self.name)
 
 

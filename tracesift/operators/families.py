@@ -18,7 +18,7 @@ def group_into_families(records: DataFrame) -> DataFrame:
     """
     traces = materialize(
         records.where(has_trace())
-        .groupBy(*(fingerprint([field]).alias(field) for field in TRACE))
+        .groupBy(*(fingerprint([field], salt).alias(field) for salt, field in enumerate(TRACE)))
         .agg(F.min("record_id").alias("trace_id"), F.count("*").alias("records"))
     )
     roots = component_roots(_links(traces)).withColumnRenamed("node", "trace_id")
@@ -31,11 +31,15 @@ def group_into_families(records: DataFrame) -> DataFrame:
 
 
 def _links(traces: DataFrame) -> DataFrame:
-    """Traces that agree once a frame is masked are all linked; a link from each to the lowest of them says as much."""
-    masks = [fingerprint([field for field in TRACE if field != frame]) for frame in TRACE[1:]]
-    masked = traces.select("trace_id", F.posexplode(F.array(*masks)).alias("frame", "rest"))
-    shared = masked.groupBy("frame", "rest").agg(F.min("trace_id").alias("low"), F.count("*").alias("traces"))
-    linked = Lookup(shared.where("traces > 1").drop("traces"), ["frame", "rest"]).join(masked)
+    """Traces that agree once a frame is masked are all linked; a link from each to the lowest of them says as much.
+
+    A trace's key is the exclusive or of its fields' fingerprints, so one more such step masks a frame.
+    """
+    whole = [" ^ ".join(f"{field}.{half}" for field in TRACE) + f" AS {half}" for half in ("high", "low")]
+    frames = traces.selectExpr("trace_id", *whole, f"explode(array({', '.join(TRACE[1:])})) AS frame")
+    masked = frames.selectExpr("trace_id", "struct(high ^ frame.high AS high, low ^ frame.low AS low) AS rest")
+    shared = masked.groupBy("rest").agg(F.min("trace_id").alias("low"), F.count("*").alias("traces"))
+    linked = Lookup(shared.where("traces > 1").drop("traces"), ["rest"]).join(masked)
     return linked.where("trace_id > low").selectExpr("trace_id AS high", "low")
 
 

@@ -43,12 +43,10 @@ def describe_outliers(flagged: DataFrame, texts: DataFrame, key: Sequence[str])
     """
     outliers = Lookup(flagged.where("is_outlier").drop("is_outlier"), key)
     rank = F.struct((-F.col("square_distance")).alias("nearness"), *key)
-    return outliers.join(texts).withColumns(
-        {
-            "threshold": outliers.facts.agg(F.min("square_distance")).scalar(),
-            "is_headline": rank == outliers.facts.agg(F.min(rank)).scalar(),
-        }
-    )
+    extremes = outliers.facts.agg(F.struct(F.min("square_distance").alias("least"), F.min(rank).alias("headline")))
+    described = outliers.join(texts).withColumn("extremes", extremes.scalar())
+    labels = {"threshold": F.col("extremes.least"), "is_headline": rank == F.col("extremes.headline")}
+    return described.withColumns(labels).drop("extremes")
 
 
 def farthest_share(scored: DataFrame, one_in: int = 100) -> DataFrame:

@@ -15,7 +15,7 @@ from tracesift.operators.kmeans import distinct_points, fit_centres, refine
 from tracesift.operators.lookups import Lookup
 from tracesift.operators.scores import flag_outliers, flag_outliers_per_model
 from tracesift.plans.scoring import Scoring
-from tracesift.session import concurrently, new_folder
+from tracesift.session import alongside, new_folder
 from tracesift.sources.inputs import input_path, read_input
 from tracesift.sources.models import ModelStore
 from tracesift.streaming.aggregator import run_aggregator
@@ -45,14 +45,11 @@ def logs_to_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save three centres, and return every coordinate of each, with its members and squared error."""
     vectors, weights = fit_tfidf(_signatures(spark, data_dir), [])
-    centres = fit_centres(vectors, OUTLIER_CLUSTERS)
     models = _model_store(spark)
-    costs, *_ = concurrently(
-        spark,
-        lambda: cluster_costs(centres.assign(vectors), centres),
-        lambda: models.save_centres("signatures", centres),
-        lambda: models.save_weights("signatures", weights),
-    )
+    with alongside(spark, lambda: models.save_weights("signatures", weights)):
+        centres = fit_centres(vectors, OUTLIER_CLUSTERS)
+    with alongside(spark, lambda: models.save_centres("signatures", centres)):
+        costs = cluster_costs(centres.assign(vectors), centres)
     return (
         costs.withColumn("bucket_no", F.explode(F.sequence(F.lit(0), F.lit(BUCKETS - 1))))
         .join(models.centres.read().drop("members"), [*CLUSTER, "bucket_no"], "left")

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -108,8 +108,17 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions together. All have ended before a result or an error is returned."""
+@contextmanager
+def alongside(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Run independent Spark actions while the block does. All have ended when it is left, also on an error."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+        yield running
+    for action in running:
+        action.result()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions together, and return their results."""
+    with alongside(spark, *actions) as running:
+        return [action.result() for action in running]

@@ -9,7 +9,7 @@ from tracesift.defaults import MONITOR_BATCH
 from tracesift.operators.capture import CaptureRule, capture, captured_batches
 from tracesift.operators.signatures import batch_end
 from tracesift.schema import CONSOLE_LINES
-from tracesift.session import concurrently
+from tracesift.session import alongside
 from tracesift.sources.feeds import Feed
 from tracesift.sources.formats import TEXT
 from tracesift.sources.tables import Table
@@ -50,14 +50,13 @@ class Monitor(BatchedJob):
         if batches.is_empty:
             return None
         lines = capture(delivery.rows, batches, self._rule).select("*", batch_end())
-        *_, last_marked = concurrently(
+        with alongside(
             self.spark,
             lambda: self.text.write(delivery.name, self._in_order(lines)),
             lambda: self.matches.write(delivery.name, self._in_order(lines.where("is_match"))),
             lambda: self.captured.write(delivery.name, lines),
-            lambda: batches.facts.where("NOT carried_over").agg(F.max("batch_id")).first()[0],
-        )
-        return {"last_marked": last_marked}
+        ):
+            return {"last_marked": batches.facts.where("NOT carried_over").agg(F.max("batch_id")).first()[0]}
 
     def _in_order(self, lines: DataFrame) -> DataFrame:
         return lines.repartitionByRange(*self.arrival_order).sortWithinPartitions(*self.arrival_order)
