@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force as brute
 from tests.compare import assert_matches_sql, assert_rows, assert_same, dicts
-from tests.made_up import at, deliver, line, message, record, signature
+from tests.made_up import at, deliver, frame, line, message, record, signature
 from tests.stops import files_in, stop_before_commit
 from tracesift.jobs.maintenance import backfill
 from tracesift.jobs.outliers import train_outlier_model
@@ -76,6 +76,13 @@ def test_aggregator_reads_only_its_topics_and_writes_nothing_for_an_empty_batch(
     assert not any(Path(table.path).exists() for table in (job.archive, job.signature_csv, job.store))
 
 
+def test_a_feed_reads_a_table_that_is_partitioned_by_topic(spark, folder, inbox):
+    lines = [line(1, 0, "EXP-"), line(2, 1, "elsewhere", topic="job")]
+    frame(spark, "console_lines", lines).write.partitionBy("topic").parquet(str(inbox))
+    job = run_monitor(spark, str(inbox), "ops", "web", None, folder, "replay")
+    assert_rows(job.captured.read().select("line_id", "topic"), [(1, "web")])
+
+
 def test_a_stopped_replay_goes_on_and_the_archive_can_rebuild_the_store(spark, folder, inbox):
     full = {"date_time": "now", "stack_trace_01": "x.Boom", "user": {"id": 7}}
     deliver(inbox, "log_messages", [message(number, 60 * number, [{}, full]) for number in range(16)])

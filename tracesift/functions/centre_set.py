@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from tracesift.defaults import TOLERANCE
 from tracesift.functions.sparse import Vectors, nearest
@@ -14,6 +15,8 @@ from tracesift.functions.sparse import Vectors, nearest
 # Made-up buckets under which a cluster's rows and their squared distances are summed along with its vectors.
 JOINED, SQUARED_ERROR = -1, -2
 
+Amount = Column | float
+
 
 @dataclass(frozen=True)
 class StopRule:
@@ -26,7 +29,7 @@ class StopRule:
     tolerance: float = TOLERANCE
     min_gain: float = 0.0
 
-    def is_met(self, largest_square_shift, gain, squared_error):
+    def is_met(self, largest_square_shift: Amount, gain: Amount, squared_error: Amount) -> Column | bool:
         return (largest_square_shift <= self.tolerance**2) | (gain < self.min_gain * squared_error)
 
 

@@ -17,7 +17,7 @@ MAX_TOPIC_PARTITIONS = 10_000
 
 # A finished table is replayed in slices of this size, which bounds a micro-batch and the state that it builds.
 SLICE_BYTES = 256 << 30
-SLICE_FILE_BYTES = 128 << 20
+SLICE_FILE_BYTES = 512 << 20
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ class Feed:
         # The file source wants a folder or a pattern, so a single file is named by a pattern that only it matches.
         parent, _, name = self.source.rpartition("/")
         path = f"{parent or '.'}/{{{name}}}" if Files(spark, self.source).is_file(self.source) else self.source
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(schema)
         if self.per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.per_trigger)
         rows = reader.parquet(path)
@@ -99,7 +99,7 @@ class Feed:
         for number in range(commit.notes["slices"]):
             if files.exists(waiting.key_folder(commit, number)):
                 files.rename(waiting.key_folder(commit, number), f"{folder}/delivered/{number}")
-            yield replace(self, source=f"{folder}/delivered", per_trigger=None)
+            yield replace(self, source=f"{folder}/delivered/*", per_trigger=None)
 
 
 def from_kafka(records: DataFrame, topics: Sequence[str], schema: str) -> DataFrame:
