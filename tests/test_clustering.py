@@ -16,7 +16,7 @@ from tracesift.operators.kmeans import CANDIDATES, CENTRES_PER_CELL, fit_centres
 from tracesift.operators.neighbours import Search, nearest_known
 from tracesift.operators.scores import describe_outliers, flag_outliers, flag_representatives, model_errors
 from tracesift.schema import CENTRE_ENTRIES
-from tracesift.session import CENTRE_WEIGHTS, overridden
+from tracesift.session import CENTRE_WEIGHTS, LOOKUP_BYTES, TASK_ROWS, overridden
 
 
 def points_of(spark, coordinates):
@@ -71,9 +71,17 @@ def test_a_fit_is_as_good_as_that_of_mllib_and_ignores_partitioning(spark):
     assert model_errors(fits[0].assign(points)).first().total_squared_error <= 1.01 * mllib.summary.trainingCost
 
 
+def test_a_fit_in_cells_is_the_same_under_the_plans_for_large_data(spark):
+    points, k = points_of(spark, blobs(3000, 30)), CENTRES_PER_CELL + 22
+    expected = fit_centres(points, k).entries()
+    with overridden(spark, {TASK_ROWS.setting: "0", LOOKUP_BYTES.setting: "0"}):
+        assert_same(fit_centres(points.repartition(3), k).entries(), expected)
+
+
 @pytest.mark.parametrize("count", [1100, 1300, 4000])
 def test_a_large_k_fills_nearly_all_its_clusters(spark, count):
-    k = 2 * CENTRES_PER_CELL + 150
+    k = 1174
+    assert k > 2 * CENTRES_PER_CELL
     points = points_of(spark, blobs(count, 30))
     filled = fit_centres(points, k).assign(points).select("cluster_id").distinct().count()
     assert 0.97 * min(k, count) <= filled <= min(k, count)

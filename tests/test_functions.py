@@ -101,3 +101,7 @@ def test_nearest_centre_equals_dense_arithmetic(rows, centres, density, seed):
     winners, least, _ = sparse.nearest(as_vectors(left), as_vectors(right))
     assert winners.tolist() == distances.argmin(axis=1).tolist()
     assert np.allclose(least, distances.min(axis=1))
+
+    different, positions = as_vectors(left).distinct()
+    assert len(different) == len(np.unique(left, axis=0))
+    assert np.array_equal(different.take(positions).dense(np.arange(60), 60), left)

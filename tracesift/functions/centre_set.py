@@ -58,8 +58,12 @@ class CentreSet:
 
     def match(self, points: Vectors, skipped_ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each point's nearest id other than its skipped one, and its squared distances to both."""
-        skipped = pc.index_in(skipped_ids, pa.array(self.ids)).fill_null(-1).to_numpy()
-        winners, distances, skipped_distances = nearest(points, self.vectors, skipped)
+        if skipped_ids.null_count == len(points):
+            different, positions = points.distinct()
+            winners, distances, skipped_distances = (found[positions] for found in nearest(different, self.vectors))
+        else:
+            skipped = pc.index_in(skipped_ids, pa.array(self.ids)).fill_null(-1).to_numpy()
+            winners, distances, skipped_distances = nearest(points, self.vectors, skipped)
         return self.ids[winners], distances, skipped_distances
 
     def sum_nearest(self, points: Vectors, copies: np.ndarray) -> dict[str, np.ndarray]:

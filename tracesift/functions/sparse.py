@@ -71,6 +71,14 @@ class Vectors:
         entries = _runs(starts, sizes)
         return Vectors(_offsets(sizes), self.buckets[entries], self.weights[entries])
 
+    def distinct(self) -> tuple[Vectors, np.ndarray]:
+        """The different vectors, and for each original one its position among them."""
+        entries = np.column_stack((self.buckets, self.weights))
+        buffers = [None, pa.py_buffer(self.offsets * 2 * entries.itemsize), pa.py_buffer(entries.tobytes())]
+        as_bytes = pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+        positions = as_bytes.dictionary_encode().indices.to_numpy()
+        return self.take(np.unique(positions, return_index=True)[1]), positions
+
     def plus(self, other: Vectors, factors: np.ndarray) -> Vectors:
         """Each vector plus its factor times the vector at the same position in `other`."""
         owners = other.owners()

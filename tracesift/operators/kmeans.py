@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 
 from tracesift.defaults import DECIMALS, MAX_ITERATIONS, SEED
 from tracesift.functions.centre_set import StopRule
-from tracesift.functions.keys import hash_fraction, hash_slot
+from tracesift.functions.keys import hash_fraction
 from tracesift.functions.sparse import Vectors, distance_blocks, nearest
 from tracesift.operators.centres import CLUSTER, MODEL, Centres, centre_entries, model_of
 from tracesift.operators.features import square_norm
 from tracesift.operators.lookups import Lookup
-from tracesift.session import materialize
+from tracesift.operators.ranking import running_totals
+from tracesift.session import materialize_measured
 
 # Starting centres are picked among this many different vectors, or this many per centre if that is more.
 CANDIDATES = 4096
 CANDIDATES_PER_CENTRE = 16
-# One task picks at most this many centres. A model that needs more is hashed into cells that each pick their share.
-CENTRES_PER_CELL = 512
+# One task picks at most this many centres. A model that needs more is cut into cells that each pick their share.
+CENTRES_PER_CELL = 128
 # Each starting centre is the best of this many draws, which are made for at most this many centres at a time.
 TRIALS = 6
 PICKED_TOGETHER = 48
@@ -53,9 +54,8 @@ def refine(
 
 
 def distinct_points(points: DataFrame, *model_settings: Column) -> DataFrame:
-    """Each model's different vectors with their number of `copies`, stored for repeated passes."""
-    vectors = points.groupBy(model_of(points), *model_settings, "buckets", "weights")
-    return materialize(vectors.agg(F.count("*").alias("copies")))
+    """Each model's different vectors with their number of `copies`. Logs repeat, so this shortens every pass."""
+    return points.groupBy(model_of(points), *model_settings, "buckets", "weights").agg(F.count("*").alias("copies"))
 
 
 def fit_centres(
@@ -65,12 +65,19 @@ def fit_centres(
 
     `k` and `seed` may be columns that are constant within a model.
     """
-    distinct = distinct_points(points, F.lit(k).cast("bigint").alias("k"), F.lit(seed).cast("bigint").alias("seed"))
-    return refine(distinct, _starting_centres(distinct), max_iterations, FIT_STOP).centres
+    settings = F.lit(k).cast("bigint").alias("k"), F.lit(seed).cast("bigint").alias("seed")
+    distinct, largest_k = materialize_measured(distinct_points(points, *settings), F.max("k"))
+    candidates = _draw_candidates(distinct).withColumn("cell", F.lit(0))
+    if (largest_k or 0) > CENTRES_PER_CELL:
+        candidates = _cut_into_cells(candidates)
+    picked = candidates.groupBy(MODEL, "cell").applyInArrow(
+        _pick_in_cell, "model string, cluster_id bigint, buckets array<int>, weights array<double>"
+    )
+    return refine(distinct, Centres.of(centre_entries(picked, list(CLUSTER))), max_iterations, FIT_STOP).centres
 
 
-def _starting_centres(distinct: DataFrame) -> Centres:
-    """Pick starting centres by k-means++ among a weighted draw of candidates. Only the start rests on the draw.
+def _draw_candidates(distinct: DataFrame) -> DataFrame:
+    """The vectors among which starting centres are picked. Only the start rests on this draw.
 
     Much copied vectors and long ones weigh most on the error, so they are the likeliest to be drawn.
     """
@@ -79,7 +86,7 @@ def _starting_centres(distinct: DataFrame) -> Centres:
         F.count("*").alias("vectors"), F.sum("copies").alias("points"), F.sum("error").alias("errors")
     )
     wanted = f"greatest({CANDIDATES}, {CANDIDATES_PER_CENTRE} * k)"
-    candidates = (
+    return (
         Lookup(sizes, [MODEL])
         .join(distinct)
         .selectExpr(
@@ -89,12 +96,21 @@ def _starting_centres(distinct: DataFrame) -> Centres:
         )
         .withColumn("draw", hash_fraction("seed", "buckets", "weights"))
         .where("draw < chance")
-        .withColumn("cell", hash_slot(F.col("cells"), "draw"))
-    )
-    picked = candidates.groupBy(MODEL, "cell").applyInArrow(
-        _pick_in_cell, "model string, cluster_id bigint, buckets array<int>, weights array<double>"
     )
-    return Centres.of(centre_entries(picked, list(CLUSTER)))
+
+
+def _cut_into_cells(candidates: DataFrame) -> DataFrame:
+    """Cut each model's candidates into equal cells of similar vectors.
+
+    The sort key is a vector's buckets from light to heavy. Light buckets are common words, so texts with the same
+    wording come to lie together, whatever ids they hold.
+    """
+    keyed = candidates.selectExpr("*", "sort_array(arrays_zip(weights, buckets)).buckets AS wording", "1 AS drawn")
+    numbered = running_totals(keyed, [MODEL], ["wording", "draw"], ["drawn"]).drop("wording")
+    # A cell is few bytes but much work, so adaptive execution is kept from merging cells into one task.
+    tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell = F.expr("(drawn_so_far - 1) * CAST(cells AS decimal(19)) div drawn_in_group")
+    return numbered.withColumn("cell", cell).repartition(tasks, MODEL, "cell")
 
 
 def _pick_in_cell(candidates: pa.Table) -> pa.Table:
@@ -105,10 +121,8 @@ def _pick_in_cell(candidates: pa.Table) -> pa.Table:
     vectors = Vectors.from_arrow(candidates["buckets"], candidates["weights"])
     masses = candidates["copies"].to_numpy() / candidates["chance"].to_numpy()
     share = len(vectors) if different <= k else len(range(cell, k, cells))
-    centres = _spread_out(vectors, masses, share, np.random.default_rng([abs(seed), cell]))
-    # Cells of one model hold the same mix of vectors, so settling them apart would give each the same centres.
-    if cells == 1:
-        centres = _settle(vectors, masses, centres)
+    picks = _spread_out(vectors, masses, share, np.random.default_rng([abs(seed), cell]))
+    centres = _settle(vectors, masses, picks)
     ids = cell + cells * np.arange(len(centres))
     return pa.table([pa.repeat(model, len(ids)), ids, *centres.to_arrow()], [*CLUSTER, "buckets", "weights"])
 

@@ -15,7 +15,7 @@ from tracesift.operators.kmeans import distinct_points, fit_centres, refine
 from tracesift.operators.lookups import Lookup
 from tracesift.operators.scores import flag_outliers, flag_outliers_per_model
 from tracesift.plans.scoring import Scoring
-from tracesift.session import alongside, new_folder
+from tracesift.session import alongside, materialize, new_folder
 from tracesift.sources.inputs import input_path, read_input
 from tracesift.sources.models import ModelStore
 from tracesift.streaming.aggregator import run_aggregator
@@ -92,7 +92,7 @@ def unit_length_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def refine_preset_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain from the saved centres, so that cluster ids keep their meaning, and return the centres as saved anew."""
     scoring = Scoring.load(spark, data_dir)
-    fit = refine(distinct_points(scoring.vectors), scoring.centres)
+    fit = refine(materialize(distinct_points(scoring.vectors)), scoring.centres)
     models = _model_store(spark)
     models.save_centres("refined", fit.centres)
     entries = models.centres.read().where("weight != 0")
