@@ -9,7 +9,7 @@ from tests.compare import assert_rows
 from tests.made_up import frame, record
 from tracesift.operators.arrivals import newest
 from tracesift.operators.lookups import Lookup
-from tracesift.operators.ranking import running_totals, slice_in_order
+from tracesift.operators.ranking import running_totals, slice_in_order, top_rows
 from tracesift.plans import digests, features, ingest, reports, scoring
 from tracesift.session import overridden
 
@@ -58,7 +58,13 @@ def test_scoring_shuffles_nothing(plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [digests.alert_plan, reports.log_reduction_report, reports.batch_interval_sweep, reports.stack_depth_sweep],
+    [
+        digests.alert_plan,
+        reports.log_reduction_report,
+        reports.batch_interval_sweep,
+        reports.stack_depth_sweep,
+        reports.approx_distinct_signatures,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_reports_scan_once_and_shuffle_no_frames(plan_of, query):
@@ -83,6 +89,13 @@ def test_running_totals_split_a_hot_key(skewed, large_data_plans):
     assert totals.where("one_so_far = id - id div 10 AND one_in_group = 18000").count() == 18_000
 
 
+@pytest.mark.parametrize("count", [5, 1500])
+def test_top_rows_for_a_small_and_a_large_limit(skewed, large_data_plans, count):
+    top = top_rows(skewed, ["key"], [F.desc("id")], count).where("key IS NULL")
+    ids = [number for number in reversed(range(20_000)) if number % 10]
+    assert_rows(top.select("place", "id"), enumerate(ids[:count], 1))
+
+
 def test_the_cutoff_of_a_preview_loses_no_record(spark):
     rows = [record(number, number % 7) for number in range(400)] * 2
     expected = sorted(((row["arrived_at"], row["record_id"]) for row in rows), reverse=True)[:125]

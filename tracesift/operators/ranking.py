@@ -19,7 +19,11 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Ordering, count: int)
     """The first `count` rows of each group, with their `place` from 1.
 
     Spark applies a small limit like this before the shuffle as well, so a hot group sends `count` rows per task.
+    For a larger one it would sort each group in one task, so then the rows are numbered in slices.
     """
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = running_totals(rows.withColumn("ranked", F.lit(1)), keys, order, ["ranked"])
+        return numbered.where(f"ranked_so_far <= {count}").selectExpr(*rows.columns, "int(ranked_so_far) AS place")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 

@@ -21,16 +21,14 @@ def distinct_signatures_by_period(records: DataFrame) -> DataFrame:
     hours = records.groupBy(window_start("arrived_at", HOUR).alias("hour_start")).agg(
         F.count("*").alias("records"), F.hll_sketch_agg(fingerprint(SIGNATURE)["high"], SKETCH_BITS).alias("sketch")
     )
-    starts = {"hour": hour, "day": window_start(hour, DAY), "all": F.lit(None).cast("timestamp")}
+    starts = {"hour": hour, "day": window_start(hour, DAY)}
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
-    return (
-        hours.select("records", "sketch", F.inline(F.array(*periods)))
-        .groupBy("grain", "period_start")
-        .agg(
-            F.sum("records").alias("records"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_signatures"),
-        )
-    )
+    merged = [
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_signatures"),
+    ]
+    by_period = hours.select("*", F.inline(F.array(*periods))).groupBy("grain", "period_start").agg(*merged)
+    return by_period.unionByName(hours.agg(F.lit("all").alias("grain"), *merged), allowMissingColumns=True)
 
 
 def heavy_signatures(records: DataFrame, one_in: int = 500) -> DataFrame:

@@ -1,7 +1,8 @@
 """Signature counts over event-time, sliding and session windows, kept in Spark's state store.
 
 All three aggregate before they shuffle, so a signature that floods the log adds one row per task to the state.
-A watermark clears old windows; `disorder` is how far arrival times may run backwards within the stream.
+A watermark clears old windows. `disorder` is how far arrival times may run backwards within the stream; a record
+that is further out of order may find its window cleared, and is then not counted.
 """
 
 from datetime import timedelta
