@@ -1,0 +1,30 @@
+"""Small fixed-size records, packed into one compressed row per destination, so that a shuffle moves few rows."""
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+
+from tracesift.llm.kernels.arrays import run_offsets
+
+PARCELS = "destination int, parcel binary"
+
+
+def pack(records: np.ndarray, destinations: np.ndarray) -> pa.Table:
+    narrow = destinations.astype(np.min_scalar_type(int(destinations.max(initial=0))))
+    order = np.argsort(narrow, kind="stable")
+    records, bounds = records.take(order), run_offsets(narrow[order])
+    compress = zstandard.ZstdCompressor(level=1).compress
+    parcels = [compress(records[start:stop].view(np.uint8)) for start, stop in zip(bounds, bounds[1:])]
+    return pa.table({"destination": narrow[order[bounds[:-1]]].astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
+
+
+def unpack(parcels: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, parcels.to_pylist())), kind)
+
+
+def as_records(kind: np.dtype, **fields: np.ndarray) -> np.ndarray:
+    """Records with the given fields; the others are zero."""
+    records = np.zeros(len(next(iter(fields.values()))), kind)
+    for name, values in fields.items():
+        records[name] = values
+    return records
