@@ -1,13 +1,10 @@
-"""The terms of texts: their lower-case words, and those words' first letters as stems that suit any language."""
+"""The terms of texts: their lower-case words."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tracesift.llm.kernels.arrays import as_binary, byte_view, run_offsets
-
-STEM_CHARS = 4
-STEM_MARK = "*"
+from tracesift.llm.kernels.arrays import as_binary, byte_view, owners_of, run_offsets
 
 # Every ASCII byte that is no letter or digit becomes a space.
 ASCII_BREAKS = bytes(value if value > 127 or chr(value).isalnum() else ord(" ") for value in range(256))
@@ -15,29 +12,31 @@ OTHER_BREAKS = r"[^\x00-\x7F\pL\pM\pN]"
 
 
 def term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, ...]:
-    """The vocabulary, by default all terms met, and by row and term: the row, the term's number and its count."""
+    """The vocabulary, by default all words met, and by row and term: the row, the term's number and its count.
+
+    All words outside the vocabulary count as one more term, which has the last number.
+    """
     data, offsets = byte_view(pc.replace_substring_regex(texts, OTHER_BREAKS, " "))
     spaced = as_binary(np.frombuffer(data.tobytes().translate(ASCII_BREAKS), np.uint8), offsets).view(pa.string())
     word_lists = pc.ascii_split_whitespace(spaced)
     words = word_lists.flatten().dictionary_encode()
 
-    lower = pc.utf8_lower(pc.if_else(pc.equal(words.dictionary, ""), None, words.dictionary))
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(lower, 0, STEM_CHARS), STEM_MARK, "")
-    stems = pc.if_else(pc.greater(pc.utf8_length(lower), STEM_CHARS), stems, None)
-    terms = pa.concat_arrays([lower, stems])
-    vocabulary = pc.unique(terms).drop_null() if vocabulary is None else vocabulary
-
-    pairs = []
-    for numbers in pc.fill_null(pc.index_in(terms, vocabulary), -1).to_numpy().reshape(2, -1):
-        numbers = numbers[words.indices.to_numpy()]
-        known = np.flatnonzero(numbers >= 0)
-        rows = np.searchsorted(word_lists.offsets.to_numpy(), known, "right") - 1
-        pairs.append(rows << 32 | numbers[known])
-    pairs = np.sort(np.concatenate(pairs))
+    lower, is_word = pc.utf8_lower(words.dictionary), pc.not_equal(words.dictionary, "")
+    vocabulary = pc.unique(lower.filter(is_word)) if vocabulary is None else vocabulary
+    numbers = pc.if_else(is_word, pc.fill_null(pc.index_in(lower, vocabulary), len(vocabulary)), -1)
+    numbers = numbers.take(words.indices).to_numpy()
+    pairs = np.sort((owners_of(word_lists.offsets.to_numpy()) << 32 | numbers)[numbers >= 0])
     bounds = run_offsets(pairs)
     return vocabulary, pairs[bounds[:-1]] >> 32, pairs[bounds[:-1]].astype(np.int32), np.diff(bounds)
 
 
+def known_term_counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, terms and counts of only those texts that hold a word of the `vocabulary`."""
+    _, rows, terms, counts = term_counts(texts, vocabulary)
+    kept = np.isin(rows, rows[terms < len(vocabulary)])
+    return rows[kept], terms[kept], counts[kept]
+
+
 def unit_weights(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """TF-IDF weights with damped counts, scaled so that each row's vector has length 1."""
     weights = (1 + np.log(counts)) * idf[terms]

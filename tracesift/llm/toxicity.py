@@ -1,8 +1,8 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-Abuse is a few words in a long text, and over all terms a text's nearest examples are those on the same subject. So the
-vectors are made of the terms that the labels show to matter. The examples vote with weights that fall with their
-distance, and the votes are calibrated on the examples themselves, each one left out in turn.
+Abuse is a few words in a long text, and over all words a text's nearest examples are those on the same subject. So
+each word that the labels show to matter is a term, and all the others count as one more. The examples vote with weights
+that fall with their distance, and the votes are calibrated on the examples themselves, each one left out in turn.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 from tracesift.llm.kernels.arrays import as_lists, list_view, offsets_of, owners_of, text_slices
 from tracesift.llm.kernels.block_max import BlockMaxIndex
 from tracesift.llm.kernels.prefix_free import rolling_hashes
-from tracesift.llm.kernels.terms import term_counts, unit_weights
+from tracesift.llm.kernels.terms import known_term_counts, term_counts, unit_weights
 from tracesift.llm.tasks import PerWorker, with_fields
 from tracesift.operators.ranking import running_totals
 from tracesift.session import materialize
@@ -92,7 +92,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, settings: Settings =
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole `text`'s `score`, from 0 to 1, and as `evidence` the examples that voted, nearest first.
 
-    A text that shares no term with an example, as a null or empty one, has no evidence and scores as such texts did
+    A text without a word of the vocabulary, such as a null or empty one, has no evidence and scores as such texts did
     among the examples. Without any examples, all score 0. Equally near examples are taken in a fixed order, and equal
     texts get equal scores. Columns with the results' names are replaced.
     """
@@ -156,17 +156,17 @@ def _select_terms(examples: DataFrame, base_rate: float, settings: Settings) ->
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """The smoothed inverse document frequency of each term. One more term, which every text holds, counts them all."""
+    """The smoothed inverse document frequency of each term. The texts themselves are counted behind the last one."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(len(shared.value) + 1, np.int64)
+        holders = np.zeros(len(shared.value) + 2, np.int64)
         for part in (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"], SLICE_BYTES)):
             holders += np.append(np.bincount(term_counts(part, shared.value)[2], minlength=len(holders) - 1), len(part))
         yield pa.record_batch([np.flatnonzero(holders), holders[holders > 0]], ["term", "holders"])
 
     counts = texts.select("text").mapInArrow(count, "term long, holders long").groupBy("term").sum("holders").toArrow()
-    holders = np.zeros(len(vocabulary) + 1)
+    holders = np.zeros(len(vocabulary) + 2)
     holders[counts[0].to_numpy()] = counts[1].to_numpy()
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
@@ -175,7 +175,7 @@ def _vectors(examples: DataFrame, vocabulary: pa.Array, max_postings: int) -> pa
     shared = examples.sparkSession.sparkContext.broadcast(vocabulary)
 
     def vectors(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        _, rows, terms, counts = term_counts(texts, shared.value)
+        rows, terms, counts = known_term_counts(texts, shared.value)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
         return as_lists(terms, offsets), as_lists(counts.astype(np.int32), offsets)
 
@@ -212,10 +212,10 @@ class _Voters:
         heaviest = np.lexsort((-weights, rows))[offsets[:-1]]
         order = np.lexsort((-weights[heaviest], terms[heaviest]))
         self._ids, self._labels = examples["doc_id"].to_numpy()[order], examples["toxic"].to_numpy()[order]
-        self._index = BlockMaxIndex(terms, np.argsort(order)[rows], weights, len(vocabulary))
+        self._index = BlockMaxIndex(terms, np.argsort(order)[rows], weights, len(idf))
 
     def vote(self, texts: pa.Array, left_out: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        _, rows, terms, counts = term_counts(texts, self._vocabulary)
+        rows, terms, counts = known_term_counts(texts, self._vocabulary)
         weights, offsets = unit_weights(rows, terms, counts, self._idf), np.searchsorted(rows, np.arange(len(texts) + 1))
         sizes, voters, cosines = np.zeros(len(texts), np.int64), [np.zeros(0, np.int64)], [np.zeros(0)]
         for row in np.flatnonzero(np.diff(offsets)):
