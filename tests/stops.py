@@ -1,7 +1,8 @@
 """Make a job stop at a chosen write, as if its application had been killed there."""
 
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -11,19 +12,24 @@ from tracesift.sources.files import Files
 
 
 @contextmanager
-def stop_before_commit(marker: str) -> Iterator[None]:
-    """Expect the block to die when the data of a write is on disk, but its marker, matched by `marker`, is not."""
-    publish = Files.publish_text
+def stop_before_move(target_pattern: str) -> Iterator[None]:
+    """Expect the block to die when it is about to rename something to a path that matches the pattern."""
+    move = Files._move
 
-    def publish_or_die(files: Files, path: str, text: str) -> None:
-        if marker in path:
+    def move_or_die(files: Files, source: str, target: str) -> None:
+        if re.search(target_pattern, target):
             raise RuntimeError("planned stop")
-        publish(files, path, text)
+        move(files, source, target)
 
-    with mock.patch.object(Files, "publish_text", publish_or_die), pytest.raises(Exception, match="planned stop"):
+    with mock.patch.object(Files, "_move", move_or_die), pytest.raises(Exception, match="planned stop"):
         yield
 
 
-def files_in(folder: Path) -> dict[Path, int]:
+def stop_before_commit(table: str, name: str = "") -> AbstractContextManager:
+    """Expect the block to die when the rows of a write to `table` are on disk, but don't count yet."""
+    return stop_before_move(f"/{table}/(write=|pending/){name}")
+
+
+def files_in(folder: Path | str) -> dict[Path, int]:
     """Every file below `folder`, with the time it was last written."""
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

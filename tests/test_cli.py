@@ -1,5 +1,7 @@
 """The jobs, chained through the command line over one shared folder."""
 
+from pathlib import Path
+
 from tests.compare import assert_rows
 from tests.made_up import ENDPOINTS, line, message, record, write_tables
 from tracesift.cli import QUERIES, main
@@ -28,7 +30,8 @@ def test_from_messages_to_alerts_and_an_empty_queue(spark, tmp_path, capsys):
     for command in ("compact", "purge", "retired"):
         main([command, folder])
     assert_rows(SignatureStore(spark, f"{folder}/signatures").read().select("row_id"), [(9,)])
-    assert len(capsys.readouterr().out.splitlines()) == 3
+    retired = [Path(line) for line in capsys.readouterr().out.splitlines()]
+    assert sorted(path.name.partition("-")[0] for path in retired if any(path.rglob("*.parquet"))) == ["compact", "purge"]
 
 
 def test_monitor(spark, tmp_path):

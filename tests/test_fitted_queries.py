@@ -12,6 +12,7 @@ from tests import brute_force as brute
 from tests.compare import assert_rows, dicts, run_sql
 from tracesift.plans import digests, fitting, ingest_sql, reports, scoring, streams
 from tracesift.schema import SIGNATURE
+from tracesift.session import overridden
 
 first_record_key = itemgetter("message_id", "item_no")
 
@@ -91,6 +92,26 @@ def test_digest_of_pending_signatures(spark, data_dir):
         assert row["cluster_id"] is not None or row["reported"] == row["frequent"]
 
 
+def test_blind_spots_follow_from_the_digest(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    decided = {row["row_id"]: row for row in dicts(digests.detect_anomalies_digest(spark, data_dir))}
+    chosen = {row["cluster_id"]: row_id for row_id, row in decided.items() if row["reported"] and not row["frequent"]}
+    faults, expected = defaultdict(list), []
+    for row in brute.split_by_ledger(data_dir, "digest")[1]:
+        exception = row["stack_trace_01"] and row["stack_trace_01"].partition(":")[0]
+        faults[exception, row["stack_trace_02"]].append(row["row_id"])
+    for fault, ids in faults.items():
+        frequent = sum(decided[row_id]["frequent"] for row_id in ids)
+        stand_ins = Counter(chosen[cluster] for row_id in ids if (cluster := decided[row_id]["cluster_id"]) is not None)
+        own = [count for stand_in, count in stand_ins.items() if stand_in in ids]
+        status = "frequent" if frequent else "represented" if own else "hidden" if stand_ins else "unclustered"
+        stand_in = max(sorted(stand_ins), key=stand_ins.get) if status == "hidden" else None
+        counts = frequent, len(ids) - frequent, stand_ins.total(), len(own), sum(own)
+        expected.append((min(ids), *fault, *counts, status, stand_in))
+    assert len({row[-2] for row in expected}) == 4
+    assert_rows(digests.digest_blind_spots(spark, data_dir), expected)
+
+
 def test_budgeted_digest(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     rows = brute.split_by_ledger(data_dir, "digest")[1]
@@ -293,7 +314,9 @@ def test_nearest_known_is_nearly_always_nearly_the_nearest(spark, either_dir):
     known = brute.vectors(history, fitted_to=history + pending)
     new = brute.vectors([row for row in pending if row["number"] < 3], fitted_to=history + pending)
     least = dict(zip(new, brute.all_distances(list(new.values()), list(known.values())).min(axis=1)))
-    matches = dicts(reports.approx_nearest_known(spark, either_dir))
+    in_crumbs = {"spark.sql.execution.arrow.maxRecordsPerBatch": "20", "spark.sql.shuffle.partitions": "64"}
+    with overridden(spark, in_crumbs):
+        matches = dicts(reports.approx_nearest_known(spark, either_dir))
     assert sorted(match["row_id"] for match in matches) == sorted(new)
     for match in matches:
         true_distance = brute.square_distance(new[match["row_id"]], known[match["known_row_id"]])

@@ -51,7 +51,7 @@ def test_vectors_equal_those_of_mllib(spark, both_plans):
     assert_same(explode_entries(fit_tfidf(texts, ["id"], F.col("text"))[0], ["id"]), expected)
 
     groups = texts.withColumn("part", F.lit("one")).union(texts.limit(3).withColumn("part", F.lit("two")))
-    per_group = fit_tfidf_per_group(groups, "part", ["id"], F.col("text")).where("part = 'one'")
+    per_group = fit_tfidf_per_group(groups, "part", ["id"], F.col("text"))[0].where("part = 'one'")
     assert per_group.count() == len(TEXTS)
     assert_same(explode_entries(per_group, ["id"]), expected)
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.made_up import frame, record
+from tracesift.jobs.catalog import daily_changes
 from tracesift.operators.arrivals import newest
 from tracesift.operators.lookups import Lookup
 from tracesift.operators.ranking import running_totals, slice_in_order, top_rows
 from tracesift.plans import digests, features, ingest, reports, scoring
 from tracesift.session import overridden
+from tracesift.sources.inputs import read_input
 
 
 @pytest.fixture
@@ -73,6 +75,11 @@ def test_reports_scan_once_and_shuffle_no_frames(plan_of, query):
     assert not re.search("Exchange.*stack_trace|Cartesian|NestedLoop", plan)
 
 
+def test_the_catalogue_scans_all_days_once_in_the_jvm(plan_of):
+    plan = plan_of(lambda spark, data_dir: daily_changes(read_input(spark, data_dir, "log_records")))
+    assert plan.count("FileScan") == 1 and "Python" not in plan
+
+
 def test_top_rows_are_limited_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(reports.top_signatures_per_hour))
 

@@ -1,15 +1,16 @@
 """Tables, the CSV dialect, feeds, and the upkeep of the signature store and the catalogue."""
 
 import random
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, assert_same
 from tests.made_up import ODD_TEXTS, START, at, frame, record, signature
-from tests.stops import files_in, stop_before_commit
+from tests.stops import files_in, stop_before_commit, stop_before_move
 from tracesift.jobs.catalog import Catalog
 from tracesift.jobs.maintenance import backfill, compact, purge
 from tracesift.plans import store_sql
@@ -19,7 +20,7 @@ from tracesift.sources.formats import CSV
 from tracesift.sources.inputs import read_input
 from tracesift.sources.old_archive import read_old_archive, recover_records
 from tracesift.sources.store import SignatureStore, as_stored, snapshot
-from tracesift.sources.tables import Table
+from tracesift.sources.tables import Table, retired_folders
 
 
 @pytest.fixture
@@ -36,16 +37,20 @@ def ledger(spark, **batches):
     return frame(spark, "detector_ledger", rows)
 
 
+def seen_from_outside(store) -> list[int]:
+    return sorted(pq.read_table(store.path)["row_id"].to_pylist())
+
+
 def test_a_write_is_invisible_until_committed_and_happens_once(spark, store):
-    with stop_before_commit("first"):
-        store.write("first", stored(spark, signature(1)))
+    with stop_before_commit("a store"):
+        store.append_rows("first", stored(spark, signature(1)))
     assert snapshot(spark, store.path).isEmpty()
-    store.write("first", stored(spark, signature(2)))
+    store.append_rows("first", stored(spark, signature(2)))
     before = snapshot(spark, store.path)
-    store.write("first", stored(spark, signature(3)))
-    store.write("second", stored(spark, signature(4)))
+    store.append_rows("first", stored(spark, signature(3)))
+    store.append_rows("second", stored(spark, signature(4)))
     assert_rows(before.select("row_id"), [(2,)])
-    assert_rows(store.read().select("row_id"), [(2,), (4,)])
+    assert seen_from_outside(store) == [2, 4]
 
 
 def test_csv_loses_nothing_and_an_append_keeps_earlier_files(spark, tmp_path):
@@ -56,7 +61,7 @@ def test_csv_loses_nothing_and_an_append_keeps_earlier_files(spark, tmp_path):
     rows = [
         record(n, n, logged_at=draw.choice(clocks), message=text, stack_trace_13=text) for n, text in enumerate(texts)
     ]
-    archive = Table(spark, str(tmp_path), LOG_RECORDS, CSV)
+    archive = Table(spark, str(tmp_path / "archive"), LOG_RECORDS, CSV)
     archive.write("first", frame(spark, "log_records", rows))
     earlier = files_in(tmp_path)
     archive.write("second", frame(spark, "log_records", rows[:20]))
@@ -73,44 +78,59 @@ def test_backfill_replaces_its_own_batches_only(spark, store, tmp_path):
     assert_same(stores[1].read(), store.read())
 
 
-def test_purge_keeps_unread_batches_and_those_that_arrive_meanwhile(spark, store):
-    store.write("old", stored(spark, *(signature(batch, batch) for batch in range(4))), files_by="batch_id")
-    store.write("untouched", stored(spark, signature(4, 4)))
-    entries = ledger(spark, digest=[0, 1, 1, 3, 9], outliers=[0, 2, 9], trial=[3])
-    rewrite = store.rewrite
+def test_purge_copies_nothing_and_keeps_what_is_unread_or_arrives_meanwhile(spark, store, tmp_path):
+    old = stored(spark, *(signature(batch, batch) for batch in range(5)))
+    store.append_rows("old", old)
+    entries = ledger(spark, digest=[0, 1, 1, 3, 4, 9], outliers=[0, 2, 4, 9], trial=[3])
+    survivors = {path: time for path, time in files_in(store.path).items() if path.parent.name != "last_batch=0"}
+    retire = store.retire
 
-    def arrive_then_rewrite(*arguments):
-        store.write("new", stored(spark, signature(5, 5)))
-        rewrite(*arguments)
+    def arrive_then_retire(*arguments):
+        store.append_rows("new", stored(spark, signature(5, 5), signature(6, 4)))
+        retire(*arguments)
 
-    with mock.patch.object(store, "rewrite", arrive_then_rewrite):
+    with mock.patch.object(store, "retire", arrive_then_retire):
         purge(store, entries)
-    assert_rows(store.read().select("batch_id"), [(1,), (2,), (3,), (4,), (5,)])
-    assert [Path(folder).stem for folder in store.retired_folders()] == ["old"]
+    assert seen_from_outside(store) == [1, 2, 3, 4, 5, 6]
+    assert survivors.items() < files_in(store.path).items()
+    retired = [file for folder in retired_folders(spark, str(tmp_path)) for file in Path(folder).rglob("*.parquet")]
+    assert [file.parent.name for file in retired] == ["last_batch=0"]
 
-    files = files_in(Path(store.path))
     purge(store, entries)
-    assert files_in(Path(store.path)) == files
+    files = files_in(tmp_path)
+    purge(store, entries)
+    store.append_rows("old", old)
+    assert files_in(tmp_path) == files
 
 
-def test_compaction_can_stop_midway_and_be_repeated(spark, store):
+@pytest.mark.parametrize("stop_at", ["/pending/compact", "/retired/last_batch=2", "a store/last_batch=3"])
+def test_compaction_can_stop_midway_and_be_repeated(spark, store, stop_at):
     rows = [signature(n, n // 3, message="same") for n in range(12)] + [signature(20, 0, 2, message="same")]
-    store.write("loaded", stored(spark, *rows), files_by="batch_id")
+    store.append_rows("loaded", stored(spark, *rows))
     assert len(store.read().inputFiles()) >= 4
-    with stop_before_commit("rewrite"):
+    with stop_before_move(stop_at):
         compact(store)
-    assert_same(store.read(), stored(spark, *rows))
+    assert sorted(row.row_id for row in store.read().collect()) in ([*range(12), 20], [0, 3, 6, 9, 20])
     for _ in range(2):
         compact(store)
-        assert_rows(store.read().select("row_id"), [(0,), (3,), (6,), (9,), (20,)])
+        assert seen_from_outside(store) == [0, 3, 6, 9, 20]
         assert len(store.read().inputFiles()) == 1
 
 
+def test_batches_can_be_replaced_and_purged_after_compaction(spark, store):
+    store.append_rows("loaded", stored(spark, *(signature(batch, batch) for batch in range(6))))
+    compact(store, file_rows=3)
+    assert store.keys() == [2, 5]
+    store.replace_batches("revised", stored(spark, signature(11, 1)), [1])
+    purge(store, ledger(spark, digest=[5], outliers=[5]))
+    assert seen_from_outside(store) == [0, 2, 3, 4, 11]
+
+
 def test_catalog_merges_count_once_in_any_order(spark, awkward_dir, tmp_path):
-    catalog, records = Catalog(spark, str(tmp_path)), read_input(spark, awkward_dir, "log_records")
+    catalog, records = Catalog(spark, str(tmp_path / "catalog")), read_input(spark, awkward_dir, "log_records")
     catalog.start_from(read_input(spark, awkward_dir, "signature_rows"))
-    catalog.merge_day(records, date(2025, 3, 10))
-    with stop_before_commit("day-2025-03-09"):
+    catalog.merge_days(records.where("arrived_at >= '2025-03-10T00:00:00Z'"))
+    with stop_before_move("/catalog/status=kept"):
         catalog.merge_days(records)
     for _ in range(2):
         catalog.merge_days(records)
@@ -148,15 +168,16 @@ def test_each_old_archive_file_has_a_layout_of_its_own(spark, tmp_path):
         f",{time},WARN,slow call,7,r-1,x.Slow: 5s,at a.B.c,at d.E.f,tag\noops,,,,,,,,,\n"
     )
     (tmp_path / "short.csv").write_text(f"{time},user left,t-1\n")
+    frames = ",".join(f"at f.F.f{depth}" for depth in range(2, 14))
+    (tmp_path / "wide.csv").write_text(f"{'x,' * 70}{time},INFO,all is there,main,x.Wide,{frames}\n")
     records = recover_records(read_old_archive(spark, str(tmp_path)))
     assert_rows(
-        records.select("recovered", *LOG_FIELDS[:4], "stack_trace_03", "stack_trace_04"),
+        records.select("status", *LOG_FIELDS[:4], "stack_trace_03", "stack_trace_04"),
         [
-            (True, "ERROR", "main", "disk full,\nagain", "x.Io", None, None),
-            (True, "WARN", "7", "slow call", "x.Slow: 5s", "at d.E.f", None),
-            (True, None, "t-1", "user left", None, None, None),
-            (False, None, None, None, None, None, None),
+            ("doubtful", "ERROR", "main", "disk full,\nagain", "x.Io", None, None),
+            ("doubtful", "WARN", "7", "slow call", "x.Slow: 5s", "at d.E.f", None),
+            ("doubtful", None, "t-1", "user left", None, None, None),
+            ("recovered", "INFO", "main", "all is there", "x.Wide", "at f.F.f3", "at f.F.f4"),
+            ("no_log_fields", None, None, None, None, None, None),
         ],
     )
-    with pytest.raises(Exception, match="more than 9 columns"):
-        read_old_archive(spark, str(tmp_path), max_columns=9).collect()

@@ -1,4 +1,4 @@
-"""Streaming jobs give the same results wherever the stream is cut, and wherever they stop and restart."""
+"""Streaming jobs give the same results in any order of rows, wherever the stream is cut and wherever they stop."""
 
 from collections import Counter
 from datetime import UTC, datetime, timedelta
@@ -8,17 +8,18 @@ import pytest
 
 from tests import brute_force as brute
 from tests.compare import assert_matches_sql, assert_rows, assert_same, dicts
-from tests.made_up import at, deliver, frame, line, message, record, signature
-from tests.stops import files_in, stop_before_commit
-from tracesift.jobs.maintenance import backfill
+from tests.made_up import deliver, frame, line, message, record, signature
+from tests.stops import files_in, stop_before_commit, stop_before_move
+from tracesift.jobs.digest import DigestJob, DigestPolicy
+from tracesift.jobs.maintenance import backfill, purge
 from tracesift.jobs.outliers import train_outlier_model
 from tracesift.operators.backlog import mark_history
-from tracesift.operators.capture import CaptureRule
+from tracesift.operators.capture import CaptureRule, with_carried_over
 from tracesift.operators.centres import Centres
 from tracesift.operators.features import fit_tfidf
 from tracesift.plans import ingest_sql, streams, streams_sql
 from tracesift.schema import SIGNATURE, SIGNATURE_HEAD
-from tracesift.sources import tables
+from tracesift.session import overridden
 from tracesift.sources.feeds import Feed
 from tracesift.sources.inputs import input_path, read_input
 from tracesift.streaming.aggregator import Aggregator, run_aggregator
@@ -45,27 +46,30 @@ def inbox(tmp_path) -> Path:
 
 @pytest.fixture
 def rough_replay(spark, awkward_dir):
-    """Replay a table in three slices, with a new job for each and a stop before a write of the second."""
+    """Replay a table in three shuffled parts, with a new job for each and a stop before a write of the second."""
 
     def replay(new_job, table: str, stop_at: str):
         job = new_job()
-        slices = job.deliveries(Feed(input_path(awkward_dir, table)), 3)
-        new_job().catch_up(next(slices))
-        with stop_before_commit(f"/{stop_at}/_commits/"):
-            new_job().catch_up(next(slices))
-        job.catch_up(next(slices))
-        job.finish()
+        parts = Feed(input_path(awkward_dir, table)).in_parts(spark, job.input_schema, 3, f"{job.folder}/inbox")
+        new_job().catch_up(next(parts))
+        second = next(parts)
+        with stop_before_commit(stop_at):
+            new_job().catch_up(second)
+        job.replay(next(parts))
         return job
 
     return replay
 
 
-def test_aggregator(spark, folder, awkward_dir, rough_replay):
-    job = rough_replay(lambda: Aggregator(spark, folder), "log_messages", stop_at="signatures_csv")
+@pytest.mark.parametrize("stop_at", ["signatures_csv", "signatures"])
+def test_aggregator(spark, folder, awkward_dir, rough_replay, stop_at):
+    job = rough_replay(lambda: Aggregator(spark, folder, preview_rows=7), "log_messages", stop_at)
     signatures = job.store.read().select("date_time", "message", *SIGNATURE, "number")
     assert_matches_sql(signatures, ingest_sql.BATCH_SIGNATURES, awkward_dir)
     assert_matches_sql(audit(job), ingest_sql.FOLDER_COUNTS, awkward_dir)
     assert_same(job.signature_csv.read(), job.store.read())
+    previews = job.previews.read().selectExpr("timestamp_millis(batch_id) AS batch_end", "*").drop("batch_id")
+    assert_matches_sql(previews, f"FROM ({ingest_sql.BATCH_PREVIEWS}) WHERE place <= 7", awkward_dir)
 
 
 def test_aggregator_reads_only_its_topics_and_writes_nothing_for_an_empty_batch(spark, folder, inbox):
@@ -84,33 +88,44 @@ def test_a_feed_reads_a_table_that_is_partitioned_by_topic(spark, folder, inbox)
 
 
 def test_a_stopped_replay_goes_on_and_the_archive_can_rebuild_the_store(spark, folder, inbox):
-    full = {"date_time": "now", "stack_trace_01": "x.Boom", "user": {"id": 7}}
-    deliver(inbox, "log_messages", [message(number, 60 * number, [{}, full]) for number in range(16)])
-    job = Aggregator(spark, folder, other_fields=True)
-    with stop_before_commit("/signatures/_commits/"):
-        job.replay(Feed(str(inbox)), slices=2)
-    job.replay(Feed(str(inbox)), slices=2)
-    archived = job.archive.read().select("item_no", "date_time", "other_fields")
-    assert_rows(archived, [(0, None, "{}"), (1, "now", r'{"user":"{\"id\":7}"}')] * 16)
-
-    streamed = job.store.read()
+    full = '{"date_time":"now","stack_trace_01":"x.Boom","user":{"id":7.50}}'
+    for numbers in (range(0, 16, 2), range(1, 16, 2)):
+        deliver(inbox, "log_messages", [message(number, 60 * number, f"[{{}}, {full}]") for number in numbers])
+    job, feed = Aggregator(spark, folder, all_fields=True), Feed(str(inbox), per_trigger=1)
+    with stop_before_move("/signatures/pending/epoch-0+1/retired/.*360000"):
+        job.replay(feed)
+    job.replay(feed)
+    archived = job.archive.read().select("item_no", "date_time", "record_json")
+    assert_rows(archived, [(0, None, "{}"), (1, "now", full)] * 16)
+
+    streamed = [tuple(row.values()) for row in dicts(job.store.read())]
     backfill(job.archive.read(), [job.store], "message_id")
-    assert_same(job.store.read(), streamed)
+    assert_rows(job.store.read(), streamed)
 
 
-def test_a_message_for_a_delivered_batch_joins_the_next_one(spark, folder, inbox):
+def test_a_late_message_revises_its_own_batch_which_is_then_pending_again(spark, folder, inbox):
     job, feed, crash = Aggregator(spark, folder), Feed(str(inbox)), {"stack_trace_01": "x.Boom"}
-    deliver(inbox, "log_messages", [message(1, 0, crash), message(2, 120, crash)])
+    digest = DigestJob(spark, folder, DigestPolicy(max_clusters=0))
+    deliver(inbox, "log_messages", [message(5, 0, crash), message(6, 1, crash), message(7, 120, crash)])
     job.catch_up(feed)
-    assert_rows(job.store.read().select("date_time", "number"), [("2025-03-09 01:02:00.000", 1)])
+    digest.run(job.store.path)
+    purge(job.store, digest.ledger.entries(), ["digest"])
+    assert job.store.keys() == []
 
-    with stop_before_commit("/signatures/_commits/"):
-        job.finish()
-    deliver(inbox, "log_messages", [message(3, 60, crash), message(4, 130, crash)])
+    deliver(inbox, "log_messages", [message(1, 60, {**crash, "message": "earliest"})])
     job.catch_up(feed)
-    job.finish()
-    counts = audit(job).select("batch_end", "archived_records", "parquet_number")
-    assert_rows(counts, [(at(120), 1, 1), (at(240), 1, 1), (at(360), 2, 2)])
+    purge(job.store, digest.ledger.entries(), ["digest"])
+    assert_rows(job.store.read().select("date_time", "message", "number"), [("2025-03-09 01:02:00.000", "earliest", 3)])
+    assert_rows(digest.items.read(digest.run(job.store.path)).select("row_id", "number"), [(1, 3)])
+    assert digest.run(job.store.path) is None
+
+
+def test_a_live_monitor_keeps_only_the_triggers_that_hold_the_marker(spark, folder, inbox):
+    deliver(inbox, "console_lines", [line(1, 0, "EXP-42 failed"), line(2, 0, "fine")])
+    deliver(inbox, "console_lines", [line(3, 0, "before"), line(4, 9999, "EXP-")])
+    job = Monitor(spark, folder, by_clock=True)
+    job.catch_up(Feed(str(inbox), per_trigger=1))
+    assert_rows(job.text.read(), [("before",), ("EXP-",)])
 
 
 def test_live_batches_are_cut_and_stamped_by_the_clock(spark, folder, inbox):
@@ -118,7 +133,7 @@ def test_live_batches_are_cut_and_stamped_by_the_clock(spark, folder, inbox):
     deliver(inbox, "log_messages", [message(1, 0, crash), message(2, 9999, crash)])
     deliver(inbox, "log_messages", [message(3, 0, crash)])
     job = Aggregator(spark, folder, timedelta(milliseconds=200), by_clock=True)
-    [query] = job.start(Feed(str(inbox), per_trigger=1).open(spark, job.input_schema), endless=True)
+    query = job.start(Feed(str(inbox), per_trigger=1).open(spark, job.input_schema), endless=True)
     query.processAllAvailable()
     assert query.isActive
     query.stop()
@@ -136,6 +151,15 @@ def test_monitor(spark, folder, awkward_dir, rough_replay):
         assert Counter(row["line_text"] for row in dicts(table.read())) == expected
 
 
+def test_monitor_with_carry_over(spark, folder, awkward_dir, rough_replay, monkeypatch):
+    monkeypatch.setattr("tracesift.streaming.monitor.BATCHES_PER_PERIOD", 7)
+    job = rough_replay(lambda: Monitor(spark, folder, CaptureRule(carry_over=True)), "console_lines", stop_at="seen")
+    captured = with_carried_over(job.captured.read()).select(*streams.LINE, "carried_over")
+    assert_matches_sql(captured, streams_sql.MARKED_AND_FOLLOWING_LINES, awkward_dir)
+    marked = captured.where("NOT carried_over").drop("carried_over")
+    assert_matches_sql(marked, streams_sql.MARKED_BATCH_LINES, awkward_dir)
+
+
 def test_monitor_remembers_a_marker_over_a_restart_and_keeps_earlier_files(spark, folder, inbox):
     def catch_up(*lines):
         deliver(inbox, "console_lines", lines)
@@ -145,8 +169,9 @@ def test_monitor_remembers_a_marker_over_a_restart_and_keeps_earlier_files(spark
     assert not Path(job.text.path).exists()
     catch_up(line(4, 3, "EXP-"), line(5, 4, "after"))
     earlier = files_in(Path(job.text.path))
-    catch_up(line(6, 6, "too far"), line(7, 8, "later"))
-    assert_rows(job.captured.read().select("line_id", "carried_over"), [(3, False), (4, False), (5, True)])
+    catch_up(line(6, 6, "too far"), line(7, 5, "late"))
+    carried = with_carried_over(job.captured.read()).select("line_id", "carried_over")
+    assert_rows(carried, [(3, False), (4, False), (5, True), (7, True)])
     assert earlier.items() < files_in(Path(job.text.path)).items()
 
 
@@ -157,7 +182,7 @@ def test_trace_assembler(spark, folder, awkward_dir, rough_replay):
 
 def test_event_time_signatures(spark, folder, awkward_dir, rough_replay):
     job = rough_replay(lambda: EventTimeSignatures(spark, folder), "log_records", stop_at="windows")
-    windows = job.windows.current().select("first_record_id", "window_end", *SIGNATURE_HEAD, "message", "number")
+    windows = job.windows.read().select("first_record_id", "window_end", *SIGNATURE_HEAD, "message", "number")
     assert_matches_sql(windows, streams_sql.EVENT_TIME_COUNTS, awkward_dir)
     rejected = """
         SELECT record_id, CASE WHEN logged_at IS NULL THEN 'no_clock'
@@ -169,19 +194,19 @@ def test_event_time_signatures(spark, folder, awkward_dir, rough_replay):
 
 def test_sliding_windows(spark, folder, awkward_dir, rough_replay):
     job = rough_replay(lambda: SlidingFrequent(spark, folder), "log_records", stop_at="windows")
-    windows = job.windows.current().select("window_end", "first_record_id", *SIGNATURE_HEAD, "number")
+    windows = job.frequent().select("window_end", "first_record_id", *SIGNATURE_HEAD, "number")
     assert_matches_sql(windows, streams_sql.SLIDING_FREQUENT, awkward_dir)
 
 
 def test_episodes(spark, folder, awkward_dir, rough_replay):
     job = rough_replay(lambda: SignatureEpisodes(spark, folder), "log_records", stop_at="episodes")
-    episodes = job.episodes().select("first_record_id", *SIGNATURE_HEAD, "started_at", "ended_at", "number")
+    episodes = job.frequent().select("first_record_id", *SIGNATURE_HEAD, "started_at", "ended_at", "number")
     assert_matches_sql(episodes, streams_sql.EPISODES, awkward_dir)
 
 
 def test_resend_filter(spark, folder, awkward_dir, rough_replay):
-    job = rough_replay(lambda: ResendFilter(spark, folder), "log_records", stop_at="twins")
-    assert_matches_sql(job.signatures.read(), streams_sql.COUNTS_WITHOUT_RESENDS, awkward_dir)
+    job = rough_replay(lambda: ResendFilter(spark, folder), "log_records", stop_at="signatures")
+    assert_matches_sql(job.signatures.read().drop("period"), streams_sql.COUNTS_WITHOUT_RESENDS, awkward_dir)
 
 
 def test_delivering_records_again_changes_nothing(spark, folder, inbox):
@@ -192,20 +217,29 @@ def test_delivering_records_again_changes_nothing(spark, folder, inbox):
         job.catch_up(Feed(str(inbox)))
     job.finish()
     assert_rows(job.signatures.read().select("first_record_id", "kept_records"), [(1, 1), (2, 1), (3, 1), (4, 1)])
-    assert_rows(job.stale.read(), [(1, at(0))])
 
 
 def test_alert_cooldown(spark, folder, awkward_dir, rough_replay):
-    job = rough_replay(lambda: AlertCooldown(spark, folder), "signature_rows", stop_at="outbox")
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        job = rough_replay(lambda: AlertCooldown(spark, folder), "signature_rows", stop_at="outbox")
     assert_matches_sql(job.alerts(), streams_sql.ALERTS_AFTER_COOLDOWN, awkward_dir)
+    queued = Counter(row["row_id"] for row in dicts(job.outbox.read()))
+    assert set(queued.values()) == {1} and {row["row_id"] for row in dicts(job.alerts())} <= queued.keys()
+
+
+def test_rows_in_order_queue_just_the_alerts_that_stand(spark, folder, inbox):
+    job = AlertCooldown(spark, folder)
+    for batches in ([10, 20], [24, 25], [39, 40, 41, 70]):
+        deliver(inbox, "signature_rows", [signature(batch, batch, 3) for batch in batches])
+        job.catch_up(Feed(str(inbox)))
+    assert_rows(job.alerts().select("row_id", "held_rows"), [(10, 2), (25, 1), (40, 1), (70, 0)])
     assert_same(job.outbox.read().select("row_id"), job.alerts())
 
 
-def test_new_traces(spark, folder, awkward_dir, rough_replay, monkeypatch):
-    monkeypatch.setattr(tables, "CROWDED_COMMITS", 2)
+def test_new_traces(spark, folder, awkward_dir, rough_replay):
     history = read_input(spark, awkward_dir, "signature_rows")
     job = rough_replay(lambda: NewTraces(spark, folder, history), "log_records", stop_at="reported")
-    assert_matches_sql(job.reported.read().drop("trace"), streams_sql.FIRST_OF_NEW_TRACES, awkward_dir)
+    assert_matches_sql(job.reported.read().drop("trace", "period"), streams_sql.FIRST_OF_NEW_TRACES, awkward_dir)
 
 
 def test_outliers_against_a_frozen_model(spark, folder, awkward_dir, rough_replay):
@@ -219,7 +253,20 @@ def test_outliers_against_a_frozen_model(spark, folder, awkward_dir, rough_repla
 
 def test_window_outliers(spark, folder, awkward_dir, rough_replay):
     job = rough_replay(lambda: WindowOutliers(spark, folder), "signature_rows", stop_at="scores")
-    assert_same(job.scores.read(), streams.stream_window_outliers(spark, awkward_dir))
+    assert_same(streams.stream_window_outliers(spark, awkward_dir), job.scores.read())
+    queued = Counter(row["row_id"] for row in dicts(job.outbox.read()))
+    flagged = {row["row_id"] for row in dicts(job.scores.read().where("is_outlier"))}
+    assert set(queued.values()) == {1} and flagged <= queued.keys()
+
+
+def test_a_window_alerts_only_once_a_later_one_has_begun(spark, folder, inbox):
+    job = WindowOutliers(spark, folder, clusters=1, count=1)
+    usual = [signature(row_id, message="usual") for row_id in range(3)]
+    for rows in ([*usual, signature(3, message="odd")], [signature(4, 1, message="far more strange"), signature(5, 9)]):
+        deliver(inbox, "signature_rows", rows)
+        job.catch_up(Feed(str(inbox)))
+    assert_rows(job.outbox.read().select("row_id"), [(4,)])
+    job.finish()
     assert_same(job.outbox.read().select("row_id", "window_end"), job.scores.read().where("is_outlier"))
 
 
@@ -228,15 +275,14 @@ def test_running_centres(spark, folder, awkward_dir, rough_replay):
     start = read_input(spark, awkward_dir, "preset_centres")
     job = rough_replay(lambda: RunningCentres(spark, folder, weights, start), "signature_rows", stop_at="snapshots")
     expected = brute.scores_under_running_centres(awkward_dir)
-    assert_rows(job.scores.read(), expected)
+    assert_rows(job.scores.read().drop("hour"), expected)
     snapshots = dicts(job.snapshots.read())
-    last_hour = max(row["hour_text"] for row in snapshots)
-    members = {row["cluster_id"]: row["members"] - 1 for row in snapshots if row["hour_text"] == last_hour}
+    last_hour = max(row["hour"] for row in snapshots)
+    members = {row["cluster_id"]: row["members"] - 1 for row in snapshots if row["hour"] == last_hour}
     assert Counter(members) == Counter(cluster for _, cluster, _ in expected)
 
 
-def test_running_term_weights_take_rows_in_any_order(spark, folder, inbox, awkward_dir, monkeypatch):
-    monkeypatch.setattr(tables, "CROWDED_COMMITS", 2)
+def test_running_term_weights_take_rows_in_any_order(spark, folder, inbox, awkward_dir):
     rows = brute.read_rows(awkward_dir, "signature_rows")
     job = RunningTermWeights(spark, folder)
     late = [row for row in rows if row["batch_id"] > 40 and row["row_id"] % 2]
@@ -244,7 +290,7 @@ def test_running_term_weights_take_rows_in_any_order(spark, folder, inbox, awkwa
         deliver(inbox, "signature_rows", part)
         job.catch_up(Feed(str(inbox)))
     deliver(inbox, "signature_rows", [row for row in rows[1::2] if row not in late])
-    with stop_before_commit("/snapshots/_commits/"):
+    with stop_before_commit("snapshots"):
         job.catch_up(Feed(str(inbox)))
     job.catch_up(Feed(str(inbox)))
-    assert_matches_sql(job.snapshots.current(), streams_sql.HOURLY_TERM_WEIGHTS, awkward_dir)
+    assert_matches_sql(job.snapshots.read().drop("hour"), streams_sql.HOURLY_TERM_WEIGHTS, awkward_dir)

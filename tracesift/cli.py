@@ -18,6 +18,7 @@ from tracesift.schema import ALERT_ENDPOINTS, LOG_RECORDS
 from tracesift.session import build_session
 from tracesift.sources.ledger import Ledger
 from tracesift.sources.store import csv_copy_in, store_in
+from tracesift.sources.tables import retired_folders
 from tracesift.streaming.aggregator import Aggregator, run_aggregator
 from tracesift.streaming.monitor import run_monitor
 
@@ -33,7 +34,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def _aggregate(spark: SparkSession, args: Arguments) -> None:
     """Collapse a stream of JSON logs into signatures, and archive both."""
-    run_aggregator(spark, args.source, args.topics, args.folder, args.mode, args.batch, args.other_fields)
+    extras = {"all_fields": args.all_fields, "preview_rows": args.preview_rows}
+    run_aggregator(spark, args.source, args.topics, args.folder, args.mode, args.batch, **extras)
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
@@ -71,7 +73,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 def _purge(spark: SparkSession, args: Arguments) -> None:
     """Take the batches that both detectors have finished out of the signature store."""
-    purge(store_in(spark, args.folder), Ledger(spark, f"{args.folder}/ledger").entries.read())
+    purge(store_in(spark, args.folder), Ledger(spark, f"{args.folder}/ledger").entries())
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
@@ -80,8 +82,8 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def _retired(spark: SparkSession, args: Arguments) -> None:
-    """List the folders that the signature store no longer uses, for a retention policy to clear."""
-    for folder in store_in(spark, args.folder).retired_folders():
+    """List the folders that the tables in a job's folder no longer use, for a retention policy to clear."""
+    for folder in retired_folders(spark, args.folder):
         print(folder)
 
 
@@ -114,7 +116,8 @@ def build_parser() -> argparse.ArgumentParser:
         stream.add_argument("--topics", help="comma-separated topics")
         stream.add_argument("--mode", choices=["live", "catch-up", "replay"], default="live")
         stream.add_argument("--batch", type=_seconds, default=batch, metavar="SECONDS", help="the length of a batch")
-    aggregate.add_argument("--other-fields", action="store_true", help="also archive fields outside the log schema")
+    aggregate.add_argument("--all-fields", action="store_true", help="also archive each whole record as JSON")
+    aggregate.add_argument("--preview-rows", type=int, default=0, help="list this many records and signatures a batch")
     monitor.add_argument("--group", default="monitor", help="the consumer group")
     monitor.add_argument("--readers", type=int, help="the least number of tasks that read a batch")
     monitor.add_argument("--marker", default=defaults.MARKER)

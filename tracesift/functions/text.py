@@ -45,6 +45,12 @@ def tokens(text: Column) -> Column:
     return F.when(text.rlike(r"\A\s++\z"), F.array().cast("array<string>")).otherwise(words)
 
 
+def fault_fields() -> tuple[Column, Column]:
+    """What names a fault: the `exception_class`, which is the exception line up to any colon, and the `first_frame`."""
+    exception_class = F.substring_index("stack_trace_01", ":", 1)
+    return exception_class.alias("exception_class"), F.col("stack_trace_02").alias("first_frame")
+
+
 def message_pattern(message: Column | str) -> Column:
     """`message` with each run of digits replaced by '#', which makes lines that differ only in ids equal."""
     return F.regexp_replace(message, "[0-9]+", "#")

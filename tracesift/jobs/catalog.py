@@ -1,69 +1,68 @@
-"""The catalogue of every signature ever seen, kept up to date one day of records at a time."""
+"""The catalogue of every signature ever seen, kept up to date from each day's records."""
 
-from datetime import UTC, date, datetime, time
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracesift.functions.times import DAY, stamp, window_start
 from tracesift.schema import SIGNATURE, strings
-from tracesift.sources.tables import Table
+from tracesift.sources.tables import PartitionedTable, unique_name
+
+ENTRIES = f"{strings(SIGNATURE)}, total_number bigint, first_seen string, last_seen string, sources array<string>"
 
-CATALOG = f"{strings(SIGNATURE)}, total_number bigint, first_seen string, last_seen string, status string"
+# An entry's `sources` are the days merged into it, and this if the signature store had it.
+STORE = "store"
 
 
-class Catalog(Table):
+class Catalog:
     """One row per signature, with its total count, the span in which it was seen, and a `status`.
 
     That is 'kept' if it was only in the signature store, 'inserted' if only in merged records, and else 'updated'.
-    A merge replaces the whole catalogue under the name of its day, so a day counts once, in whatever order it comes.
+    An entry knows which days it has counted, so a day counts once, however often and in whatever order it comes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, CATALOG)
+        self._table = PartitionedTable(spark, path, f"{ENTRIES}, status string", "status")
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("sources")
 
     def start_from(self, signatures: DataFrame) -> None:
-        """Enter what the signature store already knows. Only the first call has an effect."""
-        known = signatures.groupBy(*SIGNATURE).agg(
-            F.sum("number").alias("total_number"),
-            F.min("date_time").alias("first_seen"),
-            F.max("date_time").alias("last_seen"),
-            F.lit("kept").alias("status"),
-        )
-        self._merge("store", known)
+        """Enter what the signature store already knows."""
+        known = signatures.groupBy(*SIGNATURE)
+        self._merge(known.agg(_change(F.sum("number"), F.min("date_time"), F.max("date_time"), F.lit(STORE))))
+
+    def merge_days(self, records: DataFrame) -> None:
+        """Merge each UTC day that `records` cover, all in one pass. The days must be complete."""
+        self._merge(daily_changes(records))
 
-    def merge_day(self, records: DataFrame, day: date) -> None:
-        """Merge the records that arrived on one UTC day, which must be complete."""
-        arrived, start = F.col("arrived_at"), datetime.combine(day, time.min, UTC)
-        seen = (
-            records.where((arrived >= start) & (arrived < start + DAY))
+    def _merge(self, changes: DataFrame) -> None:
+        stored = F.struct("total_number", "first_seen", "last_seen", "sources").alias("stored")
+        entries = (
+            changes.unionByName(self._table.read().select(*SIGNATURE, stored), allowMissingColumns=True)
             .groupBy(*SIGNATURE)
-            .agg(
-                F.count("stack_trace_01").alias("total_number"),
-                stamp(F.min(arrived)).alias("first_seen"),
-                stamp(F.max(arrived)).alias("last_seen"),
-                F.lit("inserted").alias("status"),
+            .agg(F.collect_list("stored").alias("stored"), F.collect_list("change").alias("changes"))
+            .withColumn(
+                "parts", F.expr("stored || filter(changes, new -> NOT arrays_overlap(new.sources, flatten(stored.sources)))")
+            )
+            .selectExpr(
+                *SIGNATURE,
+                "aggregate(parts.total_number, 0L, (total, number) -> total + number) AS total_number",
+                "array_min(parts.first_seen) AS first_seen",
+                "array_max(parts.last_seen) AS last_seen",
+                "sort_array(flatten(parts.sources)) AS sources",
             )
         )
-        self._merge(f"day-{day.isoformat()}", seen)
+        status = F.when(~F.array_contains("sources", STORE), "inserted").when(F.size("sources") > 1, "updated")
+        self._table.replace(unique_name("merge"), entries.withColumn("status", status.otherwise("kept")), self._table.keys())
 
-    def merge_days(self, records: DataFrame) -> None:
-        """Merge each day that `records` cover."""
-        days = records.select(window_start("arrived_at", DAY).alias("start")).distinct()
-        for start in sorted(days.toArrow()["start"].to_pylist()):
-            self.merge_day(records, start.astimezone(UTC).date())
-
-    def _merge(self, name: str, changes: DataFrame) -> None:
-        current = self.commits()
-        if current:
-            changes = (
-                changes.unionByName(self.read_commits(current))
-                .groupBy(*SIGNATURE)
-                .agg(
-                    F.sum("total_number").alias("total_number"),
-                    F.min("first_seen").alias("first_seen"),
-                    F.max("last_seen").alias("last_seen"),
-                    F.expr("IF(min(status) = max(status), min(status), 'updated') AS status"),
-                )
-            )
-        self.write(name, changes, replaces=current)
+
+def daily_changes(records: DataFrame) -> DataFrame:
+    """For each signature and day, the `change` that its records make to the catalogue."""
+    first, last = stamp(F.min("arrived_at")), stamp(F.max("arrived_at"))
+    days = records.groupBy(*SIGNATURE, window_start("arrived_at", DAY).alias("day"))
+    return days.agg(_change(F.count("stack_trace_01"), first, last, F.substring_index(first, " ", 1))).drop("day")
+
+
+def _change(number: Column, first_seen: Column, last_seen: Column, source: Column) -> Column:
+    fields = {"total_number": number, "first_seen": first_seen, "last_seen": last_seen, "sources": F.array(source)}
+    return F.struct(*(value.alias(name) for name, value in fields.items())).alias("change")

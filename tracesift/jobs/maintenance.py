@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracesift.operators.backlog import DETECTORS, consumed_by_all
+from tracesift.operators.lookups import Lookup
+from tracesift.operators.ranking import running_totals
 from tracesift.operators.signatures import collapse, drop_copies, with_batch
 from tracesift.schema import ROW_KEY
-from tracesift.session import concurrently, materialize, materialize_measured
-from tracesift.sources.store import SignatureStore
+from tracesift.session import concurrently, materialize_measured
+from tracesift.sources.store import LAST_BATCH, SignatureStore
+from tracesift.sources.tables import unique_name
 
 COMPACTED_FILE_ROWS = 2_000_000
 
@@ -20,23 +23,41 @@ def backfill(records: DataFrame, stores: Sequence[SignatureStore], record_id: st
 
     Records that have a `batch_id` keep it, as those from the aggregator's archive do.
     """
-    signatures = materialize(collapse(records if "batch_id" in records.columns else with_batch(records), record_id))
-    concurrently(records.sparkSession, *(partial(store.replace_batches, signatures) for store in stores))
+    batched = records if "batch_id" in records.columns else with_batch(records)
+    signatures, batch_ids = materialize_measured(collapse(batched, record_id), F.collect_set("batch_id"))
+    writes = (partial(store.replace_batches, unique_name("backfill"), signatures, batch_ids) for store in stores)
+    concurrently(records.sparkSession, *writes)
 
 
 def purge(store: SignatureStore, ledger_entries: DataFrame, detectors: Sequence[str] = DETECTORS) -> None:
-    """Remove the batches that every detector has finished. Unread batches stay, also those that arrive meanwhile."""
-    store.remove_batches(consumed_by_all(ledger_entries, detectors))
+    """Retire the batches that every detector has finished. Unread batches stay, also those that arrive meanwhile.
+
+    No row is copied, unless compaction has put unread batches into one partition with finished ones.
+    """
+    rows = store.read()
+    finished = consumed_by_all(rows, ledger_entries, detectors).selectExpr("batch_id", "batch_id AS finished")
+    batches = rows.select(LAST_BATCH, "batch_id").distinct().join(finished, "batch_id", "left")
+    is_whole = F.bool_and(F.col("finished").isNotNull()).alias("is_whole")
+    partitions = batches.groupBy(LAST_BATCH).agg(is_whole, F.collect_list("finished").alias("finished"))
+    partitions = partitions.where(F.size("finished") > 0).collect()
+    store.retire([partition[LAST_BATCH] for partition in partitions if partition.is_whole], rows)
+    mixed_in = [batch for partition in partitions if not partition.is_whole for batch in partition.finished]
+    store.replace_batches(unique_name("purge"), store.empty(), mixed_in)
 
 
 def compact(store: SignatureStore, file_rows: int = COMPACTED_FILE_ROWS) -> None:
-    """Rewrite the store as a few large files in batch order, without the rows that retried appends repeated.
+    """Join the store's batches into partitions of about `file_rows`, without the rows that retried appends repeated.
 
     Readers see the old files until the new ones are complete.
     """
-    commits = store.commits()
-    if not commits:
+    keys = store.keys()
+    if not keys:
         return
-    rows, count = materialize_measured(drop_copies(store.read_commits(commits)), F.count("*"))
-    order = ["batch_id", *ROW_KEY]
-    store.rewrite(commits, rows.repartitionByRange(count // file_rows + 1, *order).sortWithinPartitions(*order))
+    rows, count = materialize_measured(drop_copies(store.read(keys).drop(LAST_BATCH)), F.count("*"))
+    sizes = rows.groupBy("batch_id").agg(F.count("*").alias("rows"), F.lit(0).alias("store"))
+    joined = Window.partitionBy(F.expr(f"(rows_so_far - rows) DIV {file_rows}"))
+    places = running_totals(sizes, ["store"], ["batch_id"], ["rows"])
+    placed = Lookup(places.select("batch_id", F.max("batch_id").over(joined).alias(LAST_BATCH)), ["batch_id"]).join(rows)
+    order = [LAST_BATCH, "batch_id", *ROW_KEY]
+    in_order = placed.repartitionByRange(count // file_rows + 1, *order).sortWithinPartitions(*order)
+    store.replace(unique_name("compact"), in_order, keys, arranged=True)

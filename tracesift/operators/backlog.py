@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracesift.operators.lookups import Lookup
@@ -16,9 +16,21 @@ def _entries_of(entries: DataFrame, detector: str) -> DataFrame:
     return entries.where(F.col("detector") == detector).select("batch_id")
 
 
+def batch_extents(signatures: DataFrame) -> DataFrame:
+    """Each `batch_id` with its `extent`, which grows whenever the batch gains a signature or a repeat."""
+    return signatures.groupBy("batch_id").agg(F.sum(F.col("number") + 1).alias("extent"))
+
+
+def _coverage(entries: DataFrame) -> tuple[DataFrame, Column]:
+    """The entries under other names, and the condition that one covers a batch. One without an extent always does."""
+    extent = "extent" if "extent" in entries.columns else "NULL"
+    renamed = entries.selectExpr("detector", "batch_id AS consumed", f"{extent} AS consumed_extent")
+    return renamed, F.expr("batch_id = consumed AND coalesce(extent <= consumed_extent, true)")
+
+
 def unfinished_batches(signatures: DataFrame, entries: DataFrame, detector: str) -> DataFrame:
-    """The `batch_id`s of `signatures` that `detector` hasn't finished. A gap counts even if later batches are done."""
-    return signatures.select("batch_id").distinct().join(_entries_of(entries, detector), "batch_id", "left_anti")
+    """The `batch_extents` that `detector` hasn't finished at that size. A gap counts even if later batches are done."""
+    return batch_extents(signatures).join(*_coverage(entries.where(F.col("detector") == detector)), "left_anti")
 
 
 def mark_history(rows: DataFrame, entries: DataFrame, detector: str) -> DataFrame:
@@ -27,10 +39,10 @@ def mark_history(rows: DataFrame, entries: DataFrame, detector: str) -> DataFram
     return finished.join(rows, "left").fillna(False, ["is_history"])
 
 
-def consumed_by_all(entries: DataFrame, detectors: Sequence[str] = DETECTORS) -> DataFrame:
-    """The `batch_id`s that every one of `detectors` has finished."""
-    readers = entries.where(F.col("detector").isin(*detectors)).groupBy("batch_id")
-    finished = readers.agg(F.count_distinct("detector").alias("readers"))
+def consumed_by_all(signatures: DataFrame, entries: DataFrame, detectors: Sequence[str] = DETECTORS) -> DataFrame:
+    """The `batch_id`s of `signatures` that every one of `detectors` has finished as they are now."""
+    readers = batch_extents(signatures).join(*_coverage(entries.where(F.col("detector").isin(*detectors))))
+    finished = readers.groupBy("batch_id").agg(F.count_distinct("detector").alias("readers"))
     return finished.where(F.col("readers") == len(set(detectors))).select("batch_id")
 
 

@@ -30,22 +30,27 @@ class CaptureRule:
         return {"line": line == self.marker, "substring": line.contains(self.marker)}[self.match].eqNullSafe(True)
 
 
-def captured_batches(lines: DataFrame, rule: CaptureRule, batch: timedelta, last_marked: int | None = None) -> Lookup:
-    """The `batch_id`s of `lines` that `rule` keeps, each with `carried_over` if it isn't marked itself.
+def newly_captured(lines: DataFrame, rule: CaptureRule, batch: timedelta, epoch: int) -> DataFrame | None:
+    """The lines that `rule` keeps as of the delivery `epoch` and didn't before; None if there are none.
 
-    `last_marked` is the last marked batch among earlier lines.
+    Each line has its `batch_id` and the `epoch` in which it came. The result adds `is_match` and the `error_code`.
     """
-    batches = lines.groupBy("batch_id").agg(F.bool_or(rule.is_match()).alias("marked"))
-    kept = F.col("marked")
+    batches = lines.groupBy("batch_id").agg(
+        F.min(F.when(rule.is_match(), F.col("epoch"))).alias("kept_since"), F.max("epoch").alias("grown_in")
+    )
     if rule.carry_over:
-        before = F.col("batch_id") - millis(batch)
-        marked = batches.where(kept).select(F.col("batch_id").alias("marked_before"))
-        batches = batches.join(marked, before == F.col("marked_before"), "left")
-        kept |= F.col("marked_before").isNotNull() | (before == last_marked)
-    return Lookup(batches.where(kept).selectExpr("batch_id", "NOT marked AS carried_over"), ["batch_id"])
+        following = batches.selectExpr(f"batch_id + {millis(batch)} AS batch_id", "kept_since AS carried_since")
+        carried = batches.join(following, "batch_id", "left")
+        batches = carried.withColumn("kept_since", F.least("kept_since", "carried_since"))
+    changed = batches.where(f"kept_since IS NOT NULL AND greatest(kept_since, grown_in) = {epoch}")
+    kept = Lookup(changed.select("batch_id", "kept_since"), ["batch_id"])
+    if kept.is_empty:
+        return None
+    labels = {"is_match": rule.is_match(), "error_code": error_code("line_text", rule.marker)}
+    return kept.join(lines).where(F.greatest("kept_since", "epoch") == epoch).withColumns(labels)
 
 
-def capture(lines: DataFrame, batches: Lookup, rule: CaptureRule) -> DataFrame:
-    """All lines of `batches`, each with `carried_over`, `is_match` and the `error_code` that it holds."""
-    labels = {"is_match": rule.is_match(), "error_code": error_code("line_text", rule.marker)}
-    return batches.join(lines).withColumns(labels)
+def with_carried_over(captured: DataFrame) -> DataFrame:
+    """Add `carried_over` to captured lines: whether no line with their `batch_end` is a match."""
+    batches = captured.groupBy("batch_end").agg((~F.bool_or("is_match")).alias("carried_over"))
+    return Lookup(batches, ["batch_end"]).join(captured)

@@ -1,5 +1,7 @@
 """Put console lines together into log records: a header line, and the lines of the same host that follow it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,55 +36,56 @@ def line_pieces(lines: DataFrame, marker: str = MARKER) -> DataFrame:
     )
 
 
-def assemble(pieces: DataFrame) -> DataFrame:
-    """Merge each piece into its host's latest earlier header, and mark each host's last record as `is_open`.
+def assemble(pieces: DataFrame, sender: Sequence[str] = ("host",)) -> DataFrame:
+    """Merge each piece into its `sender`'s latest earlier header, and mark each sender's last piece as `is_last`.
 
-    A record keeps its first 13 lines and counts them all. Lines before a host's first header are dropped. One host
-    may send most of the lines, so they are worked on in slices, each told which header it starts under.
+    A piece keeps its first 13 lines and counts them all. Those before a sender's first header become one piece without
+    a header. One host may send most of the lines, so they are worked on in slices, each told which header it is under.
     """
-    sliced = slice_in_order(pieces, ["host", *_ORDER])
-    in_slice = Window.partitionBy("host", "slice").orderBy(*_ORDER)
+    sliced = slice_in_order(pieces, [*sender, *_ORDER])
+    in_slice = Window.partitionBy(*sender, "slice").orderBy(*_ORDER)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_header = F.col("header").isNotNull()
     latest = F.last(F.when(is_header, F.struct("line_id", "place")), ignorenulls=True).over(so_far)
     owned = (
-        _headers_around_slices(sliced)
+        _headers_around_slices(sliced, sender)
         .join(sliced)
         .withColumn("place", F.row_number().over(in_slice))
         .withColumn("latest", latest)
         .withColumn("owner", F.coalesce("latest.line_id", "inherited"))
-        .where("owner IS NOT NULL")
     )
     near_top = F.expr("place - coalesce(latest.place, 0)") <= len(TRACE)
     top_pieces = F.sort_array(F.collect_list(F.when(near_top, F.struct(*_ORDER, "frames"))))
-    return owned.groupBy(F.col("owner").alias("line_id"), "host").agg(
-        F.min("arrived_at").alias("arrived_at"),
+    merged = owned.groupBy("owner", *sender).agg(
+        F.min(F.struct(*_ORDER)).alias("start"),
         F.first("header", ignorenulls=True).alias("header"),
         F.slice(F.flatten(top_pieces["frames"]), 1, len(TRACE)).alias("frames"),
         F.sum("trace_lines").alias("trace_lines"),
-        F.expr("bool_or(owner = host_last) AS is_open"),
+        F.expr("bool_or(owner <=> final_header) AS is_last"),
     )
+    return merged.select("start.*", *sender, "header", "frames", "trace_lines", "is_last")
 
 
-def _headers_around_slices(sliced: DataFrame) -> Lookup:
-    """Per host and slice: the last header in the slices before (`inherited`), and the host's last of all."""
+def _headers_around_slices(sliced: DataFrame, sender: Sequence[str]) -> Lookup:
+    """Per sender and slice: the last header in the slices before (`inherited`), and the sender's last of all."""
     last_header = F.max(F.when(F.col("header").isNotNull(), F.struct(*_ORDER)))["line_id"]
-    slices = Window.partitionBy("host").orderBy("slice")
+    slices = Window.partitionBy(*sender).orderBy("slice")
     latest = F.last("last_header", ignorenulls=True)
-    summaries = sliced.groupBy("host", "slice").agg(last_header.alias("last_header"))
+    summaries = sliced.groupBy(*sender, "slice").agg(last_header.alias("last_header"))
     headers = summaries.select(
-        "host",
+        *sender,
         "slice",
         latest.over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("inherited"),
-        latest.over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("host_last"),
+        latest.over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("final_header"),
     )
-    return Lookup(headers, ["host", "slice"])
+    return Lookup(headers, [*sender, "slice"])
 
 
 def as_log_records(assembled: DataFrame) -> DataFrame:
-    """Assembled pieces with the fields that the aggregator works on."""
+    """The assembled pieces that have a header, with the fields that the aggregator works on."""
     frames = [f"get(frames, {position}) AS {name}" for position, name in enumerate(TRACE)]
-    return assembled.selectExpr("line_id", "host", "arrived_at", "header.*", *frames, "trace_lines")
+    records = assembled.where("header IS NOT NULL")
+    return records.selectExpr("line_id", "host", "arrived_at", "header.*", *frames, "trace_lines")
 
 
 def console_records(lines: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracesift.defaults import MIN_REPEATS
@@ -18,7 +19,7 @@ from tracesift.schema import SIGNATURE
 TALLIES = (
     f"signature {FINGERPRINT}, at bigint, "
     "first struct<row_id: bigint, date_time: string, number: bigint, alert_text: string>, "
-    "row_count bigint, total_number bigint, is_new boolean"
+    "row_count bigint, total_number bigint"
 )
 
 
@@ -30,37 +31,53 @@ def alert_candidates(signatures: DataFrame, min_repeats: int = MIN_REPEATS) -> D
         F.struct("row_id", "date_time", "number", alert_text(skip_nulls=True).alias("alert_text")).alias("first"),
         F.lit(1).cast("bigint").alias("row_count"),
         F.col("number").alias("total_number"),
-        F.lit(True).alias("is_new"),
     )
     return tallies.where("at IS NOT NULL")
 
 
-def apply_cooldown(tallies: DataFrame, wait: timedelta) -> DataFrame:
-    """Merge each tally into the last sent one of its signature, unless `wait` has passed since that was sent.
+def merge_moments(tallies: DataFrame) -> DataFrame:
+    """One tally per signature and time, so that the clock bounds a signature's tallies however many rows it has."""
+    return tallies.groupBy("signature", "at").agg(F.min("first").alias("first"), *_totals())
 
-    Tallies that aren't `is_new` were sent earlier. Whether a row is sent depends on those sent before it, so each
-    signature's times are walked in order; rows are first merged by time, so the walk's length is bounded by the clock.
-    """
-    totals = [F.sum(name).alias(name) for name in ("row_count", "total_number")]
-    order = ["signature", "is_new", "at"]
-    moments = tallies.groupBy(*order).agg(F.min("first").alias("first"), *totals).select(*tallies.columns)
+
+def apply_cooldown(tallies: DataFrame, wait: timedelta) -> DataFrame:
+    """Merge each tally into the last sent one of its signature, unless `wait` has passed since that was sent."""
     wait_micros = micros(wait)
 
     def add_sent_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, last_sent = None, 0
+        last_sent = np.zeros((0, 3), np.int64)
         for batch in batches:
-            sent_at = []
-            for signature, at in zip(batch["signature"].to_pylist(), batch["at"].to_pylist()):
-                if signature != current or at - last_sent >= wait_micros:
-                    current, last_sent = signature, at
-                sent_at.append(last_sent)
-            yield batch.append_column("sent_at", pa.array(sent_at, pa.int64()))
+            moments = np.vstack([last_sent, np.column_stack([*batch["signature"].flatten(), batch["at"]])])
+            is_first = np.append(True, (moments[1:, :2] != moments[:-1, :2]).any(axis=1))
+            sent = moments[_last_sent(moments[:, 2], is_first, wait_micros)][len(last_sent) :]
+            yield batch.append_column("sent_at", pa.array(sent[:, 2]))
+            last_sent = sent[-1:]
 
     return (
-        moments.repartition("signature")
-        .sortWithinPartitions(*order)
+        tallies.repartition("signature")
+        .sortWithinPartitions("signature", "at")
         .mapInArrow(add_sent_at, f"{TALLIES}, sent_at bigint")
         .groupBy("signature", "sent_at")
-        .agg(F.min(F.struct("is_new", "at", "first")).alias("sent"), *totals)
-        .select("signature", "sent.at", "sent.first", "row_count", "total_number", "sent.is_new")
+        .agg(F.expr("min(first) FILTER (WHERE at = sent_at) AS first"), *_totals())
+        .withColumnRenamed("sent_at", "at")
     )
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("row_count", "total_number")]
+
+
+def _last_sent(times: np.ndarray, is_first: np.ndarray, wait: int) -> np.ndarray:
+    """For each moment, the position of the last one sent up to it.
+
+    A signature's first moment is sent, and so is any after a silence. From all of those at once, the walk jumps on to
+    the moment that ends their wait.
+    """
+    gaps = np.where(is_first, wait, np.minimum(np.diff(times, prepend=0), wait))
+    clock, is_sent = np.cumsum(gaps), np.append(gaps == wait, True)
+    senders = np.flatnonzero(is_sent[:-1])
+    while len(senders):
+        senders = np.searchsorted(clock, clock[senders] + wait)
+        senders = senders[~is_sent[senders]]
+        is_sent[senders] = True
+    return np.flatnonzero(is_sent)[np.cumsum(is_sent[:-1]) - 1]

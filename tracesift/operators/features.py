@@ -74,7 +74,12 @@ class TermWeights:
 
     @classmethod
     def fit(cls, counts: DataFrame, buckets: int = BUCKETS) -> TermWeights:
-        found = count_bucket_rows(counts).toArrow()
+        return cls.from_bucket_rows(count_bucket_rows(counts), buckets)
+
+    @classmethod
+    def from_bucket_rows(cls, bucket_rows: DataFrame, buckets: int = BUCKETS) -> TermWeights:
+        """The weights from one group's rows of `count_bucket_rows`."""
+        found = bucket_rows.toArrow()
         tallies = np.zeros(buckets + 1, np.int64)
         tallies[found["bucket_no"].to_numpy()] = found["bucket_rows"].to_numpy()
         return cls(int(tallies[EVERY_ROW]), tallies[:buckets])
@@ -116,34 +121,40 @@ def fit_tfidf(
 
 def fit_tfidf_per_group(
     rows: DataFrame, group: str, key: Sequence[str], text: Column | None = None, buckets: int = BUCKETS
-) -> DataFrame:
-    """Vectors with term weights fitted to each `group` on its own. The columns in `key` identify a row.
+) -> tuple[DataFrame, DataFrame]:
+    """Vectors with term weights fitted to each `group` on its own, and the `count_bucket_rows` behind those weights.
 
-    Groups can be many, so their weights stay a table that the rows' entries are joined to.
+    The columns in `key` identify a row. Groups can be many, so their weights stay a table that entries are joined to.
     """
     counts = materialize(count_terms(tokenize(rows, [group, *key], text), buckets))
-    factors = (
-        count_bucket_rows(counts, [group])
-        .withColumn("total_rows", F.max("bucket_rows").over(Window.partitionBy(group)))
-        .select(group, "bucket_no", idf().alias("idf"))
-    )
+    total_rows = F.max("bucket_rows").over(Window.partitionBy(group))
+    tallies = count_bucket_rows(counts, [group]).withColumn("total_rows", total_rows)
+    factors = Lookup(tallies.select(group, "bucket_no", "bucket_rows", idf().alias("idf")), [group, "bucket_no"])
     entries = unpack(counts, "counts").select(
         group, *key, F.inline_outer(F.arrays_zip("buckets", "weights")).alias("bucket_no", "term_count")
     )
     entry = F.expr("IF(bucket_no IS NULL, NULL, struct(bucket_no, term_count * idf AS weight))")
-    return materialize(
-        Lookup(factors, [group, "bucket_no"])
-        .join(entries, "left")
+    vectors = materialize(
+        factors.join(entries, "left")
         .groupBy(group, *key)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .selectExpr(group, *key, "entries.bucket_no AS buckets", "entries.weight AS weights")
     )
+    return vectors, factors.facts.drop("idf")
 
 
 def square_norm() -> Column:
     return F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
 
 
+def wording() -> Column:
+    """A sort key: a vector's buckets from light to heavy.
+
+    Light buckets are common words, so texts with the same wording come to lie together, whatever ids they hold.
+    """
+    return F.sort_array(F.arrays_zip("weights", "buckets"))["buckets"]
+
+
 def scale_to_unit_length(vectors: DataFrame) -> DataFrame:
     """Scale each vector to Euclidean length 1. Zero vectors have no direction and are left out."""
     # Inside a lambda, the length would be worked out again for every weight.

@@ -1,34 +1,25 @@
-"""Tell first sends of a record from its redeliveries and resends."""
+"""Tell first sends of a record from its redeliveries and resends.
+
+Records with the same `twin` have the same content. Time is cut into periods as long as the wait, so only a twin's
+`first` record in a `period` can be a first send, and of the others only the `last_arrival` matters.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracesift.functions.times import micros, window_start
-
-
-def judge_sends(records: DataFrame, remembered: DataFrame, within: timedelta) -> DataFrame:
-    """Decide which of `records` are first sends. Records with the same `twin` have the same content.
-
-    A record is a resend if the twin just before it, itself a resend or not, arrived at most `within` earlier.
-    `remembered` has the last `arrived_at` of twins from earlier input. The result has one row per twin and period
-    of that length, with `kept` (the first send as a struct, or null) and `last_arrival`.
-
-    Only a period's first record can be a first send. So each task reduces its records to one per twin and period,
-    and a sender that repeats itself without end is never sorted in one place.
-    """
-    record = F.struct("arrived_at", "record_id", *records.drop("twin", "arrived_at", "record_id").columns)
-    arrivals = records.select("twin", "arrived_at", record.alias("record")).unionByName(
-        remembered.selectExpr("twin", "arrived_at", "arrived_at AS remembered"), allowMissingColumns=True
-    )
-    periods = arrivals.groupBy("twin", window_start("arrived_at", within).alias("period")).agg(
-        F.min("record").alias("first"),
-        F.max("arrived_at").alias("last_arrival"),
-        F.max("remembered").alias("remembered"),
-    )
-    twins = Window.partitionBy("twin").orderBy("period")
-    whole = twins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = F.greatest(F.lag("last_arrival").over(twins), F.max("remembered").over(whole))
-    is_resend = F.unix_micros("first.arrived_at") - F.unix_micros(before) <= micros(within)
-    return periods.select("twin", "last_arrival", F.when(is_resend, None).otherwise(F.col("first")).alias("kept"))
+from tracesift.functions.times import micros
+
+
+def reduce_sends(sends: DataFrame) -> DataFrame:
+    """One row per twin and period. A sender that repeats itself without end is never sorted in one place."""
+    return sends.groupBy("twin", "period").agg(F.min("first").alias("first"), F.max("last_arrival").alias("last_arrival"))
+
+
+def first_sends(reduced: DataFrame, within: timedelta) -> DataFrame:
+    """The records whose twin just before, itself a resend or not, arrived more than `within` earlier, or never."""
+    before = F.lag("last_arrival").over(Window.partitionBy("twin").orderBy("period"))
+    silence = F.unix_micros("first.arrived_at") - F.unix_micros(before)
+    judged = reduced.withColumn("silence", silence)
+    return judged.where(f"silence IS NULL OR silence > {micros(within)}").select("period", "first.*")

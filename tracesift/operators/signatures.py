@@ -1,6 +1,7 @@
 """Collapse log records into signature rows, and tell frequent rows from rare ones."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +32,17 @@ def collapse(records: DataFrame, record_id: str, counted: str = "stack_trace_01"
     `item_no` if there is one. Each task collapses its own records first, so a crash loop shuffles one row per task.
     """
     item_no = F.col("item_no") if "item_no" in records.columns else F.lit(0)
-    first = F.min(F.struct(F.col(record_id).alias("row_id"), item_no.alias("item_no"), "message"))
+    ones = {"row_id": F.col(record_id), "item_no": item_no, "number": F.col(counted).isNotNull().cast("bigint")}
+    return merge_collapsed(records.withColumns(ones))
+
+
+def merge_collapsed(*parts: DataFrame) -> DataFrame:
+    """From signature rows for parts of some records, those that `collapse` gives for all the records together."""
+    rows = reduce(DataFrame.union, (part.select("batch_id", *SIGNATURE, *ROW_KEY, "message", "number") for part in parts))
     # Spark sorts for this aggregate, and a hash in front spares it most comparisons of the long texts.
     return (
-        records.groupBy(F.xxhash64("batch_id", *SIGNATURE), "batch_id", *SIGNATURE)
-        .agg(first.alias("first"), F.count(counted).alias("number"))
+        rows.groupBy(F.xxhash64("batch_id", *SIGNATURE), "batch_id", *SIGNATURE)
+        .agg(F.min(F.struct(*ROW_KEY, "message")).alias("first"), F.sum("number").alias("number"))
         .select("first.*", "batch_id", stamp(batch_end()).alias("date_time"), *SIGNATURE, "number")
     )
 

@@ -48,6 +48,22 @@ FROM records
 GROUP BY batch_end
 """
 
+BATCH_PREVIEWS = f"""
+WITH {_RECORDS},
+entries AS (
+    SELECT *, 'record' AS kind, NULL AS number FROM records
+    UNION ALL
+    SELECT *, 'signature', count(stack_trace_01) OVER alike FROM records
+    WINDOW alike AS (PARTITION BY batch_end, {SIGNATURE_COLUMNS})
+    QUALIFY row_number() OVER (alike ORDER BY message_id, item_no) = 1
+)
+SELECT batch_end, kind, (row_number() OVER (listing ORDER BY message_id, item_no))::INTEGER AS place,
+       count(*) OVER listing AS total_rows, message_id, item_no, {LOG_COLUMNS}, number
+FROM entries
+WINDOW listing AS (PARTITION BY batch_end, kind)
+QUALIFY place <= 10000
+"""
+
 REJECTED_MESSAGES = rf"""
 WITH {_RECORDS}
 SELECT message_id, topic, host,

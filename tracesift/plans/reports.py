@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tracesift.operators import faults, sketches, tuning
 from tracesift.operators.backlog import DIGEST, mark_history
+from tracesift.operators.cascades import cascades
 from tracesift.operators.console import console_records
 from tracesift.operators.families import group_into_families
 from tracesift.operators.features import fit_tfidf
@@ -67,6 +68,11 @@ def exception_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.spikes(read_input(spark, data_dir, "log_records"))
 
 
+def fault_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults that tend to follow another on the same host within 120 seconds, and so may be one incident."""
+    return cascades(read_input(spark, data_dir, "log_records"))
+
+
 def error_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each error code on the consoles: how often, where and when it was raised, and with which exception."""
     return faults.by_error_code(console_records(read_input(spark, data_dir, "console_lines")))

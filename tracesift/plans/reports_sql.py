@@ -154,3 +154,25 @@ FROM (
 )
 WHERE records > 2
 """
+
+CASCADES = """
+WITH records AS (
+    SELECT row_number() OVER () AS record_no, host, epoch_us(arrived_at) AS arrival,
+           split_part(stack_trace_01, ':', 1) AS exception, stack_trace_02 AS frame,
+           min(record_id) OVER (PARTITION BY exception, frame) AS id
+    FROM log_records
+    WHERE host IS NOT NULL AND stack_trace_01 IS NOT NULL
+),
+faults AS (SELECT id, exception, frame, count(*) AS records FROM records GROUP BY ALL),
+pairs AS (
+    SELECT a.id AS lead_id, b.id AS next_id, count(DISTINCT a.record_no) AS followed_records,
+           count(DISTINCT a.host) AS hosts, sum(followed_records) OVER (PARTITION BY next_id) AS all_followed
+    FROM records a JOIN records b ON a.host = b.host AND a.id != b.id AND b.arrival - a.arrival BETWEEN 1 AND 120000000
+    GROUP BY lead_id, next_id
+)
+SELECT lead_id, next_id, a.exception AS lead_exception, a.frame AS lead_frame, b.exception AS next_exception,
+       b.frame AS next_frame, followed_records, hosts, a.records AS lead_records,
+       followed_records / a.records / (all_followed / ((SELECT count(*) FROM records) - b.records)) AS lift
+FROM pairs JOIN faults a ON a.id = lead_id JOIN faults b ON b.id = next_id
+WHERE followed_records > 2
+"""

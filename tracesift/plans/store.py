@@ -8,8 +8,13 @@ from tracesift.jobs.maintenance import backfill, compact, purge
 from tracesift.operators.backlog import backlog
 from tracesift.schema import SIGNATURE
 from tracesift.session import new_folder
-from tracesift.sources.inputs import read_input
+from tracesift.sources.feeds import Feed
+from tracesift.sources.inputs import input_path, read_input
 from tracesift.sources.store import SignatureStore, as_stored, csv_copy_in, store_in
+from tracesift.streaming.loader import SignatureLoader
+from tracesift.streaming.restart_drill import StoppingLoader, run_drill
+
+SIGNATURE_ROW = ("row_id", "batch_id", "date_time", "message", *SIGNATURE, "number")
 
 
 def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +35,7 @@ def purge_consumed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge a copy of the store of the batches that both detectors finished; count each batch before and after."""
     signatures = read_input(spark, data_dir, "signature_rows")
     store = SignatureStore(spark, new_folder(spark, "purge"))
-    store.write("loaded", as_stored(signatures))
+    store.append_rows("loaded", as_stored(signatures))
     purge(store, read_input(spark, data_dir, "detector_ledger"))
     before = signatures.groupBy("batch_id").agg(F.count("*").alias("rows_before"))
     after = store.read().groupBy("batch_id").agg(
@@ -39,17 +44,27 @@ def purge_consumed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "batch_id", "left").fillna(0)
 
 
+def open_signature_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What any Parquet reader finds in a store's folder after several appends, a retried one among them, and a purge."""
+    job = SignatureLoader(spark, new_folder(spark, "open-store"))
+    run_drill(StoppingLoader(spark, job.folder), job, Feed(input_path(data_dir, "signature_rows")), parts=3)
+    purge(job.store, read_input(spark, data_dir, "detector_ledger"))
+    # A folder without a single file has no schema to infer.
+    found = spark.read.parquet(job.store.path) if job.store.keys() else job.store.empty()
+    return found.select(*SIGNATURE_ROW)
+
+
 def compact_signature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a copy of the store that has separate files per batch, and return its rows without the repeats."""
     signatures = as_stored(read_input(spark, data_dir, "signature_rows"))
     store = SignatureStore(spark, new_folder(spark, "compaction"))
-    store.write("loaded", signatures.repartitionByRange("batch_id", "row_id"), files_by="batch_id")
+    store.append_rows("loaded", signatures)
     compact(store)
-    return store.read().select("row_id", "batch_id", "date_time", "message", *SIGNATURE, "number")
+    return store.read().select(*SIGNATURE_ROW)
 
 
 def signature_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the catalogue from the signature store, merge the records into it day by day, and return it."""
+    """Build the catalogue from the signature store, merge each day's records into it, and return it."""
     catalog = Catalog(spark, new_folder(spark, "catalog"))
     catalog.start_from(read_input(spark, data_dir, "signature_rows"))
     catalog.merge_days(read_input(spark, data_dir, "log_records"))

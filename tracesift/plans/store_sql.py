@@ -27,6 +27,12 @@ FROM (SELECT *, NOT ({is_consumed("digest")} AND {is_consumed("outliers")}) AS k
 GROUP BY batch_id
 """
 
+ROWS_AFTER_PURGE = f"""
+SELECT row_id, batch_id, date_time, message, {SIGNATURE_COLUMNS}, number
+FROM signature_rows
+WHERE NOT ({is_consumed("digest")} AND {is_consumed("outliers")})
+"""
+
 SIGNATURES_WITHOUT_COPIES = f"""
 SELECT min(row_id) AS row_id, batch_id, date_time, message, {SIGNATURE_COLUMNS}, number
 FROM signature_rows

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracesift.jobs.outliers import train_outlier_model
 from tracesift.operators.backlog import OUTLIERS, mark_history
-from tracesift.operators.capture import CaptureRule
+from tracesift.operators.capture import CaptureRule, with_carried_over
 from tracesift.operators.centres import Centres
 from tracesift.operators.features import TermWeights, count_terms, tokenize
 from tracesift.schema import SIGNATURE_HEAD
@@ -12,7 +12,8 @@ from tracesift.session import new_folder
 from tracesift.sources.feeds import Feed
 from tracesift.sources.inputs import input_path, read_input
 from tracesift.streaming.cooldown import AlertCooldown
-from tracesift.streaming.learning import RunningCentres, RunningTermWeights
+from tracesift.streaming.job import PERIOD
+from tracesift.streaming.learning import HOUR_KEY, RunningCentres, RunningTermWeights
 from tracesift.streaming.monitor import run_monitor
 from tracesift.streaming.new_traces import NewTraces
 from tracesift.streaming.outliers import FrozenModelOutliers, WindowOutliers
@@ -35,7 +36,7 @@ def stream_marker_substring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_marker_carry_over(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of each marked batch and of the batch after it, so that a trace cut by the border is saved whole."""
-    return _captured(spark, data_dir, CaptureRule(carry_over=True)).select(*LINE, "carried_over")
+    return with_carried_over(_captured(spark, data_dir, CaptureRule(carry_over=True))).select(*LINE, "carried_over")
 
 
 def assemble_stack_traces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,28 +50,28 @@ def stream_event_time_signatures(spark: SparkSession, data_dir: str) -> DataFram
     """Signatures counted by when they were logged rather than when they arrived."""
     job = EventTimeSignatures(spark, new_folder(spark, "event-time"))
     job.replay(_feed(data_dir, "log_records"))
-    return job.windows.current().select("first_record_id", "window_end", *SIGNATURE_HEAD, "message", "number")
+    return job.windows.read().select("first_record_id", "window_end", *SIGNATURE_HEAD, "message", "number")
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signature counts without redelivered and resent records."""
     job = ResendFilter(spark, new_folder(spark, "resends"))
     job.replay(_feed(data_dir, "log_records"))
-    return job.signatures.read()
+    return job.signatures.read().drop(PERIOD)
 
 
 def stream_sliding_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signatures that are frequent in 120-second windows that start every 30 seconds."""
     job = SlidingFrequent(spark, new_folder(spark, "sliding"))
     job.replay(_feed(data_dir, "log_records"))
-    return job.windows.current().select("window_end", "first_record_id", *SIGNATURE_HEAD, "number")
+    return job.frequent().select("window_end", "first_record_id", *SIGNATURE_HEAD, "number")
 
 
 def stream_signature_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A signature's repeats joined across batches into episodes, so that one incident gives one line."""
     job = SignatureEpisodes(spark, new_folder(spark, "episodes"))
     job.replay(_feed(data_dir, "log_records"))
-    return job.episodes().select("first_record_id", *SIGNATURE_HEAD, "started_at", "ended_at", "number")
+    return job.frequent().select("first_record_id", *SIGNATURE_HEAD, "started_at", "ended_at", "number")
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def stream_new_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of each stack trace that the signature store has never seen."""
     job = NewTraces(spark, new_folder(spark, "new-traces"), read_input(spark, data_dir, "signature_rows"))
     job.replay(_feed(data_dir, "log_records"))
-    return job.reported.read().drop("trace")
+    return job.reported.read().drop("trace", PERIOD)
 
 
 def stream_score_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def stream_window_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier job on each 300-second window of the signature stream, with a fresh model per window."""
     job = WindowOutliers(spark, new_folder(spark, "window-outliers"))
     job.replay(_feed(data_dir, "signature_rows"))
-    return job.scores.read()
+    return job.scores.read().drop("batch_id")
 
 
 def stream_update_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,14 +110,14 @@ def stream_update_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = TermWeights.fit(count_terms(tokenize(_signatures(spark, data_dir), [])))
     job = RunningCentres(spark, new_folder(spark, "centres"), weights, read_input(spark, data_dir, "preset_centres"))
     job.replay(_feed(data_dir, "signature_rows"))
-    return job.scores.read()
+    return job.scores.read().drop(HOUR_KEY)
 
 
 def stream_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term weights after each hour of the signature stream."""
     job = RunningTermWeights(spark, new_folder(spark, "weights"))
     job.replay(_feed(data_dir, "signature_rows"))
-    return job.snapshots.current()
+    return job.snapshots.read().drop(HOUR_KEY)
 
 
 def _signatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Streams of input rows, from Kafka topics or from Parquet files."""
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import parse_qsl
@@ -9,22 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracesift.functions.keys import hash_slot
 from tracesift.sources.files import Files
+from tracesift.sources.inputs import is_small
 from tracesift.sources.tables import Table
 
 KAFKA_SCHEME = "kafka://"
 MAX_TOPIC_PARTITIONS = 10_000
 
-# A finished table is replayed in slices of this size, which bounds a micro-batch and the state that it builds.
-SLICE_BYTES = 256 << 30
-SLICE_FILE_BYTES = 512 << 20
+# Unless a feed sets a limit of its own, a micro-batch takes files up to this size in all.
+TRIGGER_BYTES = 64 << 30
 
 
 @dataclass(frozen=True)
 class Feed:
     """Where a streaming job reads.
 
-    source: `kafka://host:port[,host:port...][?option=value&...]`, or the path of a Parquet file or folder.
+    source: `kafka://host:port[,host:port...][?option=value&...]`, or the path or pattern of Parquet files.
     topics: comma-separated names. Kafka needs them; on files they filter the `topic` column.
     group: the prefix of the Kafka consumer group.
     readers: the least number of tasks that share each micro-batch.
@@ -67,39 +67,22 @@ class Feed:
         # The file source wants a folder or a pattern, so a single file is named by a pattern that only it matches.
         parent, _, name = self.source.rpartition("/")
         path = f"{parent or '.'}/{{{name}}}" if Files(spark, self.source).is_file(self.source) else self.source
-        reader = spark.readStream.schema(schema)
-        if self.per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.per_trigger)
-        rows = reader.parquet(path)
+        limit = {"maxFilesPerTrigger": self.per_trigger} if self.per_trigger else {"maxBytesPerTrigger": TRIGGER_BYTES}
+        rows = spark.readStream.schema(schema).options(**limit).parquet(path)
         if self.topic_names:
             rows = rows.where(F.col("topic").isin(self.topic_names))
         return rows.repartition(self.readers, rows.columns[0]) if self.readers else rows
 
-    def slices_needed(self, spark: SparkSession) -> int:
-        if self.is_kafka:
-            raise ValueError("Only a finished table can be replayed. Use catch-up for what a topic holds now.")
-        return math.ceil(Files(spark, self.source).size(self.source) / SLICE_BYTES)
-
-    def in_slices(
-        self, spark: SparkSession, schema: str, order: Sequence[str], slices: int, folder: str
-    ) -> Iterator["Feed"]:
-        """Deliver a finished table, whose files are in no order, as a stream in `order`.
-
-        The rows are sorted once into `folder`. Each step of the iterator then moves one more slice to where the
-        yielded feed watches. After a stop, the same call takes up the slices that are left.
-        """
-        slice_bytes = Files(spark, self.source).size(self.source) // slices
-        slice_files = max(spark.sparkContext.defaultParallelism, slice_bytes // SLICE_FILE_BYTES)
-        rows = spark.read.schema(schema).parquet(self.source).repartitionByRange(slices * slice_files, *order)
-        sliced = rows.withColumn("slice", F.expr(f"spark_partition_id() div {slice_files}"))
-        waiting, files = Table(spark, f"{folder}/waiting", f"{schema}, slice bigint"), Files(spark, folder)
-        waiting.write("sorted", sliced, files_by="slice", notes={"slices": slices})
-        commit = waiting.commit("sorted")
-        files.make_folder(f"{folder}/delivered")
-        for number in range(commit.notes["slices"]):
-            if files.exists(waiting.key_folder(commit, number)):
-                files.rename(waiting.key_folder(commit, number), f"{folder}/delivered/{number}")
-            yield replace(self, source=f"{folder}/delivered/*", per_trigger=None)
+    def is_small(self, spark: SparkSession) -> bool:
+        """Whether the source is a file or folder that is too small to give every core a split."""
+        return not self.is_kafka and Files(spark, self.source).exists(self.source) and is_small(spark, [self.source])
+
+    def in_parts(self, spark: SparkSession, schema: str, parts: int, folder: str) -> Iterator["Feed"]:
+        """Deliver a finished table bit by bit: each step puts another part, of rows from all over, into `folder`."""
+        rows, inbox = spark.read.schema(schema).parquet(self.source), Table(spark, folder, schema)
+        for part in range(parts):
+            inbox.write(f"part-{part}", rows.where(hash_slot(parts, rows.columns[0]) == part))
+            yield replace(self, source=f"{inbox.path}/*")
 
 
 def from_kafka(records: DataFrame, topics: Sequence[str], schema: str) -> DataFrame:

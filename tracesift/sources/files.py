@@ -1,6 +1,6 @@
 """Small metadata operations on whichever file system Spark reads a path from. None of them deletes anything."""
 
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +9,7 @@ class Files:
     """The Hadoop file system that holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,16 +27,27 @@ class Files:
         """The sorted names inside `folder`; none if it doesn't exist."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
-
-    def make_folder(self, folder: str) -> None:
-        self._system.mkdirs(self._path(folder))
+        # The paths cross over from the JVM as one text, since a table may have very many partitions.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path(folder)))
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("/\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("/\0") if path)
 
     def rename(self, source: str, target: str) -> None:
         if self.exists(target):
             raise FileExistsError(target)
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"Could not rename {source} to {target}")
+        self._system.mkdirs(self._path(target).getParent())
+        self._move(source, target)
+
+    def move_into(self, folder: str, sources: Sequence[str]) -> None:
+        """Move files or folders into `folder`, where their names must be free."""
+        if not sources:
+            return
+        self._system.mkdirs(self._path(folder))
+        names = [source.rpartition("/")[2] for source in sources]
+        if taken := set(names).intersection(self.names(folder)):
+            raise FileExistsError(f"{folder}/{min(taken)}")
+        for source, name in zip(sources, names):
+            self._move(source, f"{folder}/{name}")
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -44,12 +56,13 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._system.create(self._path(draft), False)
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._system.create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, path)
+
+    def _move(self, source: str, target: str) -> None:
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not rename {source} to {target}")

@@ -4,8 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tracesift.operators.centres import Centres
+from tracesift.operators.centres import MODEL, Centres
 from tracesift.operators.features import TermWeights
 from tracesift.operators.scores import model_errors, reaches
 from tracesift.schema import CENTRE_ENTRIES
@@ -37,6 +38,8 @@ class ModelStore:
         self.weights = Table(spark, f"{folder}/term_weights", TERM_WEIGHTS)
         self.centres = Table(spark, f"{folder}/centres", f"model string, {CENTRE_ENTRIES}, members bigint")
         self.errors = Table(spark, f"{folder}/errors", "model string, members bigint, total_squared_error double")
+        self.bucket_rows = Table(spark, f"{folder}/bucket_rows", "model string, bucket_no int, bucket_rows bigint")
+        self._thresholds = Table(spark, f"{folder}/thresholds", "threshold double")
 
     def save_weights(self, name: str, weights: TermWeights) -> None:
         self.weights.write(name, weights.to_frame(self._spark))
@@ -47,8 +50,11 @@ class ModelStore:
     def save_errors(self, name: str, scored: DataFrame) -> None:
         self.errors.write(name, model_errors(scored))
 
-    def load_weights(self, name: str) -> TermWeights:
-        return TermWeights.from_frame(self.weights.read(name))
+    def load_weights(self, name: str, model: str | None = None) -> TermWeights:
+        """The term weights of a fit, or of one `model` where each has its own."""
+        if model is None:
+            return TermWeights.from_frame(self.weights.read(name))
+        return TermWeights.from_bucket_rows(self.bucket_rows.read(name).where(F.col(MODEL) == model))
 
     def load_centres(self, name: str) -> Centres:
         return Centres.of(self.centres.read(name))
@@ -62,17 +68,18 @@ class ModelStore:
         return centres
 
     def has_outlier_model(self, name: str) -> bool:
-        return self.weights.has(name) and self.centres.has(name)
+        return all(table.has(name) for table in (self.weights, self.centres, self._thresholds))
 
     def save_outlier_model(self, name: str, model: OutlierModel) -> None:
         concurrently(
             self._spark,
             lambda: self.save_weights(name, model.weights),
-            lambda: self.centres.write(name, model.centres.entries(), notes={"threshold": model.threshold}),
+            lambda: self.save_centres(name, model.centres),
+            lambda: self._thresholds.write(name, self._spark.range(1).withColumn("threshold", F.lit(model.threshold))),
         )
 
     def load_outlier_model(self, name: str) -> OutlierModel:
         if not self.has_outlier_model(name):
             raise FileNotFoundError(f"No model named {name!r} beside {self.centres.path}")
-        threshold = self.centres.commit(name).notes["threshold"]
+        threshold = self._thresholds.read(name).first().threshold
         return OutlierModel(self.load_weights(name), self.load_centres(name), threshold)

@@ -3,7 +3,7 @@
 Such an archive was written batch by batch from JSON with an inferred schema. A file has no header, and its columns
 are whichever fields its batch happened to hold, in alphabetical order. Each file's layout is therefore worked out
 from what its columns look like. Two things can't be recovered: white space that the old writer trimmed, and the
-numbering of frames after a stack field that a whole batch lacked.
+numbering of frames after a stack field that a whole batch lacked. Lines to which the latter may apply are flagged.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +13,7 @@ from tracesift.functions.times import STAMP_PATTERN
 from tracesift.operators.lookups import Lookup
 from tracesift.schema import LOG_FIELDS, TRACE, strings
 
-MAX_COLUMNS = 48
+FIRST_WIDTH = 64
 
 # What the values of each kind of column look like. A column is of a kind if most of its values are.
 LOOKS = {
@@ -25,27 +25,36 @@ LOOKS = {
 }
 
 
-def read_old_archive(spark: SparkSession, path: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """Each line of the archive as its `file` and its `cells`. Reading fails on a value beyond `max_columns`."""
-    names = [f"cell_{position}" for position in range(max_columns)]
-    lines = spark.read.csv(path, strings([*names, "overflow"]), multiLine=True, lineSep="\n", recursiveFileLookup=True)
-    too_wide = F.raise_error(f"A file has more than {max_columns} columns.")
-    cells = F.when(F.col("overflow").isNull(), F.expr(f"array({', '.join(names)})")).otherwise(too_wide)
-    return lines.select(F.col("_metadata.file_path").alias("file"), cells.alias("cells"))
+def read_old_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Each line of the archive as its `file` and its `cells`.
+
+    Spark's reader has to be told a width, so that is doubled until the upper half of every line is empty.
+    """
+    width = FIRST_WIDTH
+    while True:
+        names = [f"cell_{position}" for position in range(width)]
+        lines = spark.read.csv(path, strings(names), multiLine=True, lineSep="\n", recursiveFileLookup=True)
+        if lines.where(f"coalesce({', '.join(names[width // 2 :])}) IS NOT NULL").count() == 0:
+            return lines.selectExpr("_metadata.file_path AS file", f"array({', '.join(names[: width // 2])}) AS cells")
+        width *= 2
 
 
 def recover_records(lines: DataFrame) -> DataFrame:
-    """Add `date_time` and the log fields to the lines of `read_old_archive`, and `recovered` if any log field is set.
+    """Add `date_time`, the log fields and a `status` to every line of `read_old_archive`.
 
-    Lines that aren't recovered, such as those that stood for malformed messages, keep only their `cells`.
+    That is 'no_log_fields' for a line without any, such as one that stood for a malformed message. It is 'doubtful' if
+    the line's file doesn't show a column for every field, so that its layout is a guess, and else 'recovered'.
     """
     fields = [f"get(cells, {name}_at) AS {name}" for name in ("date_time", *LOG_FIELDS[:3])]
     frames = [
         f"IF(trace_at + {depth} <= trace_end, get(cells, trace_at + {depth}), NULL) AS {name}"
         for depth, name in enumerate(TRACE)
     ]
-    records = Lookup(_layouts(lines), ["file"]).join(lines, "left").selectExpr("file", "cells", *fields, *frames)
-    return records.withColumn("recovered", F.coalesce(*LOG_FIELDS).isNotNull())
+    is_complete = f"""date_time_at < log_level_at AND message_at < multi_thread_id_at
+                      AND trace_end - trace_at + 1 = {len(TRACE)} AS is_complete"""
+    records = Lookup(_layouts(lines), ["file"]).join(lines, "left").selectExpr("file", "cells", *fields, *frames, is_complete)
+    status = F.when(F.coalesce(*LOG_FIELDS).isNull(), "no_log_fields").when(F.col("is_complete"), "recovered")
+    return records.withColumn("status", status.otherwise("doubtful")).drop("is_complete")
 
 
 def _layouts(lines: DataFrame) -> DataFrame:

@@ -1,42 +1,46 @@
 """The signature store: the queue that the aggregator fills and both detectors read."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracesift.operators.lookups import Lookup
 from tracesift.schema import SIGNATURE_ROWS, STORED_SIGNATURES
 from tracesift.sources.files import Files
 from tracesift.sources.formats import CSV, PARQUET, FileFormat
-from tracesift.sources.tables import Commit, Table, commit_folder
+from tracesift.sources.tables import PartitionedTable
+
+LAST_BATCH = "last_batch"
 
 
-class SignatureStore(Table):
-    """Signature rows in whole batches. Appends may run at any time; rewrites must run one at a time."""
+class SignatureStore(PartitionedTable):
+    """Signature rows in partitions of whole batches, each named after its `last_batch`.
+
+    A batch is written as a partition of its own, so it can leave without touching another. Compaction joins them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET):
-        super().__init__(spark, path, STORED_SIGNATURES, file_format)
-
-    def replace_batches(self, rows: DataFrame) -> None:
-        """Store `rows` in place of whatever their batches held before."""
-        touched, others = self._take_out(rows.select("batch_id").distinct())
-        self.rewrite(touched, rows.unionByName(others))
-
-    def remove_batches(self, batch_ids: DataFrame) -> None:
-        """Take the listed `batch_id`s out of the store. Only commits that hold one of them are rewritten."""
-        touched, others = self._take_out(batch_ids)
-        if touched:
-            self.rewrite(touched, others)
-
-    def _take_out(self, batch_ids: DataFrame) -> tuple[list[Commit], DataFrame]:
-        """The commits that hold any of these batches, and the rows of other batches in those commits."""
-        commits = self.commits()
-        if not commits:
-            return [], self.empty()
-        batches = Lookup(batch_ids, ["batch_id"])
-        located = batches.join(self.read_commits(commits).select("batch_id", commit_folder()), "left_semi")
-        folders = {row.folder for row in located.select("folder").distinct().take(len(commits))}
-        touched = [commit for commit in commits if commit.folder in folders]
-        return touched, batches.join(self.read_commits(touched), "left_anti")
+        super().__init__(spark, path, f"{STORED_SIGNATURES}, {LAST_BATCH} bigint", LAST_BATCH, file_format)
+
+    def append_rows(self, name: str, rows: DataFrame) -> None:
+        """Add `rows` to their batches, unless that was done under `name` before."""
+        self.append(name, _batch_by_batch(rows))
+
+    def replace_batches(self, name: str, rows: DataFrame, batch_ids: Collection[int]) -> None:
+        """Store `rows` in place of whatever the batches `batch_ids` held, unless that was done under `name` before."""
+        if not batch_ids or self.has(name):
+            return
+        first, touched = min(batch_ids), []
+        if candidates := [key for key in self.keys() if key >= first]:
+            is_replaced = F.expr(f"batch_id IN ({', '.join(map(str, batch_ids))})")
+            holders = self.read(candidates).where(is_replaced).select(LAST_BATCH).distinct()
+            touched = holders.toArrow()[LAST_BATCH].to_pylist()
+            rows = rows.unionByName(self.read(touched).where(~is_replaced), allowMissingColumns=True)
+        self.replace(name, _batch_by_batch(rows), touched)
+
+
+def _batch_by_batch(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(LAST_BATCH, F.col("batch_id"))
 
 
 def store_in(spark: SparkSession, folder: str) -> SignatureStore:
@@ -45,7 +49,7 @@ def store_in(spark: SparkSession, folder: str) -> SignatureStore:
 
 
 def csv_copy_in(spark: SparkSession, folder: str) -> SignatureStore:
-    """The headerless CSV archive of the same rows. Unlike the store, it is never purged."""
+    """The headerless CSV archive of the same rows. Unlike the store, it is never purged or compacted."""
     return SignatureStore(spark, f"{folder}/signatures_csv", CSV)
 
 
@@ -60,6 +64,6 @@ def snapshot(spark: SparkSession, path: str) -> DataFrame:
     The aggregator makes the folder with its first batch, so a missing one is an empty queue.
     """
     store = SignatureStore(spark, path)
-    if not Files(spark, path).exists(path):
-        return store.empty()
-    return store.read() if store.exists() else as_stored(spark.read.schema(SIGNATURE_ROWS).parquet(path))
+    if store.keys() or not Files(spark, path).exists(path):
+        return store.read()
+    return _batch_by_batch(as_stored(spark.read.schema(SIGNATURE_ROWS).parquet(path)))

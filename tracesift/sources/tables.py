@@ -1,157 +1,202 @@
-"""Output folders whose writes are atomic and happen once.
+"""Plain Parquet, CSV or text folders to which a write happens once, however often it is repeated.
 
-Spark may run a micro-batch twice, and any job may stop between two writes. So every write has a name, goes into a
-fresh subfolder, and counts only once a small marker of that name points to it:
-
-    signatures/batch-0000000007.3f9c1a2e/part-00000.parquet
-    signatures/_commits/batch-0000000007.json
-
-Writing under a name that has a marker does nothing, and readers follow markers only. No folder is renamed,
-overwritten or deleted, which makes this safe on object stores and for readers that are still running.
+Spark may run a micro-batch twice, and any job may stop between two writes. So every write has a name, is prepared in
+the `_work` folder beside the table, and is then renamed into place. The table's own folder holds the live rows and
+nothing else, in Hive's layout, so any reader can open it. This needs a file system that renames folders atomically.
+Nothing is ever deleted: what a table no longer needs is kept under `_work`.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import cached_property
-from typing import Any
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import cached_property, reduce
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from tracesift.session import materialize_measured
 from tracesift.sources.files import Files
 from tracesift.sources.formats import PARQUET, FileFormat
 
-MARKER_SUFFIX = ".json"
-
-# A job that reads its whole table in every run merges the commits once they are this many.
-CROWDED_COMMITS = 200
+WORK = "_work"
 
+Key = int | str
 
-@dataclass(frozen=True)
-class Commit:
-    """One finished write: its subfolder if it had rows, every commit it stands in for, and the writer's notes."""
 
-    name: str
-    folder: str | None
-    replaces: Sequence[str]
-    notes: Mapping[str, Any]
+def unique_name(label: str) -> str:
+    """A name for a write that is harmless to repeat."""
+    return f"{label}-{uuid.uuid4().hex}"
 
 
-def commit_folder() -> Column:
-    """On rows just read from a table: the `folder` of the commit that each comes from."""
-    return F.regexp_extract("_metadata.file_path", r"/([^/]+)/(?:key=[^/]*/)?[^/]+$", 1).alias("folder")
+def retired_folders(spark: SparkSession, folder: str) -> list[str]:
+    """What the tables in `folder` no longer use: retired partitions, and the receipts of finished writes.
 
+    A retention policy may clear those that are older than any running reader and any write that could be retried.
+    """
+    files = Files(spark, folder)
+    histories = [f"{folder}/{WORK}/{table}/history" for table in files.names(f"{folder}/{WORK}")]
+    return [f"{history}/{name}" for history in histories for name in files.names(history)]
 
-class Table:
-    """A folder of commits with one declared schema."""
 
+class _Folder:
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: FileFormat = PARQUET):
         self.spark = spark
         self.path = path.rstrip("/")
+        parent, slash, name = self.path.rpartition("/")
+        self._work = f"{parent}{slash}{WORK}/{name}"
         self._ddl = schema
         self._format = file_format
-        self._markers = f"{self.path}/_commits"
         self._files = Files(spark, path)
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self._ddl)
 
-    def exists(self) -> bool:
-        """Whether a write to this table has ever begun."""
-        return not self._files.is_file(self.path) and self._files.exists(self._markers)
+    def empty(self) -> DataFrame:
+        """No rows, in a form that lets Catalyst prune whatever is built on them."""
+        return self._load([]).limit(0)
+
+    def _stage(self, rows: DataFrame, *partition_by: str) -> str:
+        """A new folder that has `rows` in its subfolder `rows`."""
+        staged = f"{self._work}/staging/{uuid.uuid4().hex}"
+        writer = rows.selectExpr(*self.schema.names).write.partitionBy(*partition_by)
+        writer.save(f"{staged}/rows", self._format.name, **self._format.write_options)
+        return staged
+
+    def _load(self, paths: Sequence[str], **options: str | bool) -> DataFrame:
+        reader = self.spark.read.format(self._format.name).schema(self._ddl)
+        return reader.load(list(paths), **self._format.read_options, **options).selectExpr(*self.schema.names)
+
+
+class Table(_Folder):
+    """A table that only grows, by one subfolder `write=<name>` at a time."""
 
     def has(self, name: str) -> bool:
-        return self._files.exists(self._marker(name))
-
-    def names(self) -> list[str]:
-        """The sorted names of all finished writes, replaced ones included."""
-        markers = self._files.names(self._markers)
-        return sorted(marker.removesuffix(MARKER_SUFFIX) for marker in markers if marker.endswith(MARKER_SUFFIX))
-
-    def commit(self, name: str) -> Commit | None:
-        return self._load(name) if self.has(name) else None
-
-    def commits(self) -> list[Commit]:
-        """The commits that make up the table now, in the order of their names."""
-        loaded, replaced = [], set()
-        # Rewrites sort last, so going backwards spares reading the markers of all that they replaced.
-        for name in reversed(self.names()):
-            if name not in replaced:
-                loaded.append(self._load(name))
-                replaced.update(loaded[-1].replaces)
-        return [commit for commit in reversed(loaded) if commit.name not in replaced]
-
-    def retired_folders(self) -> list[str]:
-        """The subfolders of replaced commits, which a retention policy may clear once their readers have ended."""
-        return self._folders(self._load(name) for commit in self.commits() for name in commit.replaces)
-
-    def write(
-        self,
-        name: str,
-        rows: DataFrame | None,
-        *,
-        notes: Mapping[str, Any] | None = None,
-        replaces: Iterable[Commit] = (),
-        files_by: str | None = None,
-    ) -> None:
-        """Add `rows` under `name`, unless that was done before.
-
-        The commits in `replaces` leave the table in the same instant. With `files_by`, no file holds two values
-        of that column.
-        """
-        if self.has(name):
-            return
-        self._files.make_folder(self._markers)
-        folder = None if rows is None else f"{name}.{uuid.uuid4().hex[:8]}"
-        if folder:
-            self._save(rows.selectExpr(*self.schema.names), f"{self.path}/{folder}", files_by)
-        commit = Commit(name, folder, [each for old in replaces for each in (old.name, *old.replaces)], notes or {})
-        self._files.publish_text(self._marker(name), json.dumps(asdict(commit)))
+        return self._files.exists(self._folder(name))
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Add `rows` under `name`, all at once, unless that was done before."""
+        if not self.has(name):
+            self._files.rename(f"{self._stage(rows)}/rows", self._folder(name))
 
     def write_if_any(self, name: str, rows: DataFrame) -> None:
         """Like `write`, but leave no trace if there are no rows."""
         if not self.has(name) and not rows.isEmpty():
             self.write(name, rows)
 
-    def rewrite(self, commits: Iterable[Commit], rows: DataFrame) -> None:
-        """Swap `commits` for `rows` in one step. What was appended meanwhile stays. Run one rewrite at a time."""
-        self.write(f"rewrite-{uuid.uuid4().hex}", rows, replaces=commits)
-
-    def merge_if_crowded(self) -> None:
-        commits = self.commits()
-        if len(commits) >= CROWDED_COMMITS:
-            self.rewrite(commits, self.read_commits(commits).hint("rebalance"))
-
     def read(self, name: str | None = None) -> DataFrame:
-        """The rows of one commit, or of the whole table. Later writes don't change the result."""
-        return self.read_commits(self.commits() if name is None else filter(None, [self.commit(name)]))
+        """The rows of one write, or of the whole table. Later writes don't change the result."""
+        folder = self.path if name is None else self._folder(name)
+        return self._load([folder], recursiveFileLookup=True) if self._files.exists(folder) else self.empty()
 
-    def read_commits(self, commits: Iterable[Commit]) -> DataFrame:
-        reader = self.spark.read.format(self._format.name).schema(self._ddl)
-        return reader.load(self._folders(commits), recursiveFileLookup=True, **self._format.read_options)
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/write={quote(name, safe='')}"
 
-    def empty(self) -> DataFrame:
-        """No rows, in a form that lets Catalyst prune whatever is built on them."""
-        return self.read_commits([]).limit(0)
 
-    def key_folder(self, commit: Commit, value: int) -> str:
-        """Where a commit that was written with `files_by` has the rows of one value."""
-        return f"{self.path}/{commit.folder}/key={value}"
+class PartitionedTable(_Folder):
+    """A table with one subfolder per value of the column `key`, each of which can be replaced or retired.
 
-    def _save(self, rows: DataFrame, folder: str, files_by: str | None) -> None:
-        # Partitioning by a copy keeps the column in the files, so that commits of both layouts read alike.
-        writer = rows.withColumn("key", rows[files_by]).write.partitionBy("key") if files_by else rows.write
-        writer.save(folder, self._format.name, **self._format.write_options)
+    A write counts from the moment that it is renamed to `pending`. Its partitions are then moved in one by one. After
+    a stop in between, `read` sees them all the same, and the next write to any of them completes the move. A partition
+    takes one writer at a time.
+    """
 
-    def _marker(self, name: str) -> str:
-        return f"{self._markers}/{name}{MARKER_SUFFIX}"
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, file_format: FileFormat = PARQUET):
+        super().__init__(spark, path, schema, file_format)
+        self.key = key
 
-    def _load(self, name: str) -> Commit:
-        return Commit(**json.loads(self._files.read_text(self._marker(name))))
+    def has(self, name: str) -> bool:
+        """Whether the write `name` counts. One that stopped midway is completed."""
+        if self._files.exists(f"{self._work}/pending/{name}"):
+            self._complete(name)
+        return self._files.exists(f"{self._work}/history/{name}")
+
+    def keys(self) -> list[Key]:
+        return sorted(self._partitions())
+
+    def read(self, keys: Iterable[Key] | None = None) -> DataFrame:
+        """The rows of the partitions `keys`, or of all."""
+        if keys is None and self._files.exists(self.path) and not self._pending():
+            return self._load([self.path])
+        partitions, by_parent = self._partitions(), {}
+        for key in partitions.keys() if keys is None else partitions.keys() & set(keys):
+            by_parent.setdefault(partitions[key].rpartition("/")[0], []).append(partitions[key])
+        parts = [self._load(sorted(folders), basePath=parent) for parent, folders in by_parent.items()]
+        return reduce(DataFrame.union, parts) if parts else self.empty()
+
+    def append(self, name: str, rows: DataFrame) -> list[Key]:
+        """Add `rows` under `name`, unless that was done before, and return their keys."""
+        return self._write(name, rows.hint("rebalance", self.key), None)
+
+    def replace(self, name: str, rows: DataFrame, also: Collection[Key] = (), *, arranged: bool = False) -> list[Key]:
+        """Like `append`, but first retire the partitions that `rows` fall in, and those in `also`.
+
+        Unless the rows are `arranged` already, they are dealt out so that a partition gets few files of bounded size.
+        """
+        return self._write(name, rows if arranged else rows.hint("rebalance", self.key), also)
 
-    def _folders(self, commits: Iterable[Commit]) -> list[str]:
-        return [f"{self.path}/{commit.folder}" for commit in commits if commit.folder]
+    def merge(self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[Key]:
+        """Like `append`, but `combine` the rows with each other and with those that their partitions hold."""
+        if self.has(name):
+            return self._receipt(f"history/{name}")["adds"]
+        added, keys = materialize_measured(combine(rows), F.collect_set(self.key))
+        stored = self._partitions().keys() & set(keys)
+        return self.replace(name, combine(added.unionByName(self.read(stored))) if stored else added) if keys else []
+
+    def retire(self, keys: Iterable[Key], seen: DataFrame) -> None:
+        """Take partitions out of the table as they are; but none that has gained a file since `seen` was read."""
+        known = {unquote(uri).rpartition("/")[2] for uri in seen.inputFiles()}
+        partitions, retired = self._inside(self.path), f"{self._work}/history/{unique_name('retire')}/retired"
+        for folder in (partitions[key] for key in keys if key in partitions):
+            if known.issuperset(self._files.names(folder)):
+                self._files.move_into(retired, [folder])
+
+    def _write(self, name: str, rows: DataFrame, also: Collection[Key] | None) -> list[Key]:
+        if self.has(name):
+            return self._receipt(f"history/{name}")["adds"]
+        staged = self._stage(rows, self.key)
+        adds = sorted(self._inside(f"{staged}/rows"))
+        touched = {*adds, *(also or ())}
+        for other in self._pending():
+            if any(touched.intersection(keys) for keys in self._receipt(f"pending/{other}").values()):
+                self._complete(other)
+        retires = [] if also is None else sorted(touched & self._inside(self.path).keys())
+        self._files.write_text(f"{staged}/receipt.json", json.dumps({"adds": adds, "retires": retires}))
+        self._files.rename(staged, f"{self._work}/pending/{name}")
+        self._complete(name)
+        return adds
+
+    def _complete(self, name: str) -> None:
+        pending, live = f"{self._work}/pending/{name}", self._inside(self.path)
+        self._files.move_into(f"{pending}/retired", [live.pop(key) for key in self._outdated(name) if key in live])
+        added = self._inside(f"{pending}/rows")
+        self._files.move_into(self.path, [folder for key, folder in added.items() if key not in live])
+        for key in added.keys() & live.keys():
+            self._files.move_into(live[key], [f"{added[key]}/{file}" for file in self._files.names(added[key])])
+        self._files.rename(pending, f"{self._work}/history/{name}")
+
+    def _partitions(self) -> dict[Key, str]:
+        partitions = self._inside(self.path)
+        for name in self._pending():
+            outdated = self._outdated(name)
+            current = {key: folder for key, folder in partitions.items() if key not in outdated}
+            partitions = self._inside(f"{self._work}/pending/{name}/rows") | current
+        return partitions
+
+    def _outdated(self, name: str) -> set[Key]:
+        """The partitions that a pending write has yet to retire."""
+        retired = self._inside(f"{self._work}/pending/{name}/retired")
+        return set(self._receipt(f"pending/{name}")["retires"]) - retired.keys()
+
+    def _pending(self) -> list[str]:
+        return self._files.names(f"{self._work}/pending")
+
+    def _receipt(self, write: str) -> dict[str, list[Key]]:
+        return json.loads(self._files.read_text(f"{self._work}/{write}/receipt.json"))
+
+    def _inside(self, folder: str) -> dict[Key, str]:
+        parse, prefix = unquote if self.schema[self.key].dataType == StringType() else int, f"{self.key}="
+        names = (name for name in self._files.names(folder) if name.startswith(prefix))
+        return {parse(name.removeprefix(prefix)): f"{folder}/{name}" for name in names}

@@ -6,47 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracesift.defaults import MIN_REPEATS
-from tracesift.functions.times import micros
-from tracesift.operators.cooldown import TALLIES, alert_candidates, apply_cooldown
-from tracesift.sources.tables import Table
-from tracesift.streaming.job import Output, SignatureStreamJob, epoch_name
+from tracesift.functions.times import millis
+from tracesift.operators.cooldown import TALLIES, alert_candidates, apply_cooldown, merge_moments
+from tracesift.streaming.job import PERIOD, SignatureStreamJob, epoch_name, period_of
 
 
 class AlertCooldown(SignatureStreamJob):
-    """Writes a row to `outbox` as soon as it is sent, and keeps counting the rows held back under it."""
+    """Appends a row to `outbox` as soon as it is sent, and keeps counting the rows held back under it.
+
+    A late row changes the decisions from its own time on, so those are made again. `alerts` always has the decisions
+    over all rows so far. The outbox never gets a row twice, but can't take back one that a late row would have held.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, wait: timedelta = timedelta(minutes=30), min_repeats: int = MIN_REPEATS
     ):
         super().__init__(spark, folder)
-        schema = "row_id bigint, date_time string, number bigint, alert_text string"
-        self.outbox = Table(spark, f"{folder}/outbox", schema)
-        self._sent = Table(spark, f"{folder}/sent", TALLIES)
+        self.outbox = self.by_period("outbox", "row_id bigint, date_time string, number bigint, alert_text string")
+        self._seen = self.by_period("seen", TALLIES)
+        self._sent = self.by_period("sent", TALLIES)
         self._wait, self._min_repeats = wait, min_repeats
+        self._period = period_of(F.timestamp_micros("at"), wait)
 
-    def outputs(self, stream: DataFrame) -> list[Output]:
-        return [Output("alerts", alert_candidates(stream, self._min_repeats), self._decide)]
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return alert_candidates(stream, self._min_repeats)
 
-    def _decide(self, candidates: DataFrame, epoch: int) -> None:
+    def process(self, rows: DataFrame, epoch: int) -> None:
         name = epoch_name(epoch)
-        if epoch:
-            candidates = candidates.unionByName(self._still_waiting(epoch_name(epoch - 1)))
-        self._sent.write(name, apply_cooldown(candidates, self._wait))
-        self.outbox.write_if_any(name, self._sent.read(name).where("is_new").select("first.*"))
-
-    def _still_waiting(self, name: str) -> DataFrame:
-        """Sent rows are carried along for twice the wait, which leaves room for writers whose clocks differ."""
-        sent = self._sent.read(name)
-        recent = F.col("at") > sent.agg(F.max("at")).scalar() - 2 * micros(self._wait)
-        return sent.where(recent).withColumn("is_new", F.lit(False))
+        periods = self._seen.append(name, merge_moments(rows).select("*", self._period))
+        if not periods:
+            return
+        # A period is as long as the wait, so of all earlier decisions only those of the period before still act.
+        before = periods[0] - millis(self._wait)
+        later = [period for period in self._seen.keys() if period > before]
+        waits = self._sent.read([before]).selectExpr("signature AS waiting", "at AS since")
+        held = self._seen.read([before]).join(waits, F.expr("signature = waiting AND at >= since"), "left_semi")
+        sent = apply_cooldown(held.union(self._seen.read(later)).drop(PERIOD), self._wait)
+        revised = self._sent.replace(name, sent.select("*", self._period), later)
+        alerts = self._sent.read(revised).select("first.*", PERIOD)
+        self.outbox.append(name, alerts.join(self.outbox.read(revised), "row_id", "left_anti"))
 
     def alerts(self) -> DataFrame:
         """Every sent row, with the count and summed number of the rows held under it so far."""
-        return (
-            self._sent.read()
-            .groupBy("first.row_id", "first.date_time", "first.number")
-            .agg(
-                F.expr("max(row_count) - 1 AS held_rows"),
-                F.expr("max_by(total_number - first.number, row_count) AS held_number"),
-            )
-        )
+        held = ("row_count - 1 AS held_rows", "total_number - first.number AS held_number")
+        return self._sent.read().selectExpr("first.row_id", "first.date_time", "first.number", *held)

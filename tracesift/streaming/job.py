@@ -1,48 +1,51 @@
-"""How streaming jobs are started, and how they write each micro-batch once."""
+"""How streaming jobs are started, and how they cut time into batches and periods.
+
+No job relies on the order of its input or on a watermark. A row's batch or window follows from its own time, and the
+results are kept in tables that are partitioned by *period*. A micro-batch revises just the periods that it touches, so
+a row may come any time late, and is neither dropped nor moved.
+"""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracesift.defaults import AGGREGATE_BATCH
-from tracesift.functions.times import interval
+from tracesift.functions.times import interval, window_end_millis
 from tracesift.schema import LOG_RECORDS, SIGNATURE_ROWS
-from tracesift.session import overridden
 from tracesift.sources.feeds import Feed
-from tracesift.sources.inputs import is_small
-from tracesift.sources.tables import Table
+from tracesift.sources.tables import PartitionedTable
 
 Mode = Literal["live", "catch-up", "replay"]
 
+PERIOD = "period"
+
 
 def epoch_name(epoch: int) -> str:
-    """The name under which a micro-batch commits. Spark gives a repeated micro-batch the same number and rows."""
+    """The name under which a micro-batch writes. Spark gives a repeated micro-batch the same number and rows."""
     return f"epoch-{epoch:010d}"
 
 
-@dataclass(frozen=True)
-class Output:
-    """One streaming query of a job: its rows, and the function that takes each micro-batch of them."""
+def period_of(time: Column | str, length: timedelta) -> Column:
+    """The epoch-aligned period that holds `time`, named by its end in milliseconds."""
+    return window_end_millis(time, length).alias(PERIOD)
+
 
-    name: str
-    rows: DataFrame
-    write: Callable[[DataFrame, int], None]
-    mode: str = "append"
+def batch_of(length: timedelta, by_clock: bool) -> Column:
+    """A row's `batch_id`: the end of its window of arrival, or with `by_clock` the time of its trigger."""
+    # In a stream, current_timestamp is the trigger's time as logged in the checkpoint, so a retry repeats it.
+    return F.unix_millis(F.current_timestamp()) if by_clock else window_end_millis("arrived_at", length)
 
 
 class StreamJob(ABC):
-    """A job over a stream whose rows come in `arrival_order`. Where that stream is cut doesn't change its results."""
+    """A job whose results don't depend on the order of its rows, nor on where its stream is cut or restarted."""
 
     input_schema: str
-    arrival_order: Sequence[str]
     trigger: timedelta = AGGREGATE_BATCH
-    settings: Mapping[str, str] = {}
     # Whether the work per row is heavy enough to spread even a small table over all cores.
     costly_rows = False
 
@@ -50,129 +53,60 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    @abstractmethod
-    def outputs(self, stream: DataFrame) -> list[Output]:
-        """The queries to run over `stream`."""
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Work on the stream row by row."""
+        return stream
 
-    def outputs_at_once(self, stream: DataFrame) -> list[Output]:
-        """The queries for a stream that brings all its rows in one micro-batch, so that nothing has to wait."""
-        return self.outputs(stream)
+    @abstractmethod
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        """Take in one micro-batch of prepared rows. After a stop, the same one may come again."""
 
     def finish(self) -> None:
-        """Declare the input ended, and write whatever was waiting for later rows."""
+        """Declare the input ended, and send any alert that was waiting for later rows."""
 
     def run(self, feed: Feed, mode: Mode) -> None:
         {"live": self.follow, "catch-up": self.catch_up, "replay": self.replay}[mode](feed)
 
     def follow(self, feed: Feed) -> None:
         """Process the feed at every trigger until the job is stopped."""
-        wait_for(self.start(feed.open(self.spark, self.input_schema), endless=True))
+        _wait_for(self.start(feed.open(self.spark, self.input_schema), endless=True))
 
     def catch_up(self, feed: Feed) -> None:
         """Process what has arrived since the last run, then stop."""
-        wait_for(self.start(feed.open(self.spark, self.input_schema)))
-
-    def replay(self, feed: Feed, slices: int | None = None) -> None:
-        """Process a finished table to its end. Calling this again after a stop goes on from there.
-
-        A large table comes in `slices` in arrival order, with a restart after each. A small one comes all at once.
-        """
-        slices = slices or feed.slices_needed(self.spark)
-        if slices > 1:
-            for delivered in self.deliveries(feed, slices):
-                self.catch_up(delivered)
-        else:
-            self._replay_at_once(feed)
+        if self.costly_rows and not feed.readers and feed.is_small(self.spark):
+            feed = replace(feed, readers=self.spark.sparkContext.defaultParallelism)
+        _wait_for(self.start(feed.open(self.spark, self.input_schema)))
+
+    def replay(self, feed: Feed) -> None:
+        """Process a finished input to its end. Calling this again after a stop goes on from there."""
+        self.catch_up(feed)
         self.finish()
 
-    def _replay_at_once(self, table: Feed) -> None:
-        stream = replace(table, per_trigger=None).open(self.spark, self.input_schema)
-        settings = {}
-        if is_small(self.spark, [table.source]):
-            cores = self.spark.sparkContext.defaultParallelism
-            stream = stream.repartition(cores, stream.columns[0]) if self.costly_rows else stream
-            # Spark opens one state store per shuffle partition, however few rows there are.
-            settings["spark.sql.shuffle.partitions"] = str(cores)
-        with overridden(self.spark, settings):
-            queries = self._start(self.outputs_at_once(stream), endless=False)
-        wait_for(queries)
-
-    def deliveries(self, table: Feed, slices: int) -> Iterator[Feed]:
-        """A feed that brings one more slice of `table` at each step."""
-        return table.in_slices(self.spark, self.input_schema, self.arrival_order, slices, f"{self.folder}/replay")
-
-    def start(self, stream: DataFrame, *, endless: bool = False) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, *, endless: bool = False) -> StreamingQuery:
         """Start the job from its saved progress. Unless `endless`, it stops after the rows that are there now."""
-        return self._start(self.outputs(stream), endless=endless)
-
-    def _start(self, outputs: list[Output], *, endless: bool) -> list[StreamingQuery]:
         trigger = {"processingTime": interval(self.trigger)} if endless else {"availableNow": True}
-        unset = {name: value for name, value in self.settings.items() if self.spark.conf.get(name, None) is None}
-        with overridden(self.spark, unset):
-            return [
-                output.rows.writeStream.foreachBatch(output.write)
-                .outputMode(output.mode)
-                .option("checkpointLocation", f"{self.folder}/progress/{output.name}")
-                .trigger(**trigger)
-                .start()
-                for output in outputs
-            ]
+        writer = self.prepare(stream).writeStream.foreachBatch(self.process)
+        return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+
+    def by_period(self, name: str, schema: str) -> PartitionedTable:
+        """One of the job's tables, with the partition column `period` added to its `schema`."""
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", f"{schema}, {PERIOD} bigint", PERIOD)
 
 
 class RecordStreamJob(StreamJob):
     """A job over the stream of parsed log records."""
 
     input_schema = LOG_RECORDS
-    arrival_order = ("arrived_at", "record_id")
 
 
 class SignatureStreamJob(StreamJob):
     """A job over the stream of signature rows."""
 
     input_schema = SIGNATURE_ROWS
-    arrival_order = ("date_time", "row_id")
 
 
-def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all `queries` have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+def _wait_for(query: StreamingQuery) -> None:
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
-
-
-class UpsertTable(Table):
-    """A table that a stream updates: each micro-batch appends its changed rows, and the newest of a key counts."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, epoch bigint")
-        self._key = key
-
-    def upsert(self, rows: DataFrame, epoch: int) -> None:
-        self.write(epoch_name(epoch), rows.withColumn("epoch", F.lit(epoch).cast("bigint")))
-
-    def current(self) -> DataFrame:
-        rows = self.read()
-        if len(self.names()) > 1:
-            values = [name for name in self.schema.names if name not in self._key]
-            newest = rows.groupBy(*self._key).agg(F.max_by(F.struct(*values), "epoch").alias("newest"))
-            rows = newest.select(*self._key, "newest.*").select(*self.schema.names)
-        return rows.drop("epoch")
-
-
-def stateful_sink(table: Table, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap the writer of a query that uses Spark's state store.
-
-    State advances only as a micro-batch's rows are read, so a repeated one is read even if `table` has it already.
-    """
-
-    def sink(rows: DataFrame, epoch: int) -> None:
-        if table.has(epoch_name(epoch)):
-            rows.write.format("noop").mode("append").save()
-        else:
-            write(rows, epoch)
-
-    return sink
+        query.stop()

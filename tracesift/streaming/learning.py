@@ -1,18 +1,29 @@
-"""Keep term weights and centres up to date as signatures arrive, without reading old rows again."""
+"""Keep term weights and centres up to date as signatures arrive, without a new fit on all earlier rows."""
 
-from functools import reduce
+from bisect import bisect_left
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracesift.defaults import BUCKETS
 from tracesift.functions.times import hour_text
-from tracesift.operators.centres import MODEL, Centres
+from tracesift.operators.centres import Centres, sum_clusters
 from tracesift.operators.features import EVERY_ROW, TermWeights, count_bucket_rows, count_terms, idf, tokenize
 from tracesift.schema import CENTRE_ENTRIES
-from tracesift.session import cached, materialize_measured
-from tracesift.sources.tables import Table
-from tracesift.streaming.job import Output, SignatureStreamJob, UpsertTable, epoch_name
+from tracesift.session import alongside, materialize, materialize_measured
+from tracesift.sources.tables import PartitionedTable
+from tracesift.streaming.job import SignatureStreamJob, epoch_name
+
+HOUR_KEY = "hour"
+
+
+def _by_hour(job: SignatureStreamJob, name: str, schema: str) -> PartitionedTable:
+    return PartitionedTable(job.spark, f"{job.folder}/{name}", f"{schema}, {HOUR_KEY} string", HOUR_KEY)
+
+
+def _hour_key(hour: Column | str) -> Column:
+    """An hour's text behind a letter, since a partition can't be named by an empty text."""
+    return F.concat(F.lit("h"), hour).alias(HOUR_KEY)
 
 
 class RunningTermWeights(SignatureStreamJob):
@@ -26,29 +37,24 @@ class RunningTermWeights(SignatureStreamJob):
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
         schema = "hour_text string, bucket_no int, bucket_rows bigint, total_rows bigint, idf double"
-        self.snapshots = UpsertTable(spark, f"{folder}/snapshots", schema, ["hour_text", "bucket_no"])
+        self.snapshots = _by_hour(self, "snapshots", schema)
         self._buckets = buckets
 
-    def outputs(self, stream: DataFrame) -> list[Output]:
-        counts = count_terms(tokenize(stream, [hour_text().alias("hour_text")]), self._buckets)
-        return [Output("weights", counts, self._merge)]
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return count_terms(tokenize(stream, [hour_text().alias("hour_text")]), self._buckets)
 
-    def _merge(self, counts: DataFrame, epoch: int) -> None:
-        added, first_hour = materialize_measured(count_bucket_rows(counts, ["hour_text"]), F.min("hour_text"))
-        if first_hour is None:
-            return
-        if self.snapshots.names():
-            self.snapshots.merge_if_crowded()
-            added = added.unionByName(self._stored_increments(first_hour))
-        self.snapshots.upsert(self._accumulate(added).where(F.col("hour_text") >= first_hour), epoch)
-
-    def _stored_increments(self, first_hour: str) -> DataFrame:
-        """The last snapshot before `first_hour` in full, and what each later snapshot added to it."""
-        hour = F.col("hour_text")
-        base = self.snapshots.read().where(hour < first_hour).agg(F.max(hour)).first()[0]
-        stored = self.snapshots.current().where(hour >= (first_hour if base is None else base))
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        added, first = materialize_measured(count_bucket_rows(rows, ["hour_text"]), F.min(_hour_key("hour_text")))
+        if first is not None:
+            totals = self._accumulate(added.unionByName(self._stored_increments(first)))
+            self.snapshots.replace(epoch_name(epoch), totals.where(F.col(HOUR_KEY) >= first))
+
+    def _stored_increments(self, first: str) -> DataFrame:
+        """The last snapshot before the hour `first` in full, and what each later snapshot added to it."""
+        hours = self.snapshots.keys()
+        stored = self.snapshots.read(hours[max(bisect_left(hours, first) - 1, 0) :])
         sizes = stored.selectExpr("hour_text", f"{EVERY_ROW} AS bucket_no", "total_rows AS bucket_rows").distinct()
-        before = F.lag("bucket_rows", default=0).over(Window.partitionBy("bucket_no").orderBy(hour))
+        before = F.lag("bucket_rows", default=0).over(Window.partitionBy("bucket_no").orderBy("hour_text"))
         return stored.select(*sizes.columns).union(sizes).withColumn("bucket_rows", F.col("bucket_rows") - before)
 
     def _accumulate(self, increments: DataFrame) -> DataFrame:
@@ -64,70 +70,46 @@ class RunningTermWeights(SignatureStreamJob):
             .groupBy("hour_text", "bucket_no")
             .agg(*(F.sum(F.sum(name)).over(so_far).alias(name) for name in counts))
             .where("bucket_rows > 0")
-            .withColumn("idf", idf())
+            .select("*", idf().alias("idf"), _hour_key("hour_text"))
         )
 
 
 class RunningCentres(SignatureStreamJob):
-    """Lets centres follow the stream hour by hour, and appends each row's cluster and distance to `scores`.
+    """Lets centres follow the stream hour by hour, and keeps each row's cluster and distance in `scores`.
 
     A row joins the centre that was nearest at the start of its hour. A centre is the mean of its starting position,
     counted once, and of all rows that ever joined it. `snapshots` has the centres and their members after each hour.
-    A row that comes after its hour has ended counts with the current hour.
+    A late row moves the centres of all hours after its own, so those are scored again.
     """
 
     costly_rows = True
 
     def __init__(self, spark: SparkSession, folder: str, weights: TermWeights, starting_entries: DataFrame):
         super().__init__(spark, folder)
-        self.scores = Table(spark, f"{folder}/scores", "row_id bigint, cluster_id bigint, square_distance double")
-        self.snapshots = Table(spark, f"{folder}/snapshots", f"hour_text string, {CENTRE_ENTRIES}, members bigint")
+        self.scores = _by_hour(self, "scores", "row_id bigint, cluster_id bigint, square_distance double")
+        self.snapshots = _by_hour(self, "snapshots", f"{CENTRE_ENTRIES}, members bigint")
+        self._seen = _by_hour(self, "seen", "row_id bigint, buckets array<int>, weights array<double>")
         self._weights = weights
         self._starting_entries = starting_entries.withColumn("members", F.lit(1))
 
-    def outputs(self, stream: DataFrame) -> list[Output]:
-        vectors = self._weights.vectorize(stream, ["row_id", hour_text().alias("hour_text")])
-        return [Output("centres", vectors, self._follow)]
-
-    def _follow(self, vectors: DataFrame, epoch: int) -> None:
-        """Each commit notes the snapshots from the start of the current hour (`before`) and from now (`latest`)."""
-        name = epoch_name(epoch)
-        notes = self.snapshots.commit(epoch_name(epoch - 1)).notes if epoch else {}
-        before, latest = notes.get("before"), notes.get("latest")
-        if latest:
-            vectors = vectors.withColumn("hour_text", F.greatest("hour_text", F.lit(latest["hour"])))
-        # Sorting lets each hour's pass skip the cached blocks of the other hours.
-        with cached(vectors.sortWithinPartitions("hour_text")) as rows:
-            hours = sorted(rows.select("hour_text").distinct().toArrow()["hour_text"].to_pylist())
-            if not hours:
-                self.snapshots.write(name, None, notes=notes)
-                return
-            opened_at = before if latest and latest["hour"] == hours[0] else latest
-            opening, current = self._load(opened_at), self._load(latest)
-            *_, before, latest = opened_at, *({"commit": name, "hour": hour} for hour in hours)
-            by_hour = _centres_by_hour(rows, hours, opening, current)
-            self.snapshots.write(name, by_hour, notes={"before": before, "latest": latest})
-            self.scores.write(name, _score_by_hour(rows, hours, opening, self.snapshots.read(name)))
-
-    def _load(self, snapshot: dict[str, str] | None) -> Centres:
-        if snapshot is None:
-            return Centres.of(self._starting_entries)
-        return Centres.of(self.snapshots.read(snapshot["commit"]).where(F.col("hour_text") == snapshot["hour"]))
-
-
-def _centres_by_hour(vectors: DataFrame, hours: list[str], opening: Centres, current: Centres) -> DataFrame:
-    """The centres after each of `hours`. The first hour began at `opening`, and has since reached `current`."""
-    snapshots = []
-    for hour in hours:
-        joined = opening.sum_nearest(vectors.where(F.col("hour_text") == hour))
-        opening = current = current.move(joined, keep_members=True)
-        snapshots.append(current.entries().withColumn("hour_text", F.lit(hour)))
-    return reduce(DataFrame.unionByName, snapshots)
-
-
-def _score_by_hour(vectors: DataFrame, hours: list[str], opening: Centres, snapshots: DataFrame) -> DataFrame:
-    """Score all hours in one pass: the first against `opening`, each other against the snapshot of the hour before."""
-    next_hour = F.map_from_arrays(F.lit(hours), F.lit([*hours[1:], None]))[F.col("hour_text")]
-    later = snapshots.withColumn(MODEL, next_hour).where(F.col(MODEL).isNotNull()).drop("hour_text")
-    at_start = Centres.of(opening.entries().withColumn(MODEL, F.lit(hours[0])).unionByName(later))
-    return at_start.assign(vectors.withColumnRenamed("hour_text", MODEL))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self._weights.vectorize(stream, ["row_id", _hour_key(hour_text())])
+
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        touched = self._seen.append(epoch_name(epoch), rows)
+        if not touched:
+            return
+        hours, centres = self._seen.keys(), None
+        for place in range(hours.index(touched[0]), len(hours)):
+            name = f"{epoch_name(epoch)}-hour-{place}"
+            if not self.snapshots.has(name):
+                centres = centres or Centres.of(self.snapshots.read([hours[place - 1]]) if place else self._starting_entries)
+                centres = self._follow(name, hours[place], centres)
+
+    def _follow(self, name: str, hour: str, centres: Centres) -> Centres:
+        """Score one hour against the `centres` at its start, and save and return those at its end."""
+        assigned = materialize(centres.assign(self._seen.read([hour])))
+        with alongside(self.spark, lambda: self.scores.replace(name, assigned, arranged=True)):
+            moved = centres.move(sum_clusters(assigned, F.col("square_distance")), keep_members=True)
+        self.snapshots.replace(name, moved.entries().withColumn(HOUR_KEY, F.lit(hour)), arranged=True)
+        return moved

@@ -1,32 +1,35 @@
 """The monitor: watch console lines, and save every batch that holds the error marker."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracesift.defaults import MONITOR_BATCH
-from tracesift.operators.capture import CaptureRule, capture, captured_batches
+from tracesift.functions.times import millis
+from tracesift.operators.capture import CaptureRule, newly_captured
 from tracesift.operators.signatures import batch_end
 from tracesift.schema import CONSOLE_LINES
-from tracesift.session import alongside
+from tracesift.session import concurrently, materialize
 from tracesift.sources.feeds import Feed
 from tracesift.sources.formats import TEXT
 from tracesift.sources.tables import Table
-from tracesift.streaming.batching import BatchedJob, Delivery
-from tracesift.streaming.job import Mode
+from tracesift.streaming.job import Mode, StreamJob, batch_of, epoch_name, period_of
 
-CAPTURED = f"{CONSOLE_LINES}, batch_end timestamp, carried_over boolean, is_match boolean, error_code string"
+CAPTURED = f"{CONSOLE_LINES}, batch_end timestamp, is_match boolean, error_code string"
+BATCHES_PER_PERIOD = 150
 
 
-class Monitor(BatchedJob):
-    """Writes captured batches as plain text to `text`, and their matching lines alone to `matches`.
+class Monitor(StreamJob):
+    """Appends captured lines as plain text to `text`, and under a substring rule the matching ones to `matches`.
 
     Plain text can't tell null from empty, nor name a line's batch or host, so `captured` has the same lines in full.
+    A marker may come long after the other lines of its batch, so all lines are kept in `seen`. With `by_clock`, each
+    trigger is a whole batch, and nothing needs to be kept.
     """
 
     input_schema = CONSOLE_LINES
-    arrival_order = ("arrived_at", "line_id")
 
     def __init__(
         self,
@@ -39,27 +42,35 @@ class Monitor(BatchedJob):
     ):
         if rule.carry_over and by_clock:
             raise ValueError("Carry-over needs consecutive batches, so they must be cut by arrival time.")
-        super().__init__(spark, folder, batch, by_clock=by_clock)
+        super().__init__(spark, folder)
+        self.trigger = batch
         self.text = Table(spark, f"{folder}/text", "line_text string", TEXT)
         self.matches = Table(spark, f"{folder}/matches", "line_text string", TEXT)
         self.captured = Table(spark, f"{folder}/captured", CAPTURED)
-        self._rule = rule
+        self._seen = self.by_period("seen", f"{CONSOLE_LINES}, batch_id bigint, epoch bigint")
+        self._rule, self._by_clock = rule, by_clock
 
-    def deliver(self, delivery: Delivery) -> dict[str, int | None] | None:
-        batches = captured_batches(delivery.rows, self._rule, self.batch, delivery.memory.get("last_marked"))
-        if batches.is_empty:
-            return None
-        lines = capture(delivery.rows, batches, self._rule).select("*", batch_end())
-        with alongside(
-            self.spark,
-            lambda: self.text.write(delivery.name, self._in_order(lines)),
-            lambda: self.matches.write(delivery.name, self._in_order(lines.where("is_match"))),
-            lambda: self.captured.write(delivery.name, lines),
-        ):
-            return {"last_marked": batches.facts.where("NOT carried_over").agg(F.max("batch_id")).first()[0]}
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("batch_id", batch_of(self.trigger, self._by_clock))
 
-    def _in_order(self, lines: DataFrame) -> DataFrame:
-        return lines.repartitionByRange(*self.arrival_order).sortWithinPartitions(*self.arrival_order)
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        name, lines = epoch_name(epoch), rows.withColumn("epoch", F.lit(epoch).cast("bigint"))
+        lines = newly_captured(lines if self._by_clock else self._with_earlier(name, lines), self._rule, self.trigger, epoch)
+        if lines is None:
+            return
+        order = ("arrived_at", "line_id")
+        lines = materialize(lines.repartitionByRange(*order).sortWithinPartitions(*order)).select("*", batch_end())
+        outputs = {self.text: lines, self.captured: lines}
+        if self._rule.match == "substring":
+            outputs[self.matches] = lines.where("is_match")
+        concurrently(self.spark, *(partial(table.write, name, written) for table, written in outputs.items()))
+
+    def _with_earlier(self, name: str, lines: DataFrame) -> DataFrame:
+        """Keep `lines`, and return them with all earlier ones whose capture they may decide or depend on."""
+        length = BATCHES_PER_PERIOD * self.trigger
+        periods = self._seen.append(name, lines.select("*", period_of("arrived_at", length)))
+        steps = (-1, 0, 1) if self._rule.carry_over else (0,)
+        return self._seen.read(period + step * millis(length) for period in periods for step in steps)
 
 
 def run_monitor(

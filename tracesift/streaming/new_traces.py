@@ -4,35 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracesift.functions.keys import FINGERPRINT, fingerprint
+from tracesift.functions.times import DAY
 from tracesift.operators.signatures import has_trace
 from tracesift.schema import TRACE, strings
+from tracesift.session import materialize_measured
 from tracesift.sources.tables import Table
-from tracesift.streaming.job import Output, RecordStreamJob, epoch_name
+from tracesift.streaming.job import PERIOD, RecordStreamJob, epoch_name, period_of
 
 NEW_TRACES = f"record_id bigint, arrived_at timestamp, host string, message string, {strings(TRACE)}"
 
+_RECORD = ("arrived_at", "record_id", "host", "message", *TRACE)
+
 
 class NewTraces(RecordStreamJob):
-    """Appends to `reported` the first record of each trace that is neither in `history` nor reported before.
+    """Keeps in `reported` the first record, by arrival, of each trace that isn't in `history`.
 
-    Level and thread play no part. The reports are the job's memory too, so that never expires.
+    Level and thread play no part. An earlier record that is delivered late takes its trace's place in the table. The
+    reports are the job's memory too, so that never expires.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
-        self.reported = Table(spark, f"{folder}/reported", f"{NEW_TRACES}, trace {FINGERPRINT}")
+        self.reported = self.by_period("reported", f"{NEW_TRACES}, trace {FINGERPRINT}")
         self._known = Table(spark, f"{folder}/known", f"trace {FINGERPRINT}")
         self._history = history
 
-    def outputs(self, stream: DataFrame) -> list[Output]:
-        record = F.struct(*self.arrival_order, "host", "message", *TRACE).alias("record")
-        records = stream.where(has_trace()).select(fingerprint(TRACE).alias("trace"), record)
-        return [Output("traces", records, self._report)]
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(has_trace()).select(fingerprint(TRACE).alias("trace"), *_RECORD)
 
-    def _report(self, records: DataFrame, epoch: int) -> None:
+    def process(self, rows: DataFrame, epoch: int) -> None:
         self._known.write("history", self._history.select(fingerprint(TRACE).alias("trace")).distinct())
-        self.reported.merge_if_crowded()
-        seen = self._known.read().unionByName(self.reported.read().select("trace"))
-        # Reducing to one record per trace comes first, so that a flood of one trace doesn't skew the join.
-        firsts = records.groupBy("trace").agg(F.min("record").alias("record"))
-        self.reported.write(epoch_name(epoch), firsts.join(seen, "trace", "left_anti").select("trace", "record.*"))
+        # Reducing to one record per trace comes first, so that a flood of one trace doesn't skew the joins.
+        unknown = _first_of_each(rows).join(self._known.read(), "trace", "left_anti")
+        earlier = self.reported.read().selectExpr("trace AS seen", "struct(arrived_at, record_id) AS seen_at")
+        is_no_news = F.expr("trace = seen AND struct(arrived_at, record_id) >= seen_at")
+        news, first = materialize_measured(unknown.join(earlier, is_no_news, "left_anti"), F.min(PERIOD))
+        if first is not None:
+            touched = [period for period in self.reported.keys() if period >= first]
+            self.reported.replace(epoch_name(epoch), _first_of_each(news.unionByName(self.reported.read(touched))), touched)
+
+
+def _first_of_each(records: DataFrame) -> DataFrame:
+    firsts = records.groupBy("trace").agg(F.min(F.struct(*_RECORD)).alias("record"))
+    return firsts.select("trace", "record.*", period_of("record.arrived_at", DAY))

@@ -1,13 +1,14 @@
 """Outliers on the stream of signature rows: against a frozen model, or against a fresh one for each window."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracesift.defaults import OUTLIER_CLUSTERS, OUTLIER_COUNT, OUTLIER_WINDOW, SEED
 from tracesift.functions.text import analysis_text
-from tracesift.functions.times import parse_stamp
+from tracesift.functions.times import parse_stamp, window_end_millis
 from tracesift.operators.backlog import OUTLIERS, mark_history
 from tracesift.operators.centres import MODEL
 from tracesift.operators.features import fit_tfidf_per_group
@@ -15,21 +16,13 @@ from tracesift.operators.kmeans import fit_centres
 from tracesift.operators.lookups import Lookup
 from tracesift.operators.scores import flag_outliers_per_model
 from tracesift.operators.signatures import batch_end
-from tracesift.session import concurrently
 from tracesift.sources.models import ModelStore, OutlierModel
-from tracesift.sources.tables import Table
-from tracesift.streaming.batching import BatchedJob, Delivery
-from tracesift.streaming.job import Output, SignatureStreamJob, epoch_name
+from tracesift.sources.tables import PartitionedTable, Table, unique_name
+from tracesift.streaming.job import SignatureStreamJob, epoch_name
 
 _SCORE = "cluster_id bigint, square_distance double"
 
 
-def _post_outliers(outbox: Table, name: str, flagged: DataFrame, texts: DataFrame) -> None:
-    outliers = Lookup(flagged.where("is_outlier"), ["row_id"])
-    if not outliers.is_empty:
-        outbox.write(name, outliers.join(texts))
-
-
 class FrozenModelOutliers(SignatureStreamJob):
     """Scores each arriving row with `model` into `scores`, and puts the outliers into `outbox`.
 
@@ -44,24 +37,25 @@ class FrozenModelOutliers(SignatureStreamJob):
         self.outbox = Table(spark, f"{folder}/outbox", f"row_id bigint, {_SCORE}, analysis_text string")
         self._model, self._ledger_entries = model, ledger_entries
 
-    def outputs(self, stream: DataFrame) -> list[Output]:
-        texts = stream.select("row_id", "batch_id", analysis_text().alias("analysis_text"))
-        return [Output("scores", texts, self._score)]
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("row_id", "batch_id", analysis_text().alias("analysis_text"))
 
-    def _score(self, rows: DataFrame, epoch: int) -> None:
+    def process(self, rows: DataFrame, epoch: int) -> None:
         name, fresh = epoch_name(epoch), mark_history(rows, self._ledger_entries, OUTLIERS).where("NOT is_history")
         self.scores.write(name, self._model.score(fresh, ["row_id"], F.col("analysis_text")))
-        _post_outliers(self.outbox, name, self.scores.read(name), rows)
+        outliers = Lookup(self.scores.read(name).where("is_outlier"), ["row_id"])
+        if not outliers.is_empty:
+            self.outbox.write(name, outliers.join(rows))
 
 
-class WindowOutliers(BatchedJob, SignatureStreamJob):
+class WindowOutliers(SignatureStreamJob):
     """Fits term weights and centres to each window of `date_time` alone, and flags its farthest rows.
 
-    Every row's score goes to `scores`, and the outliers to `outbox`. Rows without a valid time are left out. All
-    windows of a backlog are fitted together.
+    Every row's score goes to `scores`; a window that gets more rows is fitted again. Its outliers go to `outbox` once
+    a later window has begun or the input has ended, and no row goes there twice. Rows without a valid time are left
+    out. All windows of a backlog are fitted together.
     """
 
-    row_schema = "row_id bigint, time timestamp, analysis_text string"
     costly_rows = True
 
     def __init__(
@@ -74,27 +68,45 @@ class WindowOutliers(BatchedJob, SignatureStreamJob):
         count: int = OUTLIER_COUNT,
         seed: int = SEED,
     ):
-        super().__init__(spark, folder, window)
-        row = f"row_id bigint, window_end timestamp, {_SCORE}"
-        self.scores = Table(spark, f"{folder}/scores", f"{row}, is_outlier boolean")
-        self.outbox = Table(spark, f"{folder}/outbox", f"{row}, analysis_text string")
+        super().__init__(spark, folder)
+
+        def by_window(name: str, columns: str) -> PartitionedTable:
+            return PartitionedTable(spark, f"{folder}/{name}", f"row_id bigint, {columns}, batch_id bigint", "batch_id")
+
+        self.trigger = window
+        self.scores = by_window("scores", f"window_end timestamp, {_SCORE}, is_outlier boolean")
+        self.outbox = by_window("outbox", f"window_end timestamp, {_SCORE}, analysis_text string")
         self.models = ModelStore(spark, f"{folder}/models")
+        self._seen = by_window("seen", "analysis_text string")
         self._clusters, self._count, self._seed = clusters, count, seed
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        time = parse_stamp(F.col("date_time")).alias("time")
-        return stream.select("row_id", time, analysis_text().alias("analysis_text")).where("time IS NOT NULL")
-
-    def row_time(self) -> Column:
-        return F.col("time")
-
-    def deliver(self, delivery: Delivery) -> None:
-        rows = delivery.rows.withColumn(MODEL, F.col("batch_id").cast("string"))
-        vectors = fit_tfidf_per_group(rows, MODEL, ["batch_id", "row_id"], F.col("analysis_text"))
-        centres = self.models.fit_once(delivery.name, lambda: fit_centres(vectors, self._clusters, self._seed))
-        flagged = flag_outliers_per_model(centres.score(vectors), self._count).withColumn("window_end", batch_end())
-        concurrently(
-            self.spark,
-            lambda: self.scores.write(delivery.name, flagged),
-            lambda: _post_outliers(self.outbox, delivery.name, flagged, rows.select("row_id", "analysis_text")),
-        )
+        window = window_end_millis(parse_stamp(F.col("date_time")), self.trigger)
+        return stream.select("row_id", window.alias("batch_id"), analysis_text().alias("analysis_text")).dropna()
+
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        name = epoch_name(epoch)
+        windows = self._seen.append(name, rows)
+        if not windows:
+            return
+        if not self.scores.has(name):
+            self.scores.replace(name, self._flag(name, self._seen.read(windows)))
+        *older, newest = self._seen.keys()
+        last_untouched = sorted(set(older).difference(windows))[-1:]
+        self._post(name, {*windows, *last_untouched} - {newest})
+
+    def finish(self) -> None:
+        self._post(unique_name("end"), self._seen.keys()[-1:])
+
+    def _flag(self, name: str, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn(MODEL, F.col("batch_id").cast("string"))
+        vectors, bucket_rows = fit_tfidf_per_group(rows, MODEL, ["batch_id", "row_id"], F.col("analysis_text"))
+        self.models.bucket_rows.write(name, bucket_rows)
+        centres = self.models.fit_once(name, lambda: fit_centres(vectors, self._clusters, self._seed))
+        return flag_outliers_per_model(centres.score(vectors), self._count).withColumn("window_end", batch_end())
+
+    def _post(self, name: str, windows: Collection[int]) -> None:
+        flagged = self.scores.read(windows).where("is_outlier")
+        unsent = Lookup(flagged.join(self.outbox.read(windows), "row_id", "left_anti"), ["batch_id", "row_id"])
+        if not unsent.is_empty:
+            self.outbox.append(name, unsent.join(self._seen.read(windows)))

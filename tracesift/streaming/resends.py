@@ -8,64 +8,49 @@ from pyspark.sql import functions as F
 from tracesift.defaults import AGGREGATE_BATCH
 from tracesift.functions.keys import FINGERPRINT, fingerprint
 from tracesift.functions.times import HOUR, millis
-from tracesift.operators.resends import judge_sends
-from tracesift.operators.signatures import batch_end, has_trace
+from tracesift.operators.resends import first_sends, reduce_sends
+from tracesift.operators.signatures import batch_end, has_trace, with_batch
 from tracesift.schema import SIGNATURE
-from tracesift.session import concurrently, materialize
-from tracesift.sources.tables import Table
-from tracesift.streaming.batching import BatchedJob, Delivery
-from tracesift.streaming.job import RecordStreamJob
+from tracesift.streaming.job import PERIOD, RecordStreamJob, epoch_name, period_of
 
+_FIRST = f"struct<arrived_at: timestamp, record_id: bigint, signature: {FINGERPRINT}, traced: boolean>"
 
-class ResendFilter(BatchedJob, RecordStreamJob):
-    """Appends to `signatures` one row per batch and signature that has a first send.
 
-    It remembers each record's content for the time `within` after its last arrival; Spark's own deduplication would
-    count that time from the first. A record that turns up from before what is remembered can't be judged, and goes
-    to `stale`.
-    """
+class ResendFilter(RecordStreamJob):
+    """Keeps in `signatures` one row per batch and signature that has a first send.
 
-    row_schema = f"record_id bigint, arrived_at timestamp, twin {FINGERPRINT}, signature {FINGERPRINT}, traced boolean"
+    A record is a resend if one with the same content arrived at most `within` before it. Those twins are kept in
+    periods of that length, so a late record is judged against its own time, and may turn a later one into a resend.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = HOUR, batch: timedelta = AGGREGATE_BATCH):
-        super().__init__(spark, folder, batch)
+        if within % batch:
+            raise ValueError("The time within which a record is a resend must be a whole number of batches.")
+        super().__init__(spark, folder)
         schema = "first_record_id bigint, batch_end timestamp, kept_records bigint, number bigint"
-        self.signatures = Table(spark, f"{folder}/signatures", schema)
-        self.stale = Table(spark, f"{folder}/stale", "record_id bigint, arrived_at timestamp")
-        self._twins = Table(spark, f"{folder}/twins", f"twin {FINGERPRINT}, arrived_at timestamp")
-        self._within = within
+        self.signatures = self.by_period("signatures", schema)
+        self._twins = self.by_period("twins", f"twin {FINGERPRINT}, first {_FIRST}, last_arrival timestamp")
+        self.trigger, self._within = batch, within
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("signature", fingerprint(SIGNATURE)).select(
-            "record_id",
-            "arrived_at",
             fingerprint(["signature", "logged_at", "host", "message"]).alias("twin"),
-            "signature",
-            has_trace().alias("traced"),
+            period_of("arrived_at", self._within),
+            F.struct("arrived_at", "record_id", "signature", has_trace().alias("traced")).alias("first"),
+            F.col("arrived_at").alias("last_arrival"),
         )
 
-    def deliver(self, delivery: Delivery) -> dict[str, str | int]:
-        records, remembered = delivery.rows, self._twins.empty()
-        if delivery.memory:
-            is_stale = F.unix_millis("arrived_at") < delivery.memory["since"]
-            self.stale.write_if_any(delivery.name, records.where(is_stale))
-            records, remembered = records.where(~is_stale), self._twins.read(delivery.memory["twins"])
-        judged = materialize(judge_sends(records, remembered, self._within))
-        counts = (
-            judged.where("kept IS NOT NULL")
-            .select("kept.*")
-            .groupBy(batch_end(), "signature")
-            .agg(
-                F.min("record_id").alias("first_record_id"),
-                F.count("*").alias("kept_records"),
-                F.count_if("traced").alias("number"),
-            )
-        )
-        since = delivery.last_batch - millis(self._within)
-        recent = judged.where(F.unix_millis("last_arrival") >= since).withColumnRenamed("last_arrival", "arrived_at")
-        concurrently(
-            self.spark,
-            lambda: self.signatures.write(delivery.name, counts),
-            lambda: self._twins.write(delivery.name, recent),
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        name, step = epoch_name(epoch), millis(self._within)
+        periods = self._twins.merge(name, rows, reduce_sends)
+        if not periods:
+            return
+        revised = {period + shift for period in periods for shift in (0, step)}
+        twins = self._twins.read(revised.union(period - step for period in periods))
+        kept = first_sends(twins, self._within).where(F.col(PERIOD).isin(revised))
+        counts = with_batch(kept, self.trigger).groupBy(PERIOD, batch_end(), "signature").agg(
+            F.min("record_id").alias("first_record_id"),
+            F.count("*").alias("kept_records"),
+            F.count_if("traced").alias("number"),
         )
-        return {"twins": delivery.name, "since": since}
+        self.signatures.replace(name, counts, revised)

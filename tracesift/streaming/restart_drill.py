@@ -1,14 +1,16 @@
-"""A recovery drill for the aggregator, and the audit that shows whether its three folders agree."""
+"""Recovery drills, which stop a job at an awkward moment and restart it, and the audit of the aggregator's folders."""
 
 from functools import reduce
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracesift.operators.signatures import batch_end
 from tracesift.sources.feeds import Feed
 from tracesift.streaming.aggregator import Aggregator
+from tracesift.streaming.job import StreamJob
+from tracesift.streaming.loader import SignatureLoader
 
 
 class PlannedStop(Exception):
@@ -18,31 +20,29 @@ class PlannedStop(Exception):
 class StoppingAggregator(Aggregator):
     """An aggregator that stops when its first batches are in both CSV folders, but not yet in the store."""
 
-    stopped = False
-
-    def publish(self, name: str, signatures: DataFrame) -> None:
-        self.stopped = True
+    def publish(self, name: str, signatures: DataFrame, batch_ids: list[int]) -> None:
         raise PlannedStop(f"Recovery drill: stopping before {name} reaches the signature store.")
 
 
-def run_drill(spark: SparkSession, table: Feed, folder: str) -> Aggregator:
-    """Replay a table of messages with one stop between the writes, and a restart from the saved progress."""
-    doomed, job = StoppingAggregator(spark, folder), Aggregator(spark, folder)
-    slices = max(2, table.slices_needed(spark))
-    deliveries = job.deliveries(table, slices)
-    for delivered in deliveries:
-        try:
-            doomed.catch_up(delivered)
-        except StreamingQueryException:
-            if not doomed.stopped:
-                raise
-            break
-    # Messages go on arriving while the job is down.
-    job.catch_up(next(deliveries, delivered))
+class StoppingLoader(SignatureLoader):
+    """A loader that stops after its first append, before Spark has noted it, so that the append is tried again."""
+
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        super().process(rows, epoch)
+        raise PlannedStop(f"Recovery drill: stopping after micro-batch {epoch}.")
+
+
+def run_drill(doomed: StreamJob, job: StreamJob, table: Feed, parts: int = 2) -> None:
+    """Deliver a table in unordered `parts`: the first to `doomed`, and the rest to `job`, which has the same folder."""
+    deliveries = table.in_parts(job.spark, job.input_schema, parts, f"{job.folder}/inbox")
+    try:
+        doomed.catch_up(next(deliveries))
+    except StreamingQueryException as error:
+        if PlannedStop.__name__ not in str(error):
+            raise
     for delivered in deliveries:
         job.catch_up(delivered)
     job.finish()
-    return job
 
 
 def audit(job: Aggregator) -> DataFrame:

@@ -1,47 +1,51 @@
 """Turn a stream of console lines into log records."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracesift.defaults import MONITOR_BATCH
 from tracesift.operators.console import PIECES, as_log_records, assemble, line_pieces
 from tracesift.schema import CONSOLE_LINES, LOG_FIELDS, strings
 from tracesift.session import concurrently, materialize
-from tracesift.sources.tables import Table
-from tracesift.streaming.job import Output, StreamJob, epoch_name
+from tracesift.streaming.job import PERIOD, StreamJob, epoch_name, period_of
 
 
 class TraceAssembler(StreamJob):
-    """Appends a record to `finished` once its host sends the next header. Until then it waits, across restarts.
+    """Assembles each period's lines on their own, and again whenever it gets more.
 
-    The waiting records are a table rather than per-host operator state, which would pass all lines of a busy host
-    through one task.
+    A record is in `finished` once its host has sent the next header within the period. A host's last record of a
+    period, and its lines before the period's first header, are in `open`, and `records` joins those up. These are
+    tables rather than per-host operator state, which would pass all lines of a busy host through one task.
     """
 
     input_schema = CONSOLE_LINES
-    arrival_order = ("arrived_at", "line_id")
     trigger = MONITOR_BATCH
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, period: timedelta = timedelta(minutes=5)):
         super().__init__(spark, folder)
         schema = f"line_id bigint, host string, arrived_at timestamp, {strings(LOG_FIELDS)}, trace_lines bigint"
-        self.finished = Table(spark, f"{folder}/records", schema)
-        self._open = Table(spark, f"{folder}/open", PIECES)
-
-    def outputs(self, stream: DataFrame) -> list[Output]:
-        return [Output("records", line_pieces(stream), self._assemble)]
-
-    def _assemble(self, pieces: DataFrame, epoch: int) -> None:
-        if epoch:
-            pieces = pieces.unionByName(self._open.read(epoch_name(epoch - 1)))
-        records = materialize(assemble(pieces))
-        concurrently(
-            self.spark,
-            lambda: self.finished.write(epoch_name(epoch), as_log_records(records.where("NOT is_open"))),
-            lambda: self._open.write(epoch_name(epoch), records.where("is_open")),
-        )
+        self.finished = self.by_period("finished", schema)
+        self._open = self.by_period("open", PIECES)
+        self._seen = self.by_period("seen", PIECES)
+        self._period = period_of("arrived_at", period)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return line_pieces(stream).select("*", self._period)
+
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        name = epoch_name(epoch)
+        if periods := self._seen.append(name, rows):
+            pieces = materialize(assemble(self._seen.read(periods), ["host", PERIOD]))
+            is_finished = F.col("header").isNotNull() & ~F.col("is_last")
+            finished = as_log_records(pieces.where(is_finished)).select("*", self._period)
+            concurrently(
+                self.spark,
+                lambda: self.finished.replace(name, finished),
+                lambda: self._open.replace(name, pieces.where(~is_finished)),
+            )
 
     def records(self) -> DataFrame:
-        """The finished records, and each host's last one as it stands."""
-        epochs = [commit for commit in self.finished.commits() if self._open.has(commit.name)]
-        still_open = self._open.read(epochs[-1].name) if epochs else self._open.empty()
-        return self.finished.read_commits(epochs).unionByName(as_log_records(still_open))
+        """All records, each host's last one as it stands. Call this between micro-batches."""
+        return self.finished.read().drop(PERIOD).unionByName(as_log_records(assemble(self._open.read())))

@@ -1,93 +1,78 @@
-"""Signature counts over event-time, sliding and session windows, kept in Spark's state store.
+"""Signature counts over event-time, sliding and session windows.
 
-All three aggregate before they shuffle, so a signature that floods the log adds one row per task to the state.
-A watermark clears old windows. `disorder` is how far arrival times may run backwards within the stream; a record
-that is further out of order may find its window cleared, and is then not counted.
+All three aggregate before they shuffle, so a signature that floods the log adds one row per task and window. The
+windows are tables rather than watermarked state, so a record is merged into its window however late it comes.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracesift.defaults import AGGREGATE_BATCH, MIN_REPEATS
 from tracesift.functions.keys import FINGERPRINT, fingerprint
-from tracesift.functions.times import interval, micros
+from tracesift.functions.times import HOUR, interval, micros, window_end_millis, window_start
 from tracesift.operators.signatures import has_trace, is_frequent
 from tracesift.schema import LOG_RECORDS, SIGNATURE, SIGNATURE_HEAD, strings
+from tracesift.session import concurrently, materialize_measured
 from tracesift.sources.tables import Table
-from tracesift.streaming.job import Output, RecordStreamJob, UpsertTable, epoch_name, stateful_sink
+from tracesift.streaming.job import PERIOD, RecordStreamJob, epoch_name, period_of
 
-DISORDER = timedelta(minutes=10)
+_COUNTED = f"signature {FINGERPRINT}, first_record_id bigint, {strings(SIGNATURE_HEAD)}, number bigint"
 
-# State lives on disk rather than on the heap, since a backlog can open very many windows at once.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-# In update mode, a micro-batch without new rows would only clear state, which the next one does anyway.
-_UPDATES_ONLY = {**_STATE_ON_DISK, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-_COUNTED = f"signature {FINGERPRINT}, first_record_id bigint, {strings(SIGNATURE_HEAD)}, number bigint"
-_WINDOW_KEY = ("window_end", "signature")
+def _as_counts(records: DataFrame, *more: Column | str) -> DataFrame:
+    """Each record as a count of one, or of none if it has no trace."""
+    first, number = F.col("record_id").alias("first_record_id"), has_trace().cast("bigint").alias("number")
+    return records.select(fingerprint(SIGNATURE).alias("signature"), first, *SIGNATURE_HEAD, number, *more)
 
 
-def _signature() -> Column:
-    return fingerprint(SIGNATURE).alias("signature")
+def _totals() -> tuple[Column, Column]:
+    return F.min("first_record_id").alias("first_record_id"), F.sum("number").alias("number")
 
 
 class EventTimeSignatures(RecordStreamJob):
     """Counts signatures by the time they were logged, into `windows`.
 
-    A record whose clock is missing, or more than `tolerance` away from its arrival, goes to `rejected`. That happens
-    ahead of the watermark, so a clock that runs a year fast can't make other records late.
+    A record whose clock is missing, or more than `tolerance` away from its own arrival, goes to `rejected`.
     """
 
-    settings = _UPDATES_ONLY
-
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         window: timedelta = AGGREGATE_BATCH,
         tolerance: timedelta = timedelta(minutes=10),
-        disorder: timedelta = DISORDER,
+        period: timedelta = HOUR,
     ):
         super().__init__(spark, folder)
-        schema = f"window_end timestamp, {_COUNTED}, message string"
-        self.windows = UpsertTable(spark, f"{folder}/windows", schema, _WINDOW_KEY)
+        self.windows = self.by_period("windows", f"window_end timestamp, {_COUNTED}, message string")
         self.rejected = Table(spark, f"{folder}/rejected", f"{LOG_RECORDS}, reason string")
-        self._window, self._tolerance, self._disorder = window, tolerance, disorder
+        self._window, self._tolerance, self._period = window, tolerance, period
 
-    def outputs(self, stream: DataFrame) -> list[Output]:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         lag, allowed = F.unix_micros("arrived_at") - F.unix_micros("logged_at"), micros(self._tolerance)
         reason = F.when(lag.isNull(), "no_clock").when(lag > allowed, "late").when(lag < -allowed, "early")
-        judged = stream.withColumn("reason", reason)
-        first = F.min(F.struct(F.col("record_id").alias("first_record_id"), *SIGNATURE_HEAD, "message"))
-        counts = (
-            judged.where("reason IS NULL")
-            # The clock that leads may run ahead by the tolerance while another runs behind by as much.
-            .withWatermark("logged_at", interval(2 * self._tolerance + self._disorder))
-            .groupBy(F.window("logged_at", interval(self._window)), _signature())
-            .agg(first.alias("first"), F.count("stack_trace_01").alias("number"))
-            .selectExpr("window.end AS window_end", "signature", "first.*", "number")
+        return stream.withColumn("reason", reason)
+
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        end = F.timestamp_millis(window_end_millis("logged_at", self._window))
+        counts = _as_counts(rows.where("reason IS NULL"), "message", end.alias("window_end"), period_of(end, self._period))
+        concurrently(
+            self.spark,
+            lambda: self.windows.merge(epoch_name(epoch), counts, self._add_up),
+            lambda: self.rejected.write_if_any(epoch_name(epoch), rows.where("reason IS NOT NULL")),
         )
-        return [
-            Output("windows", counts, stateful_sink(self.windows, self.windows.upsert), "update"),
-            Output("rejected", judged.where("reason IS NOT NULL"), self._reject),
-        ]
 
-    def _reject(self, records: DataFrame, epoch: int) -> None:
-        self.rejected.write(epoch_name(epoch), records)
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        key, first = [PERIOD, "window_end", "signature"], F.struct("first_record_id", *SIGNATURE_HEAD, "message")
+        summed = counts.groupBy(*key).agg(F.min(first).alias("first"), F.sum("number").alias("number"))
+        return summed.select(*key, "first.*", "number")
 
 
 class SlidingFrequent(RecordStreamJob):
-    """Finds signatures that are frequent in overlapping windows, and so also bursts that a batch border splits."""
-
-    settings = _UPDATES_ONLY
+    """Counts signatures in overlapping `windows`, and so also finds the bursts that a batch border splits."""
 
     def __init__(
         self,
@@ -95,70 +80,67 @@ class SlidingFrequent(RecordStreamJob):
         folder: str,
         window: timedelta = AGGREGATE_BATCH,
         slide: timedelta = timedelta(seconds=30),
-        min_repeats: int = MIN_REPEATS,
-        disorder: timedelta = DISORDER,
+        period: timedelta = HOUR,
     ):
         super().__init__(spark, folder)
-        self.windows = UpsertTable(spark, f"{folder}/windows", f"window_end timestamp, {_COUNTED}", _WINDOW_KEY)
+        self.windows = self.by_period("windows", f"window_end timestamp, {_COUNTED}")
         self.trigger = slide
-        self._window, self._min_repeats, self._disorder = window, min_repeats, disorder
-
-    def outputs(self, stream: DataFrame) -> list[Output]:
-        windows = F.window("arrived_at", interval(self._window), interval(self.trigger))
-        frequent = (
-            stream.where(has_trace())
-            .select("record_id", "arrived_at", _signature(), *SIGNATURE_HEAD)
-            .withWatermark("arrived_at", interval(self._disorder))
-            .groupBy(windows, "signature", *SIGNATURE_HEAD)
-            .agg(F.min("record_id").alias("first_record_id"), F.count("*").alias("number"))
-            .where(is_frequent(self._min_repeats))
-            .withColumn("window_end", F.col("window.end"))
-        )
-        return [Output("windows", frequent, stateful_sink(self.windows, self.windows.upsert), "update")]
+        self._window, self._period = window, period
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _as_counts(stream.where(has_trace()), "arrived_at")
+
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        end = F.window("arrived_at", interval(self._window), interval(self.trigger))["end"]
+        counts = rows.withColumn("window_end", end).select("*", period_of("window_end", self._period))
+        self.windows.merge(epoch_name(epoch), counts, self._add_up)
+
+    def frequent(self, min_repeats: int = MIN_REPEATS) -> DataFrame:
+        return self.windows.read().where(is_frequent(min_repeats))
+
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(PERIOD, "window_end", "signature", *SIGNATURE_HEAD).agg(*_totals())
 
 
 class SignatureEpisodes(RecordStreamJob):
-    """Joins a signature's records into episodes, which end at a silence of more than `gap`.
+    """Joins a signature's records into `episodes`, which end at a silence of more than `gap`.
 
-    An episode is appended to `ended` once the watermark has passed it. Until then it is in the state store.
+    An episode is stored in the period of its last record, so new records can only touch those from their own time on.
     """
 
-    settings = {**_STATE_ON_DISK, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        gap: timedelta = AGGREGATE_BATCH,
-        min_repeats: int = MIN_REPEATS,
-        disorder: timedelta = DISORDER,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = AGGREGATE_BATCH, period: timedelta = HOUR):
         super().__init__(spark, folder)
-        self.ended = Table(spark, f"{folder}/episodes", f"{_COUNTED}, started_at timestamp, ended_at timestamp")
-        self._gap, self._min_repeats, self._disorder = gap, min_repeats, disorder
-
-    def outputs(self, stream: DataFrame) -> list[Output]:
-        sessions = (
-            stream.where(has_trace())
-            .select("record_id", "arrived_at", _signature(), *SIGNATURE_HEAD)
-            .withWatermark("arrived_at", interval(self._disorder))
-            .groupBy("signature", *SIGNATURE_HEAD, F.session_window("arrived_at", interval(self._gap)))
-            .agg(F.min("record_id").alias("first_record_id"), F.count("*").alias("number"))
+        self.episodes = self.by_period("episodes", f"{_COUNTED}, started_at timestamp, ended_at timestamp")
+        self._gap, self._period = gap, period
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        span = (F.col("arrived_at").alias(name) for name in ("started_at", "ended_at"))
+        return _as_counts(stream.where(has_trace()), *span)
+
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        # Records within one stretch as long as the gap belong together, so the clock bounds a signature's rows.
+        stretches = self._join(rows.withColumn("episode", window_start("started_at", self._gap)))
+        reach = F.timestamp_micros(F.unix_micros("started_at") - micros(self._gap))
+        stretches, first = materialize_measured(stretches, F.min(window_end_millis(reach, self._period)))
+        if first is None:
+            return
+        touched = [period for period in self.episodes.keys() if period >= first]
+        in_order = Window.partitionBy("signature").orderBy("started_at")
+        heard_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        numbered = (
+            stretches.unionByName(self.episodes.read(touched).drop(PERIOD))
+            .withColumn("follows_silence", F.unix_micros("started_at") - F.unix_micros(heard_until) > micros(self._gap))
+            .withColumn("episode", F.count_if("follows_silence").over(in_order))
         )
-        return [Output("episodes", self._as_episodes(sessions), stateful_sink(self.ended, self._append))]
-
-    def _append(self, episodes: DataFrame, epoch: int) -> None:
-        self.ended.write(epoch_name(epoch), episodes)
-
-    def _as_episodes(self, sessions: DataFrame) -> DataFrame:
-        last_arrival = F.timestamp_micros(F.unix_micros("session_window.end") - micros(self._gap))
-        span = {"started_at": F.col("session_window.start"), "ended_at": last_arrival}
-        return sessions.where(is_frequent(self._min_repeats)).withColumns(span).select(*self.ended.schema.names)
-
-    def episodes(self) -> DataFrame:
-        """The ended episodes and the open ones as they stand. Call this while the job isn't running."""
-        if not self.ended.names():
-            return self.ended.empty()
-        state = self.spark.read.format("statestore").load(f"{self.folder}/progress/episodes").select("value.*")
-        still_open = self._as_episodes(state.withColumnsRenamed({"min": "first_record_id", "count": "number"}))
-        return self.ended.read().unionByName(still_open)
+        episodes = self._join(numbered).select("*", period_of("ended_at", self._period))
+        self.episodes.replace(epoch_name(epoch), episodes, touched)
+
+    def frequent(self, min_repeats: int = MIN_REPEATS) -> DataFrame:
+        """The episodes with enough records, those that are still open included."""
+        return self.episodes.read().where(is_frequent(min_repeats))
+
+    @staticmethod
+    def _join(parts: DataFrame) -> DataFrame:
+        span = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+        return parts.groupBy("signature", *SIGNATURE_HEAD, "episode").agg(*_totals(), *span).drop("episode")
