@@ -12,7 +12,7 @@ from tests import brute_force as brute
 from tests.compare import assert_rows, assert_same, dicts
 from tracesift.operators.centres import BroadcastCentres, Centres, ShuffledCentres
 from tracesift.operators.cluster_reports import silhouettes
-from tracesift.operators.kmeans import CANDIDATES, CENTRES_PER_CELL, fit_centres, refine
+from tracesift.operators.kmeans import CENTRES_PER_CELL, fit_centres, refine
 from tracesift.operators.neighbours import Search, nearest_known
 from tracesift.operators.scores import describe_outliers, flag_outliers, flag_representatives, model_errors
 from tracesift.schema import CENTRE_ENTRIES
@@ -64,13 +64,29 @@ def test_a_centre_that_moves_to_the_origin_is_kept(spark):
 
 
 def test_a_fit_is_as_good_as_that_of_mllib_and_ignores_partitioning(spark):
-    points = points_of(spark, blobs(CANDIDATES + 2000, 4))
+    points = points_of(spark, blobs(6096, 4))
     fits = [fit_centres(points.repartition(count), 4) for count in (1, 7)]
     assert_same(fits[0].entries(), fits[1].entries())
     mllib = KMeans(k=4, seed=10).fit(points.select(array_to_vector("weights").alias("features")))
     assert model_errors(fits[0].assign(points)).first().total_squared_error <= 1.01 * mllib.summary.trainingCost
 
 
+def test_every_round_of_a_fit_takes_all_points(spark):
+    coordinates = np.random.default_rng(2).normal(0, 1, (5000, 3))
+    points = points_of(spark, coordinates)
+    start, fitted = (
+        np.array([row[2] for row in sorted(fit.entries().select("cluster_id", "bucket_no", "weight").collect())])
+        for fit in (fit_centres(points, 3, max_iterations=0), fit_centres(points, 3))
+    )
+    centres = start.reshape(3, 3)
+    assert all(centre in coordinates.tolist() for centre in centres.tolist())
+    for _ in range(20):
+        labels = brute.all_distances(coordinates, centres).argmin(axis=1)
+        before, centres = centres, np.array([coordinates[labels == label].mean(axis=0) for label in range(3)])
+    assert np.abs(centres - before).max() > 1e-4
+    assert fitted == pytest.approx(centres.ravel())
+
+
 def test_a_fit_in_cells_is_the_same_under_the_plans_for_large_data(spark):
     points, k = points_of(spark, blobs(3000, 30)), CENTRES_PER_CELL + 22
     expected = fit_centres(points, k).entries()
@@ -114,12 +130,16 @@ def test_silhouettes_where_they_are_undefined(spark, coordinates, clusters, expe
     assert_rows(silhouettes(assigned), expected)
 
 
-def test_a_neighbour_search_that_misses_its_aim_becomes_exact(spark):
-    coordinates = np.random.default_rng(1).normal(0, 1, (3000, 12))
-    weak = Search(slack=1.0001, recall=1.0, orderings=1, reach=1, attempts=2)
-    matches = nearest_known(points_of(spark, coordinates), "id", F.col("id") <= 1000, weak)
-    distances = brute.all_distances(coordinates[1000:], coordinates[:1000])
-    assert_rows(matches, [(1001 + n, int(row.argmin()) + 1, float(row.min())) for n, row in enumerate(distances)])
+def test_a_neighbour_search_widens_while_it_gains(spark):
+    coordinates = np.random.default_rng(1).normal(0, 1, (400, 12))
+    distances = brute.all_distances(coordinates[200:], coordinates[:200])
+    shares = []
+    for gain in (1e9, 1.0):
+        matches = dicts(nearest_known(points_of(spark, coordinates), "id", F.col("id") <= 200, Search(gain, 1, 2)))
+        found = {row["id"] - 201: distances[row["id"] - 201, row["known_id"] - 1] for row in matches}
+        assert {row["id"] - 201: row["square_distance"] for row in matches} == pytest.approx(found, abs=1e-6)
+        shares.append(np.mean([found[row] == least for row, least in enumerate(distances.min(axis=1))]))
+    assert shares[0] < shares[1]
 
 
 @pytest.mark.parametrize("known, answers", [("false", {}), ("true", {}), ("id = 1", {0.0: 1, 2.0: 1})])

@@ -7,31 +7,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
 
-from tracesift.defaults import TOLERANCE
 from tracesift.functions.sparse import Vectors, nearest
 
 # Made-up buckets under which a cluster's rows and their squared distances are summed along with its vectors.
 JOINED, SQUARED_ERROR = -1, -2
 
-Amount = Column | float
-
-
-@dataclass(frozen=True)
-class StopRule:
-    """When a model has settled.
-
-    That is after a move that takes no centre farther than `tolerance`, or that lowers the model's squared error by
-    less than the share `min_gain`. The test works on numbers and on columns alike.
-    """
-
-    tolerance: float = TOLERANCE
-    min_gain: float = 0.0
-
-    def is_met(self, largest_square_shift: Amount, gain: Amount, squared_error: Amount) -> Column | bool:
-        return (largest_square_shift <= self.tolerance**2) | (gain < self.min_gain * squared_error)
-
 
 @dataclass(frozen=True)
 class CentreSet:
@@ -78,8 +59,8 @@ class CentreSet:
             "total": np.concatenate((sums.weights, joined, squared_error)),
         }
 
-    def moved(self, totals: pa.Table, stop: StopRule | None, keep_members: bool) -> tuple[CentreSet, bool]:
-        """The centres at the means that `totals` sums up, and whether that move meets `stop`."""
+    def moved(self, totals: pa.Table, keep_members: bool) -> tuple[CentreSet, float]:
+        """The centres at the means that `totals` sums up, and how far the farthest has moved."""
         owners = np.searchsorted(self.ids, totals["cluster_id"].to_numpy())
         buckets, sums, count = totals["bucket_no"].to_numpy(), totals["total"].to_numpy(), len(self.ids)
         joined = np.bincount(owners, sums * (buckets == JOINED), count)
@@ -88,5 +69,4 @@ class CentreSet:
         added = Vectors.from_entries(count, owners[real], buckets[real], sums[real] / members[owners[real]])
         vectors = added.plus(self.vectors, 1 - joined / np.maximum(members, 1))
         shifts = vectors.plus(self.vectors, np.full(count, -1.0)).square_norms()
-        settled = stop is not None and stop.is_met(shifts.max(), joined @ shifts, sums[buckets == SQUARED_ERROR].sum())
-        return CentreSet(self.ids, members.astype(np.int64), vectors), settled
+        return CentreSet(self.ids, members.astype(np.int64), vectors), np.sqrt(shifts.max())

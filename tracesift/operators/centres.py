@@ -9,6 +9,7 @@ broadcast and the vectors stay where they are. Larger ones remain a table and me
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from functools import cached_property
@@ -19,14 +20,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracesift.defaults import DECIMALS
-from tracesift.functions.centre_set import JOINED, SQUARED_ERROR, CentreSet, StopRule
+from tracesift.defaults import BUCKETS, DECIMALS
+from tracesift.functions.centre_set import JOINED, SQUARED_ERROR, CentreSet
 from tracesift.functions.evaluation import once
-from tracesift.functions.keys import hash_slot
+from tracesift.functions.keys import fingerprint, hash_slot
 from tracesift.functions.sparse import Vectors, positions_by_key
 from tracesift.operators.features import explode_entries
 from tracesift.operators.lookups import Lookup
-from tracesift.session import CENTRE_WEIGHTS, materialize
+from tracesift.session import CENTRE_WEIGHTS, materialize, materialize_measured
 
 MODEL = "model"
 ONLY_MODEL = "all"
@@ -47,16 +48,19 @@ class Centres(ABC):
     """The centres of one or more models."""
 
     @staticmethod
-    def of(entries: DataFrame) -> Centres:
-        """Centres from rows of `cluster_id`, `bucket_no` and `weight`, and optionally `model` and `members`."""
+    def of(entries: DataFrame, most_rows: float = math.inf) -> Centres:
+        """Centres from rows of `cluster_id`, `bucket_no` and `weight`, and optionally `model` and `members`.
+
+        A known bound `most_rows` may spare counting them.
+        """
         members = F.col("members") if "members" in entries.columns else F.lit(0)
         entries = entries.select(
             model_of(entries), "cluster_id", members.cast("bigint").alias("members"), "bucket_no", "weight"
         )
-        small = _fetch_if_small(entries)
-        if small is None:
-            return ShuffledCentres(materialize(entries))
-        models = {model: CentreSet.from_entries(small.take(rows)) for model, rows in positions_by_key(small[MODEL])}
+        found = _fetch_if_small(entries, most_rows)
+        if isinstance(found, DataFrame):
+            return ShuffledCentres(found)
+        models = {model: CentreSet.from_entries(found.take(rows)) for model, rows in positions_by_key(found[MODEL])}
         return BroadcastCentres(entries.sparkSession, models)
 
     @abstractmethod
@@ -80,11 +84,11 @@ class Centres(ABC):
         """`sum_clusters` over the points nearest to each centre, for the models that haven't settled."""
 
     @abstractmethod
-    def move(self, totals: DataFrame, stop: StopRule | None = None, *, keep_members: bool = False) -> Centres:
+    def move(self, totals: DataFrame, tolerance: float | None = None, *, keep_members: bool = False) -> Centres:
         """Move each centre to the mean of the points that `totals` sums up for it; one without points stays.
 
-        With `keep_members`, a centre's earlier members stay in the mean. A model that meets `stop` has settled and
-        is not moved again, so its result doesn't depend on the other models.
+        With `keep_members`, a centre's earlier members stay in the mean. A model none of whose centres moves by more
+        than `tolerance` has settled and is not moved again, so its result doesn't depend on the other models.
         """
 
     def assign(self, points: DataFrame) -> DataFrame:
@@ -96,6 +100,12 @@ class Centres(ABC):
         """The result of `assign` without the vectors, stored so that it can be read several times."""
         return materialize(self.assign(points).drop("buckets", "weights"))
 
+    def score_distinct(self, points: DataFrame) -> DataFrame:
+        """Like `score`, but each different vector is measured once, which pays when there are many centres."""
+        keyed = points.withColumns({MODEL: model_of(points), "vector": fingerprint(["buckets", "weights"])})
+        scores = self.assign(keyed.select(MODEL, "vector", "buckets", "weights").distinct()).drop("buckets", "weights")
+        return materialize(Lookup(scores, [MODEL, "vector"]).join(keyed.drop("buckets", "weights")).drop("vector"))
+
     def clusters(self) -> DataFrame:
         """One row of `model` and `cluster_id` per centre."""
         return self.entries().select(*CLUSTER).distinct()
@@ -128,10 +138,12 @@ def mean_centres(assigned: DataFrame) -> Centres:
     return Centres.of(means.withColumn("weight", F.expr("total / members")).where("bucket_no >= 0"))
 
 
-def _fetch_if_small(entries: DataFrame) -> pa.Table | None:
+def _fetch_if_small(entries: DataFrame, most_rows: float) -> pa.Table | DataFrame:
+    """The entries themselves if they are few enough to broadcast, and else a stored table of them."""
     limit = CENTRE_WEIGHTS.of(entries.sparkSession)
-    fetched = entries.limit(limit + 1).toArrow()
-    return fetched if fetched.num_rows <= limit else None
+    if most_rows > limit:
+        entries, most_rows = materialize_measured(entries, F.count("*"))
+    return entries.toArrow() if most_rows <= limit else entries
 
 
 class BroadcastCentres(Centres):
@@ -158,7 +170,7 @@ class BroadcastCentres(Centres):
             for name, model in self._models.items()
         ]
         vectors = pa.Table.from_batches(batches).combine_chunks() if batches else schema.empty_table()
-        return centre_entries(self._spark.createDataFrame(vectors).coalesce(1), list(columns))
+        return centre_entries(self._spark.createDataFrame(vectors), list(columns))
 
     def measure(self, points: DataFrame, skipped: Column) -> DataFrame:
         shared = self._shared
@@ -194,19 +206,18 @@ class BroadcastCentres(Centres):
         partial = vectors.mapInArrow(sum_batches, TOTALS)
         return partial.groupBy(*CLUSTER, "bucket_no").agg(F.expr("sum(total) AS total"))
 
-    def move(self, totals: DataFrame, stop: StopRule | None = None, *, keep_members: bool = False) -> Centres:
-        small = _fetch_if_small(totals)
-        if small is None:
+    def move(self, totals: DataFrame, tolerance: float | None = None, *, keep_members: bool = False) -> Centres:
+        found = _fetch_if_small(totals, (BUCKETS + 2) * sum(len(model.ids) for model in self._models.values()))
+        if isinstance(found, DataFrame):
             moving = self._spark.createDataFrame(pa.table({MODEL: pa.array(self._moving, pa.string())}))
             outgrown = ShuffledCentres(materialize(self.entries()), Lookup(moving, [MODEL]))
-            return outgrown.move(totals, stop, keep_members=keep_members)
+            return outgrown.move(found, tolerance, keep_members=keep_members)
 
-        models, unsettled = dict(self._models), set()
-        for name, rows in positions_by_key(small[MODEL]):
-            models[name], settled = models[name].moved(small.take(rows), stop, keep_members)
-            if not settled:
-                unsettled.add(name)
-        return BroadcastCentres(self._spark, models, self._moving if stop is None else frozenset(unsettled))
+        models, shifts = dict(self._models), {}
+        for name, rows in positions_by_key(found[MODEL]):
+            models[name], shifts[name] = models[name].moved(found.take(rows), keep_members)
+        moving = self._moving if tolerance is None else frozenset(name for name in shifts if shifts[name] > tolerance)
+        return BroadcastCentres(self._spark, models, moving)
 
 
 class ShuffledCentres(Centres):
@@ -279,7 +290,7 @@ class ShuffledCentres(Centres):
     def _of_moving_models(self, rows: DataFrame) -> DataFrame:
         return rows if self._moving is None else self._moving.join(rows, "left_semi")
 
-    def move(self, totals: DataFrame, stop: StopRule | None = None, *, keep_members: bool = False) -> Centres:
+    def move(self, totals: DataFrame, tolerance: float | None = None, *, keep_members: bool = False) -> Centres:
         cluster = Window.partitionBy(*CLUSTER)
         earlier = F.max("members").over(cluster) if keep_members else F.lit(0)
         moved = materialize(
@@ -295,17 +306,12 @@ class ShuffledCentres(Centres):
         entries = entries.selectExpr(*CLUSTER, "members", "bucket_no", "moved AS weight")
         if self._moving is not None:
             entries = materialize(entries.unionByName(self._moving.join(self._entries, "left_anti")))
-        return ShuffledCentres(entries, self._moving if stop is None else _still_moving(moved, stop))
+        return ShuffledCentres(entries, self._moving if tolerance is None else _still_moving(moved, tolerance))
 
 
-def _still_moving(moved: DataFrame, stop: StopRule) -> Lookup:
-    clusters = moved.where("joined > 0").groupBy(*CLUSTER, "joined")
-    progress = clusters.agg(
-        F.expr("sum(IF(bucket_no >= 0, power(moved - weight, 2), 0)) AS shift"),
-        F.expr(f"sum(IF(bucket_no = {SQUARED_ERROR}, total, 0)) AS error"),
-    )
-    met = stop.is_met(F.max("shift"), F.expr("sum(joined * shift)"), F.sum("error"))
-    return Lookup(progress.groupBy(MODEL).agg(met.alias("met")).where("NOT met").select(MODEL), [MODEL])
+def _still_moving(moved: DataFrame, tolerance: float) -> Lookup:
+    clusters = moved.where("bucket_no >= 0").groupBy(*CLUSTER).agg(F.expr("sqrt(sum(power(moved - weight, 2))) AS shift"))
+    return Lookup(clusters.where(F.col("shift") > tolerance).select(MODEL).distinct(), [MODEL])
 
 
 def centre_entries(vectors: DataFrame, keep: list[str]) -> DataFrame:

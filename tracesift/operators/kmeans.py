@@ -2,8 +2,8 @@
 
 MLlib's `KMeans` fits one model per call, holds dense centres, takes no starting centres, and gives results that
 change with the partitioning. The jobs here need a model per hour or window, a k that grows with the data, and warm
-starts. So Lloyd's iterations run as DataFrame jobs over all models together, and every random draw is a hash of the
-data: the same rows and seed give the same centres, up to floating-point rounding, on any cluster.
+starts. So the seeding and Lloyd's iterations run as DataFrame jobs over all rows of all models together, and every
+random draw is a hash of the data: the same rows and seed give the same centres, up to rounding, on any cluster.
 """
 
 from dataclasses import dataclass
@@ -13,27 +13,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracesift.defaults import DECIMALS, MAX_ITERATIONS, SEED
-from tracesift.functions.centre_set import StopRule
+from tracesift.defaults import DECIMALS, MAX_ITERATIONS, SEED, TOLERANCE
 from tracesift.functions.keys import hash_fraction
-from tracesift.functions.sparse import Vectors, distance_blocks, nearest
+from tracesift.functions.sparse import Vectors, distance_blocks
 from tracesift.operators.centres import CLUSTER, MODEL, Centres, centre_entries, model_of
-from tracesift.operators.features import square_norm
-from tracesift.operators.lookups import Lookup
-from tracesift.operators.ranking import running_totals
+from tracesift.operators.features import wording
+from tracesift.operators.ranking import running_totals, top_rows
 from tracesift.session import materialize_measured
 
-# Starting centres are picked among this many different vectors, or this many per centre if that is more.
-CANDIDATES = 4096
-CANDIDATES_PER_CENTRE = 16
-# One task picks at most this many centres. A model that needs more is cut into cells that each pick their share.
+# Each round of the seeding draws k candidates, and this many more.
+SEEDING_ROUNDS = 3
+SPARE_CANDIDATES = 32
+# The candidates are shared out among cells that each pick at most this many centres, each the best of a few trials.
 CENTRES_PER_CELL = 128
-# Each starting centre is the best of this many draws, which are made for at most this many centres at a time.
 TRIALS = 6
-PICKED_TOGETHER = 48
-
-# A fresh fit also ends once an iteration lowers the error by under 0.1%: another pass over the data wouldn't pay.
-FIT_STOP = StopRule(min_gain=1e-3)
 
 
 @dataclass(frozen=True)
@@ -43,12 +36,15 @@ class Fit:
 
 
 def refine(
-    points: DataFrame, centres: Centres, max_iterations: int = MAX_ITERATIONS, stop: StopRule = StopRule()
+    points: DataFrame, centres: Centres, max_iterations: int = MAX_ITERATIONS, tolerance: float = TOLERANCE
 ) -> Fit:
-    """Run Lloyd's iterations from `centres`, which keep their ids. Each reads all of `points` once."""
+    """Run Lloyd's iterations from `centres`, which keep their ids. Each reads all of `points` once.
+
+    A model stops once none of its centres moves by more than `tolerance`, or after `max_iterations`.
+    """
     iterations = 0
     while iterations < max_iterations and not centres.settled:
-        centres = centres.move(centres.sum_nearest(points), stop)
+        centres = centres.move(centres.sum_nearest(points), tolerance)
         iterations += 1
     return Fit(centres, iterations)
 
@@ -63,99 +59,76 @@ def fit_centres(
 ) -> Centres:
     """Fit `k` centres to each model's points, or fewer if it has fewer different vectors. Repeated points count.
 
-    `k` and `seed` may be columns that are constant within a model.
+    `k` and `seed` may be columns that are constant within a model. The start is k-means|| (Bahmani et al., 2012).
     """
     settings = F.lit(k).cast("bigint").alias("k"), F.lit(seed).cast("bigint").alias("seed")
     distinct, largest_k = materialize_measured(distinct_points(points, *settings), F.max("k"))
-    candidates = _draw_candidates(distinct).withColumn("cell", F.lit(0))
-    if (largest_k or 0) > CENTRES_PER_CELL:
-        candidates = _cut_into_cells(candidates)
-    picked = candidates.groupBy(MODEL, "cell").applyInArrow(
+    cells = _cut_into_cells(_weighted_candidates(distinct, largest_k or 0))
+    picked = cells.groupBy(MODEL, "cell").applyInArrow(
         _pick_in_cell, "model string, cluster_id bigint, buckets array<int>, weights array<double>"
     )
-    return refine(distinct, Centres.of(centre_entries(picked, list(CLUSTER))), max_iterations, FIT_STOP).centres
+    return refine(distinct, _as_centres(picked)[1], max_iterations).centres
 
 
-def _draw_candidates(distinct: DataFrame) -> DataFrame:
-    """The vectors among which starting centres are picked. Only the start rests on this draw.
+def _as_centres(vectors: DataFrame) -> tuple[DataFrame, Centres]:
+    vectors, entries = materialize_measured(vectors, F.sum(F.size("buckets") + 1))
+    return vectors, Centres.of(centre_entries(vectors, list(CLUSTER)), most_rows=entries or 0)
 
-    Much copied vectors and long ones weigh most on the error, so they are the likeliest to be drawn.
-    """
-    distinct = distinct.withColumn("error", F.col("copies") * square_norm())
-    sizes = distinct.groupBy(MODEL).agg(
-        F.count("*").alias("vectors"), F.sum("copies").alias("points"), F.sum("error").alias("errors")
-    )
-    wanted = f"greatest({CANDIDATES}, {CANDIDATES_PER_CENTRE} * k)"
-    return (
-        Lookup(sizes, [MODEL])
-        .join(distinct)
-        .selectExpr(
-            "*",
-            f"least(1D, {wanted} * greatest(1 / vectors, copies / points, try_divide(error, errors))) AS chance",
-            f"ceil(least(k, vectors) / {CENTRES_PER_CELL}) AS cells",
-        )
-        .withColumn("draw", hash_fraction("seed", "buckets", "weights"))
-        .where("draw < chance")
-    )
 
+def _weighted_candidates(distinct: DataFrame, largest_k: int) -> DataFrame:
+    """Vectors drawn by their squared distance to those drawn before, each with the `mass` of points nearest to it."""
+    candidates, assigned = None, distinct.withColumn("square_distance", F.lit(1.0))
+    for number in range(SEEDING_ROUNDS):
+        # The first to finish a race of exponential times are a weighted draw without repeats.
+        chance = hash_fraction("seed", F.lit(number), "buckets", "weights")
+        time = -F.log1p(-chance) / (F.col("copies") * F.col("square_distance"))
+        racing = assigned.where("square_distance > 0").select(*distinct.columns, time.alias("time"))
+        drawn = top_rows(racing, [MODEL], ["time"], largest_k + SPARE_CANDIDATES).where(f"place <= k + {SPARE_CANDIDATES}")
+        drawn = drawn.selectExpr(*distinct.columns, f"bigint(place) * {SEEDING_ROUNDS} + {number} AS cluster_id")
+        candidates, centres = _as_centres(drawn if candidates is None else candidates.union(drawn))
+        assigned = centres.assign(distinct)
+    masses = assigned.groupBy(*CLUSTER).agg(F.sum("copies").alias("mass"))
+    return candidates.join(masses, list(CLUSTER))
 
-def _cut_into_cells(candidates: DataFrame) -> DataFrame:
-    """Cut each model's candidates into equal cells of similar vectors.
 
-    The sort key is a vector's buckets from light to heavy. Light buckets are common words, so texts with the same
-    wording come to lie together, whatever ids they hold.
-    """
-    keyed = candidates.selectExpr("*", "sort_array(arrays_zip(weights, buckets)).buckets AS wording", "1 AS drawn")
-    numbered = running_totals(keyed, [MODEL], ["wording", "draw"], ["drawn"]).drop("wording")
+def _cut_into_cells(candidates: DataFrame) -> DataFrame:
+    """Cut each model's candidates into equal cells of similar vectors, so that no task grows with k."""
+    keyed = candidates.select("*", wording().alias("wording"), F.lit(1).alias("drawn"))
+    numbered = running_totals(keyed, [MODEL], ["wording", "cluster_id"], ["drawn"]).drop("wording")
     # A cell is few bytes but much work, so adaptive execution is kept from merging cells into one task.
     tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cell = F.expr("(drawn_so_far - 1) * CAST(cells AS decimal(19)) div drawn_in_group")
-    return numbered.withColumn("cell", cell).repartition(tasks, MODEL, "cell")
+    return (
+        numbered.withColumn("cells", F.expr(f"ceil(least(k, drawn_in_group) / {CENTRES_PER_CELL})"))
+        .withColumn("cell", F.expr("(drawn_so_far - 1) * CAST(cells AS decimal(19)) div drawn_in_group"))
+        .repartition(tasks, MODEL, "cell")
+    )
 
 
 def _pick_in_cell(candidates: pa.Table) -> pa.Table:
-    candidates = candidates.sort_by("draw")
-    model, k, seed, cell, cells, different = (
-        candidates[name][0].as_py() for name in (MODEL, "k", "seed", "cell", "cells", "vectors")
+    candidates = candidates.sort_by("cluster_id")
+    model, k, seed, cell, cells, drawn = (
+        candidates[name][0].as_py() for name in (MODEL, "k", "seed", "cell", "cells", "drawn_in_group")
     )
     vectors = Vectors.from_arrow(candidates["buckets"], candidates["weights"])
-    masses = candidates["copies"].to_numpy() / candidates["chance"].to_numpy()
-    share = len(vectors) if different <= k else len(range(cell, k, cells))
-    picks = _spread_out(vectors, masses, share, np.random.default_rng([abs(seed), cell]))
-    centres = _settle(vectors, masses, picks)
-    ids = cell + cells * np.arange(len(centres))
-    return pa.table([pa.repeat(model, len(ids)), ids, *centres.to_arrow()], [*CLUSTER, "buckets", "weights"])
+    share = len(vectors) if drawn <= k else len(range(cell, k, cells))
+    picks = _spread_out(vectors, candidates["mass"].to_numpy(), share, np.random.default_rng([abs(seed), cell]))
+    ids = cell + cells * np.arange(len(picks))
+    return pa.table([pa.repeat(model, len(ids)), ids, *picks.to_arrow()], [*CLUSTER, "buckets", "weights"])
 
 
 def _spread_out(vectors: Vectors, masses: np.ndarray, count: int, random: np.random.Generator) -> Vectors:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007).
 
     Vectors are drawn by their squared distance to the centres so far, and of every few the one that lowers the error
-    most becomes a centre. The draws for several centres are made together, the more the later.
+    most becomes a centre.
     """
+    distances = np.vstack([block for _, block in distance_blocks(vectors, vectors)]).round(DECIMALS).clip(min=0)
+    np.fill_diagonal(distances, 0)
     picks, odds, gaps = [], masses, np.full(len(vectors), np.inf)
     while len(picks) < count and odds.any():
-        together = min(1 + len(picks) // 4, count - len(picks), PICKED_TOGETHER)
-        drawn = random.choice(len(vectors), (together, TRIALS), p=odds / odds.sum())
-        distances = np.vstack([block for _, block in distance_blocks(vectors, vectors.take(drawn.ravel()))])
-        for trials, to_trials in zip(drawn, distances.round(DECIMALS).clip(min=0).T.reshape(together, TRIALS, -1)):
-            narrowed = np.minimum(gaps, to_trials)
-            best = np.argmin(narrowed @ masses)
-            if gaps[trials[best]] > 0:
-                picks.append(trials[best])
-                gaps = narrowed[best]
-                gaps[picks[-1]] = 0
-        odds = masses * gaps
+        trials = random.choice(len(vectors), TRIALS, p=odds / odds.sum())
+        narrowed = np.minimum(gaps, distances[trials])
+        best = np.argmin(narrowed @ masses)
+        picks.append(trials[best])
+        gaps, odds = narrowed[best], masses * narrowed[best]
     return vectors.take(np.array(picks))
-
-
-def _settle(vectors: Vectors, masses: np.ndarray, centres: Vectors) -> Vectors:
-    """Settle the picks among the candidates first, which saves most of the passes over the whole data."""
-    labels = None
-    for _ in range(MAX_ITERATIONS):
-        previous, labels = labels, nearest(vectors, centres)[0]
-        totals = np.bincount(labels, masses, len(centres))
-        if np.array_equal(labels, previous) or not totals.all():
-            break
-        centres = vectors.sum_by(labels, len(centres), masses / totals[labels])
-    return centres

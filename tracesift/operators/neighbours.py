@@ -1,9 +1,8 @@
 """For each new vector, a very similar known one, in time that grows linearly with both sets.
 
 Vectors are sorted by weighted min-hashes, which puts similar ones close together, and each new vector is compared
-with the known ones around it. That has no buckets that could grow hot. The search then checks itself: a few new
-vectors are compared with all known ones, and while too many of them were served badly, it sorts again by other
-hashes. If that doesn't help, it falls back to the exact search.
+with the known ones around it. That has no buckets that could grow hot. The search is then repeated with other hashes,
+and ever wider for just those new vectors whose match the last attempt still improved markedly.
 """
 
 from collections.abc import Iterator
@@ -17,31 +16,31 @@ from pyspark.sql import functions as F
 from tracesift.defaults import DECIMALS
 from tracesift.functions.keys import fingerprint, hash_fraction
 from tracesift.functions.sparse import Vectors, nearest
-from tracesift.operators.centres import Centres, centre_entries
 from tracesift.operators.features import square_norm
 from tracesift.operators.lookups import Lookup
-from tracesift.session import concurrently, materialize, materialize_measured
+from tracesift.session import materialize_measured
 
 FOUND = "vector_id bigint, known_id bigint, distance double"
+SCANNED = ("vector_id", "known", "buckets", "weights")
 # How many min-hashes make up a sort key, and how many new vectors share one stretch of known ones.
 KEY_LENGTH = 6
 CHUNK_VECTORS = 128
+# A task scans stretches of this many times the reach, so that few vectors lie near their ends.
+STRETCH_REACHES = 32
+TASK_VECTORS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Search:
-    """The aim is that a share `recall` of the new vectors get a squared distance within `slack` times the least.
+    """An attempt sorts the vectors in `orderings` ways, and looks `reach` known vectors to either side.
 
-    Each of up to `attempts` sorts the vectors in `orderings` ways, and looks `reach` known vectors to either side.
-    The aim is checked on `probes` rows.
+    A new vector is settled by an attempt that doesn't cut its squared distance by the factor `gain`. From the third
+    attempt on, the reach doubles each time.
     """
 
-    slack: float = 1.2
-    recall: float = 0.96
+    gain: float = 1.1
     orderings: int = 4
     reach: int = 256
-    attempts: int = 6
-    probes: int = 500
 
 
 def nearest_known(rows: DataFrame, row_id: str, is_known: Column, search: Search = Search()) -> DataFrame:
@@ -56,58 +55,41 @@ def nearest_known(rows: DataFrame, row_id: str, is_known: Column, search: Search
         F.bool_or("known").alias("known"),
         F.min(hash_fraction(row_id)).alias("draw"),
     )
-    vectors, known_count = materialize_measured(named, F.count_if("known"))
+    vectors, (count, known_count) = materialize_measured(named, F.array(F.count("*"), F.count_if("known")))
     found = vectors.where("known").selectExpr("vector_id", "vector_id AS known_id", "0D AS distance")
-    if known_count:
-        found = found.unionByName(_search(vectors, search))
+    if 0 < known_count < count:
+        found = found.unionByName(_search(vectors, count, search))
     square_distance = F.round("distance", DECIMALS).alias("square_distance")
     answers = vectors.join(found, "vector_id").select("key", "known_id", square_distance)
     return Lookup(answers, ["key"]).join(rows.where("NOT known").select(row_id, "key")).drop("key")
 
 
-def _search(vectors: DataFrame, search: Search) -> DataFrame:
-    exact, found = concurrently(
-        vectors.sparkSession,
-        lambda: materialize(_best(_probe(vectors, search.probes))),
-        lambda: materialize(_best(_scan_orderings(vectors, 0, search))),
-    )
-    attempts = 1
-    while _recall(found, exact, search.slack) < search.recall:
-        if attempts == search.attempts:
-            return _search_exactly(vectors)
-        found = materialize(_best(found.unionByName(_scan_orderings(vectors, attempts, search))))
-        attempts += 1
-    return _best(found.unionByName(exact))
-
-
-def _best(found: DataFrame) -> DataFrame:
-    best = found.groupBy("vector_id").agg(F.min(F.struct("distance", "known_id")).alias("best"))
-    return best.select("vector_id", "best.known_id", "best.distance")
-
-
-def _recall(found: DataFrame, exact: DataFrame, slack: float) -> float:
-    probed = exact.selectExpr("vector_id", "distance AS least").join(found, "vector_id")
-    return probed.agg(F.expr(f"coalesce(avg(IF(distance <= {slack} * least, 1D, 0D)), 1D)")).first()[0]
-
-
-def _compare(new: pa.RecordBatch | pa.Table, known: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
+def _search(vectors: DataFrame, count: int, search: Search) -> DataFrame:
+    # A vector like no other is nearest to the shortest known one, so that is a candidate everywhere.
+    shortest = vectors.where("known").orderBy(square_norm(), "vector_id").limit(1).select(*SCANNED).toArrow()
+    searched, found, attempt, unsettled = vectors, None, 0, count
+    while unsettled:
+        orderings = range(attempt * search.orderings, (attempt + 1) * search.orderings)
+        offers = _scan(searched, count, orderings, search.reach << max(attempt - 1, 0), shortest)
+        offers = offers.withColumn("before", F.lit(float("inf")))
+        if found is not None:
+            offers = offers.union(found.select("vector_id", "known_id", "distance", "distance"))
+        best = offers.groupBy("vector_id").agg(
+            F.min(F.struct("distance", "known_id")).alias("best"), F.min("before").alias("before")
+        )
+        judged = best.selectExpr("vector_id", "best.*", f"best.distance * {search.gain} < before AS unsettled")
+        found, unsettled = materialize_measured(judged, F.count_if("unsettled"))
+        again = vectors.join(found.where("unsettled"), "vector_id", "left_semi")
+        searched, attempt = vectors.where("known").unionByName(again), attempt + 1
+    return found.drop("unsettled")
+
+
+def _compare(new: pa.Table, known: pa.Table) -> pa.RecordBatch:
     winners, distances, _ = nearest(*(Vectors.from_arrow(side["buckets"], side["weights"]) for side in (new, known)))
     columns = [new["vector_id"].to_numpy(), known["vector_id"].to_numpy()[winners], distances]
     return pa.record_batch(columns, ["vector_id", "known_id", "distance"])
 
 
-def _probe(vectors: DataFrame, count: int) -> DataFrame:
-    """Compare `count` new vectors with every known one. They are drawn by row, which favours much copied ones."""
-    columns = ["vector_id", "buckets", "weights"]
-    probes = vectors.where("NOT known").orderBy("draw").limit(count).select(*columns).toArrow()
-    shared = vectors.sparkSession.sparkContext.broadcast(probes)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_compare(shared.value, batch) for batch in batches if shared.value.num_rows)
-
-    return vectors.where("known").select(*columns).mapInArrow(compare, FOUND)
-
-
 def _sort_keys(orderings: range) -> Column:
     """A vector's sort key in each of `orderings`: its min-hashes as bytes."""
 
@@ -120,33 +102,38 @@ def _sort_keys(orderings: range) -> Column:
     return sort_keys("buckets", "weights")
 
 
-def _scan_orderings(vectors: DataFrame, attempt: int, search: Search) -> DataFrame:
-    columns, reach = ["vector_id", "known", "buckets", "weights"], search.reach
-    # A vector like no other is nearest to the shortest known one, so that is a candidate everywhere.
-    shortest = vectors.where("known").orderBy(square_norm(), "vector_id").limit(1).select(*columns).toArrow()
-
+def _scan(vectors: DataFrame, count: int, orderings: range, reach: int, shortest: pa.Table) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_known = batch["known"].to_numpy(zero_copy_only=False)
+        for stretch in _stretches(batches, STRETCH_REACHES * reach, 2 * reach):
+            is_known = stretch["known"].to_numpy()
             known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
             for start in range(0, len(new), CHUNK_VECTORS):
                 chunk = new[start : start + CHUNK_VECTORS]
                 first, last = np.searchsorted(known, chunk[[0, -1]])
-                around = pa.table(batch.take(known[max(first - reach, 0) : last + reach]))
-                yield _compare(batch.take(chunk), pa.concat_tables([around, shortest.cast(around.schema)]))
+                around = stretch.take(known[max(first - reach, 0) : last + reach])
+                yield _compare(stretch.take(chunk), pa.concat_tables([around, shortest.cast(around.schema)]))
 
-    keys = _sort_keys(range(attempt * search.orderings, (attempt + 1) * search.orderings))
+    rows = count * len(orderings)
+    wanted = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // TASK_VECTORS)
     order = ["ordering", "sort_key", "draw"]
     return (
-        vectors.select("*", F.posexplode(keys).alias("ordering", "sort_key"))
-        .repartitionByRange(*order)
+        vectors.select("*", F.posexplode(_sort_keys(orderings)).alias("ordering", "sort_key"))
+        .repartitionByRange(min(wanted, rows // (STRETCH_REACHES * reach) + 1), *order)
         .sortWithinPartitions(*order)
-        .select(*columns)
+        .select(*SCANNED)
         .mapInArrow(scan, FOUND)
     )
 
 
-def _search_exactly(vectors: DataFrame) -> DataFrame:
-    known = vectors.where("known").withColumnRenamed("vector_id", "cluster_id")
-    matched = Centres.of(centre_entries(known, ["cluster_id"])).assign(vectors.where("NOT known"))
-    return matched.selectExpr("vector_id", "cluster_id AS known_id", "square_distance AS distance")
+def _stretches(batches: Iterator[pa.RecordBatch], length: int, overlap: int) -> Iterator[pa.Table]:
+    """A task's rows in stretches of at least `length` that overlap, wherever its batches happen to end."""
+    held, rows = [], 0
+    for batch in batches:
+        if rows >= length:
+            stretch = pa.Table.from_batches(held).combine_chunks()
+            yield stretch
+            held, rows = stretch.slice(rows - overlap).to_batches(), overlap
+        held.append(batch)
+        rows += len(batch)
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
