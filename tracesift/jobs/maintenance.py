@@ -12,7 +12,7 @@ from tracesift.operators.ranking import running_totals
 from tracesift.operators.signatures import collapse, drop_copies, with_batch
 from tracesift.schema import ROW_KEY
 from tracesift.session import concurrently, materialize_measured
-from tracesift.sources.store import LAST_BATCH, SignatureStore
+from tracesift.sources.store import BULK_BATCHES, LAST_BATCH, SignatureStore
 from tracesift.sources.tables import unique_name
 
 COMPACTED_FILE_ROWS = 2_000_000
@@ -25,14 +25,15 @@ def backfill(records: DataFrame, stores: Sequence[SignatureStore], record_id: st
     """
     batched = records if "batch_id" in records.columns else with_batch(records)
     signatures, batch_ids = materialize_measured(collapse(batched, record_id), F.collect_set("batch_id"))
-    writes = (partial(store.replace_batches, unique_name("backfill"), signatures, batch_ids) for store in stores)
+    name = unique_name("backfill")
+    writes = (partial(store.replace_batches, name, signatures, batch_ids, BULK_BATCHES) for store in stores)
     concurrently(records.sparkSession, *writes)
 
 
 def purge(store: SignatureStore, ledger_entries: DataFrame, detectors: Sequence[str] = DETECTORS) -> None:
     """Retire the batches that every detector has finished. Unread batches stay, also those that arrive meanwhile.
 
-    No row is copied, unless compaction has put unread batches into one partition with finished ones.
+    No row is copied, unless a compaction or backfill has put unread batches into one partition with finished ones.
     """
     rows = store.read()
     finished = consumed_by_all(rows, ledger_entries, detectors).selectExpr("batch_id", "batch_id AS finished")

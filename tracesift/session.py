@@ -92,6 +92,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def set_default(spark: SparkSession, name: str, value: object) -> None:
+    """Give the session a setting, unless it has been given one."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(value))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for a while, then put back what was there."""

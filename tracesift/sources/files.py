@@ -1,6 +1,7 @@
 """Small metadata operations on whichever file system Spark reads a path from. None of them deletes anything."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -28,8 +29,8 @@ class Files:
         if not self.exists(folder):
             return []
         # The paths cross over from the JVM as one text, since a table may have very many partitions.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path(folder)))
-        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("/\0")
+        paths_of, wrap = self._array_functions
+        joined = wrap(paths_of(self._system.listStatus(self._path(folder)))).mkString("/\0")
         return sorted(path.rpartition("/")[2] for path in joined.split("/\0") if path)
 
     def rename(self, source: str, target: str) -> None:
@@ -63,6 +64,11 @@ class Files:
         finally:
             stream.close()
 
+    @cached_property
+    def _array_functions(self) -> tuple:
+        file_util, predef = (getattr(self._jvm, name) for name in ("org.apache.hadoop.fs.FileUtil", "scala.Predef"))
+        return file_util.stat2Paths, predef.genericWrapArray
+
     def _move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")

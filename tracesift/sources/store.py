@@ -1,8 +1,10 @@
 """The signature store: the queue that the aggregator fills and both detectors read."""
 
 from collections.abc import Collection
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracesift.schema import SIGNATURE_ROWS, STORED_SIGNATURES
@@ -12,11 +14,14 @@ from tracesift.sources.tables import PartitionedTable
 
 LAST_BATCH = "last_batch"
 
+# Bulk writes put this many batches into a partition, which spares them a small file for each.
+BULK_BATCHES = 30
+
 
 class SignatureStore(PartitionedTable):
     """Signature rows in partitions of whole batches, each named after its `last_batch`.
 
-    A batch is written as a partition of its own, so it can leave without touching another. Compaction joins them.
+    A streamed batch is a partition of its own, so it can leave without touching another. Compaction joins them.
     """
 
     def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET):
@@ -26,17 +31,37 @@ class SignatureStore(PartitionedTable):
         """Add `rows` to their batches, unless that was done under `name` before."""
         self.append(name, _batch_by_batch(rows))
 
-    def replace_batches(self, name: str, rows: DataFrame, batch_ids: Collection[int]) -> None:
-        """Store `rows` in place of whatever the batches `batch_ids` held, unless that was done under `name` before."""
+    def read_batches(self, batch_ids: Collection[int]) -> DataFrame | None:
+        """The rows of these batches; None if the partitions' names already show that there are none."""
+        first = min(batch_ids)
+        candidates = [key for key in self.keys() if key >= first]
+        return self.read(candidates).where(_is_among(batch_ids)) if candidates else None
+
+    def replace_batches(self, name: str, rows: DataFrame, batch_ids: Collection[int], together: int = 1) -> None:
+        """Store `rows` in place of whatever the batches `batch_ids` held, unless that was done under `name` before.
+
+        A new partition gets up to `together` batches.
+        """
         if not batch_ids or self.has(name):
             return
-        first, touched = min(batch_ids), []
-        if candidates := [key for key in self.keys() if key >= first]:
-            is_replaced = F.expr(f"batch_id IN ({', '.join(map(str, batch_ids))})")
-            holders = self.read(candidates).where(is_replaced).select(LAST_BATCH).distinct()
-            touched = holders.toArrow()[LAST_BATCH].to_pylist()
-            rows = rows.unionByName(self.read(touched).where(~is_replaced), allowMissingColumns=True)
-        self.replace(name, _batch_by_batch(rows), touched)
+        stored, touched, written = self.read_batches(batch_ids), [], set(batch_ids)
+        if stored is not None:
+            touched = _distinct(stored, LAST_BATCH)
+            neighbours = self.read(touched).where(~_is_among(batch_ids))
+            written.update(_distinct(neighbours, "batch_id"))
+            rows = rows.unionByName(neighbours, allowMissingColumns=True)
+        last_batches = [group[-1] for group in batched(sorted(written), together) for _ in group]
+        places = self.spark.createDataFrame(pa.table({"batch_id": sorted(written), LAST_BATCH: last_batches}))
+        self.replace(name, rows.drop(LAST_BATCH).join(F.broadcast(places), "batch_id"), touched)
+
+
+def _is_among(batch_ids: Collection[int]) -> Column:
+    return F.expr(f"batch_id IN ({', '.join(map(str, batch_ids))})")
+
+
+def _distinct(rows: DataFrame, batch_column: str) -> list[int]:
+    """The clock bounds the number of batches, as it does that of the partitions."""
+    return rows.select(batch_column).distinct().toArrow()[batch_column].to_pylist()
 
 
 def _batch_by_batch(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tracesift.session import materialize_measured
+from tracesift.session import materialize_measured, set_default
 from tracesift.sources.files import Files
 from tracesift.sources.formats import PARQUET, FileFormat
 
@@ -106,6 +106,8 @@ class PartitionedTable(_Folder):
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, file_format: FileFormat = PARQUET):
         super().__init__(spark, path, schema, file_format)
         self.key = key
+        # Spark would otherwise start one task per partition just to list the files.
+        set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
 
     def has(self, name: str) -> bool:
         """Whether the write `name` counts. One that stopped midway is completed."""
@@ -148,10 +150,10 @@ class PartitionedTable(_Folder):
     def retire(self, keys: Iterable[Key], seen: DataFrame) -> None:
         """Take partitions out of the table as they are; but none that has gained a file since `seen` was read."""
         known = {unquote(uri).rpartition("/")[2] for uri in seen.inputFiles()}
-        partitions, retired = self._inside(self.path), f"{self._work}/history/{unique_name('retire')}/retired"
-        for folder in (partitions[key] for key in keys if key in partitions):
-            if known.issuperset(self._files.names(folder)):
-                self._files.move_into(retired, [folder])
+        partitions = self._inside(self.path)
+        folders = (partitions[key] for key in keys if key in partitions)
+        unchanged = [folder for folder in folders if known.issuperset(self._files.names(folder))]
+        self._files.move_into(f"{self._work}/history/{unique_name('retire')}/retired", unchanged)
 
     def _write(self, name: str, rows: DataFrame, also: Collection[Key] | None) -> list[Key]:
         if self.has(name):
