@@ -33,12 +33,10 @@ from tracesift.llm.kernels.arrays import (
     slices,
     words_at,
 )
-from tracesift.llm.kernels.parcels import PARCELS, as_records, pack, unpack
 from tracesift.llm.kernels.prefix_free import Parsing, distinct_rows, string_hashes
+from tracesift.llm.parcels import FAN_OUT, PARCELS, Routing, as_records, recast, unpack
 from tracesift.llm.tasks import columns_but, limit_batches, materialize_and_release, named
 
-BUCKET_TEXT_BYTES = 6 << 20
-CROWDED_PHRASES = 10_000
 SORTED_AT_ONCE = 10_000
 
 # Only the most crowded triggers are broadcast. Any other holds under one in this many of all phrases.
@@ -46,20 +44,25 @@ MOST_CROWDED = 1 << 18
 
 # A run of suffixes in one row, which its `doc_id` and a hash of the row, its `tag`, identify.
 RUN = np.dtype([("doc_id", "<i8"), ("tag", "<u4"), ("start", "<u4"), ("count", "<u2")])
+PHRASE = np.dtype([*RUN.descr, ("first", "<u2")])
 
-# A phrase's `weight` is 1, unless its batch already shows it to be shared: then one phrase counts for all the others.
-PHRASE = np.dtype([*RUN.descr, ("first", "<u2"), ("key", "<u4"), ("weight", "<u4")])
+# A phrase with its trigger's `key`. Its `weight` is 1, unless its batch already shows that trigger to be shared: then
+# one phrase counts for all the others.
+KEYED_PHRASE = np.dtype([*PHRASE.descr, ("key", "<u4"), ("weight", "<u4")])
 
 RESULTS = "has_text boolean, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
 
 
-def with_repeats_removed(
-    docs: DataFrame,
-    parsing: Parsing = Parsing(),
-    *,
-    bucket_text_bytes: int = BUCKET_TEXT_BYTES,
-    crowded_phrases: int = CROWDED_PHRASES,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Sizing:
+    """How the work is cut up, which never changes the result."""
+
+    bucket_text_bytes: int = 6 << 20
+    crowded_phrases: int = 10_000
+    fan_out: int = FAN_OUT
+
+
+def with_repeats_removed(docs: DataFrame, parsing: Parsing = Parsing(), sizing: Sizing = Sizing()) -> DataFrame:
     """Replace each row's `text` by its `n_bytes`, the maximal `removed` spans of its bytes, and the `kept` bytes.
 
     A byte is removed if it lies in a string of `parsing.match_bytes` that a document with a smaller `doc_id` holds
@@ -68,33 +71,28 @@ def with_repeats_removed(
     with the results' names are replaced, and an empty table gives an empty result.
     """
     carried = columns_but(docs, ["text", "n_bytes", "removed", "kept"])
-    cut = _cut(docs, carried, parsing, bucket_text_bytes, crowded_phrases, whole_characters=False)
+    cut = _cut(docs, carried, parsing, sizing, whole_characters=False)
     return cut.select("carried.*", "n_bytes", "removed", "kept")
 
 
-def drop_repeats(docs: DataFrame, parsing: Parsing = Parsing()) -> DataFrame:
+def drop_repeats(docs: DataFrame, parsing: Parsing = Parsing(), sizing: Sizing = Sizing()) -> DataFrame:
     """`docs` with the same columns, and without the passages that `with_repeats_removed` finds.
 
     A character that is partly removed goes altogether, and so does a row that loses all its text. A null stays null.
     """
-    cut = _cut(docs, columns_but(docs, ["text"]), parsing, BUCKET_TEXT_BYTES, CROWDED_PHRASES, whole_characters=True)
-    left = cut.where("n_bytes = 0 OR length(kept) > 0").selectExpr("carried.*", "IF(has_text, string(kept), NULL) AS text")
+    cut = _cut(docs, columns_but(docs, ["text"]), parsing, sizing, whole_characters=True)
+    text = F.when(F.col("has_text"), F.col("kept").cast("string"))
+    left = cut.where("n_bytes = 0 OR length(kept) > 0").select("carried.*", text.alias("text"))
     return left.select(*map(named, docs.columns))
 
 
-def _cut(
-    docs: DataFrame,
-    carried: list[Column],
-    parsing: Parsing,
-    bucket_text_bytes: int,
-    crowded_phrases: int,
-    whole_characters: bool,
-) -> DataFrame:
+def _cut(docs: DataFrame, carried: list[Column], parsing: Parsing, sizing: Sizing, whole_characters: bool) -> DataFrame:
     spark = docs.sparkSession
     limit_batches(spark)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(text_bytes // bucket_text_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    steps = _Steps(parsing, buckets, crowded_phrases, whole_characters)
+    buckets = max(text_bytes // sizing.bucket_text_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    routing = Routing(buckets, sizing.fan_out)
+    steps = _Steps(parsing, routing, sizing.crowded_phrases, whole_characters)
 
     tag = F.xxhash64("doc_id", "text").bitwiseAND(0xFFFFFFFF)
     fields = [F.col("doc_id").cast("long"), tag.alias("tag"), F.col("text").cast("binary")]
@@ -105,17 +103,18 @@ def _cut(
         return docs.select(*fields, F.struct(*carried).alias("carried"), home).groupBy("destination")
 
     parsed = docs.select(*fields).where("doc_id IS NOT NULL").mapInArrow(steps.parse, PARCELS)
-    found = parsed.groupBy("destination").applyInArrow(
+    found = routing.deliver(parsed, KEYED_PHRASE).groupBy("destination").applyInArrow(
         lambda parcels: steps.find_shared(parcels), f"{PARCELS}, trigger long, phrases long"
     )
     found = materialize_and_release(found)
-    shared = found.where("parcel IS NOT NULL").select("destination", "parcel")
+    shared = routing.deliver(found.select("destination", "parcel").dropna(), PHRASE)
     crowded = found.select("trigger", "phrases").dropna().orderBy(F.desc("phrases"), "trigger").limit(MOST_CROWDED)
     crowded = spark.sparkContext.broadcast(crowded.toArrow()["trigger"].to_numpy())
 
     contexts = homes().cogroup(shared.groupBy("destination"))
     contexts = contexts.applyInArrow(lambda texts, parcels: steps.spell_out(texts, parcels, crowded.value), PARCELS)
-    originals = contexts.groupBy("destination").applyInArrow(lambda parcels: steps.find_originals(parcels), PARCELS)
+    contexts = routing.deliver(contexts, steps.context).groupBy("destination")
+    originals = routing.deliver(contexts.applyInArrow(lambda parcels: steps.find_originals(parcels), PARCELS), RUN)
     verdicts = shared.withColumn("is_original", F.lit(False)).union(originals.withColumn("is_original", F.lit(True)))
     schema = StructType([*docs.select(F.struct(*carried).alias("carried")).schema, *StructType.fromDDL(RESULTS)])
     judged = homes().cogroup(verdicts.groupBy("destination"))
@@ -125,20 +124,23 @@ def _cut(
 @dataclass(frozen=True)
 class _Steps:
     parsing: Parsing
-    buckets: int
+    routing: Routing
     crowded_phrases: int
     whole_characters: bool
 
     @property
     def context(self) -> np.dtype:
-        return np.dtype([*RUN.descr, ("first", "<u2"), ("key", "<u4"), ("bytes", "u1", (self.parsing.context_bytes,))])
+        return np.dtype([*PHRASE.descr, ("bytes", "u1", (self.parsing.context_bytes,))])
 
     def _addresses(self, words: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
         """The bucket of each string in the high half, and its key within that bucket in the low one."""
         hashes = string_hashes(words, places, width)
-        buckets = (hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
+        buckets = (hashes >> np.uint64(32)) * np.uint64(self.routing.destinations) >> np.uint64(32)
         return (buckets << np.uint64(32) | hashes.astype(np.uint32)).view(np.int64)
 
+    def _send_home(self, runs: np.ndarray) -> pa.Table:
+        return self.routing.pack(runs, runs["tag"] % self.routing.destinations)
+
     def parse(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each phrase to the bucket of its trigger; but any bucket will do for one that weighs nothing."""
         for batch in batches:
@@ -154,22 +156,22 @@ class _Steps:
             weights[order[leaders]] = sizes
             first = self.parsing.reach - (triggers - starts)
             run = {"doc_id": doc_ids, "tag": tags, "start": starts - offsets[rows], "count": counts}
-            phrases = as_records(PHRASE, **run, first=first, key=addresses, weight=weights)
-            yield from pack(phrases, np.where(weights > 0, addresses >> 32, tags % self.buckets)).to_batches()
+            phrases = as_records(KEYED_PHRASE, **run, first=first, key=addresses, weight=weights)
+            buckets = np.where(weights > 0, addresses >> 32, tags % self.routing.destinations)
+            yield from self.routing.pack(phrases, buckets).to_batches()
 
     def find_shared(self, parcels: pa.Table) -> pa.Table:
         """Send home the phrases whose trigger is in two documents or more, and list the crowded triggers."""
-        phrases = unpack(parcels["parcel"], PHRASE)
+        phrases = unpack(parcels["parcel"], KEYED_PHRASE)
         order, bounds, is_shared = _group(phrases["key"].astype(np.int64), phrases["doc_id"])
         weights = phrases["weight"][order]
         is_shared |= np.diff(offsets_of(weights != 1)[bounds]) > 0
-        shared = phrases.take(np.sort(order[np.repeat(is_shared, np.diff(bounds))]))
-        shared["key"] = shared["weight"] = 0
+        shared = recast(phrases.take(np.sort(order[np.repeat(is_shared, np.diff(bounds))])), PHRASE)
 
         totals = np.diff(offsets_of(weights)[bounds])
         crowded = np.flatnonzero(totals > self.crowded_phrases)
         triggers = parcels["destination"][0].as_py() << 32 | phrases["key"][order[bounds[crowded]]].astype(np.int64)
-        results = [pack(shared, shared["tag"] % self.buckets), pa.table({"trigger": triggers, "phrases": totals[crowded]})]
+        results = [self._send_home(shared), pa.table({"trigger": triggers, "phrases": totals[crowded]})]
         return pa.concat_tables(results, promote_options="default")
 
     def spell_out(self, texts: pa.Table, parcels: pa.Table, crowded: np.ndarray) -> pa.Table:
@@ -178,36 +180,38 @@ class _Steps:
         words = words_at(home.data)
 
         def with_bytes(runs: np.ndarray) -> np.ndarray:
-            spelled = as_records(self.context, **{name: runs[name] for name in (*RUN.names, "first")})
-            spelled["bytes"] = parsing.contexts(home.data, home.places(runs), runs["first"], runs["count"])
-            return _in_first_document(spelled)[0]
+            contexts = parsing.contexts(home.data, home.places(runs), runs["first"], runs["count"])
+            return _in_first_document(recast(runs, self.context, bytes=contexts))[0]
 
         phrases = with_bytes(unpack(parcels["parcel"], PHRASE))
-        addresses = self._addresses(words, home.places(phrases) + parsing.reach - phrases["first"], parsing.trigger_bytes)
+        triggers = home.places(phrases) + parsing.reach - phrases["first"]
+        addresses = self._addresses(words, triggers, parsing.trigger_bytes)
         is_crowded = np.isin(addresses, crowded)
         singles = with_bytes(_single_suffixes(phrases.compress(is_crowded)))
         records = np.concatenate([phrases.compress(~is_crowded), singles])
-        records["key"] = addresses = np.append(
-            addresses[~is_crowded], self._addresses(words, home.places(singles), parsing.match_bytes)
-        )
-        return pack(records, addresses >> 32)
+        addresses = np.append(addresses[~is_crowded], self._addresses(words, home.places(singles), parsing.match_bytes))
+        return self.routing.pack(records, addresses >> 32)
 
     def find_originals(self, parcels: pa.Table) -> pa.Table:
         """Send home the runs of suffixes whose string no document with a smaller id has."""
         records = unpack(parcels["parcel"], self.context)
-        order = np.argsort(records["key"])
-        bounds = run_offsets(records["key"][order])
+        triggers = self._triggers(records)
+        order = np.argsort(triggers)
+        bounds = run_offsets(triggers[order])
         parts = slices(np.diff(bounds), SORTED_AT_ONCE)
         runs = [self._originals(records.take(order[bounds[part.start] : bounds[part.stop]])) for part in parts]
-        runs = np.concatenate(runs)
-        return pack(runs, runs["tag"] % self.buckets)
+        return self._send_home(np.concatenate(runs))
+
+    def _triggers(self, records: np.ndarray) -> np.ndarray:
+        """A number for each different trigger."""
+        return distinct_rows(records["bytes"][:, self.parsing.reach : self.parsing.match_bytes])[1]
 
     def _originals(self, records: np.ndarray) -> np.ndarray:
         records, context_of = _in_first_document(records)
         examples = np.empty(context_of.max() + 1, np.int64)
         examples[context_of] = np.arange(len(records))
         # A trigger that always has the same context has no suffixes to tell apart.
-        variety = np.diff(run_offsets(records["key"][examples]))
+        variety = np.diff(run_offsets(self._triggers(records.take(examples))))
         is_contested = np.repeat(variety > 1, variety)
         contexts = records.take(examples[is_contested])
         count = contexts["count"].astype(np.int64)
