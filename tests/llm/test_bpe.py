@@ -34,7 +34,8 @@ def test_merges_equal_those_of_tiktoken(vocabulary):
     @given(st.lists(st.text("aaeé tnh!語", max_size=90) | st.text(max_size=12), max_size=20))
     def check(words):
         encoded = pairs.encode(pa.array(words, pa.string())).to_pylist()
-        assert [np.frombuffer(ids, np.int32).tolist() for ids in encoded] == list(map(whole_words.encode_ordinary, words))
+        expected = list(map(whole_words.encode_ordinary, words))
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in encoded] == expected
 
     check()
 

@@ -24,18 +24,20 @@ def test_the_search_finds_every_occurrence(patterns, draw):
     text = "".join(draw.choices([*patterns, "a", "bb"], k=draw.randrange(60)))
     data, offsets = byte_view(pa.array(patterns))
     searched = PatternSet(words_at(data), offsets[:-1], offsets[1:])
-    found = [pair for part in searched.occurrences(words_at(np.frombuffer(text.encode(), np.uint8))) for pair in zip(*part)]
+    portions = searched.occurrences(words_at(np.frombuffer(text.encode(), np.uint8)))
+    found = [pair for portion in portions for pair in zip(*portion)]
     places = range(len(text))
-    assert sorted(found) == [(at, number) for at in places for number, one in enumerate(patterns) if text.startswith(one, at)]
+    assert sorted(found) == [(at, n) for at in places for n, one in enumerate(patterns) if text.startswith(one, at)]
 
 
 @pytest.mark.parametrize("part_bytes", [1 << 20, 200])
 def test_odd_rows_and_window_edges(spark, part_bytes):
     long = prose(1, 30)
     words = long.split()
-    items = [(2, long), (10, " ".join(words[5:25])), (3, "two words"), (3, "two words"), (4, "One"), (5, None), (6, "?!")]
+    items = [(2, long), (10, " ".join(words[5:25])), *[(3, "two words")] * 2, (4, "One"), (5, None), (6, "?!")]
     items += [(None, "nul inside"), (7, "école"), (8, "end start")]
-    texts = [" ".join(words[:12]), " ".join(words[:13]), "x" + " ".join(words[:13]), ",\n".join(words).upper(), long * 3]
+    window = " ".join(words[:13])
+    texts = [" ".join(words[:12]), window, "x" + window, ",\n".join(words).upper(), long * 3]
     texts += ["the end", "start here", "one " + prose(2, 19), "one " + prose(2, 20), f"{prose(3, 200_000)} {long}"]
     rows = [*enumerate([*ODD_TEXTS, *texts]), (None, long), (1, long), (1, long)]
     docs = documents(spark, rows, ["n_hit", "item_ids"]).coalesce(1).sortWithinPartitions("doc_id")

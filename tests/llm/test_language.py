@@ -51,7 +51,7 @@ def test_code_lengths_equal_those_of_a_plain_coder(spark, order):
         if not any(map(str.isalpha, text or "")):
             expected.append((doc_id, text, "und", 0.0, None))
             continue
-        bits = {lang: code_length(text, [known for known, of in TRAINING if of == lang], order) for lang in ("xa", "xb")}
+        bits = {lang: code_length(text, [seen for seen, of in TRAINING if of == lang], order) for lang in ("xa", "xb")}
         best = min(bits, key=bits.get)
         expected.append((doc_id, text, best, 1 / sum(2 ** (bits[best] - other) for other in bits.values()), bits[best]))
     assert_rows(with_language(documents(spark, rows, ["score", "lang_pred"]), model), expected)

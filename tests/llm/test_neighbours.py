@@ -28,7 +28,8 @@ def recall(found: list[dict], exact: list[tuple]) -> float:
 
 
 def test_ties_copies_and_unusable_vectors(spark):
-    usable = [*((number, [1.0, 1.0]) for number in range(40, 10, -1)), (1, [1.0, 2.0]), (2, [2.0, 1.0]), (3, [1e30, 0.0])]
+    copies = [(number, [1.0, 1.0]) for number in range(40, 10, -1)]
+    usable = [*copies, (1, [1.0, 2.0]), (2, [2.0, 1.0]), (3, [1e30, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 1.0, 1.0]]
     rows = table(spark, [*usable, usable[-1], *enumerate(odd, 100), (None, [1.0, 1.1])], VECTORS)
     rows = rows.selectExpr("*", "0 AS node", "0 AS vector")

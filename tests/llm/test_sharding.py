@@ -56,6 +56,7 @@ def test_fewer_rows_than_shards(spark, count):
 def test_the_query_lists_every_document(spark, sample_dir):
     rows = dicts(shuffled_shards(spark, sample_dir))
     assert_even_and_gapless(rows, 40)
-    texts = {doc["doc_id"]: doc["text"].encode() for doc in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+    docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+    texts = {doc["doc_id"]: doc["text"].encode() for doc in docs}
     expected = sorted((doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts.items())
     assert sorted((row["doc_id"], row["size"], row["text_crc32"]) for row in rows) == expected

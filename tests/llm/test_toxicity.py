@@ -41,7 +41,8 @@ def test_evidence_is_the_nearest_by_exact_cosine(spark):
     counts = [Counter(word if word in known else "all others" for word in found) for found in words]
     holders = Counter(term for terms in counts for term in terms)
     idf = {term: 1 + math.log((1 + len(texts)) / (1 + held)) for term, held in holders.items()}
-    matrix = np.array([[(1 + math.log(terms[term])) * idf[term] if term in terms else 0 for term in idf] for terms in counts])
+    weights = [{term: (1 + math.log(count)) * idf[term] for term, count in terms.items()} for terms in counts]
+    matrix = np.array([[vector.get(term, 0) for term in idf] for vector in weights])
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     for row in dicts(with_toxicity(docs, model)):
         cosines = matrix[:40] @ matrix[row["doc_id"]]

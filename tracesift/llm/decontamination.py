@@ -56,7 +56,7 @@ def with_contamination(
     The benchmark is broadcast in parts of at most `part_bytes` plus one item, with one pass over the documents each.
     """
     scanned = _scan(docs, benchmark, window_words, part_bytes, columns_but(docs, RESULTS))
-    return scanned.select("doc.*", "n_words", "n_hit", "item_ids", _is_contaminated(words_per_hit).alias("contaminated"))
+    return scanned.withColumn("contaminated", _is_contaminated(words_per_hit)).select("doc.*", *RESULTS)
 
 
 def drop_contaminated(
@@ -71,7 +71,9 @@ def _is_contaminated(words_per_hit: int) -> Column:
     return (F.col("n_hit") > 0) & (words_per_hit * F.col("n_hit") >= F.col("n_words"))
 
 
-def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, part_bytes: int, carried: list[Column]) -> DataFrame:
+def _scan(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, part_bytes: int, carried: list[Column]
+) -> DataFrame:
     items = benchmark.selectExpr("string(item_id) AS item_id", "text").where("text != ''").distinct()
     sized = items.selectExpr("*", "0 AS benchmark", "octet_length(text) + 16 AS bytes")
     parts = running_totals(sized, ["benchmark"], ["item_id", "text"], ["bytes"]).selectExpr(
@@ -84,7 +86,8 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, part_bytes:
     rows = rows.withColumn("item_ids", F.array().cast("array<string>"))
     for part in range((last_part or 0) + 1):
         items = parts.where(F.col("part") == part).drop("part").toArrow()
-        rows = _scan_part(materialize(rows) if part else rows, PerWorker(docs.sparkSession, _Items, items, window_words))
+        windows = PerWorker(docs.sparkSession, _Items, items, window_words)
+        rows = _scan_part(materialize(rows) if part else rows, windows)
     return rows
 
 

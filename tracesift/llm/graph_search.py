@@ -32,7 +32,8 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, *, beam_widt
     asked = usable_vectors(queries).where(F.size("vector") == graph.dimensions)
     asked = materialize(asked.selectExpr("vec_id AS query_id", "vector AS target"))
     size = max(graph.size, 1)
-    entries = f"transform(sequence(1, {min(2 * beam_width, size)}), step -> (pmod(xxhash64(target), {size}) + step) % {size})"
+    start = f"pmod(xxhash64(target), {size})"
+    entries = f"transform(sequence({start} + 1, {start} + {min(2 * beam_width, size)}), entry -> entry % {size})"
     walks = (
         asked.select("target")
         .distinct()
@@ -52,7 +53,7 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, *, beam_widt
             break
         walks, stride = _step(walks, graph.nodes, beam_width, stride), min(2 * stride, beam_width)
 
-    found = "flatten(transform(beam, seen -> transform(seen.ids, id -> struct(seen.distance AS distance, id AS vec_id))))"
+    found = "flatten(transform(beam, one -> transform(one.ids, id -> struct(one.distance AS distance, id AS vec_id))))"
     nearest = Lookup(walks.selectExpr("target", f"slice(sort_array({found}), 1, {k + 1}) AS found"), ["target"])
     others = f"slice(filter(found, other -> other.vec_id != query_id), 1, {k})"
     ranked = nearest.join(asked).selectExpr("query_id", f"posexplode({others}) AS (place, other)")
@@ -60,7 +61,7 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, *, beam_widt
 
 
 def _step(walks: DataFrame, nodes: DataFrame, beam_width: int, stride: int) -> DataFrame:
-    """Visit each walk's `wanted` nodes, and choose the next ones. A node in a beam has links until they are followed."""
+    """Visit each walk's `wanted` nodes, and choose the next. A node in a beam has links until they are followed."""
     worst = f"coalesce(get(beam, {beam_width - 1}).distance, double('inf')) AS worst"
     visited = (
         walks.selectExpr("walk", "target", worst, "explode(wanted) AS node")

@@ -89,7 +89,7 @@ class Parsing:
         return self.match_bytes + self.reach
 
     def phrases(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each phrase: its text, its trigger's place in `data`, and the start and count of its full-length suffixes."""
+        """Per phrase: its text, its trigger's place in `data`, and the start and count of its full-length suffixes."""
         step = (1 << POSITION_BITS) - self.match_bytes
         blocks = [np.zeros((2, 0), np.int64)]
         for start in range(0, len(data) - self.match_bytes + 1, step):

@@ -60,7 +60,8 @@ def shuffle_into_shards(
     )
 
     counts = scattered.groupBy("bucket").agg(F.count("*").alias("rows"), F.lit(0).alias("corpus"))
-    starts = running_totals(counts, ["corpus"], ["bucket"], ["rows"]).selectExpr("bucket", "rows_so_far - rows AS start")
+    totals = running_totals(counts, ["corpus"], ["bucket"], ["rows"])
+    starts = totals.selectExpr("bucket", "rows_so_far - rows AS start")
     placed = Lookup(starts, ["bucket"]).join(shuffled).selectExpr("entry.record", "start + place AS position")
     return placed.withColumn("shard", F.expr(f"position * {shards} DIV {max(count, 1)}")).selectExpr(
         "record.*", "int(shard) AS shard", f"position - (shard * {count} + {shards - 1}) DIV {shards} AS slot"

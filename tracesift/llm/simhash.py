@@ -112,7 +112,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     """Each row as a `member`, with its `fingerprint` and the first member of its group as `leader`."""
     members = docs.select(_member().alias("member"), "text")
     members = materialize(with_fingerprints(members, shingle_words).drop("text"))
-    classes = materialize(members.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("rows")))
+    equal = members.groupBy("fingerprint")
+    classes = materialize(equal.agg(F.min("member").alias("first"), F.count("*").alias("rows")))
     roots = component_roots(spanning_links(classes, max_distance)).withColumnRenamed("node", "fingerprint")
     with_roots = F.expr("stack(2, fingerprint, root, root, root) AS (fingerprint, root)")
     grouped = materialize(

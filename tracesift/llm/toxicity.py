@@ -64,7 +64,7 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> ToxicityModel:
-    """Learn from the `docs` for which `labels` has a `doc_id` and a `toxic` of 0 or 1. Terms are weighed over all `docs`.
+    """Learn from the `docs` for which `labels` has a `doc_id` and a `toxic` of 0 or 1. Terms are weighed over all.
 
     Null ids and labels teach nothing, and a document with both labels is toxic. A null text is empty. Copies and near
     copies count as one example, or their every word would seem to tell their label.
@@ -112,7 +112,9 @@ def _text() -> Column:
 def _with_votes(docs: DataFrame, model: ToxicityModel, left_out: Column) -> DataFrame:
     voters = PerWorker(docs.sparkSession, _Voters, *vars(model).values())
     fields = "score double, evidence array<struct<doc_id: long, toxic: int, cosine: double>>"
-    return with_fields(docs, fields, lambda *parts: voters.get().vote(*parts), _text(), left_out, slice_bytes=SLICE_BYTES)
+    return with_fields(
+        docs, fields, lambda *columns: voters.get().vote(*columns), _text(), left_out, slice_bytes=SLICE_BYTES
+    )
 
 
 def _without_near_copies(examples: DataFrame) -> tuple[DataFrame, float]:
@@ -122,13 +124,15 @@ def _without_near_copies(examples: DataFrame) -> tuple[DataFrame, float]:
         padded = text.ljust(PASSAGE_BYTES)
         hashes = rolling_hashes(np.frombuffer(padded, np.uint8), PASSAGE_BYTES)
         places = (int((hashes * np.uint32(pow(69069, turn, 1 << 32))).argmin()) for turn in range(SKETCH_PASSAGES))
-        return [xxh3_64_intdigest(padded[place : place + PASSAGE_BYTES], turn) >> 1 for turn, place in enumerate(places)]
+        passages = (padded[place : place + PASSAGE_BYTES] for place in places)
+        return [xxh3_64_intdigest(passage, turn) >> 1 for turn, passage in enumerate(passages)]
 
     def sketches(texts: pa.Array) -> list[list]:
         return [list(map(sketch, texts.cast(pa.binary()).to_pylist()))]
 
     identity = F.struct("doc_id", F.xxhash64("text").alias("version"), F.monotonically_increasing_id().alias("copy"))
-    examples = materialize(with_fields(examples, "sketch array<long>", sketches, "text").withColumn("example", identity))
+    sketched = with_fields(examples, "sketch array<long>", sketches, "text")
+    examples = materialize(sketched.withColumn("example", identity))
     passages = examples.select("example", "toxic", F.explode("sketch").alias("passage"))
     firsts = passages.groupBy("passage", "toxic").agg(F.min("example").alias("example"))
     kept = firsts.groupBy("example", "toxic").count().where(F.col("count") == SKETCH_PASSAGES)
@@ -216,7 +220,8 @@ class _Voters:
 
     def vote(self, texts: pa.Array, left_out: pa.Array) -> tuple[np.ndarray, pa.Array]:
         rows, terms, counts = known_term_counts(texts, self._vocabulary)
-        weights, offsets = unit_weights(rows, terms, counts, self._idf), np.searchsorted(rows, np.arange(len(texts) + 1))
+        weights = unit_weights(rows, terms, counts, self._idf)
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
         sizes, voters, cosines = np.zeros(len(texts), np.int64), [np.zeros(0, np.int64)], [np.zeros(0)]
         for row in np.flatnonzero(np.diff(offsets)):
             own = slice(offsets[row], offsets[row + 1])
@@ -231,5 +236,6 @@ class _Voters:
         # The base rate has one vote, which decides where no example is near.
         toxic = self._base_rate + np.bincount(rows, strengths * self._labels[voters], len(texts))
         votes = toxic / (1 + np.bincount(rows, strengths, len(texts)))
-        evidence = pa.StructArray.from_arrays([self._ids[voters], self._labels[voters], cosines], ["doc_id", "toxic", "cosine"])
+        fields = [self._ids[voters], self._labels[voters], cosines]
+        evidence = pa.StructArray.from_arrays(fields, ["doc_id", "toxic", "cosine"])
         return np.interp(votes, *self._calibration), as_lists(evidence, bounds)
