@@ -31,7 +31,8 @@ def test_from_messages_to_alerts_and_an_empty_queue(spark, tmp_path, capsys):
         main([command, folder])
     assert_rows(SignatureStore(spark, f"{folder}/signatures").read().select("row_id"), [(9,)])
     retired = [Path(line) for line in capsys.readouterr().out.splitlines()]
-    assert sorted(path.name.partition("-")[0] for path in retired if any(path.rglob("*.parquet"))) == ["compact", "purge"]
+    with_rows = sorted(path.name.partition("-")[0] for path in retired if any(path.rglob("*.parquet")))
+    assert with_rows == ["compact", "purge"]
 
 
 def test_monitor(spark, tmp_path):

@@ -22,7 +22,7 @@ RECORDS = [
     record(6, 120, host="a", **SLOW),
     record(7, 130, host="b", **SLOW),
     record(8, 130, multi_thread_id=None, **SLOW),
-    *(record(9 + n, 140, host=host, message=f"user {10**n} left", **NO_TRACE) for n, host in enumerate(["b", "b", None])),
+    *(record(9 + n, 140, host=on, message=f"user {10**n} left", **NO_TRACE) for n, on in enumerate(["b", "b", None])),
     # An hour on, three that differ in their third stack field. One of them was logged during the silence.
     record(12, 3600, logged_at=at(240)),
     record(13, 3600),
@@ -66,7 +66,7 @@ def vectors(tmp_path_factory) -> str:
         tmp_path_factory.mktemp("vectors"),
         signature_rows=[signature(n, 30 * (n == 7), message=text, **BARE) for n, text in enumerate(TEXTS, 1)],
         preset_centres=[{"cluster_id": n, "bucket_no": bucket("d"), "weight": log(4) * (n == 2)} for n in (1, 2, 3)],
-        embeddings=[{"vec_id": n, "embedding": [x] + [0.0] * 63, "label": label} for n, (x, label) in enumerate(points)],
+        embeddings=[{"vec_id": n, "embedding": [x] + [0.0] * 63, "label": kind} for n, (x, kind) in enumerate(points)],
     )
 
 
@@ -113,7 +113,11 @@ ON_LOGS = {
         (2, stamp(120), "EXP-7 one", *MAIN, "x.Late", *[None] * 12, 2),
         (6, stamp(240), "EXP- without digits", *MAIN, *[None] * 13, 0),
     ],
-    digests.alert_plan: [("2025-03-09 01", 3, 2, 1, False, 3), ("2025-03-09 02", 1, 1, 0, False, 1), ("all", 4, 3, 2, True, 6)],
+    digests.alert_plan: [
+        ("2025-03-09 01", 3, 2, 1, False, 3),
+        ("2025-03-09 02", 1, 1, 0, False, 1),
+        ("all", 4, 3, 2, True, 6),
+    ],
     store.pending_batches: [
         ("digest", 1, stamp(120), 2, 1, 1),
         ("outliers", 0, stamp(0), 3, 2, 1),
@@ -124,7 +128,12 @@ ON_LOGS = {
 ON_VECTORS = {
     scoring.cluster_representatives: [(6, 1, 0.0, 2, True), (7, 1, 0.0, 2, False), (5, 2, 4 * UNIT, 1, True)],
     scoring.per_cluster_outliers: [(3, 1, 5 * UNIT, 5 * UNIT), (5, 2, 4 * UNIT, 4 * UNIT)],
-    scoring.cluster_top_terms: [(1, 1, "a", 3, log(8)), (1, 2, "b", 1, log(4)), (1, 3, "c", 1, log(4)), (2, 1, "d", 2, log(16))],
+    scoring.cluster_top_terms: [
+        (1, 1, "a", 3, log(8)),
+        (1, 2, "b", 1, log(4)),
+        (1, 3, "c", 1, log(4)),
+        (2, 1, "d", 2, log(16)),
+    ],
     scoring.outlier_explanations: [
         (row_id, place, bucket(token), token, units * UNIT)
         for row_id, place, token, units in zip([1, 2, 3, 3, 4, 5], [1, 1, 1, 2, 1, 1], "aabacd", [1, 1, 4, 1, 4, 4])
@@ -162,4 +171,5 @@ def test_on_vectors(spark, vectors, query):
 def test_two_tokens_in_one_bucket(spark, tmp_path):
     twin = next(word for word in map("w{}".format, range(10**6)) if bucket(word) == 2207)
     rows = [signature(1, message=f"Error {twin} {twin}", **BARE), signature(2, 0, 9, message="error other", **BARE)]
-    assert_rows(features.hash_collision_report(spark, write_tables(tmp_path, signature_rows=rows)), [(2207, 2, 4, "error", 2)])
+    report = features.hash_collision_report(spark, write_tables(tmp_path, signature_rows=rows))
+    assert_rows(report, [(2207, 2, 4, "error", 2)])

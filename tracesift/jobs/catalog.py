@@ -37,13 +37,12 @@ class Catalog:
 
     def _merge(self, changes: DataFrame) -> None:
         stored = F.struct("total_number", "first_seen", "last_seen", "sources").alias("stored")
+        unseen = F.expr("filter(changes, new -> NOT arrays_overlap(new.sources, flatten(stored.sources)))")
         entries = (
             changes.unionByName(self._table.read().select(*SIGNATURE, stored), allowMissingColumns=True)
             .groupBy(*SIGNATURE)
             .agg(F.collect_list("stored").alias("stored"), F.collect_list("change").alias("changes"))
-            .withColumn(
-                "parts", F.expr("stored || filter(changes, new -> NOT arrays_overlap(new.sources, flatten(stored.sources)))")
-            )
+            .withColumn("parts", F.concat("stored", unseen))
             .selectExpr(
                 *SIGNATURE,
                 "aggregate(parts.total_number, 0L, (total, number) -> total + number) AS total_number",
@@ -53,7 +52,8 @@ class Catalog:
             )
         )
         status = F.when(~F.array_contains("sources", STORE), "inserted").when(F.size("sources") > 1, "updated")
-        self._table.replace(unique_name("merge"), entries.withColumn("status", status.otherwise("kept")), self._table.keys())
+        entries = entries.withColumn("status", status.otherwise("kept"))
+        self._table.replace(unique_name("merge"), entries, self._table.keys())
 
 
 def daily_changes(records: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def compact(store: SignatureStore, file_rows: int = COMPACTED_FILE_ROWS) -> None
     sizes = rows.groupBy("batch_id").agg(F.count("*").alias("rows"), F.lit(0).alias("store"))
     joined = Window.partitionBy(F.expr(f"(rows_so_far - rows) DIV {file_rows}"))
     places = running_totals(sizes, ["store"], ["batch_id"], ["rows"])
-    placed = Lookup(places.select("batch_id", F.max("batch_id").over(joined).alias(LAST_BATCH)), ["batch_id"]).join(rows)
+    last_batches = places.select("batch_id", F.max("batch_id").over(joined).alias(LAST_BATCH))
+    placed = Lookup(last_batches, ["batch_id"]).join(rows)
     order = [LAST_BATCH, "batch_id", *ROW_KEY]
     in_order = placed.repartitionByRange(count // file_rows + 1, *order).sortWithinPartitions(*order)
     store.replace(unique_name("compact"), in_order, keys, arranged=True)

@@ -36,7 +36,8 @@ def cascades(records: DataFrame, within: timedelta = AGGREGATE_BATCH, min_repeat
         fields = f"id AS {role}_id", f"exception_class AS {role}_exception", f"first_frame AS {role}_frame"
         return Lookup(faults.facts.selectExpr(*fields, f"all_records AS {role}_records"), [f"{role}_id"])
 
-    pairs = _pairs(moments.where(F.col("all_records") >= min_repeats), spans).where(F.col("followed_records") >= min_repeats)
+    leads = moments.where(F.col("all_records") >= min_repeats)
+    pairs = _pairs(leads, spans).where(F.col("followed_records") >= min_repeats)
     for facts in (described("lead"), described("next"), Lookup(_followed_by_each(moments, spans), ["next_id"])):
         pairs = facts.join(pairs)
     others = faults.facts.agg(F.sum("all_records")).scalar() - F.col("next_records")

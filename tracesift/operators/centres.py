@@ -310,7 +310,8 @@ class ShuffledCentres(Centres):
 
 
 def _still_moving(moved: DataFrame, tolerance: float) -> Lookup:
-    clusters = moved.where("bucket_no >= 0").groupBy(*CLUSTER).agg(F.expr("sqrt(sum(power(moved - weight, 2))) AS shift"))
+    shift = F.expr("sqrt(sum(power(moved - weight, 2))) AS shift")
+    clusters = moved.where("bucket_no >= 0").groupBy(*CLUSTER).agg(shift)
     return Lookup(clusters.where(F.col("shift") > tolerance).select(MODEL).distinct(), [MODEL])
 
 

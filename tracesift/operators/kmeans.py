@@ -83,7 +83,8 @@ def _weighted_candidates(distinct: DataFrame, largest_k: int) -> DataFrame:
         chance = hash_fraction("seed", F.lit(number), "buckets", "weights")
         time = -F.log1p(-chance) / (F.col("copies") * F.col("square_distance"))
         racing = assigned.where("square_distance > 0").select(*distinct.columns, time.alias("time"))
-        drawn = top_rows(racing, [MODEL], ["time"], largest_k + SPARE_CANDIDATES).where(f"place <= k + {SPARE_CANDIDATES}")
+        fastest = top_rows(racing, [MODEL], ["time"], largest_k + SPARE_CANDIDATES)
+        drawn = fastest.where(f"place <= k + {SPARE_CANDIDATES}")
         drawn = drawn.selectExpr(*distinct.columns, f"bigint(place) * {SEEDING_ROUNDS} + {number} AS cluster_id")
         candidates, centres = _as_centres(drawn if candidates is None else candidates.union(drawn))
         assigned = centres.assign(distinct)

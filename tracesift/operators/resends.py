@@ -14,7 +14,8 @@ from tracesift.functions.times import micros
 
 def reduce_sends(sends: DataFrame) -> DataFrame:
     """One row per twin and period. A sender that repeats itself without end is never sorted in one place."""
-    return sends.groupBy("twin", "period").agg(F.min("first").alias("first"), F.max("last_arrival").alias("last_arrival"))
+    extremes = F.min("first").alias("first"), F.max("last_arrival").alias("last_arrival")
+    return sends.groupBy("twin", "period").agg(*extremes)
 
 
 def first_sends(reduced: DataFrame, within: timedelta) -> DataFrame:

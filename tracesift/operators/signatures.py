@@ -38,7 +38,8 @@ def collapse(records: DataFrame, record_id: str, counted: str = "stack_trace_01"
 
 def merge_collapsed(*parts: DataFrame) -> DataFrame:
     """From signature rows for parts of some records, those that `collapse` gives for all the records together."""
-    rows = reduce(DataFrame.union, (part.select("batch_id", *SIGNATURE, *ROW_KEY, "message", "number") for part in parts))
+    columns = ["batch_id", *SIGNATURE, *ROW_KEY, "message", "number"]
+    rows = reduce(DataFrame.union, (part.select(columns) for part in parts))
     # Spark sorts for this aggregate, and a hash in front spares it most comparisons of the long texts.
     return (
         rows.groupBy(F.xxhash64("batch_id", *SIGNATURE), "batch_id", *SIGNATURE)

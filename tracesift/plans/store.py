@@ -45,7 +45,7 @@ def purge_consumed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_signature_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What any Parquet reader finds in a store's folder after several appends, a retried one among them, and a purge."""
+    """What any Parquet reader finds in a store's folder after several appends, one of them retried, and a purge."""
     job = SignatureLoader(spark, new_folder(spark, "open-store"))
     run_drill(StoppingLoader(spark, job.folder), job, Feed(input_path(data_dir, "signature_rows")), parts=3)
     purge(job.store, read_input(spark, data_dir, "detector_ledger"))

@@ -52,7 +52,8 @@ def recover_records(lines: DataFrame) -> DataFrame:
     ]
     is_complete = f"""date_time_at < log_level_at AND message_at < multi_thread_id_at
                       AND trace_end - trace_at + 1 = {len(TRACE)} AS is_complete"""
-    records = Lookup(_layouts(lines), ["file"]).join(lines, "left").selectExpr("file", "cells", *fields, *frames, is_complete)
+    placed = Lookup(_layouts(lines), ["file"]).join(lines, "left")
+    records = placed.selectExpr("file", "cells", *fields, *frames, is_complete)
     status = F.when(F.coalesce(*LOG_FIELDS).isNull(), "no_log_fields").when(F.col("is_complete"), "recovered")
     return records.withColumn("status", status.otherwise("doubtful")).drop("is_complete")
 

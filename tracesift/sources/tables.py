@@ -107,7 +107,8 @@ class PartitionedTable(_Folder):
         super().__init__(spark, path, schema, file_format)
         self.key = key
         # Spark would otherwise start one task per partition just to list the files.
-        set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
     def has(self, name: str) -> bool:
         """Whether the write `name` counts. One that stopped midway is completed."""

@@ -103,7 +103,8 @@ class RunningCentres(SignatureStreamJob):
         for place in range(hours.index(touched[0]), len(hours)):
             name = f"{epoch_name(epoch)}-hour-{place}"
             if not self.snapshots.has(name):
-                centres = centres or Centres.of(self.snapshots.read([hours[place - 1]]) if place else self._starting_entries)
+                if centres is None:
+                    centres = Centres.of(self.snapshots.read([hours[place - 1]]) if place else self._starting_entries)
                 centres = self._follow(name, hours[place], centres)
 
     def _follow(self, name: str, hour: str, centres: Centres) -> Centres:

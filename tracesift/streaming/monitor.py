@@ -55,7 +55,8 @@ class Monitor(StreamJob):
 
     def process(self, rows: DataFrame, epoch: int) -> None:
         name, lines = epoch_name(epoch), rows.withColumn("epoch", F.lit(epoch).cast("bigint"))
-        lines = newly_captured(lines if self._by_clock else self._with_earlier(name, lines), self._rule, self.trigger, epoch)
+        known = lines if self._by_clock else self._with_earlier(name, lines)
+        lines = newly_captured(known, self._rule, self.trigger, epoch)
         if lines is None:
             return
         order = ("arrived_at", "line_id")

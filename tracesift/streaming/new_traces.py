@@ -41,7 +41,8 @@ class NewTraces(RecordStreamJob):
         news, first = materialize_measured(unknown.join(earlier, is_no_news, "left_anti"), F.min(PERIOD))
         if first is not None:
             touched = [period for period in self.reported.keys() if period >= first]
-            self.reported.replace(epoch_name(epoch), _first_of_each(news.unionByName(self.reported.read(touched))), touched)
+            firsts = _first_of_each(news.unionByName(self.reported.read(touched)))
+            self.reported.replace(epoch_name(epoch), firsts, touched)
 
 
 def _first_of_each(records: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ class EventTimeSignatures(RecordStreamJob):
 
     def process(self, rows: DataFrame, epoch: int) -> None:
         end = F.timestamp_millis(window_end_millis("logged_at", self._window))
-        counts = _as_counts(rows.where("reason IS NULL"), "message", end.alias("window_end"), period_of(end, self._period))
+        accepted = rows.where("reason IS NULL")
+        counts = _as_counts(accepted, "message", end.alias("window_end"), period_of(end, self._period))
         concurrently(
             self.spark,
             lambda: self.windows.merge(epoch_name(epoch), counts, self._add_up),
