@@ -17,10 +17,10 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracesift.llm.kernels.arrays import as_binary, as_lists, byte_view, list_view, offsets_of, text_slices
+from tracesift.llm.kernels.arrays import as_binary, as_lists, byte_view, list_view, offsets_of, slices, text_slices
 from tracesift.llm.kernels.byte_pairs import BytePairs
 from tracesift.llm.kernels.word_cache import WordCache
-from tracesift.llm.tasks import BATCH_BYTES, PerWorker, with_fields
+from tracesift.llm.tasks import PerWorker, joined, with_fields
 
 # Contractions, then runs of letters, digits and other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,6 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A pattern may look this many characters past a pre-token, so boundaries nearer to a chunk's end aren't trusted.
 LOOKAHEAD = 4
 
+# How many bytes of text and how many ids a task works on at a time.
+ENCODED_AT_ONCE, DECODED_AT_ONCE = 3 << 20, 1 << 18
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -43,7 +46,9 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}, pattern)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, chunk_chars: int = 32_768, overlap: int = 256) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, *, chunk_chars: int = 32_768, overlap: int = 256
+) -> DataFrame:
     """One row of `doc_id` and token `ids` for each row of `docs`, the same as if its `text` were encoded whole.
 
     A null or empty text has no ids, and bytes that aren't UTF-8 count as U+FFFD. There are no special tokens. If a
@@ -63,7 +68,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, chunk_chars: int =
         return [as_lists(data.view(np.int32), offsets // 4)]
 
     def with_ids(pieces: DataFrame, start: Column, stop: Column) -> DataFrame:
-        return with_fields(pieces, "ids array<int>", encode, "text", start, stop, slice_bytes=BATCH_BYTES)
+        return with_fields(pieces, "ids array<int>", encode, "text", start, stop, slice_bytes=ENCODED_AT_ONCE)
 
     pieces = _stitch(_chunks(texts.where(is_long), chunk_chars, overlap), pattern, chunk_chars, overlap)
     assembled = (
@@ -84,7 +89,7 @@ def decoded(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> C
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     tokens = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary()))
 
-    def decode(lists: pa.Array) -> pa.Array:
+    def decode_slice(lists: pa.Array) -> pa.Array:
         values, offsets = list_view(lists)
         pieces = tokens.value.take(values)
         if pieces.null_count:
@@ -92,6 +97,10 @@ def decoded(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> C
         data, bounds = byte_view(pieces)
         return as_binary(data, bounds[offsets])
 
+    def decode(lists: pa.Array) -> pa.Array:
+        parts = slices(lists.value_lengths().fill_null(0).to_numpy(), DECODED_AT_ONCE)
+        return joined([pa.array([], pa.binary()), *(decode_slice(lists[part]) for part in parts)])
+
     return F.arrow_udf(decode, "binary")(ids)
 
 
@@ -104,7 +113,8 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
                 starts = range(0, max(len(text) - overlap, 1), chunk_chars)
                 chunks = pa.array([text[start : start + chunk_chars + overlap] for start in starts], pa.string())
                 numbers = np.arange(len(starts), dtype=np.int32)
-                yield pa.record_batch({"key": batch["key"].take([row] * len(starts)), "chunk_no": numbers, "text": chunks})
+                keys = batch["key"].take([row] * len(starts))
+                yield pa.record_batch({"key": keys, "chunk_no": numbers, "text": chunks})
 
     keyed = texts.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key"), "text")
     chunks = keyed.mapInArrow(cut, f"key {keyed.schema['key'].dataType.simpleString()}, chunk_no int, text string")

@@ -12,17 +12,15 @@ from pyspark.sql.types import StructType
 
 from tracesift.llm.kernels.arrays import text_slices
 from tracesift.operators.lookups import Lookup
-from tracesift.session import LOOKUP_BYTES, materialize, overridden
+from tracesift.session import LOOKUP_BYTES, materialize, overridden, set_default
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
 
 
 def limit_batches(spark: SparkSession) -> None:
     """Send texts to Python in small batches, unless the session has a limit of its own."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 class PerWorker:
@@ -49,6 +47,12 @@ def columns_but(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     return [named(name) for name in rows.columns if name.lower() not in taken]
 
 
+def joined(parts: Sequence[pa.Array]) -> pa.Array:
+    """A batch's result from its parts. Arrow's spare memory is given back, or an idle worker would sit on it."""
+    pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(parts)
+
+
 def with_fields(
     rows: DataFrame,
     fields: str,
@@ -71,7 +75,7 @@ def with_fields(
             values = compute(*(column[part] for column in columns))
             arrays = [pa.array(value, field.type) for value, field in zip(values, kind, strict=True)]
             results.append(pa.StructArray.from_arrays(arrays, fields=list(kind)))
-        return pa.concat_arrays(results)
+        return joined(results)
 
     computed = F.arrow_udf(compute_batch, schema).asNondeterministic()(texts, *others)
     return rows.select(*columns_but(rows, schema.names), F.inline(F.array(computed)))
