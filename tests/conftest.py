@@ -6,12 +6,16 @@ import pytest
 from tests.made_up import write_awkward_tables
 from tracesift.session import CENTRE_WEIGHTS, LOOKUP_BYTES, TASK_ROWS, build_session, overridden
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark():
     # A zone with an odd offset and daylight saving, to show that no result depends on the session's.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/St_Johns"}
-    session = build_session("local[*]", {**settings, "spark.driver.memory": "4g"})
+    # The tests run thousands of tiny jobs, which gain nothing from the optimising compiler.
+    jvm = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": QUICK_START}
+    session = build_session("local[*]", settings | jvm)
     session.sparkContext.setLogLevel("OFF")
     return session
 

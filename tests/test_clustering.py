@@ -71,7 +71,7 @@ def test_a_fit_is_as_good_as_that_of_mllib_and_ignores_partitioning(spark):
     assert model_errors(fits[0].assign(points)).first().total_squared_error <= 1.01 * mllib.summary.trainingCost
 
 
-def test_every_round_of_a_fit_takes_all_points(spark):
+def test_every_iteration_of_a_fit_takes_all_points(spark):
     coordinates = np.random.default_rng(2).normal(0, 1, (5000, 3))
     points = points_of(spark, coordinates)
     start, fitted = (

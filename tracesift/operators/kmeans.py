@@ -21,8 +21,8 @@ from tracesift.operators.features import wording
 from tracesift.operators.ranking import running_totals, top_rows
 from tracesift.session import materialize_measured
 
-# Each round of the seeding draws k candidates, and this many more.
-SEEDING_ROUNDS = 3
+# Each pass of the seeding draws k candidates, and this many more.
+SEEDING_PASSES = 3
 SPARE_CANDIDATES = 32
 # The candidates are shared out among cells that each pick at most this many centres, each the best of a few trials.
 CENTRES_PER_CELL = 128
@@ -78,14 +78,14 @@ def _as_centres(vectors: DataFrame) -> tuple[DataFrame, Centres]:
 def _weighted_candidates(distinct: DataFrame, largest_k: int) -> DataFrame:
     """Vectors drawn by their squared distance to those drawn before, each with the `mass` of points nearest to it."""
     candidates, assigned = None, distinct.withColumn("square_distance", F.lit(1.0))
-    for number in range(SEEDING_ROUNDS):
+    for number in range(SEEDING_PASSES):
         # The first to finish a race of exponential times are a weighted draw without repeats.
         chance = hash_fraction("seed", F.lit(number), "buckets", "weights")
         time = -F.log1p(-chance) / (F.col("copies") * F.col("square_distance"))
         racing = assigned.where("square_distance > 0").select(*distinct.columns, time.alias("time"))
         fastest = top_rows(racing, [MODEL], ["time"], largest_k + SPARE_CANDIDATES)
         drawn = fastest.where(f"place <= k + {SPARE_CANDIDATES}")
-        drawn = drawn.selectExpr(*distinct.columns, f"bigint(place) * {SEEDING_ROUNDS} + {number} AS cluster_id")
+        drawn = drawn.selectExpr(*distinct.columns, f"bigint(place) * {SEEDING_PASSES} + {number} AS cluster_id")
         candidates, centres = _as_centres(drawn if candidates is None else candidates.union(drawn))
         assigned = centres.assign(distinct)
     masses = assigned.groupBy(*CLUSTER).agg(F.sum("copies").alias("mass"))
