@@ -15,6 +15,7 @@ from tests.compare import assert_rows, assert_same
 from tracesift.functions import sparse, times
 from tracesift.functions.keys import fingerprint
 from tracesift.functions.text import tokens
+from tracesift.functions.wordings import WordingSearch
 from tracesift.operators.features import explode_entries, fit_tfidf, fit_tfidf_per_group, unpack, with_token_bucket
 
 TEXTS = ["A  b", "\tat X ", "a\nb\x0bc\fd\re", "", "  ", "É\xa0x\u3000y", "ΟΔΟΣ İ", "a b b", "😀 a"]
@@ -101,7 +102,20 @@ def test_nearest_centre_equals_dense_arithmetic(rows, centres, density, seed):
     winners, least, _ = sparse.nearest(as_vectors(left), as_vectors(right))
     assert winners.tolist() == distances.argmin(axis=1).tolist()
     assert np.allclose(least, distances.min(axis=1))
+    assert WordingSearch(as_vectors(left), as_vectors(right)).nearest()[0].tolist() == winners.tolist()
 
     different, positions = as_vectors(left).distinct()
     assert len(different) == len(np.unique(left, axis=0))
     assert np.array_equal(different.take(positions).dense(np.arange(60), 60), left)
+
+
+def test_the_search_by_wording_is_exact_and_skips_most_pairs():
+    draw = np.random.default_rng(3)
+    wordings = draw.integers(0, 2, (12, 20))[draw.integers(0, 12, 2300)]
+    points = np.hstack([wordings, 3.0 * (draw.random((2300, 500)) < 0.004)])
+    rows, centres = points[:2000], points[2000:]
+    distances = brute.all_distances(rows, centres)
+    search = WordingSearch(as_vectors(rows), as_vectors(centres))
+    winners, least = search.nearest()
+    assert winners.tolist() == distances.argmin(axis=1).tolist() and np.allclose(least, distances.min(axis=1))
+    assert search.measured < distances.size / 20

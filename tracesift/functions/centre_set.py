@@ -9,10 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tracesift.functions.sparse import Vectors, nearest
+from tracesift.functions.wordings import WordingSearch
 
 # Made-up buckets under which a cluster's rows and their squared distances are summed along with its vectors.
 JOINED, SQUARED_ERROR = -1, -2
 
+# Up to this many centres, measuring them all is quicker than any search. The results are the same.
+FEW_CENTRES = 64
+
 
 @dataclass(frozen=True)
 class CentreSet:
@@ -41,15 +45,15 @@ class CentreSet:
         """Each point's nearest id other than its skipped one, and its squared distances to both."""
         if skipped_ids.null_count == len(points):
             different, positions = points.distinct()
-            winners, distances, skipped_distances = (found[positions] for found in nearest(different, self.vectors))
-        else:
-            skipped = pc.index_in(skipped_ids, pa.array(self.ids)).fill_null(-1).to_numpy()
-            winners, distances, skipped_distances = nearest(points, self.vectors, skipped)
+            winners, distances = self._nearest(different)
+            return self.ids[winners[positions]], distances[positions], np.full(len(points), np.inf)
+        skipped = pc.index_in(skipped_ids, pa.array(self.ids)).fill_null(-1).to_numpy()
+        winners, distances, skipped_distances = nearest(points, self.vectors, skipped)
         return self.ids[winners], distances, skipped_distances
 
     def sum_nearest(self, points: Vectors, copies: np.ndarray) -> dict[str, np.ndarray]:
         """Per centre and bucket, the `total` weight of the points nearest to it, and the two tallies."""
-        winners, distances, _ = nearest(points, self.vectors)
+        winners, distances = self._nearest(points)
         used, labels = np.unique(winners, return_inverse=True)
         sums = points.sum_by(labels, len(used), copies)
         joined, squared_error = np.bincount(labels, copies), np.bincount(labels, copies * distances)
@@ -70,3 +74,8 @@ class CentreSet:
         vectors = added.plus(self.vectors, 1 - joined / np.maximum(members, 1))
         shifts = vectors.plus(self.vectors, np.full(count, -1.0)).square_norms()
         return CentreSet(self.ids, members.astype(np.int64), vectors), np.sqrt(shifts.max())
+
+    def _nearest(self, points: Vectors) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.ids) <= FEW_CENTRES:
+            return nearest(points, self.vectors)[:2]
+        return WordingSearch(points, self.vectors).nearest()

@@ -71,6 +71,16 @@ class Vectors:
         entries = _runs(starts, sizes)
         return Vectors(_offsets(sizes), self.buckets[entries], self.weights[entries])
 
+    def only(self, is_kept: np.ndarray) -> Vectors:
+        """The vectors with just the buckets for which `is_kept` is true."""
+        kept = is_kept[self.buckets]
+        return Vectors(_offsets(kept)[self.offsets], self.buckets[kept], self.weights[kept])
+
+    def transposed(self, width: int) -> Vectors:
+        """For each of `width` buckets, the positions of the vectors that hold it, with their weights there."""
+        order = np.argsort(self.buckets, kind="stable")
+        return Vectors(_offsets(np.bincount(self.buckets, minlength=width)), self.owners()[order], self.weights[order])
+
     def distinct(self) -> tuple[Vectors, np.ndarray]:
         """The different vectors, and for each original one its position among them."""
         entries = np.column_stack((self.buckets, self.weights))
@@ -155,6 +165,13 @@ def distance_blocks(rows: Vectors, centres: Vectors) -> Iterator[tuple[np.ndarra
         yield positions, distances
 
 
+def first_least(distances: np.ndarray) -> np.ndarray:
+    """For each row, the first column that agrees with the row's minimum to `DECIMALS` places."""
+    minimum = distances.min(axis=1)
+    tied_up_to = np.maximum(minimum, np.round(minimum, DECIMALS) + 0.5 * 10.0**-DECIMALS)
+    return (distances <= tied_up_to[:, None]).argmax(axis=1)
+
+
 def nearest(
     rows: Vectors, centres: Vectors, skipped: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,9 +187,7 @@ def nearest(
             cells = skipping, skipped[positions[skipping]]
             to_skipped[positions[skipping]] = distances[cells]
             distances[cells] = np.inf
-        minimum = distances.min(axis=1)
-        tied_up_to = np.maximum(minimum, np.round(minimum, DECIMALS) + 0.5 * 10.0**-DECIMALS)
-        winners[positions] = (distances <= tied_up_to[:, None]).argmax(axis=1)
+        winners[positions] = first_least(distances)
         least[positions] = distances[np.arange(len(positions)), winners[positions]]
     return winners, np.maximum(least, 0), np.maximum(to_skipped, 0)
 
