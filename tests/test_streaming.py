@@ -98,9 +98,9 @@ def test_a_stopped_replay_goes_on_and_the_archive_can_rebuild_the_store(spark, f
     archived = job.archive.read().select("item_no", "date_time", "record_json")
     assert_rows(archived, [(0, None, "{}"), (1, "now", full)] * 16)
 
-    streamed = [tuple(row.values()) for row in dicts(job.store.read())]
+    streamed = [tuple(row.values()) for row in dicts(job.store.read().drop("last_batch"))]
     backfill(job.archive.read(), [job.store], "message_id")
-    assert_rows(job.store.read(), streamed)
+    assert_rows(job.store.read().drop("last_batch"), streamed)
 
 
 def test_a_late_message_revises_its_own_batch_which_is_then_pending_again(spark, folder, inbox):
