@@ -3,6 +3,7 @@
 See Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction for generic similarity measures" (2011).
 Each pass joins every node's neighbourhood to its members' vectors, compares the members with each other, and merges
 what they learn into their own lists. Neighbourhoods have a bounded size, so a hub costs no more than any other node.
+While the graph is built, vectors travel as 16-bit integers with a scale each; searches use the exact ones.
 """
 
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracesift.functions.evaluation import once
 from tracesift.llm.kernels.arrays import as_lists, list_view, owners_of, run_offsets
 from tracesift.llm.tasks import materialize_and_release, releasing_shuffles
 from tracesift.operators.ranking import running_totals, top_rows
@@ -25,8 +27,9 @@ SETTLED_SHARE = 0.1
 BLOCK_BYTES = 64 << 20
 NEIGHBOURHOODS_AT_ONCE = 64
 OFFERS_PER_MEMBER = 6
+HIGHEST_LEVEL = np.iinfo(np.int16).max
 
-CARRIED = ("node", "vector", "ids")
+CARRIED = ("node", "scale", "levels")
 
 
 @dataclass(frozen=True)
@@ -67,10 +70,12 @@ def build_graph(
     numbered = _numbered(vectors.where(F.size("vector") == dimensions), max_k + 1, seed)
     nodes, size = materialize_measured(numbered, F.count("*"))
 
-    member_bytes = size * 2 * degree * 4 * max(dimensions, 64)
+    member_bytes = size * 2 * degree * np.dtype(np.int16).itemsize * max(dimensions, 64)
     blocks = max(member_bytes // BLOCK_BYTES + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    graph = nodes.selectExpr(
-        "*",
+    graph = nodes.withColumn("largest", once(F.greatest(F.array_max("vector"), -F.array_min("vector")))).selectExpr(
+        "node",
+        f"float(largest / {HIGHEST_LEVEL}) AS scale",
+        f"transform(vector, x -> smallint(rint(x / largest * {HIGHEST_LEVEL}))) AS levels",
         f"transform(sequence(1, {degree}), draw -> pmod(xxhash64({seed}, node, draw), {max(size, 1)})) AS links",
         f"array_repeat(float('inf'), {degree}) AS distances",
         f"array_repeat(true, {degree}) AS fresh",
@@ -117,22 +122,21 @@ def _descend(graph: DataFrame, degree: int, blocks: int) -> DataFrame:
         .groupBy("node", "block")
         .agg(F.collect_list("hub").alias("hubs"))
     )
-    known = graph.selectExpr(
-        "node", "CAST(vector AS array<float>) AS vector", f"coalesce(get(distances, {degree - 1}), float('inf')) AS worst"
+    known = graph.selectExpr(*CARRIED, f"coalesce(get(distances, {degree - 1}), float('inf')) AS worst")
+    offers = in_blocks(memberships.join(known.hint("shuffle_hash"), "node")).applyInArrow(
+        lambda members: _compare_members(members, degree), "node long, links array<long>, distances array<float>"
     )
-    members = in_blocks(memberships.join(known.hint("shuffle_hash"), "node"))
-    offers = members.applyInArrow(_compare_members, "node long, links array<long>, distances array<float>")
     current = graph.select(*(F.col(name).alias(name) for name in graph.columns), block_of("node"))
     merging = in_blocks(current).cogroup(in_blocks(offers.select("*", block_of("node"))))
     schema = StructType([*graph.select(*CARRIED).schema, *graph.drop(*CARRIED).schema.toNullable()])
     return merging.applyInArrow(lambda nodes, offered: _merge(nodes, offered, degree), schema)
 
 
-def _compare_members(members: pa.Table) -> pa.Table:
+def _compare_members(members: pa.Table, degree: int) -> pa.Table:
     """Offer each member the nearest others in its neighbourhoods that beat its worst neighbour, if either is fresh."""
     members = members.sort_by("node")
-    nodes, worst = members["node"].to_numpy(), members["worst"].to_numpy()
-    vectors = list_view(members["vector"].combine_chunks())[0].reshape(len(nodes), -1)
+    nodes, scales, worst = (members[name].to_numpy() for name in ("node", "scale", "worst"))
+    levels = list_view(members["levels"].combine_chunks())[0].reshape(len(nodes), -1)
     marked, offsets = list_view(members["hubs"].combine_chunks())
     hubs = np.unique(np.maximum(marked, ~marked), return_inverse=True)[1]
     seats, seat_of = np.unique(hubs * len(nodes) + owners_of(offsets), return_inverse=True)
@@ -146,22 +150,23 @@ def _compare_members(members: pa.Table) -> pa.Table:
     offers = []
     for start in range(0, len(grid), NEIGHBOURHOODS_AT_ONCE):
         seated, stale = grid[start : start + NEIGHBOURHOODS_AT_ONCE], is_stale[start : start + NEIGHBOURHOODS_AT_ONCE]
-        squares = _squared_distances(vectors[seated], seated < 0)
+        squares = _squared_distances(levels[seated], scales[seated], seated < 0)
         np.putmask(squares, stale[:, :, None] & stale[:, None, :] | np.eye(grid.shape[1], dtype=bool), np.inf)
         nearest = np.partition(squares, OFFERS_PER_MEMBER - 1)[:, :, OFFERS_PER_MEMBER - 1]
         chosen = np.flatnonzero(squares < np.fmin(np.nextafter(nearest, np.inf), worst[seated])[:, :, None])
         hub, member, other = np.unravel_index(chosen, squares.shape)
         offers.append((seated[hub, member], seated[hub, other], np.abs(squares.ravel()[chosen])))
     rows, others, distances = map(np.concatenate, zip(*offers))
-    kept = _nearest(rows, others, distances, grid.shape[1])
+    kept = _nearest(rows, others, distances, degree)
     bounds = run_offsets(rows[kept])
     lists = {"links": as_lists(nodes[others[kept]], bounds), "distances": as_lists(distances[kept], bounds)}
     return pa.table({"node": nodes[rows[kept][bounds[:-1]]], **lists})
 
 
-def _squared_distances(points: np.ndarray, is_vacant: np.ndarray) -> np.ndarray:
+def _squared_distances(levels: np.ndarray, scales: np.ndarray, is_vacant: np.ndarray) -> np.ndarray:
     """Between all points of each neighbourhood, measured from its first one so that single precision is enough."""
     with np.errstate(over="ignore", invalid="ignore"):
+        points = levels * scales[:, :, None]
         points = points - points[:, :1]
         norms = np.where(is_vacant, np.float32("inf"), np.einsum("hmd,hmd->hm", points, points))
         squares = points @ (-2 * points).transpose(0, 2, 1)
@@ -171,7 +176,7 @@ def _squared_distances(points: np.ndarray, is_vacant: np.ndarray) -> np.ndarray:
 
 
 def _nearest(rows: np.ndarray, others: np.ndarray, distances: np.ndarray, count: int) -> np.ndarray:
-    """The positions of each row's `count` nearest different others, by row and distance. Of repeats, the first counts."""
+    """Where each row's `count` nearest different others are, by row and distance. Of repeats, the first counts."""
     pairs = rows << 40 | others
     by_pair = np.argsort(pairs)
     unique = np.minimum.reduceat(by_pair, run_offsets(pairs[by_pair])[:-1])
