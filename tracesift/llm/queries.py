@@ -2,12 +2,11 @@
 
 import hashlib
 import os
-import zlib
-from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracesift.llm.bpe import Vocabulary, decoded, encode_texts
@@ -105,8 +104,8 @@ def huffman_token_stream(spark: SparkSession, data_dir: str, tokenizer_dir: str
     folder = new_folder(spark, "token-files")
     tokenizer_file = _tokenizer_file(tokenizer_dir, WORD_TOKENIZER_FILE)
     write_token_files(read_documents(spark, data_dir), folder, tokenizer_file, END_ID)
-    checksum = _digest_of_ids(zlib.crc32, "long").alias("ids_crc32")
-    return read_token_files(spark, folder).select("doc_id", "start", F.expr("bigint(size(ids)) AS n_tokens"), checksum)
+    stream = read_token_files(spark, folder)
+    return stream.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +122,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return conversations.withColumn("loss", F.array_join("loss_texts", "")).selectExpr(
         "conv_id",
         "bigint(size(turns)) AS n_turns",
-        r"sha2(array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), ''), 256) AS turns_sha256",
+        r"sha2(array_join(transform(turns, one -> concat(one.role, '\n', one.text, '\n')), ''), 256) AS turns_sha256",
         "bigint(length(loss)) AS loss_chars",
         "sha2(loss, 256) AS loss_sha256",
         "bigint(length(formatted)) AS formatted_chars",
@@ -143,7 +142,7 @@ def with_token_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.select(
         "*",
         F.expr("bigint(size(ids)) AS n_tokens"),
-        _digest_of_ids(lambda data: hashlib.sha256(data).hexdigest(), "string").alias("ids_sha256"),
+        F.arrow_udf(_sha256_of_ids, "string")("ids").alias("ids_sha256"),
         F.sha2(decoded(encoded.sparkSession, "ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
@@ -152,12 +151,8 @@ def _tokenizer_file(folder: str | None, name: str) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _digest_of_ids(digest: Callable[[memoryview], object], kind: str) -> Column:
-    """The digest of each row's `ids` as little-endian unsigned 32-bit integers."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        ids, offsets = list_view(lists)
-        data, bounds = ids.astype("<u4").data, offsets.tolist()
-        return pa.array([digest(data[start:stop]) for start, stop in zip(bounds, bounds[1:])])
-
-    return F.arrow_udf(digests, kind)("ids")
+def _sha256_of_ids(lists: pa.Array) -> pa.Array:
+    """The digest of each list as little-endian unsigned 32-bit integers."""
+    ids, offsets = list_view(lists)
+    data = ids.astype("<u4").data
+    return pa.array([hashlib.sha256(data[start:stop]).hexdigest() for start, stop in pairwise(offsets)], pa.string())

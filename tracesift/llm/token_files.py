@@ -9,7 +9,7 @@ A folder holds three Parquet tables, so that Spark writes it to any file system
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -31,8 +31,12 @@ MAX_CODE_BITS = 20
 BLOCK_IDS = 256
 FRAME_IDS = 1 << 15
 
-# A tokenizer that gives this text the ids of its words, one by one, is taken to ignore white space.
-SPACING_PROBE = " It's a\tB.\n\nc  12 3\r\n's ́e\x0b!\x0c? ΑΣ b "
+# Latin letters with any punctuation after them, which most tokenizers take as two pieces.
+PUNCTUATION = ".,;:!?"
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ɏ]+[{PUNCTUATION}]*$"
+
+# Texts are encoded in pieces only if that gives this text, followed by the tokenizer's added tokens, the same ids.
+PROBE = " It's a\tB.\n\nc  12 3\r\n's \u0301e\x0b!\x0c? ΑΣ The END, Été?! wait... Straße; b: "
 
 
 def write_token_files(
@@ -56,7 +60,9 @@ def write_token_files(
     id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
     encoder = PerWorker(spark, _Encoder, definition, end_id, id_type)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
-    encoded = with_fields(texts, "ids binary", lambda part: [encoder.get().encode(part)], "text", slice_bytes=BATCH_BYTES)
+    encoded = with_fields(
+        texts, "ids binary", lambda part: [encoder.get().encode(part)], "text", slice_bytes=BATCH_BYTES
+    )
     staging = new_folder(spark, "token-ids")
     encoded.select("doc_id", F.xxhash64("ids").alias("version"), "ids").write.parquet(staging, compression="zstd")
     staged = spark.read.parquet(staging)
@@ -87,11 +93,11 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each document in the folder: its `doc_id`, the number of ids before it as `start`, and its `ids`."""
+    """Each document's `doc_id`, the number of ids before it as `start`, and its `ids` as little-endian 32-bit bytes."""
     limit_batches(spark)
     code = _read_code(spark, path)
     frames = spark.read.parquet(f"{path}/frames").join(measured(spark.read.parquet(f"{path}/index")), "frame")
-    return frames.mapInArrow(lambda batches: _unpack(batches, code.get()), "doc_id long, start long, ids array<int>")
+    return frames.mapInArrow(lambda batches: _unpack(batches, code.get()), "doc_id long, start long, ids binary")
 
 
 def _read_code(spark: SparkSession, path: str) -> PerWorker:
@@ -99,8 +105,21 @@ def _read_code(spark: SparkSession, path: str) -> PerWorker:
     return PerWorker(spark, CanonicalCode, code["token_id"].to_numpy(), code["length"].to_numpy())
 
 
+def _as_they_are(words: pa.Array) -> pa.Array:
+    return as_lists(words, np.arange(len(words) + 1))
+
+
+def _folded_and_parted(words: pa.Array) -> pa.Array:
+    """Each plain word as its letters in lower case and its punctuation; any other as itself and an empty piece."""
+    is_plain = pc.match_substring_regex(words, PLAIN_WORD)
+    data, offsets = byte_view(pc.if_else(is_plain, pc.ascii_lower(words), words))
+    cuts = offsets[:-1] + pc.binary_length(pc.if_else(is_plain, pc.ascii_rtrim(words, PUNCTUATION), words)).to_numpy()
+    pieces = as_binary(data, np.append(0, np.column_stack([cuts, offsets[1:]]))).view(pa.string())
+    return as_lists(pieces, 2 * np.arange(len(words) + 1))
+
+
 class _Encoder:
-    """Texts to the raw bytes of their ids. If the tokenizer ignores white space, it sees each word only once."""
+    """Texts to the raw bytes of their ids. Where its rules allow, the tokenizer sees each piece of a word only once."""
 
     def __init__(self, definition: str, end_id: int, id_type: np.dtype):
         # Spark already runs one task per core.
@@ -109,18 +128,26 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id, self._id_type = end_id, id_type
-        whole, *words = self._encode_each(pa.array([SPACING_PROBE, *SPACING_PROBE.split()])).to_pylist()
-        self._words = WordCache(self._encode_each) if whole == b"".join(words) else None
+        self._cache = WordCache(self._encode_each)
+
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([PROBE + "".join(f"{token}. {token.upper()} " for token in added)])
+        whole = self._encode_each(probe)
+        faithful = (cut for cut in (_folded_and_parted, _as_they_are) if self._in_pieces(probe, cut) == whole)
+        self._cut = next(faithful, None)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if self._words:
-            data, offsets = self._words.encode(pc.ascii_split_whitespace(texts))
-        else:
-            data, offsets = byte_view(self._encode_each(texts))
+        data, offsets = byte_view(self._in_pieces(texts, self._cut) if self._cut else self._encode_each(texts))
         offsets = offsets // self._id_type.itemsize
         ended = np.insert(data.view(self._id_type), offsets[1:], self._end_id)
         return as_binary(ended, offsets + np.arange(len(offsets)))
 
+    def _in_pieces(self, texts: pa.Array, cut: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        word_lists = pc.ascii_split_whitespace(texts)
+        words = word_lists.flatten().dictionary_encode()
+        data, offsets = byte_view(as_binary(*self._cache.encode(cut(words.dictionary))).take(words.indices))
+        return as_binary(data, offsets[word_lists.offsets.to_numpy()])
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         parts = []
         for part in text_slices(texts, 1 << 14):
@@ -164,9 +191,10 @@ def _unpack(batches: Iterator[pa.RecordBatch], code: CanonicalCode) -> Iterator[
         checkpoints = checkpoints + np.repeat(8 * payload_offsets[:-1], np.diff(block_offsets))
         block_ids, sizes = frames["block_ids"][0].as_py(), frames["n_tokens"].to_numpy()
         padded = code.decode(payload, checkpoints, block_ids).ravel()
-        ids = np.concatenate([padded[start : start + size] for start, size in zip(block_offsets * block_ids, sizes)])
+        extents = zip(block_offsets * block_ids, sizes)
+        ids = np.concatenate([padded[start : start + size] for start, size in extents], dtype="<i4")
 
         lengths, doc_offsets = list_view(frames["lengths"])
         offsets = offsets_of(lengths)
         starts = offsets[:-1] + np.repeat(frames["start"].to_numpy() - offsets[doc_offsets[:-1]], np.diff(doc_offsets))
-        yield pa.record_batch([frames["doc_ids"].flatten(), starts, as_lists(ids, offsets)], ["doc_id", "start", "ids"])
+        yield pa.record_batch({"doc_id": frames["doc_ids"].flatten(), "start": starts, "ids": as_binary(ids, offsets)})
