@@ -9,7 +9,7 @@ from tracesift.llm.tasks import releasing_shuffles
 from tracesift.operators.lookups import Lookup
 from tracesift.session import materialize, materialize_measured
 
-BEAM_WIDTH = 96
+BEAM_WIDTH = 160
 
 # The first step follows the links of only this many nodes, and each later step those of twice as many.
 FIRST_STRIDE = 16
