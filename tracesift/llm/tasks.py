@@ -1,6 +1,6 @@
 """What the operators share in running Arrow tasks and joining their results back."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from typing import Any
 
@@ -53,6 +53,19 @@ def joined(parts: Sequence[pa.Array]) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
+def map_batches(
+    rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], fields: str
+) -> DataFrame:
+    """`mapInArrow` over small batches, which gives Arrow's spare memory back at the end of each task."""
+    limit_batches(rows.sparkSession)
+
+    def convert_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from convert(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(convert_and_release, fields)
+
+
 def with_fields(
     rows: DataFrame,
     fields: str,

@@ -19,7 +19,7 @@ from tracesift.llm.kernels.arrays import as_lists, list_view, offsets_of, owners
 from tracesift.llm.kernels.block_max import BlockMaxIndex
 from tracesift.llm.kernels.prefix_free import rolling_hashes
 from tracesift.llm.kernels.terms import known_term_counts, term_counts, unit_weights
-from tracesift.llm.tasks import PerWorker, with_fields
+from tracesift.llm.tasks import PerWorker, map_batches, with_fields
 from tracesift.operators.ranking import running_totals
 from tracesift.session import materialize
 
@@ -149,7 +149,7 @@ def _select_terms(examples: DataFrame, base_rate: float, settings: Settings) ->
             toxic = np.bincount(terms[part["toxic"].to_numpy()[rows] == 1], minlength=len(vocabulary))
             yield pa.record_batch([vocabulary, holders, toxic], ["term", "holders", "toxic"])
 
-    counts = examples.mapInArrow(count, "term string, holders long, toxic long")
+    counts = map_batches(examples, count, "term string, holders long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
     if settings.min_lift is not None:
         holders, toxic, z = F.col("holders"), F.col("toxic"), CONFIDENCE_Z
@@ -169,7 +169,8 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
             holders += np.append(np.bincount(term_counts(part, shared.value)[2], minlength=len(holders) - 1), len(part))
         yield pa.record_batch([np.flatnonzero(holders), holders[holders > 0]], ["term", "holders"])
 
-    counts = texts.select("text").mapInArrow(count, "term long, holders long").groupBy("term").sum("holders").toArrow()
+    counts = map_batches(texts.select("text"), count, "term long, holders long")
+    counts = counts.groupBy("term").sum("holders").toArrow()
     holders = np.zeros(len(vocabulary) + 2)
     holders[counts[0].to_numpy()] = counts[1].to_numpy()
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
