@@ -13,6 +13,7 @@ from tests.compare import assert_rows
 from tests.llm.brute_force import removed_bytes
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 from tracesift.llm.kernels.arrays import byte_view, ranges
+from tracesift.llm.kernels.periodic import PeriodicBlocks
 from tracesift.llm.kernels.prefix_free import Parsing
 from tracesift.llm.queries import repeated_passages
 from tracesift.llm.repeats import Sizing, drop_repeats, with_repeats_removed
@@ -74,6 +75,29 @@ def test_highly_repetitive_text(spark, parsing, sizing):
     assert_rows(found, expected_cuts(rows, parsing.match_bytes))
 
 
+@pytest.mark.parametrize("parsing", [Parsing(), Parsing(12, 5, 4)])
+def test_text_with_a_short_period(spark, parsing):
+    draw = random.Random(5)
+    units = [" ", "=-", "é.", "word ", "0123456789abcdef", "seventeen letters", *(prose(seed, 2) for seed in range(30))]
+
+    def stretch() -> str:
+        # The shortest stretches hold only some of their unit's strings, so the long ones lose just those.
+        length = draw.choice([parsing.match_bytes + draw.randrange(3), draw.randrange(2000)])
+        return (draw.choice(units) * 2020)[draw.randrange(16) :][:length]
+
+    rows = [(draw.randrange(90), "".join(stretch() for _ in range(draw.randrange(4)))) for _ in range(120)]
+    rows += [rows[-1], (None, " " * 900), (7, None)]
+    assert_rows(with_repeats_removed(documents(spark, rows), parsing), expected_cuts(rows, parsing.match_bytes))
+
+
+def test_padding_has_no_more_phrases_than_prose():
+    def phrases_per_byte(text: str) -> float:
+        data, offsets = byte_view(pa.array([text]))
+        return len(Parsing().phrases(*PeriodicBlocks(data, offsets, 50).pieces()[:2])[0]) / len(data)
+
+    assert max(phrases_per_byte(unit * 100_000) for unit in (" ", "=-", "word ")) < phrases_per_byte(prose(1, 9000))
+
+
 def test_texts_lose_whole_characters_and_emptied_rows_go(spark):
     passage = prose(1, 20, "abcdefgh")
     rows = [(1, f"é{passage}é"), (2, f"left ©{passage}è right"), (3, passage), (4, None), (5, "")]

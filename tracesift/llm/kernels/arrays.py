@@ -76,6 +76,12 @@ def merge_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[np.append(True, gaps)], stops[np.append(gaps, True)]
 
 
+def span_mask(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """True inside the sorted, separate spans."""
+    lengths = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=size)
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
+
+
 def words_at(data: np.ndarray) -> np.ndarray:
     """For each position in `data` and its end, the eight bytes from there as a big-endian number, padded with zeros."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -7,7 +7,8 @@
 3. In each run of equal strings, those of the first document are originals. The others are cut out of their texts.
 
 A passage that many documents share counts once per task in each step. If its trigger is still crowded, with many
-different surroundings, that trigger's suffixes are dealt out one by one.
+different surroundings, that trigger's suffixes are dealt out one by one. Of padding and other text with a period of a
+few bytes, only the first strings of each block are parsed, and the others share their fate.
 """
 
 from collections.abc import Iterator
@@ -31,8 +32,10 @@ from tracesift.llm.kernels.arrays import (
     ranges,
     run_offsets,
     slices,
+    span_mask,
     words_at,
 )
+from tracesift.llm.kernels.periodic import PeriodicBlocks
 from tracesift.llm.kernels.prefix_free import Parsing, distinct_rows, string_hashes
 from tracesift.llm.parcels import FAN_OUT, PARCELS, Routing, as_records, recast, unpack
 from tracesift.llm.tasks import columns_but, limit_batches, materialize_and_release, named
@@ -144,8 +147,11 @@ class _Steps:
     def parse(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each phrase to the bucket of its trigger; but any bucket will do for one that weighs nothing."""
         for batch in batches:
-            data, offsets = byte_view(batch["text"])
-            rows, triggers, starts, counts = self.parsing.phrases(data, offsets)
+            texts, offsets = byte_view(batch["text"])
+            data, piece_offsets, origins = PeriodicBlocks(texts, offsets, self.parsing.match_bytes).pieces()
+            pieces, triggers, starts, counts = self.parsing.phrases(data, piece_offsets)
+            piece_rows = np.searchsorted(offsets, origins, "right") - 1
+            rows, shifts = piece_rows[pieces], origins - offsets[piece_rows] - piece_offsets[:-1]
             doc_ids, tags = batch["doc_id"].to_numpy()[rows], batch["tag"].to_numpy()[rows]
             addresses = self._addresses(words_at(data), triggers, self.parsing.trigger_bytes)
 
@@ -155,7 +161,7 @@ class _Steps:
             weights[order[ranges(leaders, sizes)]] = 0
             weights[order[leaders]] = sizes
             first = self.parsing.reach - (triggers - starts)
-            run = {"doc_id": doc_ids, "tag": tags, "start": starts - offsets[rows], "count": counts}
+            run = {"doc_id": doc_ids, "tag": tags, "start": starts + shifts[pieces], "count": counts}
             phrases = as_records(KEYED_PHRASE, **run, first=first, key=addresses, weight=weights)
             buckets = np.where(weights > 0, addresses >> 32, tags % self.routing.destinations)
             yield from self.routing.pack(phrases, buckets).to_batches()
@@ -239,6 +245,7 @@ class _Steps:
         shared = unpack(parcels["parcel"].filter(pc.invert(parcels["is_original"])), PHRASE)
         originals = unpack(parcels["parcel"].filter(parcels["is_original"]), RUN)
         is_repeat = home.covered_by(shared) & ~home.covered_by(originals)
+        PeriodicBlocks(home.data, home.offsets, self.parsing.match_bytes).extend(is_repeat)
         starts, stops = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False)).reshape(-1, 2).T
         rows = np.searchsorted(home.offsets, starts, "right") - 1
         stops = stops + self.parsing.match_bytes - 1
@@ -251,7 +258,7 @@ class _Steps:
         rows, lengths = owners_of(bounds), stops - starts
         starts = starts - rows
         spans = pa.StructArray.from_arrays([starts - home.offsets[rows], lengths], ["start", "length"])
-        kept = home.data[~_mask(starts, starts + lengths, len(home.data))]
+        kept = home.data[~span_mask(starts, starts + lengths, len(home.data))]
         results = {
             "carried": texts["carried"],
             "has_text": texts["text"].is_valid(),
@@ -282,7 +289,7 @@ class _Home:
 
     def covered_by(self, runs: np.ndarray) -> np.ndarray:
         starts = self.places(runs)
-        covered = _mask(*merge_spans(starts, starts + runs["count"]), len(self.data))
+        covered = span_mask(*merge_spans(starts, starts + runs["count"]), len(self.data))
         for place in np.flatnonzero(self._keys[1:] == self._keys[:-1]):
             source, copy = (slice(*self.offsets[row : row + 2]) for row in self._by_key[place : place + 2])
             covered[copy] = covered[source]
@@ -295,12 +302,6 @@ class _Home:
         return starts, stops
 
 
-def _mask(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
-    """True inside the sorted, separate spans."""
-    lengths = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=size)
-    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
-
-
 def _group(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order of the `keys`, the offsets of their groups in it, and whether a group spans several documents."""
     order = np.argsort(keys)
