@@ -40,6 +40,13 @@ def test_merges_equal_those_of_tiktoken(vocabulary):
     check()
 
 
+@pytest.mark.parametrize("letters", ["a", " ", "=-", "aeinrst", "日本語のテキスト"])
+def test_very_long_words(vocabulary, letters):
+    word = "".join(random.Random(2).choices(letters, k=9001))
+    encoded = BytePairs(vocabulary.ranks).encode(pa.array([word]))[0].as_py()
+    assert np.frombuffer(encoded, np.int32).tolist() == library(vocabulary).encode_ordinary(word)
+
+
 def test_a_full_cache_forgets_words_but_stays_right():
     asked = []
 

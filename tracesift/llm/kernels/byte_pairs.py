@@ -1,6 +1,7 @@
 """Byte-pair merges by rank: of all neighbours that form a token, the lowest-ranked pair is joined, leftmost first."""
 
 import heapq
+from array import array
 from collections.abc import Mapping
 
 import numpy as np
@@ -77,22 +78,26 @@ class BytePairs:
         return [*done, (rows, parts)]
 
     def _merge_long(self, word: bytes) -> list[int]:
+        """A queued merge is a single number, its rank above its start, so that a word of megabytes fits in a task."""
         size = len(word)
-        stops, previous = list(range(1, size + 1)), list(range(-1, size))
-        queue: list[tuple[int, int, int, int]] = []
+        stops, previous = array("i", range(1, size + 1)), array("i", range(-1, size))
+        joins, queue = array("i", [NO_TOKEN]) * size, []
 
         def offer(start: int) -> None:
-            if start >= 0 and (middle := stops[start]) < size:
-                rank = self._ranks.get(word[start : stops[middle]])
-                if rank is not None:
-                    heapq.heappush(queue, (rank, start, middle, stops[middle]))
+            middle = stops[start]
+            joins[start] = rank = self._ranks.get(word[start : stops[middle]], NO_TOKEN) if middle < size else NO_TOKEN
+            if rank != NO_TOKEN:
+                heapq.heappush(queue, rank << 32 | start)
 
         for start in range(size):
             offer(start)
         while queue:
-            _, start, middle, stop = heapq.heappop(queue)
-            if stops[start] == middle and stops[middle] == stop:
-                stops[start], stops[middle], previous[stop] = stop, 0, start
-                offer(previous[start])
+            rank, start = divmod(heapq.heappop(queue), 1 << 32)
+            if joins[start] == rank:
+                middle = stops[start]
+                stop = stops[middle]
+                stops[start], stops[middle], joins[middle], previous[stop] = stop, 0, NO_TOKEN, start
                 offer(start)
+                if start:
+                    offer(previous[start])
         return [self._ranks[word[start:stop]] for start, stop in enumerate(stops) if stop]
