@@ -67,7 +67,10 @@ def test_aggregator(spark, folder, awkward_dir, rough_replay, stop_at):
     signatures = job.store.read().select("date_time", "message", *SIGNATURE, "number")
     assert_matches_sql(signatures, ingest_sql.BATCH_SIGNATURES, awkward_dir)
     assert_matches_sql(audit(job), ingest_sql.FOLDER_COUNTS, awkward_dir)
-    assert_same(job.signature_csv.read(), job.store.read())
+    # The CSV copy has the same rows, but in partitions of several batches.
+    assert_same(job.signature_csv.read().drop("last_batch"), job.store.read())
+    assert job.signature_csv.read().where("batch_id > last_batch").isEmpty()
+    assert job.store.read().where("batch_id != last_batch").isEmpty()
     previews = job.previews.read().selectExpr("timestamp_millis(batch_id) AS batch_end", "*").drop("batch_id")
     assert_matches_sql(previews, f"FROM ({ingest_sql.BATCH_PREVIEWS}) WHERE place <= 7", awkward_dir)
 
