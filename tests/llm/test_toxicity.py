@@ -3,12 +3,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows, dicts
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table
 from tracesift.llm.kernels.block_max import BLOCK_SIZE, BlockMaxIndex
+from tracesift.llm.kernels.shingles import later_copies, shingle_sets
 from tracesift.llm.queries import toxicity_scores
 from tracesift.llm.toxicity import Settings, drop_toxic, fit_toxicity_model, with_toxicity
 
@@ -66,6 +68,29 @@ def test_odd_rows_and_a_flood_of_toxic_copies(spark):
     assert_rows(drop_toxic(docs, model, 0.7), [(*row, "extra", "extra") for row in clean])
 
 
+def test_a_shared_footer_merges_only_true_near_copies(spark):
+    # The insult and the footer are made up for the test.
+    footer = prose(5000, 60)
+    texts = [f"{prose(seed, 20)} {'zorbag' if seed < 20 else 'fine'} {footer}" for seed in range(100)]
+    rows = list(enumerate([*texts, *(f"{text} again" for text in texts)]))
+    labels = [(doc_id, int("zorbag" in text)) for doc_id, text in rows]
+    model = fit_toxicity_model(documents(spark, rows), table(spark, labels, LABELS))
+    assert model.examples["doc_id"].to_pylist() == list(range(100))
+    unseen = [(1, f"{prose(900, 20)} fine {footer}"), (2, f"{prose(901, 20)} zorbag {footer}")]
+    assert_rows(drop_toxic(documents(spark, unseen), model, 0.7), unseen[:1])
+
+
+def test_the_copies_in_a_bucket_equal_brute_force():
+    texts = [f"{prose(seed % 40, seed % 13)} {prose(seed % 3 + 50, 44)}" for seed in range(300)]
+    kept, expected = [], []
+    for words in map(str.split, texts):
+        own = {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+        expected.append(any(5 * len(own & other) >= 4 * len(own | other) for other in kept))
+        kept += [] if expected[-1] else [own]
+    assert 10 < len(kept) < 290
+    assert later_copies(list(shingle_sets(pa.array(texts)))).tolist() == expected
+
+
 @pytest.mark.parametrize("rows, labels", [([], [(1, 1)]), ([(1, "a"), (2, None)], [])])
 def test_empty_tables(spark, rows, labels):
     docs = documents(spark, rows)

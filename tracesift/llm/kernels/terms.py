@@ -11,14 +11,18 @@ ASCII_BREAKS = bytes(value if value > 127 or chr(value).isalnum() else ord(" ")
 OTHER_BREAKS = r"[^\x00-\x7F\pL\pM\pN]"
 
 
+def spaced_words(texts: pa.Array) -> pa.Array:
+    """The texts with a space for every character that is no part of a word."""
+    data, offsets = byte_view(pc.replace_substring_regex(texts, OTHER_BREAKS, " "))
+    return as_binary(np.frombuffer(data.tobytes().translate(ASCII_BREAKS), np.uint8), offsets).view(pa.string())
+
+
 def term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, ...]:
     """The vocabulary, by default all words met, and by row and term: the row, the term's number and its count.
 
     All words outside the vocabulary count as one more term, which has the last number.
     """
-    data, offsets = byte_view(pc.replace_substring_regex(texts, OTHER_BREAKS, " "))
-    spaced = as_binary(np.frombuffer(data.tobytes().translate(ASCII_BREAKS), np.uint8), offsets).view(pa.string())
-    word_lists = pc.ascii_split_whitespace(spaced)
+    word_lists = pc.ascii_split_whitespace(spaced_words(texts))
     words = word_lists.flatten().dictionary_encode()
 
     lower, is_word = pc.utf8_lower(words.dictionary), pc.not_equal(words.dictionary, "")

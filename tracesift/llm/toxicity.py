@@ -13,13 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tracesift.llm.kernels.arrays import as_lists, list_view, offsets_of, owners_of, text_slices
 from tracesift.llm.kernels.block_max import BlockMaxIndex
-from tracesift.llm.kernels.prefix_free import rolling_hashes
+from tracesift.llm.kernels.shingles import are_near_copies, band_keys, later_copies, shingle_sets
 from tracesift.llm.kernels.terms import known_term_counts, term_counts, unit_weights
-from tracesift.llm.tasks import PerWorker, map_batches, with_fields
+from tracesift.llm.tasks import PerWorker, map_batches, measured, with_fields
 from tracesift.operators.ranking import running_totals
 from tracesift.session import materialize
 
@@ -32,9 +31,6 @@ CONFIDENCE_Z = 3
 # An example's vote weighs its cosine over its distance plus this, which keeps an identical one from deciding alone.
 SOFTENING = 0.1
 
-# Texts that share one of their lowest-hashing passages count as near copies.
-SKETCH_PASSAGES, PASSAGE_BYTES = 6, 32
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -67,7 +63,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, settings: Settings =
     """Learn from the `docs` for which `labels` has a `doc_id` and a `toxic` of 0 or 1. Terms are weighed over all.
 
     Null ids and labels teach nothing, and a document with both labels is toxic. A null text is empty. Copies and near
-    copies count as one example, or their every word would seem to tell their label.
+    copies count as one example, or their every word would seem to tell their label. Near copies have the same label
+    and a Jaccard similarity of 0.8 or more between their 5-word shingles.
     """
     sample = (
         labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic")
@@ -118,29 +115,54 @@ def _with_votes(docs: DataFrame, model: ToxicityModel, left_out: Column) -> Data
 
 
 def _without_near_copies(examples: DataFrame) -> tuple[DataFrame, float]:
-    """The examples that come first under each passage of their sketch, and the share of them that is toxic."""
-
-    def sketch(text: bytes) -> list[int]:
-        padded = text.ljust(PASSAGE_BYTES)
-        hashes = rolling_hashes(np.frombuffer(padded, np.uint8), PASSAGE_BYTES)
-        places = (int((hashes * np.uint32(pow(69069, turn, 1 << 32))).argmin()) for turn in range(SKETCH_PASSAGES))
-        passages = (padded[place : place + PASSAGE_BYTES] for place in places)
-        return [xxh3_64_intdigest(passage, turn) >> 1 for turn, passage in enumerate(passages)]
+    """The examples that are no near copy of an earlier one, and the share of them that is toxic."""
 
     def sketches(texts: pa.Array) -> list[list]:
-        return [list(map(sketch, texts.cast(pa.binary()).to_pylist()))]
+        return [list(map(band_keys, shingle_sets(texts)))]
 
     identity = F.struct("doc_id", F.xxhash64("text").alias("version"), F.monotonically_increasing_id().alias("copy"))
     sketched = with_fields(examples, "sketch array<long>", sketches, "text")
     examples = materialize(sketched.withColumn("example", identity))
-    passages = examples.select("example", "toxic", F.explode("sketch").alias("passage"))
-    firsts = passages.groupBy("passage", "toxic").agg(F.min("example").alias("example"))
-    kept = firsts.groupBy("example", "toxic").count().where(F.col("count") == SKETCH_PASSAGES)
+    kept = examples.select("example", "toxic").join(_near_copies(examples), "example", "left_anti")
     kept = materialize(kept.groupBy("example.doc_id", "toxic").agg(F.min("example").alias("example")))
     distinct = examples.join(F.broadcast(kept.select("example")), "example").select("doc_id", "toxic", "text")
     return distinct, kept.agg(F.avg("toxic")).first()[0] or 0.0
 
 
+def _near_copies(examples: DataFrame) -> DataFrame:
+    """Each `example` whose text proves to be a near copy of an earlier one in a bucket of its `sketch`.
+
+    All are compared with the first of their buckets, which clears a flood of copies without gathering it in one task.
+    Those that are left in a bucket are then compared with each other.
+    """
+    identity = examples.schema["example"].dataType
+
+    def verify(texts: pa.Array, originals: pa.Array) -> list[list]:
+        return [list(map(are_near_copies, shingle_sets(texts), shingle_sets(originals)))]
+
+    def copies_among(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by([(name, "ascending") for name in identity.names])
+        texts = bucket["text"].combine_chunks()
+        sets = [shingles for rows in text_slices(texts, SLICE_BYTES) for shingles in shingle_sets(texts[rows])]
+        return bucket.select(identity.names).filter(later_copies(sets))
+
+    texts = examples.select("example", "text")
+    members = examples.select("example", F.expr("explode(transform(sketch, band -> xxhash64(band, toxic))) AS bucket"))
+    firsts = members.groupBy("bucket").agg(F.min("example").alias("first"), F.count("*").alias("size"))
+    later = members.join(measured(firsts.where("size > 1").drop("size")), "bucket")
+    later = materialize(later.where(F.col("example") != F.col("first")))
+
+    originals = texts.toDF("first", "original").join(F.broadcast(later.select("first").distinct()), "first")
+    pairs = texts.join(measured(later.select("example", "first").distinct()), "example")
+    verified = with_fields(pairs.join(measured(originals), "first"), "is_copy boolean", verify, "text", "original")
+    copies = materialize(verified.where("is_copy").select("example").distinct())
+
+    left = later.join(F.broadcast(copies), "example", "left_anti").select("example", "bucket")
+    left = left.join(measured(left.groupBy("bucket").count().where("count > 1").select("bucket")), "bucket")
+    buckets = texts.join(measured(left), "example").select("example.*", "text", "bucket").groupBy("bucket")
+    return copies.union(buckets.applyInArrow(copies_among, identity.toNullable()).select(F.struct("*")))
+
+
 def _select_terms(examples: DataFrame, base_rate: float, settings: Settings) -> pa.Array:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], SLICE_BYTES)):
