@@ -91,6 +91,17 @@ def test_the_copies_in_a_bucket_equal_brute_force():
     assert later_copies(list(shingle_sets(pa.array(texts)))).tolist() == expected
 
 
+@pytest.mark.parametrize("insulting", [0, 20])
+def test_a_text_without_a_selected_word_finds_its_toxic_example(spark, insulting):
+    # The insult is made up for the test.
+    texts = [prose(seed, 40) + " zorbag" * (0 < seed <= insulting) for seed in range(80)]
+    labels = [(doc_id, int(doc_id <= insulting)) for doc_id in range(80)]
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), table(spark, labels, LABELS))
+    assert model.vocabulary.to_pylist() == ["zorbag"] * bool(insulting)
+    docs = documents(spark, [*enumerate(texts), (100, texts[0]), (101, None)])
+    assert_rows(drop_toxic(docs, model, 0.7).select("doc_id"), zip([*range(insulting + 1, 80), 101]))
+
+
 @pytest.mark.parametrize("rows, labels", [([], [(1, 1)]), ([(1, "a"), (2, None)], [])])
 def test_empty_tables(spark, rows, labels):
     docs = documents(spark, rows)

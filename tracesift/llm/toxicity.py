@@ -3,8 +3,10 @@
 Abuse is a few words in a long text, and over all words a text's nearest examples are those on the same subject. So
 each word that the labels show to matter is a term, and all the others count as one more. The examples vote with weights
 that fall with their distance, and the votes are calibrated on the examples themselves, each one left out in turn.
+A text without any such word is compared, over all their words, with the examples that have none either.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -38,7 +40,8 @@ class Settings:
 
     With `min_lift` None, every term is used. The model is broadcast, so it has bounds: it is fitted on the
     `max_examples` labelled documents whose ids hash lowest, indexes as many of those as have `max_postings` terms
-    between them, and keeps the `max_terms` terms that most toxic examples hold.
+    between them, and keeps the `max_terms` terms that most toxic examples hold. The last two bounds don't apply to the
+    examples without a term, which are indexed whole if any of them is toxic.
     """
 
     neighbours: int = 15
@@ -50,13 +53,17 @@ class Settings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`examples` has `doc_id`, `toxic`, and the `terms` and `counts` of each. `calibration` pairs votes with scores."""
+    """`examples` has `doc_id`, `toxic`, and the `terms` and `counts` of each. `calibration` pairs votes with scores.
+
+    `fallback` judges the texts without a word of the `vocabulary`. It is None if no toxic example is such a text.
+    """
 
     vocabulary: pa.Array
     idf: np.ndarray
     examples: pa.Table
     neighbours: int
     calibration: tuple[list[float], list[float]] = ([0.0, 1.0], [0.0, 1.0])
+    fallback: "ToxicityModel | None" = None
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> ToxicityModel:
@@ -76,22 +83,21 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, settings: Settings =
     )
     texts = docs.select(F.col("doc_id").cast("long"), _text())
     examples, base_rate = _without_near_copies(texts.join(F.broadcast(sample), "doc_id"))
-    vocabulary = _select_terms(examples, base_rate, settings)
-    idf = _inverse_frequencies(texts, vocabulary)
-    model = ToxicityModel(vocabulary, idf, _vectors(examples, vocabulary, settings.max_postings), settings.neighbours)
-
-    votes = _with_votes(examples, model, F.col("doc_id"))
-    tallies = F.sum(F.col("score").cast("decimal(20, 12)")).cast("double"), F.sum("toxic"), F.count("*")
-    bins = votes.groupBy(F.floor(F.col("score") * VOTE_BINS)).agg(*tallies).collect()
-    return replace(model, calibration=_isotonic([row[1:] for row in sorted(bins)])) if bins else model
+    model = _fitted(texts, examples, _select_terms(examples, base_rate, settings), settings)
+    if not _without_terms(examples.where("toxic = 1"), model.vocabulary).count():
+        return model
+    others = materialize(_without_terms(examples, model.vocabulary))
+    whole = replace(settings, max_postings=sys.maxsize)
+    return replace(model, fallback=_fitted(texts, others, _as_vocabulary(_term_holders(others)), whole))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole `text`'s `score`, from 0 to 1, and as `evidence` the examples that voted, nearest first.
 
-    A text without a word of the vocabulary, such as a null or empty one, has no evidence and scores as such texts did
-    among the examples. Without any examples, all score 0. Equally near examples are taken in a fixed order, and equal
-    texts get equal scores. Columns with the results' names are replaced.
+    A text without a word of the vocabulary is left to the model's fallback. Without one, no toxic example could vote on
+    it; like a null or empty text, it then has no evidence and scores as such texts did among the examples. Without any
+    examples, all score 0. Equally near examples are taken in a fixed order, and equal texts get equal scores. Columns
+    with the results' names are replaced.
     """
     return _with_votes(docs, model, F.lit(None).cast("long"))
 
@@ -106,8 +112,28 @@ def _text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
+def _fitted(texts: DataFrame, examples: DataFrame, vocabulary: pa.Array, settings: Settings) -> ToxicityModel:
+    idf = _inverse_frequencies(texts, vocabulary)
+    model = ToxicityModel(vocabulary, idf, _vectors(examples, vocabulary, settings.max_postings), settings.neighbours)
+
+    votes = _with_votes(examples, model, F.col("doc_id"))
+    tallies = F.sum(F.col("score").cast("decimal(20, 12)")).cast("double"), F.sum("toxic"), F.count("*")
+    bins = votes.groupBy(F.floor(F.col("score") * VOTE_BINS)).agg(*tallies).collect()
+    return replace(model, calibration=_isotonic([row[1:] for row in sorted(bins)])) if bins else model
+
+
+def _without_terms(examples: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    shared = examples.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def has_term(texts: pa.Array) -> list[np.ndarray]:
+        return [np.bincount(known_term_counts(texts, shared.value)[0], minlength=len(texts)) > 0]
+
+    marked = with_fields(examples, "has_term boolean", has_term, "text", slice_bytes=SLICE_BYTES)
+    return marked.where("NOT has_term").drop("has_term")
+
+
 def _with_votes(docs: DataFrame, model: ToxicityModel, left_out: Column) -> DataFrame:
-    voters = PerWorker(docs.sparkSession, _Voters, *vars(model).values())
+    voters = PerWorker(docs.sparkSession, _Voters, model)
     fields = "score double, evidence array<struct<doc_id: long, toxic: int, cosine: double>>"
     return with_fields(
         docs, fields, lambda *columns: voters.get().vote(*columns), _text(), left_out, slice_bytes=SLICE_BYTES
@@ -163,7 +189,7 @@ def _near_copies(examples: DataFrame) -> DataFrame:
     return copies.union(buckets.applyInArrow(copies_among, identity.toNullable()).select(F.struct("*")))
 
 
-def _select_terms(examples: DataFrame, base_rate: float, settings: Settings) -> pa.Array:
+def _term_holders(examples: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], SLICE_BYTES)):
             vocabulary, rows, terms, _ = term_counts(part["text"])
@@ -172,13 +198,20 @@ def _select_terms(examples: DataFrame, base_rate: float, settings: Settings) ->
             yield pa.record_batch([vocabulary, holders, toxic], ["term", "holders", "toxic"])
 
     counts = map_batches(examples, count, "term string, holders long, toxic long")
-    counts = counts.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
+    return counts.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
+
+
+def _select_terms(examples: DataFrame, base_rate: float, settings: Settings) -> pa.Array:
+    counts = _term_holders(examples)
     if settings.min_lift is not None:
         holders, toxic, z = F.col("holders"), F.col("toxic"), CONFIDENCE_Z
         least_share = (toxic + z * z / 2 - z * F.sqrt(toxic * (1 - toxic / holders) + z * z / 4)) / (holders + z * z)
         counts = counts.where(least_share >= base_rate + settings.min_lift * (1 - base_rate))
-    chosen = counts.orderBy(F.desc("toxic"), "term").limit(settings.max_terms)
-    return chosen.toArrow()["term"].combine_chunks().cast(pa.string()).sort()
+    return _as_vocabulary(counts.orderBy(F.desc("toxic"), "term").limit(settings.max_terms))
+
+
+def _as_vocabulary(terms: DataFrame) -> pa.Array:
+    return terms.toArrow()["term"].combine_chunks().cast(pa.string()).sort()
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
@@ -228,8 +261,10 @@ def _isotonic(bins: list[tuple[float, int, int]]) -> tuple[list[float], list[flo
 
 
 class _Voters:
-    def __init__(self, vocabulary: pa.Array, idf: np.ndarray, examples: pa.Table, neighbours: int, calibration: tuple):
-        self._vocabulary, self._idf, self._neighbours, self._calibration = vocabulary, idf, neighbours, calibration
+    def __init__(self, model: ToxicityModel):
+        examples, idf = model.examples, model.idf
+        self._vocabulary, self._idf, self._neighbours = model.vocabulary, idf, model.neighbours
+        self._calibration, self._fallback = model.calibration, model.fallback and _Voters(model.fallback)
         self._base_rate = pc.mean(examples["toxic"]).as_py() or 0.0
         examples = examples.filter(pc.greater(pc.list_value_length(examples["terms"]), 0))
         (terms, offsets), (counts, _) = (list_view(examples[name].combine_chunks()) for name in ("terms", "counts"))
@@ -261,4 +296,11 @@ class _Voters:
         votes = toxic / (1 + np.bincount(rows, strengths, len(texts)))
         fields = [self._ids[voters], self._labels[voters], cosines]
         evidence = pa.StructArray.from_arrays(fields, ["doc_id", "toxic", "cosine"])
-        return np.interp(votes, *self._calibration), as_lists(evidence, bounds)
+        scores, evidence = np.interp(votes, *self._calibration), as_lists(evidence, bounds)
+
+        bare, places = np.flatnonzero(np.diff(offsets) == 0), np.arange(len(texts))
+        if self._fallback is None or not len(bare):
+            return scores, evidence
+        scores[bare], further = self._fallback.vote(texts.take(bare), left_out.take(bare))
+        places[bare] = len(texts) + np.arange(len(bare))
+        return scores, pa.concat_arrays([evidence, further]).take(places)
