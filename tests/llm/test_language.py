@@ -57,9 +57,20 @@ def test_code_lengths_equal_those_of_a_plain_coder(spark, order):
     assert_rows(with_language(documents(spark, rows, ["score", "lang_pred"]), model), expected)
 
 
-def test_a_pruned_model_reads_a_long_text_to_its_end(spark):
+def test_a_model_in_parts_gives_exact_code_lengths(spark):
     model = fit_language_model(table(spark, TRAINING, LABELLED), max_grams=300)
-    assert 100 < model.counts.count() <= 300
+    rows = list(enumerate(["c", "zebra", prose(9, 30, "abcdeé"), prose(9, 30, "cdefghñ")]))
+    expected = [(None, "und", None)]
+    for doc_id, text in rows:
+        bits = {lang: code_length(text, [seen for seen, of in TRAINING if of == lang], 3) for lang in ("xa", "xb")}
+        expected.append((doc_id, min(bits, key=bits.get), min(bits.values())))
+    predicted = with_language(documents(spark, [*rows, (None, None)], ["bits"]), model)
+    assert_rows(predicted.select("doc_id", "lang_pred", "bits"), expected)
+
+
+def test_a_model_in_parts_reads_a_long_text_to_its_end(spark):
+    model = fit_language_model(table(spark, TRAINING, LABELLED), max_grams=300)
+    assert model.counts.count() == fit_language_model(table(spark, TRAINING, LABELLED)).counts.count() > 300
     mixed = prose(1, 50, "abcdeé") * 7000 + prose(1, 50, "cdefghñ") * 14_000
     assert_rows(with_language(documents(spark, [(1, mixed)]), model).select("lang_pred"), [("xb",)])
 

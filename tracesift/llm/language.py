@@ -2,19 +2,19 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracesift.llm.kernels.arrays import byte_view, run_offsets
-from tracesift.llm.kernels.ppm import MAX_ORDER, ContextTree, grams_of
+from tracesift.llm.kernels.arrays import as_lists, byte_view, list_view, run_offsets
+from tracesift.llm.kernels.ppm import EMPTY_CONTEXT, MAX_ORDER, ContextTree, grams_of
 from tracesift.llm.tasks import SLICE_BYTES, PerWorker, limit_batches, with_fields
-from tracesift.operators.ranking import order_statistic
-from tracesift.session import materialize_measured
+from tracesift.session import materialize
 
 UNDETERMINED = "und"
 ORDER = 3
@@ -24,20 +24,28 @@ MAX_GRAMS = 2_000_000
 PENDING_COUNTS = 2_000_000
 TABULATED_LENGTHS = 4_000_000
 
+# A tree's first branch is the empty context, and each other holds the contexts that end in one byte. Coding a byte
+# takes only its own branch and the first. Branches are numbered through all languages, in the order of their names.
+BRANCHES = 257
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A table of `lang`, `gram` and `count` for contexts of up to `order` bytes. It can be saved like any other."""
+    """A table of `lang`, `gram` and `count` for contexts of up to `order` bytes. It can be saved like any other.
+
+    It is broadcast in parts of about `max_grams` grams, or of a single branch if that is larger.
+    """
 
     counts: DataFrame
     order: int
+    max_grams: int = MAX_GRAMS
 
 
 def fit_language_model(docs: DataFrame, *, order: int = ORDER, max_grams: int = MAX_GRAMS) -> LanguageModel:
     """Count every byte of every `text` in its contexts, by `lang`. Rows in which either is null teach nothing.
 
-    Repeated rows count each time. The model has to fit in a task: if the trees hold more than `max_grams` grams, the
-    rarest are pruned, and their bytes are then predicted from shorter contexts.
+    Repeated rows count each time. Every gram is kept: a model of more than `max_grams` grams is applied in parts, with
+    one pass over the texts each, and gives the same code lengths.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
@@ -45,19 +53,15 @@ def fit_language_model(docs: DataFrame, *, order: int = ORDER, max_grams: int =
     labelled = docs.selectExpr("string(lang) AS lang", "text").dropna()
     longest = labelled.mapInArrow(lambda batches: _count(batches, order), "lang string, gram long, count long")
     ones = ", ".join(f"{1 << 8 * size}L" for size in range(1, order + 2))
-    counts, size = materialize_measured(
+    counts = materialize(
         longest.groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
         .selectExpr("*", f"explode(array({ones})) AS one")
         .where("gram >= one")
         .groupBy("lang", F.expr("gram % one + one AS gram"))
-        .agg(F.sum("count").alias("count")),
-        F.count("*"),
+        .agg(F.sum("count").alias("count"))
     )
-    if size > max_grams:
-        cut = order_statistic(counts.withColumn("model", F.lit(0)), ["model"], "count", lambda n: n - max_grams)
-        counts = counts.where(F.col("count") > cut.first()["count"])
-    return LanguageModel(counts, order)
+    return LanguageModel(counts, order, max_grams)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -66,10 +70,48 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Ties go to the first language by name. A text that is null or has no letter, and any text under an empty model,
     gets `und` with score 0 and null bits. Each row is judged on its own. Columns of these names are replaced.
     """
-    coder = PerWorker(docs.sparkSession, _Coder, model.counts.toArrow(), model.order)
+    languages, parts = _parts(model)
+    earlier = []
+    for part in parts[:-1]:
+        docs, earlier = materialize(_with_bits(docs, _shared_coder(model, languages, part), earlier)), ["bits"]
+    coder = _shared_coder(model, languages, parts[-1])
     fields = "lang_pred string, score double, bits double"
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return with_fields(docs, fields, lambda *columns: coder.get().predict(*columns), "text", has_letter)
+    return with_fields(docs, fields, lambda *columns: coder.get().predict(*columns), "text", has_letter, *earlier)
+
+
+def _branch() -> Column:
+    return F.expr(f"IF(gram DIV 256 = {EMPTY_CONTEXT}, 0, gram DIV 256 % 256 + 1)")
+
+
+def _parts(model: LanguageModel) -> tuple[list[str], list[range]]:
+    """The model's languages, and the numbers of the branches in each of its parts."""
+    sizes = sorted(model.counts.groupBy("lang", _branch()).count().collect())
+    languages = sorted({lang for lang, _, _ in sizes})
+    starts, held = [0], 0
+    for lang, branch, size in sizes:
+        if held and held + size > model.max_grams:
+            starts.append(languages.index(lang) * BRANCHES + branch)
+            held = 0
+        held += size
+    return languages, [range(*bounds) for bounds in pairwise([*starts, len(languages) * BRANCHES])]
+
+
+def _shared_coder(model: LanguageModel, languages: list[str], part: range) -> PerWorker:
+    number = (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1) * BRANCHES + _branch()
+    is_needed = number.between(part.start, part.stop - 1) | (number == part.start // BRANCHES * BRANCHES)
+    counts = model.counts.where(is_needed).toArrow()
+    return PerWorker(model.counts.sparkSession, _Coder, counts, model.order, languages, part)
+
+
+def _with_bits(docs: DataFrame, coder: PerWorker, earlier: list[str]) -> DataFrame:
+    """Set `bits` to each text's code length so far in every language."""
+
+    def add(*columns: pa.Array) -> list[pa.Array]:
+        bits = coder.get().bits(*columns)
+        return [as_lists(bits.T.ravel(), np.arange(bits.shape[1] + 1) * len(bits))]
+
+    return with_fields(docs, "bits array<double>", add, "text", *earlier)
 
 
 def _grams_in_steps(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -102,21 +144,21 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
 
 
 class _Coder:
-    """All languages' trees, with the code lengths of the commonest grams worked out in advance."""
+    """One part of the languages' trees, with the code lengths of the commonest grams worked out in advance."""
 
-    def __init__(self, counts: pa.Table, order: int):
-        self._order = order
-        self._languages = sorted(pc.unique(counts["lang"]).to_pylist())
-        tables = (counts.filter(pc.equal(counts["lang"], lang)) for lang in self._languages)
-        self._trees = [ContextTree(table["gram"].to_numpy(), table["count"].to_numpy()) for table in tables]
+    def __init__(self, counts: pa.Table, order: int, languages: list[str], part: range):
+        self._order, self._languages, self._part, self._trees = order, languages, part, {}
+        for lang in pc.unique(counts["lang"]).to_pylist():
+            table = counts.filter(pc.equal(counts["lang"], lang))
+            self._trees[languages.index(lang)] = ContextTree(table["gram"].to_numpy(), table["count"].to_numpy())
         common = pd.unique(counts["gram"].to_numpy()[np.argsort(-counts["count"].to_numpy())])
         self._common = pd.Index(common[: TABULATED_LENGTHS // max(len(self._trees), 1)])
-        self._lengths = [tree.bits(self._common.to_numpy()) for tree in self._trees]
+        self._lengths = {number: self._own_bits(number, self._common.to_numpy()) for number in self._trees}
 
-    def predict(self, texts: pa.Array, has_letter: pa.Array) -> tuple:
+    def predict(self, texts: pa.Array, has_letter: pa.Array, earlier: pa.Array | None = None) -> tuple:
         if not self._trees:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts)
-        bits = self._bits(texts)
+        bits = self.bits(texts, earlier)
         best, shortest = bits.argmin(axis=0), bits.min(axis=0)
         scores = 1 / np.exp2(shortest - bits).sum(axis=0)
         return (
@@ -125,15 +167,20 @@ class _Coder:
             pc.if_else(has_letter, shortest, None),
         )
 
-    def _bits(self, texts: pa.Array) -> np.ndarray:
-        bits = np.zeros((len(self._trees), len(texts)))
+    def bits(self, texts: pa.Array, earlier: pa.Array | None = None) -> np.ndarray:
+        """By language and text, the code length of the bytes that this part codes, plus that of `earlier` parts."""
+        bits = np.zeros((len(self._languages), len(texts)))
         for grams, offsets in _grams_in_steps(texts, self._order):
             places = self._common.get_indexer(grams)
             missed = np.flatnonzero(places < 0)
             rare, rare_places = np.unique(grams[missed], return_inverse=True)
             rows = np.flatnonzero(np.diff(offsets))
-            for total, tree, lengths in zip(bits, self._trees, self._lengths):
+            for number, lengths in self._lengths.items():
                 per_byte = lengths.take(places)
-                per_byte[missed] = tree.bits(rare)[rare_places]
-                total[rows] += np.add.reduceat(per_byte, offsets[rows])
-        return bits
+                per_byte[missed] = self._own_bits(number, rare)[rare_places]
+                bits[number, rows] += np.add.reduceat(per_byte, offsets[rows])
+        return bits if earlier is None else bits + list_view(earlier)[0].reshape(len(texts), -1).T
+
+    def _own_bits(self, number: int, grams: np.ndarray) -> np.ndarray:
+        branches = number * BRANCHES + np.where(grams >> 8 == EMPTY_CONTEXT, 0, (grams >> 8) % 256 + 1)
+        return self._trees[number].bits(grams) * ((branches >= self._part.start) & (branches < self._part.stop))
