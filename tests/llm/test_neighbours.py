@@ -5,7 +5,7 @@ import pytest
 from tests.compare import assert_rows, dicts
 from tests.llm.made_up import table
 from tracesift.llm.graph_search import search_graph
-from tracesift.llm.neighbour_graph import build_graph
+from tracesift.llm.neighbour_graph import NeighbourGraph, build_graph
 from tracesift.llm.queries import nearest_embeddings
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -52,6 +52,14 @@ def test_new_queries_find_their_cluster(spark):
     assert recall(dicts(found), exact_neighbours(indexed, queries, 10)) >= 0.95
 
 
+def test_the_beam_widens_until_a_poor_graph_gives_the_neighbours(spark):
+    points = list(enumerate(np.random.default_rng(2).normal(size=(900, 64)).tolist()))
+    in_pairs = [(node, vector, [node], [node ^ 1]) for node, vector in points]
+    nodes = table(spark, in_pairs, "node long, vector array<double>, ids array<long>, links array<long>")
+    found = search_graph(NeighbourGraph(nodes, 900, 64, 10), table(spark, points[::30], VECTORS), 10)
+    assert recall(dicts(found), exact_neighbours(points, points[::30], 10)) >= 0.9
+
+
 def test_recall_of_the_query(spark, data_root):
     embeddings = pq.read_table(data_root / "sf0.1" / "embeddings.parquet").to_pylist()
     rows = [(row["vec_id"], row["embedding"]) for row in embeddings]

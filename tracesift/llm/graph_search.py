@@ -1,15 +1,25 @@
 """Greedy search of a neighbour graph. All queries take their steps together, each step being one join to the graph."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracesift.functions.evaluation import once
+from tracesift.llm.kernels.arrays import list_view
 from tracesift.llm.neighbour_graph import NeighbourGraph, usable_vectors
-from tracesift.llm.tasks import releasing_shuffles
+from tracesift.llm.tasks import map_batches, releasing_shuffles
 from tracesift.operators.lookups import Lookup
+from tracesift.operators.ranking import top_rows
 from tracesift.session import materialize, materialize_measured
 
-BEAM_WIDTH = 160
+# The first beam has this width up to this many nodes, and beyond them grows with the square root of their number.
+BEAM_WIDTH, BEAM_NODES = 160, 50_000
+
+# The recall that this many sampled queries must reach. It lies well above 0.9, to allow for the luck of the sample.
+SAMPLE_RECALL, SAMPLE_QUERIES = 0.93, 200
 
 # The first step follows the links of only this many nodes, and each later step those of twice as many.
 FIRST_STRIDE = 16
@@ -18,47 +28,86 @@ DISTANCE = "sqrt(aggregate(zip_with(target, vector, (x, y) -> x - y), 0D, (total
 BEAM = "array<struct<distance: double, node: long, ids: array<long>, links: array<long>>>"
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, *, beam_width: int = BEAM_WIDTH) -> DataFrame:
+def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, *, beam_width: int | None = None) -> DataFrame:
     """Each query's `k` nearest rows found: `query_id`, `rank` from 1, `vec_id` and the exact Euclidean `distance`.
 
     `queries` has `vec_id` and `embedding`; a row with the query's own id is never returned, and ties go to the smaller
     id. Queries that aren't `usable_vectors` of the graph's length get no rows, and neither does any in an empty graph.
 
     A search starts at random nodes, and at its own vector's node if there is one. It keeps the `beam_width` nearest
-    nodes seen and follows their links, nearest first, until none is left. A wider beam gives higher recall.
+    nodes seen and follows their links, nearest first, until none is left. A wider beam gives higher recall. Unless a
+    width is given, it grows with the graph, and is doubled until a sample of the queries reaches `SAMPLE_RECALL`.
     """
-    if not 0 < k <= min(graph.max_k, beam_width - 1):
+    if not 0 < k <= graph.max_k or beam_width is not None and k >= beam_width:
         raise ValueError("k must be positive, below beam_width, and at most the graph's max_k")
     asked = usable_vectors(queries).where(F.size("vector") == graph.dimensions)
     asked = materialize(asked.selectExpr("vec_id AS query_id", "vector AS target"))
+    targets = asked.select("target").distinct()
+    walks = _widened_walks(graph, targets, k) if beam_width is None else _walks(graph, targets, beam_width)
+
+    found = "flatten(transform(beam, one -> transform(one.ids, id -> struct(one.distance AS distance, id AS vec_id))))"
+    nearest = Lookup(walks.selectExpr("target", f"slice(sort_array({found}), 1, {k + 1}) AS found"), ["target"])
+    others = f"slice(filter(found, other -> other.vec_id != query_id), 1, {k})"
+    ranked = nearest.join(asked).selectExpr("query_id", f"posexplode({others}) AS (place, other)")
+    return ranked.selectExpr("query_id", "place + 1 AS rank", "other.vec_id", "other.distance")
+
+
+def _widened_walks(graph: NeighbourGraph, targets: DataFrame, k: int) -> DataFrame:
+    """The walks of the first beam that proves wide enough. One of half the nodes starts at all of them, so is exact."""
+    width = max(int(BEAM_WIDTH * max(graph.size / BEAM_NODES, 1) ** 0.5), k + 1)
+    walks, radii = _walks(graph, targets, width), None
+    while 2 * width < graph.size:
+        radii = _true_radii(graph, targets, k) if radii is None else radii
+        inside = "size(filter(beam, seen -> seen.distance > 0 AND seen.distance <= radius * (1 + 1e-12)))"
+        recall = walks.join(F.broadcast(radii), "target").selectExpr(f"avg(least({inside} / due, 1))").first()[0]
+        if recall is None or recall >= SAMPLE_RECALL:
+            break
+        width *= 2
+        walks = _walks(graph, targets, width)
+    return walks
+
+
+def _true_radii(graph: NeighbourGraph, targets: DataFrame, k: int) -> DataFrame:
+    """For each sampled `target`, the `radius` that holds its `due` nearest other vectors, from one scan of all."""
+    sample = targets.withColumn("draw", F.xxhash64("target")).orderBy("draw").limit(SAMPLE_QUERIES)
+    drawn = [(row["draw"], np.array(row["target"])) for row in sample.collect()]
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = {draw: np.zeros(0) for draw, _ in drawn}
+        for batch in batches:
+            components = list_view(batch["vector"])[0]
+            for draw, target in drawn:
+                gaps = components.reshape(-1, len(target)) - target
+                distances = np.sqrt(np.einsum("nd,nd->n", gaps, gaps))
+                best[draw] = np.sort(np.append(best[draw], distances[distances > 0]))[:k]
+        if best:
+            yield pa.record_batch([list(best), list(best.values())], ["draw", "distances"])
+
+    found = map_batches(graph.nodes.select("vector"), nearest, "draw long, distances array<double>")
+    found = top_rows(found.selectExpr("draw", "explode(distances) AS distance"), ["draw"], ["distance"], k)
+    radii = found.groupBy("draw").agg(F.max("distance").alias("radius"), F.count("*").alias("due"))
+    return materialize(radii.join(F.broadcast(sample), "draw"))
+
+
+def _walks(graph: NeighbourGraph, targets: DataFrame, beam_width: int) -> DataFrame:
+    """Each `target` with the `beam` in which its search ends."""
     size = max(graph.size, 1)
     start = f"pmod(xxhash64(target), {size})"
     entries = f"transform(sequence({start} + 1, {start} + {min(2 * beam_width, size)}), entry -> entry % {size})"
-    walks = (
-        asked.select("target")
-        .distinct()
-        .join(graph.nodes.selectExpr("vector AS target", "node"), "target", "left")
-        .selectExpr(
-            "monotonically_increasing_id() AS walk",
-            "target",
-            f"CAST(array() AS {BEAM}) AS beam",
-            f"array_union({entries}, array_compact(array(node))) AS wanted",
-        )
+    walks = targets.join(graph.nodes.selectExpr("vector AS target", "node"), "target", "left").selectExpr(
+        "monotonically_increasing_id() AS walk",
+        "target",
+        f"CAST(array() AS {BEAM}) AS beam",
+        f"array_union({entries}, array_compact(array(node))) AS wanted",
     )
     stride = FIRST_STRIDE
     while True:
-        with releasing_shuffles(queries.sparkSession):
+        with releasing_shuffles(targets.sparkSession):
             walks, visits = materialize_measured(walks, F.sum(F.size("wanted")))
         if not visits:
-            break
+            return walks
         walks, stride = _step(walks, graph.nodes, beam_width, stride), min(2 * stride, beam_width)
 
-    found = "flatten(transform(beam, one -> transform(one.ids, id -> struct(one.distance AS distance, id AS vec_id))))"
-    nearest = Lookup(walks.selectExpr("target", f"slice(sort_array({found}), 1, {k + 1}) AS found"), ["target"])
-    others = f"slice(filter(found, other -> other.vec_id != query_id), 1, {k})"
-    ranked = nearest.join(asked).selectExpr("query_id", f"posexplode({others}) AS (place, other)")
-    return ranked.selectExpr("query_id", "place + 1 AS rank", "other.vec_id", "other.distance")
-
 
 def _step(walks: DataFrame, nodes: DataFrame, beam_width: int, stride: int) -> DataFrame:
     """Visit each walk's `wanted` nodes, and choose the next. A node in a beam has links until they are followed."""

@@ -22,11 +22,13 @@ from tracesift.session import materialize_measured
 
 DEGREE = 32
 MAX_K = 10
-SETTLED_SHARE = 0.1
+SETTLED_SHARE = 0.001
+
+# Nearly any offer beats a random link. So offers are rationed until a pass renews at most this share of the links.
+ROUGH_SHARE, ROUGH_OFFERS = 0.5, 6
 
 BLOCK_BYTES = 64 << 20
 NEIGHBOURHOODS_AT_ONCE = 64
-OFFERS_PER_MEMBER = 6
 HIGHEST_LEVEL = np.iinfo(np.int16).max
 
 CARRIED = ("node", "scale", "levels")
@@ -61,8 +63,9 @@ def build_graph(
 ) -> NeighbourGraph:
     """Index all `usable_vectors` of the commonest length, for searches of up to `max_k` neighbours.
 
-    Passes go on until one renews at most `settled_share` of the nodes' `degree` neighbours. Equal vectors are one
-    node, which lists the only ids among them that a search can return: the `max_k` + 1 smallest.
+    After a rough start, all pairs in every neighbourhood are compared anew and each improvement is offered. Passes go
+    on until one renews at most `settled_share` of the nodes' `degree` neighbours. Equal vectors are one node, which
+    lists the only ids among them that a search can return: the `max_k` + 1 smallest.
     """
     vectors = materialize_and_release(usable_vectors(rows))
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
@@ -78,13 +81,13 @@ def build_graph(
         f"transform(vector, x -> smallint(rint(x / largest * {HIGHEST_LEVEL}))) AS levels",
         f"transform(sequence(1, {degree}), draw -> pmod(xxhash64({seed}, node, draw), {max(size, 1)})) AS links",
         f"array_repeat(float('inf'), {degree}) AS distances",
-        f"array_repeat(true, {degree}) AS fresh",
     )
-    renewed = size * degree
-    while renewed > settled_share * size * degree:
-        with releasing_shuffles(rows.sparkSession):
-            fresh_links = F.sum(F.size(F.array_remove("fresh", False)))
-            graph, renewed = materialize_measured(_descend(graph, degree, blocks), fresh_links)
+    for ration, share in (ROUGH_OFFERS, ROUGH_SHARE), (degree, settled_share):
+        graph, renewed = graph.withColumn("fresh", F.array_repeat(F.lit(True), F.size("links"))), size * degree
+        while renewed > share * size * degree:
+            with releasing_shuffles(rows.sparkSession):
+                fresh_links = F.sum(F.size(F.array_remove("fresh", False)))
+                graph, renewed = materialize_measured(_descend(graph, degree, blocks, ration), fresh_links)
 
     # Links run both ways for the search. One more to the next node, which is a random one, keeps the graph connected.
     links = _neighbourhoods(graph, degree).groupBy("hub").agg(F.collect_set("node").alias("links"))
@@ -107,7 +110,7 @@ def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
     return edges.selectExpr("node AS hub", "link AS node", "fresh").union(inward)
 
 
-def _descend(graph: DataFrame, degree: int, blocks: int) -> DataFrame:
+def _descend(graph: DataFrame, degree: int, blocks: int, ration: int) -> DataFrame:
     def block_of(name: str) -> Column:
         return (F.col(name) % blocks).cast("int").alias("block")
 
@@ -124,7 +127,8 @@ def _descend(graph: DataFrame, degree: int, blocks: int) -> DataFrame:
     )
     known = graph.selectExpr(*CARRIED, f"coalesce(get(distances, {degree - 1}), float('inf')) AS worst")
     offers = in_blocks(memberships.join(known.hint("shuffle_hash"), "node")).applyInArrow(
-        lambda members: _compare_members(members, degree), "node long, links array<long>, distances array<float>"
+        lambda members: _compare_members(members, degree, ration),
+        "node long, links array<long>, distances array<float>",
     )
     current = graph.select(*(F.col(name).alias(name) for name in graph.columns), block_of("node"))
     merging = in_blocks(current).cogroup(in_blocks(offers.select("*", block_of("node"))))
@@ -132,8 +136,8 @@ def _descend(graph: DataFrame, degree: int, blocks: int) -> DataFrame:
     return merging.applyInArrow(lambda nodes, offered: _merge(nodes, offered, degree), schema)
 
 
-def _compare_members(members: pa.Table, degree: int) -> pa.Table:
-    """Offer each member the nearest others in its neighbourhoods that beat its worst neighbour, if either is fresh."""
+def _compare_members(members: pa.Table, degree: int, ration: int) -> pa.Table:
+    """Offer each member the `ration` nearest in each neighbourhood that beat its worst link, if either is fresh."""
     members = members.sort_by("node")
     nodes, scales, worst = (members[name].to_numpy() for name in ("node", "scale", "worst"))
     levels = list_view(members["levels"].combine_chunks())[0].reshape(len(nodes), -1)
@@ -142,7 +146,7 @@ def _compare_members(members: pa.Table, degree: int) -> pa.Table:
     seats, seat_of = np.unique(hubs * len(nodes) + owners_of(offsets), return_inverse=True)
     hubs, rows = np.divmod(seats, len(nodes))
     columns = np.arange(len(hubs)) - run_offsets(hubs)[hubs]
-    grid = np.full((hubs[-1] + 1, max(columns.max() + 1, OFFERS_PER_MEMBER)), -1)
+    grid = np.full((hubs[-1] + 1, columns.max() + 1), -1)
     grid[hubs, columns] = rows
     is_stale = np.ones(grid.shape, bool)
     is_stale[hubs[seat_of[marked < 0]], columns[seat_of[marked < 0]]] = False
@@ -152,8 +156,12 @@ def _compare_members(members: pa.Table, degree: int) -> pa.Table:
         seated, stale = grid[start : start + NEIGHBOURHOODS_AT_ONCE], is_stale[start : start + NEIGHBOURHOODS_AT_ONCE]
         squares = _squared_distances(levels[seated], scales[seated], seated < 0)
         np.putmask(squares, stale[:, :, None] & stale[:, None, :] | np.eye(grid.shape[1], dtype=bool), np.inf)
-        nearest = np.partition(squares, OFFERS_PER_MEMBER - 1)[:, :, OFFERS_PER_MEMBER - 1]
-        chosen = np.flatnonzero(squares < np.fmin(np.nextafter(nearest, np.inf), worst[seated])[:, :, None])
+        is_offered = squares < worst[seated][:, :, None]
+        crowded = np.count_nonzero(is_offered, axis=2) > ration
+        if crowded.any():
+            rivals = squares[crowded]
+            is_offered[crowded] = rivals <= np.partition(rivals, ration - 1)[:, ration - 1, None]
+        chosen = np.flatnonzero(is_offered)
         hub, member, other = np.unravel_index(chosen, squares.shape)
         offers.append((seated[hub, member], seated[hub, other], np.abs(squares.ravel()[chosen])))
     rows, others, distances = map(np.concatenate, zip(*offers))
