@@ -102,6 +102,21 @@ def test_a_text_without_a_selected_word_finds_its_toxic_example(spark, insulting
     assert_rows(drop_toxic(docs, model, 0.7).select("doc_id"), zip([*range(insulting + 1, 80), 101]))
 
 
+def test_examples_without_a_selected_word_are_searched_in_bounded_parts(spark):
+    texts = [*(prose(seed, 30, "abcd") for seed in range(70)), "", None]
+    docs = documents(spark, [*enumerate(texts), (None, texts[0])], ["key", "doc"])
+    labels = table(spark, [(doc_id, int(doc_id == 0)) for doc_id in [*range(60), 70]], LABELS)
+    whole, in_parts = (fit_toxicity_model(docs, labels, Settings(max_postings=most)) for most in (100_000, 400))
+    sizes = in_parts.fallback.index.examples.selectExpr("part", "size(terms) AS size").groupBy("part").sum("size")
+    assert in_parts.fallback.index.parts > 3 and all(size < 430 for _, size in sizes.collect())
+
+    expected = {row["doc_id"]: row for row in dicts(with_toxicity(docs, whole))}
+    found = dicts(with_toxicity(docs, in_parts))
+    assert len(found) == len(expected) and expected[None]["evidence"][0]["doc_id"] == 0
+    for row in found:
+        assert row == expected[row["doc_id"]] | {"score": pytest.approx(expected[row["doc_id"]]["score"])}
+
+
 @pytest.mark.parametrize("rows, labels", [([], [(1, 1)]), ([(1, "a"), (2, None)], [])])
 def test_empty_tables(spark, rows, labels):
     docs = documents(spark, rows)
