@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 
 from tests.compare import assert_rows, dicts
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table
+from tracesift.llm.example_search import NEGLIGIBLE_VOTE, example_votes
 from tracesift.llm.kernels.block_max import BLOCK_SIZE, BlockMaxIndex
 from tracesift.llm.kernels.shingles import later_copies, shingle_sets
 from tracesift.llm.queries import toxicity_scores
@@ -117,6 +119,19 @@ def test_examples_without_a_selected_word_are_searched_in_bounded_parts(spark):
         assert row == expected[row["doc_id"]] | {"score": pytest.approx(expected[row["doc_id"]]["score"])}
 
 
+def test_a_search_ends_early_only_where_no_toxic_example_can_vote(spark):
+    docs = documents(spark, [(seed, prose(seed, 30, "abcd")) for seed in range(500)])
+    labels = table(spark, [(doc_id, int(doc_id < 2)) for doc_id in range(400)], LABELS)
+    index = fit_toxicity_model(docs, labels, Settings(max_postings=2000)).fallback.index
+    texts = docs.selectExpr("doc_id AS key", "text", "0 AS own_rank")
+    exhaustive, early = (
+        example_votes(texts, replace(index, base_rate=rate), 15).orderBy("key").collect() for rate in (1.0, 1e-5)
+    )
+    ended = [(full, short) for full, short in zip(exhaustive, early, strict=True) if full.voters != short.voters]
+    assert len(ended) > 250 and any(voter.toxic for row in early for voter in row.voters)
+    assert all(short.vote < NEGLIGIBLE_VOTE and not any(one.toxic for one in full.voters) for full, short in ended)
+
+
 @pytest.mark.parametrize("rows, labels", [([], [(1, 1)]), ([(1, "a"), (2, None)], [])])
 def test_empty_tables(spark, rows, labels):
     docs = documents(spark, rows)
