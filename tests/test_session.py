@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from tracesift.session import alongside, new_folder, overridden, shared_folder
+from tracesift.session import alongside, materialize, new_folder, overridden, shared_folder
 
 
 def session_on(master: str, checkpoint_dir: str | None) -> mock.Mock:
@@ -45,3 +45,11 @@ def test_a_failed_side_action_is_raised_after_all_have_ended(spark):
     with pytest.raises(ZeroDivisionError), alongside(spark, lambda: 1 / 0, slow):
         ended.append("block")
     assert ended == ["block", "slow"]
+
+
+def test_size_estimates_do_not_compound_over_a_loop_of_joins(spark):
+    rows = spark.range(5)
+    for _ in range(7):
+        rows = materialize(rows.join(rows.selectExpr("id", "1 AS other"), "id").select("id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 64
+    assert sorted(row.id for row in rows.collect()) == list(range(5))

@@ -1,5 +1,6 @@
 """The Spark session, the shared working folder and the size limits that choose between plans."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -72,7 +73,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor, and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """`stored` as rows of unknown size, if Spark's estimate of it has lost all meaning.
+
+    A checkpoint inherits its plan's estimate, and a join multiplies those of its sides. In a loop the number of digits
+    thus multiplies with every pass, until the driver spends its time and memory on that one number.
+    """
+    spark, execution = stored.sparkSession, stored._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() <= sys.maxsize:
+        return stored
+    unsized = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(unsized, spark)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
