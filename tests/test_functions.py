@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests import brute_force as brute
 from tests.compare import assert_rows, assert_same
 from tracesift.functions import sparse, times
+from tracesift.functions.centre_groups import CentreGroups
 from tracesift.functions.keys import fingerprint
 from tracesift.functions.text import tokens
 from tracesift.functions.wordings import WordingSearch
@@ -103,6 +104,7 @@ def test_nearest_centre_equals_dense_arithmetic(rows, centres, density, seed):
     assert winners.tolist() == distances.argmin(axis=1).tolist()
     assert np.allclose(least, distances.min(axis=1))
     assert WordingSearch(as_vectors(left), as_vectors(right)).nearest()[0].tolist() == winners.tolist()
+    assert CentreGroups(as_vectors(right)).nearest(as_vectors(left))[0].tolist() == winners.tolist()
 
     different, positions = as_vectors(left).distinct()
     assert len(different) == len(np.unique(left, axis=0))
@@ -119,3 +121,15 @@ def test_the_search_by_wording_is_exact_and_skips_most_pairs():
     winners, least = search.nearest()
     assert winners.tolist() == distances.argmin(axis=1).tolist() and np.allclose(least, distances.min(axis=1))
     assert search.measured < distances.size / 20
+
+
+def test_the_search_by_groups_is_exact_and_skips_most_pairs_of_varied_wordings():
+    draw = np.random.default_rng(4)
+    templates = 4.0 * np.eye(40).repeat(5, axis=1)[draw.integers(0, 40, 1900)]
+    points = np.hstack([templates, 2.0 * (draw.random((1900, 60)) < 0.05)])
+    rows, centres = points[:300], points[300:]
+    distances = (rows**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * rows @ centres.T
+    search = CentreGroups(as_vectors(centres))
+    winners, least = search.nearest(as_vectors(rows))
+    assert winners.tolist() == distances.argmin(axis=1).tolist() and np.allclose(least, distances.min(axis=1))
+    assert search.measured < distances.size / 8

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tracesift.functions.centre_groups import CentreGroups
 from tracesift.functions.sparse import Vectors, nearest
 from tracesift.functions.wordings import WordingSearch
 
@@ -16,6 +18,8 @@ JOINED, SQUARED_ERROR = -1, -2
 
 # Up to this many centres, measuring them all is quicker than any search. The results are the same.
 FEW_CENTRES = 64
+# From this many on, it pays to put them into groups first.
+MANY_CENTRES = 400
 
 
 @dataclass(frozen=True)
@@ -78,4 +82,10 @@ class CentreSet:
     def _nearest(self, points: Vectors) -> tuple[np.ndarray, np.ndarray]:
         if len(self.ids) <= FEW_CENTRES:
             return nearest(points, self.vectors)[:2]
-        return WordingSearch(points, self.vectors).nearest()
+        if len(self.ids) < MANY_CENTRES:
+            return WordingSearch(points, self.vectors).nearest()
+        return self._groups.nearest(points)
+
+    @cached_property
+    def _groups(self) -> CentreGroups:
+        return CentreGroups(self.vectors)

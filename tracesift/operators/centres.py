@@ -146,6 +146,20 @@ def _fetch_if_small(entries: DataFrame, most_rows: float) -> pa.Table | DataFram
     return entries.toArrow() if most_rows <= limit else entries
 
 
+class _TaskCentres:
+    """Broadcast centres by model. A task keeps each set, and so its search index, from one batch to the next."""
+
+    def __init__(self, shared: Broadcast):
+        self._shared = shared
+        self._sets: dict[str, CentreSet] = {}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._shared.value
+
+    def __getitem__(self, name: str) -> CentreSet:
+        return self._sets.setdefault(name, CentreSet.from_arrays(self._shared.value[name]))
+
+
 class BroadcastCentres(Centres):
     """Centres that are known to be small. Scoring needs no shuffle, and a move shuffles only per-task sums."""
 
@@ -173,7 +187,7 @@ class BroadcastCentres(Centres):
         return centre_entries(self._spark.createDataFrame(vectors), list(columns))
 
     def measure(self, points: DataFrame, skipped: Column) -> DataFrame:
-        shared = self._shared
+        shared = _TaskCentres(self._shared)
 
         @F.arrow_udf(MATCH)
         def match(models: pa.Array, buckets: pa.Array, weights: pa.Array, skipped_ids: pa.Array) -> pa.Array:
@@ -181,8 +195,8 @@ class BroadcastCentres(Centres):
             ids, distances, skipped_distances = (np.zeros(len(vectors), kind) for kind in (np.int64, float, float))
             unmatched = np.ones(len(vectors), bool)
             for name, rows in positions_by_key(models):
-                if name in shared.value:
-                    found = CentreSet.from_arrays(shared.value[name]).match(vectors.take(rows), skipped_ids.take(rows))
+                if name in shared:
+                    found = shared[name].match(vectors.take(rows), skipped_ids.take(rows))
                     ids[rows], distances[rows], skipped_distances[rows] = found
                     unmatched[rows] = False
             columns = [pa.array(ids, mask=unmatched), distances, skipped_distances]
@@ -192,14 +206,14 @@ class BroadcastCentres(Centres):
         return points.withColumn("match", matched).select(*points.columns, "match.*").where("cluster_id IS NOT NULL")
 
     def sum_nearest(self, points: DataFrame) -> DataFrame:
-        shared, moving = self._shared, self._moving
+        shared, moving = _TaskCentres(self._shared), self._moving
 
         def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 vectors, copies = Vectors.from_arrow(batch["buckets"], batch["weights"]), batch["copies"].to_numpy()
                 for name, rows in positions_by_key(batch[MODEL]):
                     if name in moving:
-                        sums = CentreSet.from_arrays(shared.value[name]).sum_nearest(vectors.take(rows), copies[rows])
+                        sums = shared[name].sum_nearest(vectors.take(rows), copies[rows])
                         yield pa.record_batch({MODEL: pa.repeat(name, len(sums["total"])), **sums})
 
         vectors = points.select(model_of(points), _copies_of(points), "buckets", "weights")
