@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as brute
 from tests.compare import assert_rows, assert_same, dicts
-from tracesift.operators.centres import BroadcastCentres, Centres, ShuffledCentres
+from tracesift.operators.centres import BroadcastCentres, Centres, ShuffledCentres, pack_entries, unpack_entries
 from tracesift.operators.cluster_reports import silhouettes
 from tracesift.operators.kmeans import CENTRES_PER_CELL, fit_centres, refine
 from tracesift.operators.neighbours import Search, nearest_known
@@ -146,3 +146,10 @@ def test_a_neighbour_search_widens_while_it_gains(spark):
 def test_a_neighbour_search_with_a_side_missing_or_tiny(spark, known, answers):
     matches = nearest_known(points_of(spark, [(), (), (1, 1)]), "id", F.expr(known))
     assert Counter(match["square_distance"] for match in dicts(matches)) == answers
+
+
+def test_a_centre_travels_as_one_row(spark):
+    rows = [(model, number % 3, number, number / 7) for model in "ab" for number in range(90)]
+    packed = pack_entries(spark.createDataFrame(rows, f"model string, {CENTRE_ENTRIES}"), "weight").repartition(4)
+    assert packed.count() == 6
+    assert sorted(tuple(row.values()) for row in unpack_entries(packed.toArrow(), "weight").to_pylist()) == sorted(rows)

@@ -16,6 +16,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -138,6 +139,21 @@ def mean_centres(assigned: DataFrame) -> Centres:
     return Centres.of(means.withColumn("weight", F.expr("total / members")).where("bucket_no >= 0"))
 
 
+def pack_entries(entries: DataFrame, value: str) -> DataFrame:
+    """One row per cluster, with its `bucket_no` and `value` as arrays, so that its other columns travel only once."""
+    others = entries.drop("bucket_no", value).columns
+    listed = F.sort_array(F.collect_list(F.struct("bucket_no", value))).alias("listed")
+    clusters = entries.repartition(*CLUSTER).groupBy(*others).agg(listed)
+    return clusters.select(*others, "listed.bucket_no", f"listed.{value}")
+
+
+def unpack_entries(packed: pa.Table, value: str) -> pa.Table:
+    """The rows from which `pack_entries` made `packed`."""
+    others = packed.drop_columns(["bucket_no", value]).take(pc.list_parent_indices(packed["bucket_no"]))
+    buckets, values = pc.list_flatten(packed["bucket_no"]), pc.list_flatten(packed[value])
+    return others.append_column("bucket_no", buckets).append_column(value, values)
+
+
 def _fetch_if_small(entries: DataFrame, most_rows: float) -> pa.Table | DataFrame:
     """The entries themselves if they are few enough to broadcast, and else a stored table of them."""
     limit = CENTRE_WEIGHTS.of(entries.sparkSession)
@@ -265,7 +281,7 @@ class ShuffledCentres(Centres):
             .drop("tiles", "blocks")
         )
         blocks = (
-            grid.join(self._entries)
+            grid.join(pack_entries(self._entries, "weight"))
             .withColumn("block", hash_slot(F.col("blocks"), "cluster_id"))
             .withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
             .drop("tiles", "blocks")
@@ -276,7 +292,8 @@ class ShuffledCentres(Centres):
             if not tile.num_rows or not block.num_rows:
                 return pa.table([np.int64([]), np.int64([]), np.float64([]), np.float64([])], names)
             in_tile = Vectors.from_arrow(tile["buckets"], tile["weights"])
-            return pa.table([tile["point_no"], *CentreSet.from_entries(block).match(in_tile, tile["skipped"])], names)
+            in_block = CentreSet.from_entries(unpack_entries(block, "weight"))
+            return pa.table([tile["point_no"], *in_block.match(in_tile, tile["skipped"])], names)
 
         task = (MODEL, "tile", "block")
         best = F.min(F.struct(F.round("distance", DECIMALS), "cluster_id", "distance"))
