@@ -1,6 +1,7 @@
 """Centres, k-means, outliers and neighbours on points small enough to check by hand or by brute force."""
 
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -153,3 +154,15 @@ def test_a_centre_travels_as_one_row(spark):
     packed = pack_entries(spark.createDataFrame(rows, f"model string, {CENTRE_ENTRIES}"), "weight").repartition(4)
     assert packed.count() == 6
     assert sorted(tuple(row.values()) for row in unpack_entries(packed.toArrow(), "weight").to_pylist()) == sorted(rows)
+
+
+def test_only_the_centres_that_move_are_fetched(spark):
+    points = points_of(spark, [*((10 * number + 1, 1) for number in range(20)), (3, 1)])
+    start = [(number, bucket, (10.0 * number + 1, 1.0)[bucket]) for number in range(21) for bucket in (0, 1)]
+    centres = Centres.of(spark.createDataFrame(start, CENTRE_ENTRIES))
+    with mock.patch("tracesift.operators.centres.unpack_entries", wraps=unpack_entries) as fetched:
+        with overridden(spark, {TASK_ROWS.setting: "0"}):
+            entries = refine(points, centres, max_iterations=1).centres.entries()
+    assert {row["cluster_id"] for row in fetched.call_args.args[0].to_pylist() if max(row["bucket_no"]) >= 0} == {0}
+    expected = [(0, 0, 2.0, 2), (0, 1, 1.0, 2), *((*entry, int(entry[0] < 20)) for entry in start[2:])]
+    assert_rows(entries.select("cluster_id", "bucket_no", "weight", "members"), expected)
