@@ -13,7 +13,7 @@ from tests import brute_force as brute
 from tests.compare import assert_rows, assert_same, dicts
 from tracesift.operators.centres import BroadcastCentres, Centres, ShuffledCentres, pack_entries, unpack_entries
 from tracesift.operators.cluster_reports import silhouettes
-from tracesift.operators.kmeans import CENTRES_PER_CELL, fit_centres, refine
+from tracesift.operators.kmeans import CENTRES_PER_CELL, fit_centres, refine, similar_together
 from tracesift.operators.neighbours import Search, nearest_known
 from tracesift.operators.scores import describe_outliers, flag_outliers, flag_representatives, model_errors
 from tracesift.schema import CENTRE_ENTRIES
@@ -166,3 +166,12 @@ def test_only_the_centres_that_move_are_fetched(spark):
     assert {row["cluster_id"] for row in fetched.call_args.args[0].to_pylist() if max(row["bucket_no"]) >= 0} == {0}
     expected = [(0, 0, 2.0, 2), (0, 1, 1.0, 2), *((*entry, int(entry[0] < 20)) for entry in start[2:])]
     assert_rows(entries.select("cluster_id", "bucket_no", "weight", "members"), expected)
+
+
+def test_points_of_one_model_and_wording_are_stored_together(spark, large_data_plans):
+    columns = "string(id % 3) AS model", "array(int(id % 5), int(id + 5)) AS buckets", "array(1D, 9D) AS weights"
+    points = spark.range(600).selectExpr(*columns)
+    stored = similar_together(points)
+    kinds = [(row.model, row.buckets[0]) for row in stored.collect()]
+    assert sum(one != other for one, other in zip(kinds, kinds[1:])) == 14
+    assert sorted(stored.collect()) == sorted(points.collect())

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracesift.defaults import DECIMALS, MAX_ITERATIONS, SEED, TOLERANCE
+from tracesift.functions.centre_set import MANY_CENTRES
 from tracesift.functions.keys import hash_fraction
 from tracesift.functions.sparse import Vectors, distance_blocks
 from tracesift.operators.centres import CLUSTER, MODEL, Centres, centre_entries, model_of
 from tracesift.operators.features import wording
 from tracesift.operators.ranking import running_totals, top_rows
-from tracesift.session import materialize_measured
+from tracesift.session import TASK_ROWS, materialize, materialize_measured
 
 # Each pass of the seeding draws k candidates, and this many more.
 SEEDING_PASSES = 3
@@ -54,6 +55,13 @@ def distinct_points(points: DataFrame, *model_settings: Column) -> DataFrame:
     return points.groupBy(model_of(points), *model_settings, "buckets", "weights").agg(F.count("*").alias("copies"))
 
 
+def similar_together(points: DataFrame) -> DataFrame:
+    """The points stored by model and wording. A batch of them then meets few centres, and has few sums to pass on."""
+    order = MODEL, "wording", F.xxhash64("weights")
+    in_order = points.withColumn("wording", wording()).repartitionByRange(*order).sortWithinPartitions(*order[:2])
+    return materialize(in_order.drop("wording"))
+
+
 def fit_centres(
     points: DataFrame, k: Column | int, seed: Column | int = SEED, max_iterations: int = MAX_ITERATIONS
 ) -> Centres:
@@ -62,8 +70,11 @@ def fit_centres(
     `k` and `seed` may be columns that are constant within a model. The start is k-means|| (Bahmani et al., 2012).
     """
     settings = F.lit(k).cast("bigint").alias("k"), F.lit(seed).cast("bigint").alias("seed")
-    distinct, largest_k = materialize_measured(distinct_points(points, *settings), F.max("k"))
-    cells = _cut_into_cells(_weighted_candidates(distinct, largest_k or 0))
+    extent = F.expr(f"array(count(*), coalesce(max(k), 0), bigint(min({MODEL}) < max({MODEL})))")
+    distinct, (count, largest_k, has_models) = materialize_measured(distinct_points(points, *settings), extent)
+    if count > TASK_ROWS.of(points.sparkSession) and (has_models or largest_k >= MANY_CENTRES):
+        distinct = similar_together(distinct)
+    cells = _cut_into_cells(_weighted_candidates(distinct, largest_k))
     picked = cells.groupBy(MODEL, "cell").applyInArrow(
         _pick_in_cell, "model string, cluster_id bigint, buckets array<int>, weights array<double>"
     )
