@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.made_up import frame, record
+from tests.made_up import frame, message, record, write_tables
 from tracesift.jobs.catalog import daily_changes
 from tracesift.operators.arrivals import newest
 from tracesift.operators.lookups import Lookup
 from tracesift.operators.ranking import running_totals, slice_in_order, top_rows
 from tracesift.plans import digests, features, ingest, reports, scoring
-from tracesift.session import overridden
+from tracesift.session import SPLIT_BYTES, overridden
 from tracesift.sources.inputs import read_input
 
 
@@ -108,3 +108,11 @@ def test_the_cutoff_of_a_preview_loses_no_record(spark):
     expected = sorted(((row["arrived_at"], row["record_id"]) for row in rows), reverse=True)[:125]
     preview = newest(frame(spark, "log_records", rows), 125).select("place", "arrived_at", "record_id")
     assert_rows(preview, [(place, *row) for place, row in enumerate(expected, 1)])
+
+
+def test_the_tasks_that_unfold_an_archive_follow_its_size(spark, tmp_path):
+    messages = [message(number, 0, {"message": "x" * 500}) for number in range(800)]
+    with overridden(spark, {SPLIT_BYTES.setting: "4000"}):
+        leaves = ingest.full_field_archive(spark, write_tables(tmp_path, log_messages=messages))
+    assert_rows(leaves, [(number, 0, "/message", "string", "x" * 500, 1) for number in range(800)])
+    assert largest_partition_share(leaves) < 0.08
