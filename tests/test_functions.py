@@ -133,3 +133,11 @@ def test_the_search_by_groups_is_exact_and_skips_most_pairs_of_varied_wordings()
     winners, least = search.nearest(as_vectors(rows))
     assert winners.tolist() == distances.argmin(axis=1).tolist() and np.allclose(least, distances.min(axis=1))
     assert search.measured < distances.size / 8
+
+
+def test_a_group_in_many_slices_gets_the_weights_of_all_its_rows(spark, monkeypatch):
+    monkeypatch.setattr("tracesift.operators.features.SLICE_ROWS", 20)
+    rows = spark.range(120).selectExpr("id", "IF(id < 9, 'few', NULL) AS part", "concat(id % 7, ' a ', id) AS text")
+    vectors = fit_tfidf_per_group(rows, "part", ["id"], F.col("text"))[0].where("part IS NULL")
+    expected = fit_tfidf(rows.where("part IS NULL"), ["id"], F.col("text"))[0]
+    assert_same(explode_entries(vectors, ["id"]), explode_entries(expected, ["id"]))

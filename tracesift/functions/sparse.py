@@ -46,9 +46,14 @@ class Vectors:
     def from_entries(cls, count: int, owners: np.ndarray, buckets: np.ndarray, weights: np.ndarray) -> Vectors:
         """`count` vectors from entries in any order. Entries of one vector and bucket add up."""
         width = int(buckets.max(initial=0)) + 1
-        cells, cell_of = np.unique(owners.astype(np.int64) * width + buckets, return_inverse=True)
+        places = owners.astype(np.int64) * width + buckets
+        if count * width <= 4 * len(places):
+            cells = np.flatnonzero(np.bincount(places))
+            totals = np.bincount(places, weights)[cells].astype(float)
+        else:
+            cells, cell_of = np.unique(places, return_inverse=True)
+            totals = np.bincount(cell_of, weights, len(cells)).astype(float)
         sizes = np.bincount(cells // width, minlength=count)
-        totals = np.bincount(cell_of, weights, len(cells)).astype(float)
         return cls(_offsets(sizes), (cells % width).astype(np.int32), totals)
 
     def to_arrow(self) -> tuple[pa.Array, pa.Array]:

@@ -1,4 +1,4 @@
-"""Hashed TF-IDF vectors of texts, computed in the JVM.
+"""Hashed TF-IDF vectors of texts, computed in the JVM. Only weights per group are applied in Arrow tasks.
 
 A vector is two array columns of equal length: ascending `buckets`, and their `weights`.
 """
@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 
 from tracesift.defaults import BUCKETS
 from tracesift.functions.evaluation import once
+from tracesift.functions.keys import hash_slot
+from tracesift.functions.sparse import Vectors
 from tracesift.functions.text import analysis_text, tokens
 from tracesift.operators.lookups import Lookup
-from tracesift.session import materialize
+from tracesift.session import materialize, materialize_measured
 
 # A made-up bucket that every row holds, so that counting rows per bucket also counts the rows.
 EVERY_ROW = -1
 
+SLICE_ROWS = 50_000
+
 
 def tokenize(rows: DataFrame, keep: Sequence[Column | str], text: Column | None = None) -> DataFrame:
     """The `keep` columns and the `tokens` of each row that has a text: by default, a signature's analysis text."""
@@ -124,23 +128,39 @@ def fit_tfidf_per_group(
 ) -> tuple[DataFrame, DataFrame]:
     """Vectors with term weights fitted to each `group` on its own, and the `count_bucket_rows` behind those weights.
 
-    The columns in `key` identify a row. Groups can be many, so their weights stay a table that entries are joined to.
+    The columns in `key` identify a row. Groups can be many, so their weights stay a table. A group's rows are cut into
+    slices of bounded size, and each slice meets one copy of the group's weights.
     """
     counts = materialize(count_terms(tokenize(rows, [group, *key], text), buckets))
     total_rows = F.max("bucket_rows").over(Window.partitionBy(group))
     tallies = count_bucket_rows(counts, [group]).withColumn("total_rows", total_rows)
-    factors = Lookup(tallies.select(group, "bucket_no", "bucket_rows", idf().alias("idf")), [group, "bucket_no"])
-    entries = unpack(counts, "counts").select(
-        group, *key, F.inline_outer(F.arrays_zip("buckets", "weights")).alias("bucket_no", "term_count")
-    )
-    entry = F.expr("IF(bucket_no IS NULL, NULL, struct(bucket_no, term_count * idf AS weight))")
-    vectors = materialize(
-        factors.join(entries, "left")
-        .groupBy(group, *key)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .selectExpr(group, *key, "entries.bucket_no AS buckets", "entries.weight AS weights")
+    is_size = F.col("bucket_no") == EVERY_ROW
+    tallies = tallies.withColumn("slices", F.ceil(F.col("total_rows") / SLICE_ROWS))
+    tallies, all_rows = materialize_measured(tallies, F.sum(F.when(is_size, F.col("total_rows"))))
+    tasks = max((all_rows or 0) // (2 * SLICE_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+
+    sliced = (
+        Lookup(tallies.where(is_size).select(group, "slices"), [group])
+        .join(unpack(counts, "counts"))
+        .withColumn("slice", hash_slot(F.col("slices"), *key))
+        .repartition(tasks, group, "slice")
+        .groupBy(group, "slice", *key)
+        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("buckets", "weights")))
     )
-    return vectors, factors.facts.drop("idf")
+    each_slice = F.expr("explode(sequence(0, slices - 1)) AS slice")
+    factors = tallies.where(~is_size).select(F.col(group).alias(group), each_slice, "bucket_no", idf().alias("idf"))
+
+    def weigh(counted: pa.Table, known: pa.Table) -> pa.Table:
+        scale, terms = np.zeros(buckets), Vectors.from_arrow(counted["buckets"], counted["weights"])
+        scale[known["bucket_no"].to_numpy()] = known["idf"].to_numpy()
+        order = np.argsort(terms.owners() * buckets + terms.buckets, kind="stable")
+        weighted = Vectors(terms.offsets, terms.buckets[order], (terms.weights * scale[terms.buckets])[order])
+        others = counted.select([group, *key])
+        return pa.table([*others.columns, *weighted.to_arrow()], [group, *key, "buckets", "weights"])
+
+    slices = sliced.groupBy(group, "slice").cogroup(factors.repartition(tasks, group, "slice").groupBy(group, "slice"))
+    vectors = materialize(slices.applyInArrow(weigh, sliced.drop("slice").schema.toNullable()))
+    return vectors, tallies.select(group, "bucket_no", "bucket_rows")
 
 
 def square_norm() -> Column:
