@@ -181,3 +181,12 @@ def test_each_old_archive_file_has_a_layout_of_its_own(spark, tmp_path):
             ("no_log_fields", None, None, None, None, None, None),
         ],
     )
+
+
+def test_compaction_sorts_a_large_partition_in_several_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr("tracesift.jobs.maintenance.SORTED_ROWS", 100)
+    store.append_rows("loaded", stored(spark, *(signature(number, number % 10) for number in range(250))))
+    compact(store)
+    assert store.keys() == [9] and seen_from_outside(store) == list(range(250))
+    sizes = [pq.read_metadata(file).num_rows for file in Path(store.path).rglob("*.parquet")]
+    assert len(sizes) == 3 and max(sizes) <= 100

@@ -11,11 +11,14 @@ from tracesift.operators.lookups import Lookup
 from tracesift.operators.ranking import running_totals
 from tracesift.operators.signatures import collapse, drop_copies, with_batch
 from tracesift.schema import ROW_KEY
-from tracesift.session import concurrently, materialize_measured
+from tracesift.session import concurrently, materialize_measured, small_tasks
+from tracesift.sources.files import Files
 from tracesift.sources.store import BULK_BATCHES, LAST_BATCH, SignatureStore
 from tracesift.sources.tables import unique_name
 
 COMPACTED_FILE_ROWS = 2_000_000
+# A task sorts and writes at most about this many rows, so a full partition consists of a few files.
+SORTED_ROWS = 500_000
 
 
 def backfill(records: DataFrame, stores: Sequence[SignatureStore], record_id: str = "record_id") -> None:
@@ -54,12 +57,14 @@ def compact(store: SignatureStore, file_rows: int = COMPACTED_FILE_ROWS) -> None
     keys = store.keys()
     if not keys:
         return
-    rows, count = materialize_measured(drop_copies(store.read(keys).drop(LAST_BATCH)), F.count("*"))
+    files = Files(store.spark, store.path)
+    with small_tasks(store.spark, files.size(store.path) if files.exists(store.path) else 0):
+        rows, count = materialize_measured(drop_copies(store.read(keys).drop(LAST_BATCH)), F.count("*"))
     sizes = rows.groupBy("batch_id").agg(F.count("*").alias("rows"), F.lit(0).alias("store"))
     joined = Window.partitionBy(F.expr(f"(rows_so_far - rows) DIV {file_rows}"))
     places = running_totals(sizes, ["store"], ["batch_id"], ["rows"])
     last_batches = places.select("batch_id", F.max("batch_id").over(joined).alias(LAST_BATCH))
     placed = Lookup(last_batches, ["batch_id"]).join(rows)
     order = [LAST_BATCH, "batch_id", *ROW_KEY]
-    in_order = placed.repartitionByRange(count // file_rows + 1, *order).sortWithinPartitions(*order)
+    in_order = placed.repartitionByRange(count // min(file_rows, SORTED_ROWS) + 1, *order).sortWithinPartitions(*order)
     store.replace(unique_name("compact"), in_order, keys, arranged=True)
