@@ -13,7 +13,7 @@ from tests import brute_force as brute
 from tests.compare import assert_rows, assert_same, dicts
 from tracesift.operators.centres import BroadcastCentres, Centres, ShuffledCentres, pack_entries, unpack_entries
 from tracesift.operators.cluster_reports import silhouettes
-from tracesift.operators.kmeans import CENTRES_PER_CELL, fit_centres, refine, similar_together
+from tracesift.operators.kmeans import CENTRES_PER_CELL, fit_centres, fit_variants, refine, similar_together
 from tracesift.operators.neighbours import Search, nearest_known
 from tracesift.operators.scores import describe_outliers, flag_outliers, flag_representatives, model_errors
 from tracesift.schema import CENTRE_ENTRIES
@@ -175,3 +175,12 @@ def test_points_of_one_model_and_wording_are_stored_together(spark, large_data_p
     kinds = [(row.model, row.buckets[0]) for row in stored.collect()]
     assert sum(one != other for one, other in zip(kinds, kinds[1:])) == 14
     assert sorted(stored.collect()) == sorted(points.collect())
+
+
+def test_variants_on_shared_points_equal_fits_on_copies_of_them(spark):
+    points = points_of(spark, blobs(200, 3))
+    copied = points.selectExpr("*", "explode(array(1, 3)) AS k").withColumn("model", F.expr("string(k)"))
+    expected = fit_centres(copied, F.col("k"), F.col("k") + 5)
+    assert_same(fit_variants(points, {"1": (1, 6), "3": (3, 8)}).entries(), expected.entries())
+    sums = Centres.of(expected.entries()).sum_nearest(copied)
+    assert_same(ShuffledCentres(expected.entries()).sum_nearest(points, for_all=True), sums)

@@ -81,8 +81,11 @@ class Centres(ABC):
         """
 
     @abstractmethod
-    def sum_nearest(self, points: DataFrame) -> DataFrame:
-        """`sum_clusters` over the points nearest to each centre, for the models that haven't settled."""
+    def sum_nearest(self, points: DataFrame, *, for_all: bool = False) -> DataFrame:
+        """`sum_clusters` over the points nearest to each centre, for the models that haven't settled.
+
+        With `for_all`, every point belongs to every model.
+        """
 
     @abstractmethod
     def move(self, totals: DataFrame, tolerance: float | None = None, *, keep_members: bool = False) -> Centres:
@@ -229,16 +232,17 @@ class BroadcastCentres(Centres):
         matched = once(match(model_of(points), "buckets", "weights", skipped.cast("bigint")))
         return points.withColumn("match", matched).select(*points.columns, "match.*").where("cluster_id IS NOT NULL")
 
-    def sum_nearest(self, points: DataFrame) -> DataFrame:
+    def sum_nearest(self, points: DataFrame, *, for_all: bool = False) -> DataFrame:
         shared, moving = _TaskCentres(self._shared), self._moving
 
         def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 vectors, copies = Vectors.from_arrow(batch["buckets"], batch["weights"]), batch["copies"].to_numpy()
                 for name, rows in positions_by_key(batch[MODEL]):
-                    if name in moving:
-                        sums = shared[name].sum_nearest(vectors.take(rows), copies[rows])
-                        yield pa.record_batch({MODEL: pa.repeat(name, len(sums["total"])), **sums})
+                    own = vectors if len(rows) == len(vectors) else vectors.take(rows)
+                    for model in moving if for_all else moving & {name}:
+                        sums = shared[model].sum_nearest(own, copies[rows])
+                        yield pa.record_batch({MODEL: pa.repeat(model, len(sums["total"])), **sums})
 
         vectors = points.select(model_of(points), _copies_of(points), "buckets", "weights")
         partial = vectors.mapInArrow(sum_batches, TOTALS)
@@ -348,7 +352,9 @@ class ShuffledCentres(Centres):
         blocks = self._entries.groupBy(MODEL).agg(F.ceil(F.count("*") / limit).alias("blocks"))
         return Lookup(tiles.join(blocks, MODEL), [MODEL])
 
-    def sum_nearest(self, points: DataFrame) -> DataFrame:
+    def sum_nearest(self, points: DataFrame, *, for_all: bool = False) -> DataFrame:
+        if for_all:
+            points = points.drop(MODEL).crossJoin(F.broadcast(self._entries.select(MODEL).distinct()))
         points = self._of_moving_models(points.withColumn(MODEL, model_of(points)))
         return sum_clusters(self.measure(points, F.lit(None)), F.col("distance"))
 

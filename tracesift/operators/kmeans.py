@@ -6,6 +6,7 @@ starts. So the seeding and Lloyd's iterations run as DataFrame jobs over all row
 random draw is a hash of the data: the same rows and seed give the same centres, up to rounding, on any cluster.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,15 +38,21 @@ class Fit:
 
 
 def refine(
-    points: DataFrame, centres: Centres, max_iterations: int = MAX_ITERATIONS, tolerance: float = TOLERANCE
+    points: DataFrame,
+    centres: Centres,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
+    *,
+    for_all: bool = False,
 ) -> Fit:
     """Run Lloyd's iterations from `centres`, which keep their ids. Each reads all of `points` once.
 
-    A model stops once none of its centres moves by more than `tolerance`, or after `max_iterations`.
+    A model stops once none of its centres moves by more than `tolerance`, or after `max_iterations`. With `for_all`,
+    every point belongs to every model.
     """
     iterations = 0
     while iterations < max_iterations and not centres.settled:
-        centres = centres.move(centres.sum_nearest(points), tolerance)
+        centres = centres.move(centres.sum_nearest(points, for_all=for_all), tolerance)
         iterations += 1
     return Fit(centres, iterations)
 
@@ -74,11 +81,23 @@ def fit_centres(
     distinct, (count, largest_k, has_models) = materialize_measured(distinct_points(points, *settings), extent)
     if count > TASK_ROWS.of(points.sparkSession) and (has_models or largest_k >= MANY_CENTRES):
         distinct = similar_together(distinct)
+    return refine(distinct, _starting_centres(distinct, largest_k), max_iterations).centres
+
+
+def fit_variants(points: DataFrame, variants: Mapping[str, tuple[int, int]]) -> Centres:
+    """Like `fit_centres`, for named pairs of k and seed that all fit the same points. Those are stored only once."""
+    distinct = materialize(distinct_points(points.drop(MODEL)).drop(MODEL))
+    settings = F.array(*(F.struct(*map(F.lit, (name, *pair))) for name, pair in variants.items()))
+    each = distinct.select(F.inline(settings.cast("array<struct<model: string, k: bigint, seed: bigint>>")), "*")
+    return refine(distinct, _starting_centres(each, max(k for k, _ in variants.values())), for_all=True).centres
+
+
+def _starting_centres(distinct: DataFrame, largest_k: int) -> Centres:
     cells = _cut_into_cells(_weighted_candidates(distinct, largest_k))
     picked = cells.groupBy(MODEL, "cell").applyInArrow(
         _pick_in_cell, "model string, cluster_id bigint, buckets array<int>, weights array<double>"
     )
-    return refine(distinct, _as_centres(picked)[1], max_iterations).centres
+    return _as_centres(picked)[1]
 
 
 def _as_centres(vectors: DataFrame) -> tuple[DataFrame, Centres]:

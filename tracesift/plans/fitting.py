@@ -11,7 +11,7 @@ from tracesift.operators.backlog import OUTLIERS, mark_history
 from tracesift.operators.centres import CLUSTER, MODEL
 from tracesift.operators.cluster_reports import cluster_costs
 from tracesift.operators.features import fit_tfidf, scale_to_unit_length
-from tracesift.operators.kmeans import distinct_points, fit_centres, refine
+from tracesift.operators.kmeans import distinct_points, fit_centres, fit_variants, refine
 from tracesift.operators.lookups import Lookup
 from tracesift.operators.scores import flag_outliers, flag_outliers_per_model
 from tracesift.plans.scoring import Scoring
@@ -59,17 +59,19 @@ def fit_cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save models with 1 to 20 centres, all in the same passes, and compare their squared errors."""
-    vectors = _once_per_value(fit_tfidf(_signatures(spark, data_dir), [])[0], "k", CLUSTER_COUNTS)
-    centres = _model_store(spark).fit_once("cluster_counts", lambda: fit_centres(vectors, F.col("k")))
-    costs = cluster_costs(centres.assign(vectors), centres).where("members > 0")
+    vectors, _ = fit_tfidf(_signatures(spark, data_dir), [])
+    variants = {str(k): (k, SEED) for k in CLUSTER_COUNTS}
+    centres = _model_store(spark).fit_once("cluster_counts", lambda: fit_variants(vectors, variants))
+    costs = cluster_costs(centres.assign(_once_per_value(vectors, "k", CLUSTER_COUNTS)), centres).where("members > 0")
     return costs.selectExpr("CAST(model AS int) AS k", "cluster_id", "members", "squared_error", "total_squared_error")
 
 
 def outlier_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit under five seeds, and show every fit's verdict on each row that any of them flags, with the votes."""
-    vectors = _once_per_value(fit_tfidf(_signatures(spark, data_dir), ["row_id"])[0], "seed", SEEDS)
-    centres = _model_store(spark).fit_once("seeds", lambda: fit_centres(vectors, OUTLIER_CLUSTERS, F.col("seed")))
-    verdicts = flag_outliers_per_model(centres.score(vectors))
+    vectors, _ = fit_tfidf(_signatures(spark, data_dir), ["row_id"])
+    variants = {str(seed): (OUTLIER_CLUSTERS, seed) for seed in SEEDS}
+    centres = _model_store(spark).fit_once("seeds", lambda: fit_variants(vectors, variants))
+    verdicts = flag_outliers_per_model(centres.score(_once_per_value(vectors, "seed", SEEDS)))
     votes = verdicts.where("is_outlier").groupBy("row_id").agg(F.count("*").cast("int").alias("votes"))
     voted = Lookup(votes, ["row_id"]).join(verdicts)
     return voted.selectExpr("seed", "row_id", "square_distance", "is_outlier AS flagged", "votes")
