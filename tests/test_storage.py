@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, assert_same
-from tests.made_up import ODD_TEXTS, START, at, frame, record, signature
+from tests.made_up import ODD_TEXTS, START, arrow_table, at, frame, record, signature
 from tests.stops import files_in, stop_before_commit, stop_before_move
 from tracesift.jobs.catalog import Catalog
 from tracesift.jobs.maintenance import backfill, compact, purge
 from tracesift.plans import store_sql
 from tracesift.schema import LOG_FIELDS, LOG_MESSAGES, LOG_RECORDS
+from tracesift.session import SPLIT_BYTES, overridden
 from tracesift.sources.feeds import Feed, from_kafka
 from tracesift.sources.formats import CSV
 from tracesift.sources.inputs import read_input
@@ -190,3 +191,14 @@ def test_compaction_sorts_a_large_partition_in_several_tasks(spark, store, monke
     assert store.keys() == [9] and seen_from_outside(store) == list(range(250))
     sizes = [pq.read_metadata(file).num_rows for file in Path(store.path).rglob("*.parquet")]
     assert len(sizes) == 3 and max(sizes) <= 100
+
+
+def test_the_tasks_of_a_backfill_follow_the_size_of_the_archive(spark, store, tmp_path):
+    records = [record(number, 0, multi_thread_id=f"thread {number}") for number in range(400)]
+    pq.write_table(arrow_table("log_records", records), tmp_path / "log_records.parquet", row_group_size=20)
+    split = (tmp_path / "log_records.parquet").stat().st_size // 20
+    settings = {SPLIT_BYTES.setting: str(split), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(spark, settings), mock.patch.object(store, "replace_batches", wraps=store.replace_batches) as write:
+        backfill(read_input(spark, str(tmp_path), "log_records"), [store])
+    assert write.call_args.args[1].rdd.getNumPartitions() == 20
+    assert seen_from_outside(store) == list(range(400))

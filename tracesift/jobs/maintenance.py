@@ -13,6 +13,7 @@ from tracesift.operators.signatures import collapse, drop_copies, with_batch
 from tracesift.schema import ROW_KEY
 from tracesift.session import concurrently, materialize_measured, small_tasks
 from tracesift.sources.files import Files
+from tracesift.sources.inputs import file_bytes
 from tracesift.sources.store import BULK_BATCHES, LAST_BATCH, SignatureStore
 from tracesift.sources.tables import unique_name
 
@@ -27,10 +28,11 @@ def backfill(records: DataFrame, stores: Sequence[SignatureStore], record_id: st
     Records that have a `batch_id` keep it, as those from the aggregator's archive do.
     """
     batched = records if "batch_id" in records.columns else with_batch(records)
-    signatures, batch_ids = materialize_measured(collapse(batched, record_id), F.collect_set("batch_id"))
     name = unique_name("backfill")
-    writes = (partial(store.replace_batches, name, signatures, batch_ids, BULK_BATCHES) for store in stores)
-    concurrently(records.sparkSession, *writes)
+    with small_tasks(records.sparkSession, file_bytes(records)):
+        signatures, batch_ids = materialize_measured(collapse(batched, record_id), F.collect_set("batch_id"))
+        writes = (partial(store.replace_batches, name, signatures, batch_ids, BULK_BATCHES) for store in stores)
+        concurrently(records.sparkSession, *writes)
 
 
 def purge(store: SignatureStore, ledger_entries: DataFrame, detectors: Sequence[str] = DETECTORS) -> None:
