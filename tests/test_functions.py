@@ -14,6 +14,7 @@ from tests import brute_force as brute
 from tests.compare import assert_rows, assert_same
 from tracesift.functions import sparse, times
 from tracesift.functions.centre_groups import CentreGroups
+from tracesift.functions.centre_set import FEW_CENTRES, MANY_CENTRES, CentreSet
 from tracesift.functions.keys import fingerprint
 from tracesift.functions.text import tokens
 from tracesift.functions.wordings import WordingSearch
@@ -141,3 +142,15 @@ def test_a_group_in_many_slices_gets_the_weights_of_all_its_rows(spark, monkeypa
     vectors = fit_tfidf_per_group(rows, "part", ["id"], F.col("text"))[0].where("part IS NULL")
     expected = fit_tfidf(rows.where("part IS NULL"), ["id"], F.col("text"))[0]
     assert_same(explode_entries(vectors, ["id"]), explode_entries(expected, ["id"]))
+
+
+def test_every_size_of_centre_set_gives_the_nearest_centre_with_the_lowest_id():
+    draw = np.random.default_rng(5)
+    # The centres lack the last buckets, and one row is all zeros.
+    rows = np.vstack([draw.integers(0, 3, (200, 12)), np.zeros(12)])
+    for count in (FEW_CENTRES, MANY_CENTRES - 1, 3 * MANY_CENTRES):
+        centres = draw.integers(0, 3, (count, 12)) * (np.arange(12) < 6) * 1.0
+        known = CentreSet(7 * np.arange(count), np.zeros(count, np.int64), as_vectors(centres))
+        ids, least, _ = known.match(as_vectors(rows), pa.nulls(len(rows), pa.int64()))
+        distances = brute.all_distances(rows, centres)
+        assert ids.tolist() == (7 * distances.argmin(axis=1)).tolist() and np.allclose(least, distances.min(axis=1))
