@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as brute
 from tests.compare import assert_rows, assert_same, dicts
+from tracesift.functions.centre_set import MANY_CENTRES
 from tracesift.operators.centres import BroadcastCentres, Centres, ShuffledCentres, pack_entries, unpack_entries
 from tracesift.operators.cluster_reports import silhouettes
 from tracesift.operators.kmeans import CENTRES_PER_CELL, fit_centres, fit_variants, refine, similar_together
@@ -184,3 +185,24 @@ def test_variants_on_shared_points_equal_fits_on_copies_of_them(spark):
     assert_same(fit_variants(points, {"1": (1, 6), "3": (3, 8)}).entries(), expected.entries())
     sums = Centres.of(expected.entries()).sum_nearest(copied)
     assert_same(ShuffledCentres(expected.entries()).sum_nearest(points, for_all=True), sums)
+
+
+def worded_points(spark, count: int):
+    """Sparse points of three models, each point with one of a few wordings, a name and an id. One model is tiny."""
+    draw = np.random.default_rng(6)
+    buckets = draw.integers(0, [6, 40, 900], (count, 3)) + [0, 6, 46]
+    weights = draw.integers(2, 6, (count, 3)) * [1.0, 0.5, 0.25]
+    models = [("tiny", 5)] * 3 + [("small", 30)] * 400 + [("large", MANY_CENTRES)] * (count - 403)
+    rows = [(*model, *vector) for model, *vector in zip(models, buckets.tolist(), weights.tolist())]
+    return spark.createDataFrame(rows + rows[::7], "model string, k int, buckets array<int>, weights array<double>")
+
+
+def test_a_fit_in_tiles_equals_the_plain_fit_whether_or_not_its_centres_are_broadcast(spark):
+    points = worded_points(spark, 2400)
+    expected = fit_centres(points, F.col("k"), max_iterations=5).entries()
+    for limit, kind in ((CENTRE_WEIGHTS.default, BroadcastCentres), (1500, ShuffledCentres)):
+        with overridden(spark, {TASK_ROWS.setting: "2000", CENTRE_WEIGHTS.setting: str(limit)}):
+            with mock.patch.object(kind, "sum_nearest", side_effect=AssertionError("All points were summed again.")):
+                centres = fit_centres(points, F.col("k"), max_iterations=5)
+        assert isinstance(centres, kind)
+        assert_same(centres.entries(), expected)

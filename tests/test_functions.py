@@ -17,6 +17,7 @@ from tracesift.functions.centre_groups import CentreGroups
 from tracesift.functions.centre_set import FEW_CENTRES, MANY_CENTRES, CentreSet
 from tracesift.functions.keys import fingerprint
 from tracesift.functions.text import tokens
+from tracesift.functions.tile import Tile
 from tracesift.functions.wordings import WordingSearch
 from tracesift.operators.features import explode_entries, fit_tfidf, fit_tfidf_per_group, unpack, with_token_bucket
 
@@ -154,3 +155,37 @@ def test_every_size_of_centre_set_gives_the_nearest_centre_with_the_lowest_id():
         ids, least, _ = known.match(as_vectors(rows), pa.nulls(len(rows), pa.int64()))
         distances = brute.all_distances(rows, centres)
         assert ids.tolist() == (7 * distances.argmin(axis=1)).tolist() and np.allclose(least, distances.min(axis=1))
+
+
+def test_the_search_by_groups_skips_most_pairs_within_one_frequent_wording():
+    draw = np.random.default_rng(7)
+    points = np.hstack([np.ones((4000, 5)), np.zeros((4000, 1500))])
+    points[np.arange(4000)[:, None], draw.integers(5, 1505, (4000, 4))] = 3.0
+    rows, centres = points[:2000], points[2000:]
+    distances = (rows**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * rows @ centres.T
+    search = CentreGroups(as_vectors(centres))
+    winners, least = search.nearest(as_vectors(rows))
+    assert winners.tolist() == distances.argmin(axis=1).tolist() and np.allclose(least, distances.min(axis=1))
+    assert search.measured < distances.size / 10
+
+
+def test_a_tile_that_follows_the_moved_centres_repeats_lloyds_iterations_with_few_open_points():
+    draw = np.random.default_rng(8)
+    points, copies = draw.normal(0, 3, (1500, 8)) * (draw.random((1500, 8)) < 0.5), draw.integers(1, 4, 1500)
+    # The last centre repeats the first, and so starts without points.
+    means = points[[*range(MANY_CENTRES + 200), 0]]
+    tile = Tile(0, "all", pa.table([*as_vectors(points).to_arrow(), copies], ["buckets", "weights", "copies"]))
+    centres = CentreSet(3 * np.arange(len(means)), np.zeros(len(means), np.int64), as_vectors(means))
+    for _ in range(4):
+        tile.search(centres)
+        labels = brute.all_distances(points, means).round(6).argmin(axis=1)
+        assert tile.ids.tolist() == (3 * labels).tolist()
+        centres, moved, _ = centres.changed(tile.recount())
+        for label in np.unique(labels):
+            means[label] = np.average(points[labels == label], axis=0, weights=copies[labels == label])
+        assert np.allclose(centres.vectors.dense(np.arange(8), 8), means)
+        assert len(centres.vectors.weights) == np.count_nonzero(means)
+        assert centres.members.tolist() == np.bincount(labels, copies, len(means)).tolist()
+        if len(moved.ids):
+            tile.follow(moved)
+    assert tile.is_open.mean() < 0.05
