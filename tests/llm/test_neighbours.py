@@ -1,9 +1,12 @@
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.compare import assert_rows, dicts
 from tests.llm.made_up import table
+from tracesift.llm import neighbour_graph
 from tracesift.llm.graph_search import search_graph
 from tracesift.llm.neighbour_graph import NeighbourGraph, build_graph
 from tracesift.llm.queries import nearest_embeddings
@@ -65,3 +68,42 @@ def test_recall_of_the_query(spark, data_root):
     rows = [(row["vec_id"], row["embedding"]) for row in embeddings]
     exact = exact_neighbours(rows, [row for row in rows if row[0] % 100 == 0], 10)
     assert recall(dicts(nearest_embeddings(spark, str(data_root / "sf0.1"))), exact) >= 0.95
+
+
+def star(spark, size: int) -> DataFrame:
+    """A graph under construction: points on a line that all link to the first, which links to the second."""
+    rows = [(node, 1.0, [node], [int(node == 0)], [float(max(node, 1) ** 2)], [True]) for node in range(size)]
+    lists = "levels array<smallint>, links array<long>, distances array<float>, fresh array<boolean>"
+    return table(spark, rows, f"node long, scale float, {lists}")
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_hub_that_all_nodes_link_to_is_cut_before_the_shuffle(spark):
+    around = neighbour_graph._neighbourhoods(star(spark, 500), 3)
+    assert "Partial" in plan_of(around).partition("Exchange")[2]
+    assert_rows(around.where("hub = 0").selectExpr("explode(members)").distinct(), [(1,), (2,), (3,)])
+    assert around.count() == 502
+
+
+def test_a_pass_takes_one_task_for_each_block_and_aggregates_no_links(spark):
+    improved = neighbour_graph._descend(star(spark, 5), degree=2, blocks=3, ration=2)
+    assert "Aggregate" not in plan_of(improved)
+    # Only nodes 1 and 2 meet, as the nearest two around node 0.
+    expected = [(0, [1], 0), (1, [0, 2], 1), (2, [1, 0], 2), (3, [0], 0), (4, [0], 1)]
+    assert_rows(improved.selectExpr("node", "links", "spark_partition_id()"), expected)
+
+
+@pytest.mark.parametrize("fresh, expected", [(True, {1: [4], 2: [4], 3: [~4]}), (False, {})])
+def test_no_vector_travels_to_a_neighbourhood_without_a_fresh_member(fresh, expected):
+    lists = {"members": [[1, 2], [1, 5], [3]], "fresh": [[False, False], [False, False], [fresh]]}
+    sent = neighbour_graph._hubs_by_member(pa.table({"hub": [4, 6, 4], **lists, "block": [0, 0, 0]}))
+    assert {row["node"]: row["hubs"] for row in sent.to_pylist()} == expected
+
+
+def test_of_a_repeated_id_the_smallest_usable_vector_counts(spark):
+    usable = [(1, [1.0, 0.0]), (2, [0.0, 2.0]), (3, [3.0, 3.0])]
+    rows = table(spark, [*usable, *usable, (1, [9.0, 9.0]), (2, None), (3, []), (None, [1.0, 1.0])], VECTORS)
+    assert_rows(search_graph(build_graph(rows), rows, 10), exact_neighbours(usable, usable, 10))

@@ -6,6 +6,7 @@ what they learn into their own lists. Neighbourhoods have a bounded size, so a h
 While the graph is built, vectors travel as 16-bit integers with a scale each; searches use the exact ones.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tracesift.functions.evaluation import once
 from tracesift.llm.kernels.arrays import as_lists, list_view, owners_of, run_offsets
-from tracesift.llm.tasks import materialize_and_release, releasing_shuffles
+from tracesift.llm.tasks import map_batches, materialize_and_release, releasing_shuffles
 from tracesift.operators.ranking import running_totals, top_rows
 from tracesift.session import materialize_measured
 
@@ -90,7 +91,8 @@ def build_graph(
                 graph, renewed = materialize_measured(_descend(graph, degree, blocks, ration), fresh_links)
 
     # Links run both ways for the search. One more to the next node, which is a random one, keeps the graph connected.
-    links = _neighbourhoods(graph, degree).groupBy("hub").agg(F.collect_set("node").alias("links"))
+    members = F.array_distinct(F.flatten(F.collect_list("members")))
+    links = _neighbourhoods(graph, degree).groupBy("hub").agg(members.alias("links"))
     links = links.selectExpr("hub AS node", f"sort_array(array_append(links, (hub + 1) % {max(size, 1)})) AS links")
     return NeighbourGraph(materialize_and_release(nodes.join(links, "node")), size, dimensions, max_k)
 
@@ -104,10 +106,32 @@ def _numbered(vectors: DataFrame, ids_kept: int, seed: int) -> DataFrame:
 
 
 def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
-    """The `node`s around each `hub`: those that it links to, and the `degree` nearest that link to it."""
+    """Lists of the `members` around each `hub`: those that it links to, and the `degree` nearest that link to it."""
     edges = graph.selectExpr("node", "inline(arrays_zip(links, distances, fresh)) AS (link, distance, fresh)")
     inward = top_rows(edges, ["link"], ["distance", "node"], degree).selectExpr("link AS hub", "node", "fresh")
-    return edges.selectExpr("node AS hub", "link AS node", "fresh").union(inward)
+    inward = map_batches(inward, _members_by_hub, "hub long, members array<long>, fresh array<boolean>")
+    return graph.selectExpr("node AS hub", "links AS members", "fresh").union(inward)
+
+
+def _members_by_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One list for each run of a `hub`. Ranked rows come sorted, and `collect_list` would sort them again."""
+    for batch in batches:
+        bounds = run_offsets(batch["hub"].to_numpy())
+        lists = {"members": as_lists(batch["node"], bounds), "fresh": as_lists(batch["fresh"], bounds)}
+        yield pa.record_batch({"hub": batch["hub"].take(bounds[:-1]), **lists})
+
+
+def _hubs_by_member(block: pa.Table) -> pa.Table:
+    """Each `node` with its `hubs` in the block. Hubs without a fresh member have no new pair, so are left out."""
+    members, offsets = list_view(block["members"].combine_chunks())
+    hubs, fresh = block["hub"].to_numpy()[owners_of(offsets)], list_view(block["fresh"].combine_chunks())[0]
+    seats = np.flatnonzero(np.isin(hubs, hubs[fresh]))
+    seats = seats[np.argsort(members[seats])]
+    bounds = run_offsets(members[seats])
+    nodes, marked = members[seats[bounds[:-1]]], np.where(fresh, ~hubs, hubs)[seats]
+    return pa.table(
+        {"node": nodes, "block": pa.repeat(block["block"][0], len(nodes)), "hubs": as_lists(marked, bounds)}
+    )
 
 
 def _descend(graph: DataFrame, degree: int, blocks: int, ration: int) -> DataFrame:
@@ -115,15 +139,13 @@ def _descend(graph: DataFrame, degree: int, blocks: int, ration: int) -> DataFra
         return (F.col(name) % blocks).cast("int").alias("block")
 
     def in_blocks(rows: DataFrame) -> GroupedData:
-        return rows.repartition(4 * blocks, "block").groupBy("block")
+        return rows.repartitionById(blocks, "block").groupBy("block")
 
     # A vector travels once to each block of neighbourhoods that it is in. A negative hub marks a fresh member.
     memberships = (
-        _neighbourhoods(graph, degree)
-        .select("node", block_of("hub"), F.expr("IF(fresh, ~hub, hub) AS hub"))
+        in_blocks(_neighbourhoods(graph, degree).select("*", block_of("hub")))
+        .applyInArrow(_hubs_by_member, "node long, block int, hubs array<long>")
         .repartition(blocks, "node")
-        .groupBy("node", "block")
-        .agg(F.collect_list("hub").alias("hubs"))
     )
     known = graph.selectExpr(*CARRIED, f"coalesce(get(distances, {degree - 1}), float('inf')) AS worst")
     offers = in_blocks(memberships.join(known.hint("shuffle_hash"), "node")).applyInArrow(
