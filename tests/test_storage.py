@@ -127,6 +127,15 @@ def test_batches_can_be_replaced_and_purged_after_compaction(spark, store):
     assert seen_from_outside(store) == [0, 2, 3, 4, 11]
 
 
+@pytest.mark.parametrize("batch_ids, read_again", [([0, 1, 2], []), ([0, 1, 2, 3], ["last_batch=5"])])
+def test_replacing_batches_rereads_only_partitions_with_rows_that_stay(spark, store, batch_ids, read_again):
+    store.replace_batches("loaded", stored(spark, *(signature(batch, batch) for batch in range(9))), range(9), 3)
+    with mock.patch.object(store, "replace", wraps=store.replace) as write:
+        store.replace_batches("revised", stored(spark, signature(11, 1)), batch_ids)
+    assert [uri.split("/")[-2] for uri in write.call_args.args[1].inputFiles()] == read_again
+    assert seen_from_outside(store) == [*range(len(batch_ids), 9), 11]
+
+
 def test_catalog_merges_count_once_in_any_order(spark, awkward_dir, tmp_path):
     catalog, records = Catalog(spark, str(tmp_path / "catalog")), read_input(spark, awkward_dir, "log_records")
     catalog.start_from(read_input(spark, awkward_dir, "signature_rows"))

@@ -83,6 +83,38 @@ def test_aggregator_reads_only_its_topics_and_writes_nothing_for_an_empty_batch(
     assert not any(Path(table.path).exists() for table in (job.archive, job.signature_csv, job.store))
 
 
+def odd_micro_batch(spark, job: Aggregator):
+    # The damaged payloads are made up for the test.
+    twice = message(1, 0, [{"stack_trace_01": "x.Boom"}, {}, {"log_level": ""}])
+    messages = [twice, twice, message(2, 1, None), message(3, 2, "{oops"), message(4, 3, []), message(5, 120, {})]
+    return job.prepare(frame(spark, "log_messages", messages))
+
+
+def assert_odd_micro_batch_is_whole(job: Aggregator) -> None:
+    assert_rows(audit(job).drop("batch_end"), [(6, 3, 3, 2, 2), (1, 1, 1, 0, 0)])
+    assert_rows(job.quarantine.read().select("message_id", "reason"), [(2, "blank"), (3, "broken_json")])
+
+
+def test_a_retry_that_lacks_only_the_store_reads_no_message(spark, folder):
+    job = Aggregator(spark, folder)
+    rows = odd_micro_batch(spark, job)
+    with stop_before_commit("signatures"):
+        job.process(rows, 0)
+    Aggregator(spark, folder).process(rows.where("assert_true(message_id < 0, 'read again') IS NULL"), 0)
+    assert_odd_micro_batch_is_whole(job)
+
+
+@pytest.mark.parametrize("stop_at", ["/records_csv/write=", "/quarantine/write=", "/previews/pending/", "batches.json"])
+def test_a_retry_makes_up_for_any_earlier_write(spark, folder, stop_at):
+    job = Aggregator(spark, folder, preview_rows=2)
+    with stop_before_move(stop_at):
+        job.process(odd_micro_batch(spark, job), 0)
+    assert job.store.keys() == []
+    job.process(odd_micro_batch(spark, job), 0)
+    assert_odd_micro_batch_is_whole(job)
+    assert job.previews.read().count() == 6
+
+
 def test_a_feed_reads_a_table_that_is_partitioned_by_topic(spark, folder, inbox):
     lines = [line(1, 0, "EXP-"), line(2, 1, "elsewhere", topic="job")]
     frame(spark, "console_lines", lines).write.partitionBy("topic").parquet(str(inbox))

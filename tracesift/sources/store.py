aggregate_restart_audit: stop rereading what is already written

Symptom: A restart parsed and collapsed the stopped micro-batch again, and revising batches scanned their stored signatures three times in each folder.
Evidence: On 40,000 messages the job read 320,113 rows in 50 stages; the retry parsed 19,769 messages only to learn their batch ids, and two of the three scans looked for rows to keep where there were none.
Fix: The batch ids are kept with the CSV copy's receipt once only the store is left, so a retry fills the store from that copy; replacing batches finds the partitions in one scan and rereads only those with rows that stay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 937 -> 924 s, shuffle 3.40 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 14.88 -> 11.30 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 4491 -> 3334 s, shuffle 15.13 -> 13.11 GB, spill 0.00 -> 0.00 GB, read 80.75 -> 61.92 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1168 -> 833 s, shuffle 3.40 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 14.87 -> 11.30 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -1,16 +1,17 @@
 """The signature store: the queue that the aggregator fills and both detectors read."""
 
+import json
 from collections.abc import Collection
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tracesift.schema import SIGNATURE_ROWS, STORED_SIGNATURES
 from tracesift.sources.files import Files
 from tracesift.sources.formats import CSV, PARQUET, FileFormat
-from tracesift.sources.tables import PartitionedTable
+from tracesift.sources.tables import PartitionedTable, unique_name
 
 LAST_BATCH = "last_batch"
 
@@ -31,11 +32,17 @@ class SignatureStore(PartitionedTable):
         """Add `rows` to their batches, unless that was done under `name` before."""
         self.append(name, _batch_by_batch(rows))
 
-    def read_batches(self, batch_ids: Collection[int]) -> DataFrame | None:
-        """The rows of these batches; None if the partitions' names already show that there are none."""
+    def read_batches(self, batch_ids: Collection[int], *, whole_partitions: bool = False) -> DataFrame | None:
+        """The rows of these batches; None if the partitions' names already show that there are none.
+
+        With `whole_partitions`, all rows of the partitions that might hold them.
+        """
         first = min(batch_ids)
         candidates = [key for key in self.keys() if key >= first]
-        return self.read(candidates).where(_is_among(batch_ids)) if candidates else None
+        if not candidates:
+            return None
+        rows = self.read(candidates)
+        return rows if whole_partitions else rows.where(_is_among(batch_ids))
 
     def replace_batches(self, name: str, rows: DataFrame, batch_ids: Collection[int], together: int = 1) -> None:
         """Store `rows` in place of whatever the batches `batch_ids` held, unless that was done under `name` before.
@@ -44,24 +51,41 @@ class SignatureStore(PartitionedTable):
         """
         if not batch_ids or self.has(name):
             return
-        stored, touched, written = self.read_batches(batch_ids), [], set(batch_ids)
+        stored, touched, written = self.read_batches(batch_ids, whole_partitions=True), set(), set(batch_ids)
         if stored is not None:
-            touched = _distinct(stored, LAST_BATCH)
-            neighbours = self.read(touched).where(~_is_among(batch_ids))
-            written.update(_distinct(neighbours, "batch_id"))
-            rows = rows.unionByName(neighbours, allowMissingColumns=True)
+            held = _distinct(stored, LAST_BATCH, "batch_id")
+            touched = {key for key, batch in held if batch in written}
+            staying = [(key, batch) for key, batch in held if key in touched and batch not in written]
+            if staying:
+                neighbours = self.read({key for key, _ in staying}).where(~_is_among(batch_ids))
+                written.update(batch for _, batch in staying)
+                rows = rows.unionByName(neighbours, allowMissingColumns=True)
         last_batches = [group[-1] for group in batched(sorted(written), together) for _ in group]
         places = self.spark.createDataFrame(pa.table({"batch_id": sorted(written), LAST_BATCH: last_batches}))
         self.replace(name, rows.drop(LAST_BATCH).join(F.broadcast(places), "batch_id"), touched)
 
+    def note_batches(self, name: str, batch_ids: Collection[int]) -> None:
+        """Keep `batch_ids` with the receipt of the finished write `name`, unless that was done before."""
+        if not self._files.exists(self._note(name)):
+            staged = f"{self._work}/staging/{unique_name('batches')}"
+            self._files.write_text(staged, json.dumps(sorted(batch_ids)))
+            self._files.rename(staged, self._note(name))
+
+    def noted_batches(self, name: str) -> list[int]:
+        """What `note_batches` kept for the write `name`, if anything."""
+        return json.loads(self._files.read_text(self._note(name))) if self._files.exists(self._note(name)) else []
+
+    def _note(self, name: str) -> str:
+        return f"{self._work}/history/{name}/batches.json"
+
 
 def _is_among(batch_ids: Collection[int]) -> Column:
     return F.expr(f"batch_id IN ({', '.join(map(str, batch_ids))})")
 
 
-def _distinct(rows: DataFrame, batch_column: str) -> list[int]:
+def _distinct(rows: DataFrame, *batch_columns: str) -> list[Row]:
     """The clock bounds the number of batches, as it does that of the partitions."""
-    return rows.select(batch_column).distinct().toArrow()[batch_column].to_pylist()
+    return rows.select(*batch_columns).distinct().collect()
 
 
 def _batch_by_batch(rows: DataFrame) -> DataFrame:
